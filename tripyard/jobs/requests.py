@@ -29,6 +29,8 @@ from tripyard.sinks.files import write_files
 
 PROFILE = "profile"
 FILE_CHANGES = "file_changes"
+CHANGE_CURSOR = "change_cursor"
+REQUEST_CURSOR = "request_cursor"
 VALID_REQUESTS = "valid_requests"
 REJECTED_REQUESTS = "rejected_requests"
 SERVED_REQUESTS = "served_requests"
@@ -83,7 +85,7 @@ def follow_changes(
     polls: DataFrame, dataset: Dataset, polls_per_pass: int = POLLS_PER_PASS
 ) -> DataFrame:
     """Append the changes of all unfinished polls to the stored feed, and return the whole feed."""
-    cursor = PollCursor(polls, dataset, "change_cursor")
+    cursor = PollCursor(polls, dataset, CHANGE_CURSOR)
     schema = (
         f"poll_id bigint, {REQUEST_KEY_SCHEMA}, change string, previous_mtime timestamp_ntz, "
         "seen_before boolean"
@@ -119,7 +121,7 @@ def serve(
     All requests of a pass share one scan of the trips. The files are written before the requests
     are recorded as served, so a run that stops in between writes the same files again.
     """
-    cursor = PollCursor(polls, dataset, "request_cursor")
+    cursor = PollCursor(polls, dataset, REQUEST_CURSOR)
     counts = profiles.hourly_counts(trips, zones, boroughs)
     for poll_ids in cursor.pending(polls_per_pass):
         served, rejected = (
@@ -141,6 +143,11 @@ def serve(
         cursor.commit(poll_ids, tables)
 
 
+def last_served_poll(dataset: Dataset) -> int:
+    """The last poll that :func:`serve` has finished, or 0."""
+    return dataset.marks.get(REQUEST_CURSOR, 0)
+
+
 def served_profiles(dataset: Dataset) -> DataFrame:
     """The profile rows of every request served so far."""
     schema = f"{REQUEST_KEY_SCHEMA}, output_name string, profile array<bigint>"

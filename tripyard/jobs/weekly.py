@@ -10,6 +10,7 @@ from tripyard.operators.merging import row_differences, upsert
 from tripyard.reports.weekly import SUMMARY_SCHEMA, in_weeks, weekly_summary
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset, Replace
+from tripyard.sinks.formats import FORMATS
 
 WEEKLY_SUMMARY = "weekly_summary"
 
@@ -24,6 +25,13 @@ def read_summary(dataset: Dataset) -> DataFrame:
     return dataset.read(WEEKLY_SUMMARY, SUMMARY_SCHEMA)
 
 
+def adopt_summary(path: str, dataset: Dataset) -> None:
+    """Start from a summary CSV that was kept elsewhere, unless the dataset has a summary."""
+    if WEEKLY_SUMMARY not in dataset.tables:
+        rows = FORMATS["csv"].reader(dataset.spark, SUMMARY_SCHEMA).load(path)
+        dataset.commit(summary_file(rows))
+
+
 def update_weeks(trips: DataFrame, dataset: Dataset, weeks: Sequence[date]) -> DataFrame:
     """Compute the weeks and upsert them by period, keeping all other rows. Returns the summary."""
     rows = weekly_summary(trips, weeks)

@@ -8,10 +8,13 @@ Where SQL can state a plan's result, a ``.sql`` file for DuckDB lies beside it.
 """
 
 import re
+from collections.abc import Callable
 from datetime import date
-from importlib import resources
+from importlib import import_module, resources
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.periods import DateRange
 from tripyard.runtime import scratch_folder
@@ -33,6 +36,17 @@ def new_landing(spark: SparkSession) -> Landing:
     return Landing(spark, scratch_folder(spark, "landing"))
 
 
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name: the public functions of this package's subpackages."""
+    packages = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__))
+    return {
+        name: function
+        for package in packages
+        for name, function in getmembers(package, isfunction)
+        if function.__module__ == package.__name__ and not name.startswith("_")
+    }
+
+
 def sql_text(name: str) -> str:
     """The SQL in ``<name>.sql``, with each ``{{other}}`` replaced by the SQL of that name."""
     for package in resources.files(__name__).iterdir():

@@ -13,6 +13,6 @@ WITH outlined AS (
 )
 SELECT objectid, locationid, zone, borough, the_geom, geometry_type,
        TRY_CAST(TRY_CAST(if(geometry_type = 'Polygon', '[' || nested || ']', nested) AS JSON)
-                AS DOUBLE[][][][]) AS coordinates
+                AS VARCHAR[][][][])::DOUBLE[][][][] AS coordinates
 FROM outlined
 WHERE geometry_type IS NOT NULL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.temporal import midnight
+from tripyard.runtime import checkpoint
 
 
 def poll_folder(spark: SparkSession, folder: str, poll_id: int) -> DataFrame:
@@ -23,4 +24,5 @@ def poll_folder(spark: SparkSession, folder: str, poll_id: int) -> DataFrame:
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
     itself = spark.range(1, numPartitions=1).select(F.lit("."), epoch, F.lit(False), F.lit(None))
-    return entries.union(itself).withColumn("poll_id", F.lit(poll_id).cast("bigint"))
+    # Files may change at any time, so they are read exactly once.
+    return checkpoint(entries.union(itself).withColumn("poll_id", F.lit(poll_id).cast("bigint")))
