@@ -40,6 +40,10 @@ class Folder:
             for status in self._fs.listStatus(path)
         )
 
+    def total_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._fs.getContentSummary(self._resolve("")).getLength()
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         if self._fs.exists(self._resolve(target)):

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value behind a generator, where later filters cannot copy and compute it again."""
+    return F.explode(F.array(value))

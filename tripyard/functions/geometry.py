@@ -39,8 +39,9 @@ def parse_wkt(wkt: ColumnOrName) -> Column:
         return F.transform(F.split(polygon, r"\)\s*+,"), points)
 
     polygons = F.transform(F.split(wkt, r"\)\s*+\)\s*+,"), rings)
+    is_multi = wkt.rlike(r"(?i)^\s*+multi")
     shape = F.struct(
-        F.when(wkt.rlike(r"(?i)^\s*+multi"), "MultiPolygon").otherwise("Polygon").alias("type"),
+        F.when(is_multi, "MultiPolygon").when(~is_multi, "Polygon").alias("type"),
         polygons.cast(f"array<{_POLYGON_TYPE}>").alias("coordinates"),
     )
     return F.when(is_readable_wkt(wkt), shape)

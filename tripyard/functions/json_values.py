@@ -51,11 +51,6 @@ def is_object(value: ColumnOrName) -> Column:
     return _cast(value, "struct<>").isNotNull()
 
 
-def is_scalar(value: ColumnOrName) -> Column:
-    """Whether the value is a string, a number or a boolean."""
-    return ~F.schema_of_variant(value).rlike("^(VOID|OBJECT|ARRAY)")
-
-
 def as_list(value: ColumnOrName) -> Column:
     """The elements of a JSON array."""
     return _cast(value, "array<variant>")
@@ -86,27 +81,21 @@ def as_double(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)"), _cast(value, "double"))
 
 
-def as_number(value: ColumnOrName) -> Column:
-    """Any number, as a double."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, _cast(value, "double"))
-
-
 def as_timestamp(value: ColumnOrName) -> Column:
     """A string that holds a valid time like ``2021-03-04T05:06:00.000Z``."""
     return parse_iso_instant(as_string(value))
 
 
+def json_type(value: ColumnOrName) -> Column:
+    """``string``, ``number`` or ``boolean``; null for nulls, objects and arrays."""
+    return _classify(value, "string", "boolean", "number", "number")
+
+
 def scalar_kind(value: ColumnOrName) -> Column:
     """One of :data:`SCALAR_KINDS`; null for nulls, objects and arrays."""
-    written_as = F.schema_of_variant(value)
+    kind = _classify(value, "text", "bool", "bigint", "double")
     is_time = parse_iso_instant(_cast(value, "string")).isNotNull()
-    return (
-        F.when(written_as == "STRING", F.when(is_time, "timestamp").otherwise("text"))
-        .when(written_as == "BOOLEAN", "bool")
-        .when(written_as == "BIGINT", "bigint")
-        .when(written_as.rlike("^(DECIMAL|DOUBLE)"), "double")
-    )
+    return F.when((kind == "text") & is_time, "timestamp").otherwise(kind)
 
 
 def plain_numbers(json_text: Column) -> Column:
@@ -125,6 +114,13 @@ def plain_numbers(json_text: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(_TOKEN), 0), respell), "")
 
 
+def _classify(value: ColumnOrName, string: str, boolean: str, integer: str, other: str) -> Column:
+    """The label for a string, a boolean, a 64-bit integer or any other number."""
+    types = F.lit(["STRING", "BOOLEAN", "BIGINT", "DECIMAL", "DOUBLE"])
+    labels = F.map_from_arrays(types, F.lit([string, boolean, integer, other, other]))
+    return F.try_element_at(labels, F.substring_index(F.schema_of_variant(value), "(", 1))
+
+
 def _cast(value: ColumnOrName, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 

@@ -1,4 +1,6 @@
-"""Sums and rounding for amounts, distances and passenger counts."""
+"""Sums, rounding and hashes that do not depend on how rows are split up."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +37,8 @@ def two_decimals(value: ColumnOrName) -> Column:
 def whole_part(value: ColumnOrName) -> Column:
     """The value truncated toward zero; null if it does not fit 64 bits."""
     return as_column(value).try_cast("bigint")
+
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row. ``xxhash64`` skips nulls, so their places are hashed as well."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

@@ -37,7 +37,8 @@ def month_start(moment: ColumnOrName) -> Column:
 
 def month_key(moment: ColumnOrName) -> Column:
     """The month as ``YYYY-MM``."""
-    return F.date_format(F.to_date(moment), "yyyy-MM")
+    day = F.to_date(moment)
+    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
 
 
 def weekday_number(moment: ColumnOrName) -> Column:
@@ -61,10 +62,8 @@ def minutes(count: Column | int) -> Column:
 
 
 def floor_time(moment: ColumnOrName, step_minutes: int) -> Column:
-    """The start of the clock interval that holds a time. The step must divide a day."""
-    step = minutes(step_minutes)
-    day = F.to_date(moment).cast("timestamp_ntz")
-    return day + step * F.call_function("div", as_column(moment) - day, step)
+    """The start of the clock interval that holds a time. Rows with a null time are dropped."""
+    return F.window(moment, f"{step_minutes} minutes")["start"]
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

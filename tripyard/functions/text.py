@@ -21,10 +21,11 @@ def path_name(keys: Iterable[str]) -> str:
     return re.sub(_NOT_IN_NAMES, "_", words.lower())
 
 
-def path_name_of(keys: ColumnOrName) -> Column:
-    """:func:`path_name` for a column of key arrays. Null keys are skipped."""
-    words = F.regexp_replace(F.array_join(keys, PATH_SEPARATOR), _WORD_BREAK, "_")
-    return F.regexp_replace(F.lower(words), _NOT_IN_NAMES, "_")
+def snake_case(text: ColumnOrName) -> Column:
+    """The spelling of :func:`path_name` for a column of joined keys."""
+    text = as_column(text)
+    respelt = F.regexp_replace(F.lower(F.regexp_replace(text, _WORD_BREAK, "_")), _NOT_IN_NAMES, "_")
+    return F.when(text.rlike(r"^[a-z0-9_]*+\z"), text).otherwise(respelt)
 
 
 def quoted(*names: str) -> str:

@@ -36,13 +36,11 @@ class Extractions:
     def land(self, responses: DataFrame) -> "Extractions":
         """Store the pages of every load in a log of attempts that is not yet landed in full."""
         due = responses.where(~F.col("load_id").isin(self.loads()))
-        pages = accepted_pages(due)
-        self.dataset.commit(
-            {
-                PAGES: ReplacePartitions(pages.drop("elements"), "load_id"),
-                URLS: ReplacePartitions(url_outcomes(due, pages), "load_id"),
-            }
-        )
+        pages = accepted_pages(due).drop("elements")
+        self.dataset.commit({PAGES: ReplacePartitions(pages, "load_id")})
+        # A load counts as landed only with this second commit, which parses no body again.
+        urls = url_outcomes(due, self.dataset.read(PAGES))
+        self.dataset.commit({URLS: ReplacePartitions(urls, "load_id")})
         return self
 
     def urls(self) -> DataFrame:

@@ -98,7 +98,7 @@ def follow_changes(
 
 def sort_requests(polls: DataFrame, dataset: Dataset, boroughs: Sequence[str] = BOROUGHS) -> None:
     """Store every request of the polls as either valid or rejected, without serving it."""
-    validated = validate(first_sightings(polls), boroughs)
+    validated = checkpoint(validate(first_sightings(polls), boroughs))
     dataset.commit(
         {
             VALID_REQUESTS: Replace(valid_requests(validated)),
@@ -122,7 +122,6 @@ def serve(
     are recorded as served, so a run that stops in between writes the same files again.
     """
     cursor = PollCursor(polls, dataset, REQUEST_CURSOR)
-    counts = profiles.hourly_counts(trips, zones, boroughs)
     for poll_ids in cursor.pending(polls_per_pass):
         served, rejected = (
             dataset.read(name, REQUEST_KEY_SCHEMA).select(*REQUEST_KEY)
@@ -131,7 +130,7 @@ def serve(
         fresh = cursor.changes(poll_ids, served.union(rejected)).where("not seen_before")
         validated = checkpoint(validate(fresh, boroughs))
         requests = valid_requests(validated)
-        answers = profiles.answer_requests(requests, counts)
+        answers = profiles.answer_requests(requests, trips, zones)
         write_files(_output_files(answers), outputs)
 
         earlier = dataset.read(SERVED_REQUESTS, requests.schema).select(*requests.columns)

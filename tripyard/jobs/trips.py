@@ -59,9 +59,11 @@ def load_months(
         return [part.withColumn(_MONTH, F.lit(month)) for part in conform(rows, schemas.TRIP_COLUMNS)]
 
     accepted, rejected = map(union_all, zip(*map(read, due)))
+    # In time order, a few stray trips cannot keep Parquet from skipping the rest of a file.
+    in_order = accepted.sortWithinPartitions(_MONTH, "pickup_datetime")
     dataset.commit(
         {
-            TRIPS: ReplacePartitions(accepted, _MONTH, partitions=due),
+            TRIPS: ReplacePartitions(in_order, _MONTH, partitions=due),
             REJECTED_TRIPS: ReplacePartitions(rejected, _MONTH, partitions=due),
         },
         {_LOADED_FILES: loaded | {month: files[month].signature for month in due}},

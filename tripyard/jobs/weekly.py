@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.merging import row_differences, upsert
+from tripyard.operators.merging import differing_groups, upsert
+from tripyard.reports.quality import file_months
 from tripyard.reports.weekly import SUMMARY_SCHEMA, in_weeks, weekly_summary
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset, Replace
@@ -43,8 +44,7 @@ def update_weeks(trips: DataFrame, dataset: Dataset, weeks: Sequence[date]) -> D
 
 def split_by_reissue(trips: DataFrame, reissued: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trips of the file months that ``reissued`` replaces, and those of all other months."""
-    months = [month for month, in reissued.select("partition_date").distinct().collect()]
-    is_replaced = F.col("partition_date").isin(months)
+    is_replaced = F.col("partition_date").isin(file_months(reissued))
     return trips.where(is_replaced), trips.where(~is_replaced)
 
 
@@ -53,11 +53,11 @@ def update_changed_weeks(
 ) -> list[date]:
     """Recompute and return those of ``weeks`` whose trips change when months are reissued.
 
-    The weeks come from the rows that differ, since a file also holds late trips of other months.
+    Weeks are compared by their trips, since a file also holds late trips of other months.
     """
     replaced, kept = split_by_reissue(trips, reissued)
-    differences = in_weeks(row_differences(replaced, reissued), weeks)
-    changed = sorted(week for week, in differences.select("week").distinct().collect())
+    differing = differing_groups(in_weeks(replaced, weeks), in_weeks(reissued, weeks), "week")
+    changed = sorted(row.week for row in differing.collect())
     if changed:
         update_weeks(kept.unionByName(reissued), dataset, changed)
     return changed

@@ -75,13 +75,15 @@ def _grade(reading: Column) -> Column:
 
 def _norms(graded: DataFrame) -> DataFrame:
     """The ``middle`` and ``spread`` of each check per group of ``peers``, and overall (null)."""
-    cells = ", ".join(
-        f"{index}, {group}, {reading}"
-        for index, (reading, peers) in enumerate(_CHECKS.items())
-        for group in (peers, "null")
+    cells = ", ".join(f"struct({peers} as peers, {name} as grade)" for name, peers in _CHECKS.items())
+    histogram = (
+        graded.selectExpr(f"posexplode(array({cells})) as (check, cell)")
+        .groupBy("check", "cell.peers", "cell.grade")
+        .count()
+        .where("grade is not null")
+        .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
     )
-    grades = graded.selectExpr(f"stack({2 * len(_CHECKS)}, {cells}) as (check, peers, grade)")
-    quartiles = exact_percentiles(grades.dropna(subset="grade"), ["check", "peers"], "grade", _QUARTILES)
+    quartiles = exact_percentiles(histogram, ["check", "peers"], "grade", _QUARTILES, "count")
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
     spread = f"greatest((high - low) / 1.349d, {_MIN_SPREAD}) as spread"
     return quartiles.selectExpr("check", "peers", "num_rows", "middle", spread)

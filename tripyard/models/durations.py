@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.functions.temporal import midnight, weekday_number
@@ -18,6 +18,9 @@ from tripyard.models.metered import MAX_SECONDS, metered_trips
 from tripyard.operators.joins import lookup_join
 from tripyard.runtime import checkpoint
 
+# What a model predicts that has seen no trip at all.
+UNTRAINED_SECONDS = 900
+
 _DEGREE = 3
 # An offset counts half once it rests on this many trips.
 _PRIOR_TRIPS = {"hour": 10, "pickup": 100, "dropoff": 100}
@@ -34,30 +37,15 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
         """Fit from sums of powers per factor level, gathered in one pass."""
-        sums = checkpoint(
-            metered_trips(trips)
-            .select(
-                F.log("trip_distance").alias("x"),
-                F.log("seconds").alias("y"),
-                F.posexplode(F.array(*_levels())).alias("factor", "level"),
-            )
-            .groupBy("factor", "level")
-            .agg(*(_power_sum(x, y) for y in (0, 1) for x in range(_DEGREE * (2 - y) + 1)))
-        )
-        totals = sums.where("factor = 0").agg(*(F.sum(c).alias(c) for c in sums.columns[2:])).first()
-        if not totals.x0y0:
-            raise ValueError("There are no metered trips to learn durations from.")
-
-        powers = range(_DEGREE + 1)
-        gram = [[totals[f"x{i + j}y0"] for j in powers] for i in powers]
-        coefficients = np.linalg.lstsq(gram, [totals[f"x{i}y1"] for i in powers])[0].tolist()
-        mean = totals.x1y0 / totals.x0y0
-        reach = 4 * math.sqrt(max(totals.x2y0 / totals.x0y0 - mean**2, 0))
+        power_sums = [_power_sum(x, y) for y in (0, 1) for x in range(_DEGREE * (2 - y) + 1)]
+        sums = checkpoint(_cells(trips).groupBy("factor", "level").agg(*power_sums))
+        totals = sums.where("factor = 0").agg(*(F.sum(c).alias(c) for c in sums.columns[2:]))
+        coefficients, fitted_range = _fit_curve(totals.first())
 
         residual = F.col("x0y1") - sum(c * F.col(f"x{i}y0") for i, c in enumerate(coefficients))
         prior = F.get(F.lit(list(_PRIOR_TRIPS.values())), F.col("factor"))
         offsets = sums.select("factor", "level", (residual / (F.col("x0y0") + prior)).alias("offset"))
-        return cls(coefficients, (mean - reach, mean + reach), offsets)
+        return cls(coefficients, fitted_range, offsets)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``. Null and unseen zones get no offset."""
@@ -86,6 +74,40 @@ def backtest_durations(trips: DataFrame, split: date) -> DataFrame:
     return DurationModel.fit(trips.where(is_earlier)).predict(later)
 
 
+def _fit_curve(totals: Row) -> tuple[list[float], tuple[float, float]]:
+    """The least-squares polynomial, and the range of log miles in which it can be trusted."""
+    if not totals.x0y0:
+        return [math.log(UNTRAINED_SECONDS)], (0.0, 0.0)
+    powers = range(_DEGREE + 1)
+    gram = [[totals[f"x{i + j}y0"] for j in powers] for i in powers]
+    coefficients, *_ = np.linalg.lstsq(gram, [totals[f"x{i}y1"] for i in powers])
+    mean = totals.x1y0 / totals.x0y0
+    reach = 4 * math.sqrt(max(totals.x2y0 / totals.x0y0 - mean**2, 0))
+    return coefficients.tolist(), (mean - reach, mean + reach)
+
+
+def _cells(trips: DataFrame) -> DataFrame:
+    """Per factor level, groups of trips with about the same log miles ``x`` and log seconds ``y``.
+
+    A group's ``weight`` estimates its distinct trips, so a trip delivered many times counts once.
+    """
+    points = metered_trips(trips).select(
+        F.log("trip_distance").alias("x"),
+        F.log("seconds").alias("y"),
+        F.xxhash64("pickup_datetime", "dropoff_datetime", "trip_distance").alias("trip"),
+        F.array(*_levels()).alias("levels"),
+    )
+    return (
+        points.select("*", F.posexplode("levels").alias("factor", "level"))
+        .groupBy("factor", "level", F.floor(F.col("x") * 4), F.floor(F.col("y") * 4))
+        .agg(
+            F.avg("x").alias("x"),
+            F.avg("y").alias("y"),
+            F.approx_count_distinct("trip", rsd=0.2).alias("weight"),
+        )
+    )
+
+
 def _levels() -> list[Column]:
     """A trip's level of each factor, in the order of ``_PRIOR_TRIPS``."""
     is_weekend = weekday_number("pickup_datetime").isin(0, 6)
@@ -94,7 +116,7 @@ def _levels() -> list[Column]:
 
 
 def _power_sum(x: int, y: int) -> Column:
-    return F.expr(f"sum(1d{' * x' * x}{' * y' * y}) as x{x}y{y}")
+    return F.expr(f"sum(weight{' * x' * x}{' * y' * y}) as x{x}y{y}")
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

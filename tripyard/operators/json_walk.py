@@ -1,5 +1,8 @@
 """Walking JSON of unknown shape and depth inside the JVM."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,82 +10,75 @@ from tripyard.functions.json_values import scalar_kind
 
 GENERATED_LEVELS = 6
 
-# Expands whatever is still nested below the generated levels. The state holds the nodes that are
-# open and the leaves that are done; the parser refuses documents deeper than 1,000 levels.
-_DEEPER_LEAVES = """
-aggregate(
-  sequence(1, 1000),
-  named_struct(
-    'open', array(struct(keys, positions, leaf)),
-    'done', slice(array(struct(keys, positions, leaf)), 1, 0)),
-  (state, level) -> if(size(state.open) = 0, state, named_struct(
-    'open', flatten(transform(state.open, node -> coalesce(
-      transform(map_entries(try_cast(node.leaf as map<string, variant>)), child -> named_struct(
-        'keys', array_append(node.keys, child.key),
-        'positions', node.positions,
-        'leaf', child.value)),
-      transform(try_cast(node.leaf as array<variant>), (child, position) -> named_struct(
-        'keys', array_append(node.keys, null),
-        'positions', array_append(node.positions, position),
-        'leaf', child)),
-      array()))),
-    'done', concat(state.done, filter(state.open, node -> not {node_is_open})))),
-  state -> state.done)
-"""
-_IS_OPEN = """
-coalesce(
-  array_size(map_keys(try_cast({0} as map<string, variant>))),
-  array_size(try_cast({0} as array<variant>)),
-  0) > 0
-"""
-
-
-def leaves(rows: DataFrame, column: str) -> DataFrame:
+# Spark's JSON parser refuses documents that are nested more deeply.
+_MAX_LEVELS = 1_000
+
+
+class Trail(NamedTuple):
+    """A column that records the way down to a leaf, as three SQL expressions.
+
+    ``into_member`` may use ``{key}`` and ``into_element`` may use ``{position}``. Both may use the
+    value of any trail so far, as ``{name}``.
+    """
+
+    start: str
+    into_member: str
+    into_element: str
+
+
+# The keys on the way, with a null for each list entered.
+KEYS = Trail(
+    "cast(array() as array<string>)", "array_append({keys}, {key})", "array_append({keys}, null)"
+)
+
+
+def leaves(rows: DataFrame, column: str, trails: Mapping[str, Trail]) -> DataFrame:
     """One row per scalar, null, empty object or empty list within the variant ``column``.
 
-    The other columns are kept. ``leaf`` is the value and ``keys`` the way to it, with a null for
-    each list entered; ``positions`` holds the index in each of those lists. List elements come in
-    their written order. The first levels run as generated code, the rare deeper ones in a loop.
+    A row has the value as ``leaf``, the ``trails`` to it and the other columns. The elements of a
+    list come in their written order. Each of the first levels is one ``variant_explode``, all fused
+    into generated code; the rare values below them go through a slower loop. Nothing is shuffled.
     """
     kept = [name for name in rows.columns if name != column]
-    nodes = rows.selectExpr(
-        *kept,
-        "cast(array() as array<string>) as keys",
-        "cast(array() as array<int>) as positions",
-        f"{column} as leaf",
-    )
+    starts = (f"{trail.start} as {name}" for name, trail in trails.items())
+    nodes = rows.selectExpr(*kept, *starts, f"{column} as leaf")
+
+    names = {"key": "key", "position": "pos", **{name: name for name in trails}}
+    steps = [
+        f"case when pos is null then {name}"
+        f" when key is null then {trail.into_element.format(**names)}"
+        f" else {trail.into_member.format(**names)} end as {name}"
+        for name, trail in trails.items()
+    ]
     children = rows.sparkSession.tvf.variant_explode_outer(F.col("leaf").outer())
     for _ in range(GENERATED_LEVELS):
         nodes = nodes.lateralJoin(children).selectExpr(
-            *kept,
-            "if(pos is null, keys, array_append(keys, key)) as keys",
-            "if(pos is null or key is not null, positions, array_append(positions, pos)) positions",
-            "coalesce(value, leaf) as leaf",
+            *kept, *steps, "coalesce(value, leaf) as leaf", "pos is not null as has_moved"
         )
-    is_deeper = f"size(keys) = {GENERATED_LEVELS} and {_IS_OPEN.format('leaf')}"
-    deeper = _DEEPER_LEAVES.format(node_is_open=_IS_OPEN.format("node.leaf"))
-    return nodes.selectExpr("*", f"explode_outer(if({is_deeper}, {deeper}, null)) deep").selectExpr(
-        *kept, *(f"coalesce(deep.{name}, {name}) as {name}" for name in ("keys", "positions", "leaf"))
+
+    deeper = f"if(has_moved and {_has_children('leaf')}, {_deeper_leaves(trails)}, null)"
+    return nodes.selectExpr("*", f"explode_outer({deeper}) as deep").selectExpr(
+        *kept, *(f"if(deep is null, {name}, deep.{name}) as {name}" for name in (*trails, "leaf"))
     )
 
 
 def field_sightings(records: DataFrame) -> DataFrame:
-    """Count the leaves of ``records`` per ``resource``, ``keys`` and scalar ``kind``.
+    """Count the leaves of ``records`` per ``resource``, :data:`KEYS` and scalar ``kind``.
 
     ``first_seen`` sorts the groups by their first leaf: by load, response and place in the body.
-    The records of one response must be in one partition, in order, as pages yield them.
+    The records of one response must share a partition, as they do when they come from pages.
     """
-    in_order = records.select("resource", "load_id", "response_id", "record_index", "record")
+    in_order = records.sortWithinPartitions("response_id", "record_index").select(
+        "resource", "load_id", "response_id", "record"
+    )
     # Within a sorted task the row counter follows that order. Its minimum is a plain number, which
     # keeps the aggregation over all leaves in a hash table where a struct would need a sort.
-    found = leaves(in_order.sortWithinPartitions("response_id", "record_index"), "record").select(
-        "resource",
-        "keys",
-        scalar_kind("leaf").alias("kind"),
-        "load_id",
-        "response_id",
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("place"),
+    found = leaves(in_order, "record", {"keys": KEYS}).withColumns(
+        {
+            "kind": scalar_kind("leaf"),
+            "task": F.spark_partition_id(),
+            "place": F.monotonically_increasing_id(),
+        }
     )
     return (
         found.groupBy("resource", "keys", "kind", "load_id", "task")
@@ -93,3 +89,37 @@ def field_sightings(records: DataFrame) -> DataFrame:
         .groupBy("resource", "keys", "kind")
         .agg(F.sum("count").alias("count"), F.min("first_seen").alias("first_seen"))
     )
+
+
+def _members(value: str) -> str:
+    return f"map_entries(try_cast({value} as map<string, variant>))"
+
+
+def _elements(value: str) -> str:
+    return f"try_cast({value} as array<variant>)"
+
+
+def _has_children(value: str) -> str:
+    return f"coalesce(array_size({_members(value)}), array_size({_elements(value)}), 0) > 0"
+
+
+def _deeper_leaves(trails: Mapping[str, Trail]) -> str:
+    """SQL for all leaves below ``leaf``: a loop that replaces the open nodes by their children."""
+    names = {"key": "child.key", "position": "place", **{name: f"node.{name}" for name in trails}}
+    member = "".join(f"'{name}', {t.into_member.format(**names)}, " for name, t in trails.items())
+    element = "".join(f"'{name}', {t.into_element.format(**names)}, " for name, t in trails.items())
+    root = f"array(struct({', '.join(trails)}, leaf))"
+    return f"""
+        aggregate(
+            sequence(1, {_MAX_LEVELS}),
+            named_struct('open', {root}, 'done', slice({root}, 1, 0)),
+            (state, level) -> if(size(state.open) = 0, state, named_struct(
+                'open', flatten(transform(state.open, node -> coalesce(
+                    transform({_members("node.leaf")},
+                              child -> named_struct({member}'leaf', child.value)),
+                    transform({_elements("node.leaf")},
+                              (child, place) -> named_struct({element}'leaf', child)),
+                    array()))),
+                'done', state.done || filter(state.open, node -> not {_has_children("node.leaf")}))),
+            state -> state.done)
+    """

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.measures import row_hash
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, aligned by column name. Missing columns are null."""
@@ -22,11 +24,10 @@ def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Grouping makes null equal null and NaN equal NaN, and folds copies before the shuffle.
     """
-    sides = old.withColumn("_is_new", F.lit(False)).unionByName(
-        new.withColumn("_is_new", F.lit(True))
-    )
-    return sides.groupBy(*old.columns).agg(
-        F.count_if(~F.col("_is_new")).alias("old_copies"), F.count_if("_is_new").alias("new_copies")
+    return (
+        _both_sides(old, new)
+        .groupBy(*old.columns)
+        .agg(F.expr("count_if(_sign < 0) old_copies"), F.expr("count_if(_sign > 0) new_copies"))
     )
 
 
@@ -35,6 +36,22 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return count_copies(old, new).where("old_copies != new_copies")
 
 
+def differing_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows differ between two tables, found without shuffling rows.
+
+    Groups are compared by their sizes and the sums of their row hashes. The odds that different rows
+    give the same sum are about one in 2**64.
+    """
+    signed_hash = row_hash(old.columns).cast("decimal(19,0)") * F.col("_sign")
+    return (
+        _both_sides(old, new)
+        .groupBy(key)
+        .agg(F.sum("_sign").alias("_size_change"), F.sum(signed_hash).alias("_hash_change"))
+        .where("_size_change != 0 or _hash_change != 0")
+        .select(key)
+    )
+
+
 def merge_intervals(
     intervals: DataFrame, key: str, start: str, end: str, weight: str, max_gap: Column
 ) -> DataFrame:
@@ -51,3 +68,7 @@ def merge_intervals(
         .agg(F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight))
         .drop("_run")
     )
+
+
+def _both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))

@@ -21,6 +21,10 @@ LIST_PATH = "_list_path"
 LIST_INDEX = "_list_idx"
 SYSTEM_COLUMNS = (ROW_ID, LOAD_ID, ROOT_KEY, PARENT_ID, PARENT_INDEX, LIST_PATH, LIST_INDEX)
 
+# The names for a scalar and for a list that stand directly in a list.
+UNNAMED_SCALAR = "value"
+UNNAMED_LIST = "list"
+
 FieldPath = tuple[str, ...]
 
 
@@ -38,13 +42,13 @@ class Layout:
 
 
 def column_name(keys: FieldPath) -> str:
-    """The column for a scalar. One that stands directly in a list has no keys."""
-    return path_name(keys) if keys else "value"
+    """The column for the scalar under these keys."""
+    return path_name(keys) if keys else UNNAMED_SCALAR
 
 
 def child_table_name(parent: str, keys: FieldPath) -> str:
-    """The table for a list. One that stands directly in another list has no keys."""
-    return parent + PATH_SEPARATOR + (path_name(keys) if keys else "list")
+    """The table for the list under these keys."""
+    return parent + PATH_SEPARATOR + (path_name(keys) if keys else UNNAMED_LIST)
 
 
 def list_path(keys: FieldPath) -> str:

@@ -65,18 +65,22 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    frequency: str | None = None,
 ) -> DataFrame:
     """Per group, ``num_rows`` and the smallest value that covers each percentage of the rows.
 
     Rows are first counted per distinct value, so a hot group shrinks to its histogram. This suits
-    values from a limited range, such as whole seconds.
+    values from a limited range, such as whole seconds. ``frequency`` says how often a row counts.
     """
     group = Window.partitionBy(*keys).orderBy(value)
     everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
         rows.groupBy(*keys, value)
-        .count()
+        .agg(F.sum(frequency or F.lit(1)).alias("count"))
         .withColumns(
             {
                 "covered": F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, 0)),

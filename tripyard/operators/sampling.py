@@ -1,44 +1,68 @@
 """Repeatable stratified sampling."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.measures import row_hash
+from tripyard.operators.joins import lookup_join
 from tripyard.operators.ordering import top_per_group
+from tripyard.runtime import checkpoint
+
+# About one row in this many is shuffled.
+_BUCKETS_PER_DRAW = 20
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` rows per stratum, each with the ``weight`` of the rows it stands for.
 
-    Every row gets a random arrival time from a hash of its values, and the earliest are drawn. The
-    sample thus depends on neither row order nor partitioning, and survives retried tasks. Copies of
-    a row are separate candidates, but only the earliest ``size`` of them are ever spelled out.
+    Every row is equally likely, and copies of a row are separate candidates. All randomness comes
+    from hashes of the values, so neither row order, partitioning nor retried tasks change the sample.
+
+    A first pass counts the rows in hash buckets and draws how many each bucket contributes. A second
+    pass draws them from just those buckets, so that most rows are never shuffled.
     """
     columns = rows.columns
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    # A hash skips nulls, so their places are hashed as well.
-    identity = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-    candidates = distinct.select(
-        *columns, F.explode(_earliest_arrivals(identity, F.col("_copies"), size)).alias("_arrival")
+    slot = F.pmod(row_hash(columns, seed), F.lit(size * _BUCKETS_PER_DRAW))
+    # Inside a struct, a null stratum joins like any other.
+    bucketed = rows.withColumns({"_stratum": F.struct(stratum), "_slot": slot})
+    bucket = ["_stratum", "_slot"]
+
+    buckets = (
+        bucketed.groupBy(*bucket)
+        .agg(F.count("*").alias("_members"))
+        .withColumn("_total", F.sum("_members").over(Window.partitionBy("_stratum")))
+        .withColumn("_identity", row_hash(bucket, seed))
     )
-    drawn = top_per_group(candidates, [stratum], ["_arrival", *columns], size, "_rank")
-    sizes = rows.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("_rows"))
-    return drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).select(
-        *columns, (F.col("_rows") / F.least("_rows", F.lit(size))).alias("weight")
+    quotas = _draw(buckets, ["_stratum"], size).groupBy(*bucket, "_total").count()
+    candidates = (
+        lookup_join(bucketed, checkpoint(quotas.withColumnRenamed("count", "_quota")), bucket)
+        .groupBy(*columns, *bucket, "_total", "_quota")
+        .agg(F.count("*").alias("_members"))
+        .withColumn("_identity", row_hash(columns, seed))
+    )
+    return (
+        _draw(candidates, bucket, size)
+        .where("_rank <= _quota")
+        .select(*columns, (F.col("_total") / F.least("_total", F.lit(size))).alias("weight"))
     )
 
 
-def _earliest_arrivals(identity: Column, copies: Column, size: int) -> Column:
-    """The smallest of ``copies`` exponential times: with k left, the next is 1/k of a draw away."""
+def _draw(groups: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The first ``size`` places of a random order of all ``_members`` of the groups, per key.
 
-    def wait(arrived: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(identity, arrived), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - arrived)
+    Each member arrives after an exponential wait. A group of k delivers its next member k times as
+    fast, so its arrivals can be made one by one, and no more than ``size`` of them are ever needed.
+    """
+    arrived = F.col("_arrived")
+    uniform = (F.shiftrightunsigned(F.xxhash64("_identity", arrived), 11) + 1) / 2.0**53
+    wait = -F.log(uniform) / (F.col("_members") - arrived)
 
-    first = F.array(wait(F.lit(0)))
-    wanted = F.least(copies, F.lit(size)).cast("int")
-    several = F.aggregate(
-        F.sequence(F.lit(1), wanted - 1),
-        first,
-        lambda times, arrived: F.array_append(times, F.element_at(times, -1) + wait(arrived)),
-    )
-    return F.when(wanted > 1, several).otherwise(first)
+    first = groups.withColumn("_arrived", F.lit(0)).withColumn("_time", wait)
+    earliest = top_per_group(first, keys, ["_time", "_identity"], size, "_rank")
+    wanted = F.least("_members", size + 1 - F.col("_rank")).cast("int")
+    in_group = Window.partitionBy(*keys, "_rank").orderBy(arrived)
+    arrivals = earliest.withColumn("_arrived", F.explode(F.sequence(F.lit(0), wanted - 1)))
+    timed = arrivals.withColumn("_time", F.sum(wait).over(in_group))
+    return top_per_group(timed, keys, ["_time", "_identity"], size, "_rank")

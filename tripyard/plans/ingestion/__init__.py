@@ -9,6 +9,7 @@ from tripyard.jobs.extract import Extractions, export_records
 from tripyard.jobs.launches import DERIVED_FROM_RECORDS, RESOURCES
 from tripyard.plans import new_dataset
 from tripyard.reports import changes, fields
+from tripyard.reports.attempts import reliability
 from tripyard.runtime import scratch_folder
 from tripyard.sources.exports import Exports
 from tripyard.sources.pages import accepted_pages, page_records, response_records, url_outcomes
@@ -33,6 +34,11 @@ def extract_rest_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_records(Exports(spark, sf_dir).responses(), new_dataset(spark, "records"))
 
 
+def endpoint_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show why each load's attempts failed and what retries saved, to tune timeouts and retries."""
+    return reliability(Exports(spark, sf_dir).responses())
+
+
 def load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check that every load has rows for each expected table and lost no page."""
     return _landed(spark, sf_dir).audit(RESOURCES, DERIVED_FROM_RECORDS)

@@ -19,3 +19,8 @@ def mask_slower_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_time_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tabulate each sweep's extraction time by worker count and buffer size."""
     return sweeps.extract_times(Exports(spark, sf_dir).table("load_runs"))
+
+
+def extract_worker_speedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show over all sweeps where further extraction workers stop paying off."""
+    return sweeps.extract_speedups(Exports(spark, sf_dir).table("load_runs"))

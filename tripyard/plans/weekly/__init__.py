@@ -39,6 +39,11 @@ def stream_weekly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_summary(dataset)
 
 
+def weekly_net_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how much of each week's amount is left after repeated rows and refunds."""
+    return weekly.net_revenue(Exports(spark, sf_dir).trips(), CALENDAR)
+
+
 def borough_week_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Break the weeks down by pick-up borough, with subtotals and a grand total."""
     exports = Exports(spark, sf_dir)

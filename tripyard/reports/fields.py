@@ -6,38 +6,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import json_values as J
-from tripyard.functions.text import PATH_SEPARATOR, path_name_of
+from tripyard.functions.text import PATH_SEPARATOR, snake_case
 from tripyard.operators.json_schema import sibling_names, typed_columns
-from tripyard.operators.json_walk import field_sightings, leaves
+from tripyard.operators.json_walk import Trail, field_sightings, leaves
+from tripyard.operators.nested import UNNAMED_LIST, UNNAMED_SCALAR
 from tripyard.reports.estimates import SKETCH_BITS
 
+# Entering a list moves the keys gathered for a column name over to the table name.
+_PLACE = {
+    "table_keys": Trail(
+        "string(null)",
+        "{table_keys}",
+        f"concat_ws('{PATH_SEPARATOR}', {{table_keys}}, coalesce({{column_keys}}, '{UNNAMED_LIST}'))",
+    ),
+    "column_keys": Trail(
+        "string(null)", f"concat_ws('{PATH_SEPARATOR}', {{column_keys}}, {{key}})", "string(null)"
+    ),
+    "positions": Trail("string(null)", "{positions}", "concat_ws('.', {positions}, {position})"),
+}
+
 
 def placed_scalars(records: DataFrame) -> DataFrame:
     """Every non-null scalar with the table, list positions and column that it belongs in."""
-    found = leaves(records.select("resource", "response_id", "record_index", "record"), "record")
-    # The keys up to the last list name the table, and those after it the column.
-    split = found.withColumn(
-        "depth", F.expr("coalesce(array_max(transform(keys, (k, i) -> if(k is null, i + 1, 0))), 0)")
-    ).withColumns(
-        {
-            "list_keys": F.expr(
-                "transform(slice(keys, 1, depth), (k, i) ->"
-                " if(k is null and get(keys, i - 1) is null, 'list', k))"
-            ),
-            "column_keys": F.expr("slice(keys, depth + 1, size(keys))"),
-        }
+    origin = ["resource", "response_id", "record_index"]
+    scalars = (
+        leaves(records.select(*origin, "record"), "record", _PLACE)
+        .withColumn("type", J.json_type("leaf"))
+        .where("type is not null")
     )
-    child_name = F.when(F.col("depth") > 0, path_name_of("list_keys"))
-    column_name = F.when(F.size("column_keys") > 0, path_name_of("column_keys")).otherwise("value")
-    return split.where(J.is_scalar("leaf")).select(
+    return scalars.select(
         "response_id",
         "record_index",
-        F.concat_ws(PATH_SEPARATOR, "resource", child_name).alias("table_name"),
-        F.array_join(F.col("positions").cast("array<string>"), ".").alias("list_path"),
-        column_name.alias("column_name"),
-        J.as_string("leaf").alias("text_value"),
-        J.as_number("leaf").alias("number_value"),
-        J.as_bool("leaf").alias("bool_value"),
+        F.concat_ws(PATH_SEPARATOR, "resource", snake_case("table_keys")).alias("table_name"),
+        F.coalesce("positions", F.lit("")).alias("list_path"),
+        F.coalesce(snake_case("column_keys"), F.lit(UNNAMED_SCALAR)).alias("column_name"),
+        F.expr("if(type = 'string', string(leaf), null) as text_value"),
+        F.expr("if(type = 'number', double(leaf), null) as number_value"),
+        F.expr("if(type = 'boolean', boolean(leaf), null) as bool_value"),
     )
 
 

@@ -1,11 +1,14 @@
-"""Trips by hour of day and weekday, for one borough and date range or for many at once."""
+"""Trips by hour of day and weekday, for one borough and date range or for many at once.
+
+A *slot* numbers the 168 cells of such a profile by hour, then weekday.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.temporal import HOURS_PER_WEEK, WEEKDAYS, hour_of_week, weekday_name
+from tripyard.functions.temporal import HOURS_PER_WEEK, WEEKDAYS, weekday_name, weekday_number
 from tripyard.operators.joins import lookup_join
 from tripyard.periods import DateRange
 from tripyard.runtime import checkpoint
@@ -39,19 +42,22 @@ def stack_offsets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(trips: DataFrame, zones: DataFrame, boroughs: Sequence[str]) -> DataFrame:
-    """Trips per borough, ``day`` and hour of the week (``slot``): all that any request needs."""
-    timed = trips.where("pickup_datetime is not null")
-    return _borough_counts(timed.withColumn("day", F.to_date("pickup_datetime")), zones, boroughs, "day")
-
+def answer_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add to each request its ``profile``: the trip count of every slot.
 
-def answer_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each request its ``profile``: 168 trip counts by hour of the week.
-
-    ``requests`` has ``borough``, ``start_date`` and ``end_date``; ``counts`` is
-    :func:`hourly_counts`. An answer is the running total at the end date less that at the start
-    date, so a request costs two lookups however long its range, and no range join is needed.
+    ``requests`` has ``borough``, ``start_date`` and ``end_date``, and is read several times. One
+    scan counts the trips per day over the dates that any request covers. An answer is then the
+    running total at its end less that at its start: two lookups, however long its range.
     """
+    first, last, boroughs = requests.agg(
+        F.min("start_date"), F.max("end_date"), F.collect_set("borough")
+    ).collect()[0]
+    if not boroughs:
+        return requests.withColumn("profile", F.array_repeat(F.lit(0).cast("bigint"), 0))
+    covered = trips.where(DateRange(first, last).contains("pickup_datetime"))
+    by_day = covered.withColumn("day", F.to_date("pickup_datetime"))
+    counts = _borough_counts(by_day, zones, boroughs, "day")
+
     dates = requests.select("borough", F.explode(F.array("start_date", "end_date")).alias("day"))
     totals = checkpoint(_totals_before(dates.distinct(), counts))
     answered = requests
@@ -65,14 +71,9 @@ def answer_requests(requests: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def profile_cells() -> Column:
-    """An answer's ``profile`` as a list of the cells that have trips, by hour, then weekday."""
-
-    def cell(place: Column) -> Column:
-        slot = place % 7 * 24 + F.floor(place / 7).cast("int")
-        return F.struct(*_profile_columns(slot, F.get("profile", slot)))
-
-    cells = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)), cell)
-    return F.filter(cells, lambda found: found["num_trips"] > 0)
+    """An answer's ``profile`` as a list of the cells that have trips."""
+    cells = F.transform("profile", lambda count, slot: F.struct(*_profile_columns(slot, count)))
+    return F.filter(cells, lambda cell: cell["num_trips"] > 0)
 
 
 def profile_rows(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +94,7 @@ def _borough_counts(
         .withColumn("borough", F.explode("boroughs"))
     )
     return (
-        trips.groupBy("pickup_zone_id", *keys, hour_of_week("pickup_datetime").alias("slot"))
+        trips.groupBy("pickup_zone_id", *keys, _slot())
         .count()
         .join(weights, "pickup_zone_id")
         .groupBy("borough", *keys, "slot")
@@ -118,11 +119,14 @@ def _totals_before(dates: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _slot() -> Column:
+    return (F.hour("pickup_datetime") * 7 + weekday_number("pickup_datetime")).alias("slot")
+
+
 def _profile_columns(slot: Column, num_trips: Column) -> list[Column]:
-    weekday = F.floor(slot / 24)
     return [
-        (slot % 24).cast("bigint").alias("hour_of_day"),
-        weekday.alias("day_of_week_num"),
-        weekday_name(weekday).alias("day_of_week"),
+        F.floor(slot / 7).alias("hour_of_day"),
+        (slot % 7).cast("bigint").alias("day_of_week_num"),
+        weekday_name(slot % 7).alias("day_of_week"),
         num_trips.alias("num_trips"),
     ]

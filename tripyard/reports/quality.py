@@ -32,16 +32,29 @@ def with_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return checked.select(*trips.columns, verdict.alias("verdict"))
 
 
+def file_months(trips: DataFrame) -> list[str]:
+    """The months of the files that the trips came in: the table's partitions, in order."""
+    return sorted(row.partition_date for row in trips.select("partition_date").distinct().collect())
+
+
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Each trip once, with the first file month it came in and its numbers of copies and files."""
+    """Each trip once, with the first file month it came in and its numbers of copies and files.
+
+    A trip's files are gathered as bits, which takes one shuffle where a distinct count takes two.
+    """
+    names = file_months(trips)
+    months = F.lit(names).cast("array<string>")
+    num_files = " + ".join(
+        f"bit_count(bit_or(if(file div 64 = {word}, shiftleft(1L, file % 64), 0L)))"
+        for word in range(len(names) // 64 + 1)
+    )
     return (
-        trips.groupBy(*TRIP_FIELDS)
-        .agg(F.count("*").alias("num_copies"), F.collect_set("partition_date").alias("months"))
-        .selectExpr(
-            *TRIP_FIELDS,
-            "array_min(months) as first_file_month",
-            "num_copies",
-            "bigint(size(months)) as num_files",
+        trips.withColumn("file", (F.array_position(months, trips.partition_date) - 1).cast("int"))
+        .groupBy(*TRIP_FIELDS)
+        .agg(
+            F.get(months, F.min("file")).alias("first_file_month"),
+            F.count("*").alias("num_copies"),
+            F.expr(f"bigint({num_files}) as num_files"),
         )
     )
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions import evaluated_once
 from tripyard.functions import json_values as J
 from tripyard.functions.temporal import epoch_seconds, parse_iso_date
 from tripyard.functions.text import file_stem
@@ -85,24 +86,29 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
     J.allow_repeated_keys(documents.sparkSession)
 
     def text(key: str) -> Column:
-        return J.as_string(J.member("document", key))
+        return J.as_string(J.member("document", key)).alias(key)
 
-    # Passing the document through a generator keeps later filters from parsing it again.
-    parsed = documents.withColumn("document", F.explode(F.array(J.parse_strict("body"))))
     has_own_name = J.member("document", "filename").isNotNull()
     name = F.when(has_own_name, text("filename")).otherwise(F.col("filename"))
-    borough, start, end = text("borough"), text("start_date"), text("end_date")
+    written = F.struct(
+        name.alias("request_filename"), text("borough"), text("start_date"), text("end_date")
+    )
+    parsed = (
+        documents.withColumn("document", evaluated_once(J.parse_strict("body")))
+        .withColumn("written", evaluated_once(written))
+        .select("*", "written.*")
+    )
     fields = {
-        "request_filename": name,
-        "borough": borough,
-        "start_date": parse_iso_date(start),
-        "end_date": parse_iso_date(end),
+        "request_filename": F.col("request_filename"),
+        "borough": F.col("borough"),
+        "start_date": parse_iso_date("start_date"),
+        "end_date": parse_iso_date("end_date"),
     }
     reason = (
         F.when(~J.is_object("document"), "bad_json")
-        .when(name.isNull() | borough.isNull() | start.isNull() | end.isNull(), "bad_field")
+        .when(F.concat(*fields).isNull(), "bad_field")
         .when(fields["start_date"].isNull() | fields["end_date"].isNull(), "bad_date")
-        .when(~borough.isin(list(boroughs)), "bad_borough")
+        .when(~fields["borough"].isin(list(boroughs)), "bad_borough")
     )
     return parsed.withColumn("reason", reason).select(
         *documents.columns,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import is_finite
@@ -48,11 +48,38 @@ def extract_times(runs: DataFrame, buffer_sizes: Sequence[int] = BUFFER_SIZES) -
     time = F.when(is_finite("execution_time"), F.col("execution_time"))
     buffer = F.col("buffer_max_items")
     return (
-        runs.where("normalize_workers is null and load_workers is null")
+        _extract_only(runs)
         .groupBy("sweep_id", "extract_workers")
         .agg(*(F.avg(F.when(buffer == size, time)).alias(f"buffer_{size}") for size in buffer_sizes))
     )
 
 
+def extract_speedups(runs: DataFrame) -> DataFrame:
+    """How much faster extraction gets with more workers, per buffer size and over all sweeps.
+
+    Sweeps run under different conditions, so a setting is compared only with the single worker of
+    its own sweep. ``speedup`` is the geometric mean of these ratios.
+    """
+    means = (
+        _extract_only(runs)
+        .where(is_finite("execution_time") & (F.col("execution_time") > 0))
+        .groupBy("sweep_id", "buffer_max_items", "extract_workers")
+        .agg(F.avg("execution_time").alias("seconds"))
+    )
+    series = Window.partitionBy("sweep_id", "buffer_max_items")
+    alone = F.expr("max(if(extract_workers = 1, seconds, null))").over(series)
+    return (
+        means.withColumn("ratio", alone / F.col("seconds"))
+        .where("ratio is not null")
+        .groupBy("buffer_max_items", "extract_workers")
+        .agg(F.count("*").alias("num_sweeps"), F.exp(F.avg(F.log("ratio"))).alias("speedup"))
+        .withColumn("efficiency", F.try_divide("speedup", "extract_workers"))
+    )
+
+
+def _extract_only(runs: DataFrame) -> DataFrame:
+    return runs.where("normalize_workers is null and load_workers is null")
+
+
 def _timed(runs: DataFrame) -> DataFrame:
     return runs.where("execution_time is not null and not isnan(execution_time)")

@@ -16,6 +16,7 @@ from tripyard.functions.measures import finite_sum, two_decimals, whole_part
 from tripyard.functions.temporal import month_start, week_start
 from tripyard.periods import DateRange, calendar_table, date_array, week_ranges
 from tripyard.reports.zones import zone_boroughs
+from tripyard.schemas import TRIP_FIELDS
 
 SUMMARY_SCHEMA = (
     "period string, num_trips bigint, total_amount double, trip_distance double, "
@@ -63,6 +64,29 @@ def weekly_summary(trips: DataFrame, weeks: Sequence[date]) -> DataFrame:
     )
 
 
+def net_revenue(trips: DataFrame, calendar: DateRange) -> DataFrame:
+    """Split each week's reported amount into charges, refunds and repeated deliveries."""
+    amount, copies = F.col("total_amount"), F.col("count")
+    parts = {
+        "reported_amount": amount * copies,
+        "repeated_amount": amount * (copies - 1),
+        "charged_amount": F.when(amount > 0, amount),
+        "refunded_amount": F.when(amount < 0, -amount),
+        "net_amount": amount,
+    }
+    return (
+        in_weeks(trips, calendar.weeks())
+        .groupBy("week", *TRIP_FIELDS)
+        .count()
+        .groupBy("week")
+        .agg(
+            F.sum(copies - 1).alias("num_repeats"),
+            *(two_decimals(finite_sum(part)).alias(name) for name, part in parts.items()),
+        )
+        .selectExpr("string(week) as period", "num_repeats", *parts)
+    )
+
+
 def borough_subtotals(trips: DataFrame, zones: DataFrame, calendar: DateRange) -> DataFrame:
     """Totals per week and pick-up borough, per week, per borough and overall, named by ``level``."""
     sums = {name: finite_sum(name) for name in ("total_amount", "trip_distance")}

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.filesystem import Folder
+
 CONCURRENT_JOBS = 8
+MIN_TASK_BYTES = 8 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -57,18 +60,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for readers that each need only a few columns."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "stage"))
+    rows.write.parquet(folder.path)
+    # Small files would each get a task, and each table written from them as many smaller files.
+    tasks = folder.total_bytes() // MIN_TASK_BYTES + 1
+    return spark.read.schema(rows.schema).parquet(folder.path).coalesce(tasks)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores, ahead of costly per-row work.
+    """Share a small scan among all cores, ahead of costly per-row work.
 
-    A table with at least one file per core is left alone, so large inputs pay no shuffle.
+    A table that already keeps most cores busy is left alone, so large inputs pay no shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -14,11 +14,13 @@ A dataset takes one writer at a time. Nothing is ever deleted; see :meth:`Datase
 """
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -136,7 +138,9 @@ class Dataset:
         return unused
 
     def _home(self, name: str) -> str:
-        return f"{self.root}/{quote(name, safe='').replace('.', '%2E') or '%'}"
+        """A table's folder. Names can come from the data, so any but plain ones are hashed."""
+        is_plain = re.fullmatch(r"[a-z][a-z0-9_]{0,199}", name)
+        return f"{self.root}/{name if is_plain else '~' + sha256(name.encode()).hexdigest()}"
 
     def _write(self, name: str, write: Write, folder: str) -> dict[str, Any]:
         """Write one table's files and return its entry for the commit file."""

@@ -21,10 +21,14 @@ class FileFormat:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that refuses to touch an existing folder."""
-        if self.source == "csv":
-            doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-            rows = rows.withColumns({name: _without_exponent(rows[name]) for name in doubles})
-        return rows.write.format(self.source).options(**self.write_options)
+        options = dict(self.write_options)
+        for name, data_type in rows.dtypes:
+            if (self.source, data_type) == ("csv", "double"):
+                rows = rows.withColumn(name, _without_exponent(rows[name]))
+            elif (self.source, data_type) == ("parquet", "timestamp_ntz"):
+                # Times rarely repeat, so a dictionary of them is built only to be thrown away.
+                options[f"parquet.enable.dictionary#{name}"] = "false"
+        return rows.write.format(self.source).options(**options)
 
 
 def _without_exponent(number: Column) -> Column:

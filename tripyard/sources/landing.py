@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.filesystem import Folder
 from tripyard.schemas import MONTH_COLUMN, TRIP_FILE
 from tripyard.sinks.dataset import partition_folders
+from tripyard.sinks.formats import FORMATS
 
 # The names under which the publisher's files are landed.
 TRIP_FILE_NAME = "taxi_trips_{month}.parquet"
@@ -78,7 +79,7 @@ class Landing:
         Each of ``months`` gets a file even if it has no rows.
         """
         draft = self.new_draft()
-        raw_trips.write.partitionBy(MONTH_COLUMN.source).parquet(draft.path)
+        FORMATS["parquet"].writer(raw_trips).save(draft.path, partitionBy=MONTH_COLUMN.source)
         written = partition_folders(draft, MONTH_COLUMN.source)
         for subfolder, month in written.items():
             draft.rename(subfolder, trip_file_name(month))

@@ -14,20 +14,15 @@ PAGE_KEY = ["load_id", "url"]
 PAGE_COLUMNS = ["load_id", "url", "resource", "response_id"]
 
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that could be a page, with their parsed ``elements``."""
-    return parse_bodies(responses.where("status = 200"))
-
-
-def unusable_responses(responses: DataFrame) -> DataFrame:
-    """All other responses, with a ``reason``."""
+def with_faults(responses: DataFrame) -> DataFrame:
+    """Add the ``fault`` that keeps a response from being a page, or null."""
     J.allow_repeated_keys(responses.sparkSession)
-    reason = (
+    fault = (
         F.when(F.isnull("status"), "no_response")
         .when(F.col("status") != 200, "http_error")
         .when(J.as_list(J.parse_strict("body")).isNull(), "malformed_body")
     )
-    return responses.withColumn("reason", reason).where("reason is not null")
+    return responses.withColumn("fault", fault)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
@@ -40,7 +35,8 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
 
 def accepted_pages(responses: DataFrame) -> DataFrame:
     """One page per load and url that ever succeeded, despite retries and repeated deliveries."""
-    return first_per_group(usable_responses(responses), PAGE_KEY, ["response_id"])
+    usable = parse_bodies(responses.where("status = 200"))
+    return first_per_group(usable, PAGE_KEY, ["response_id"])
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tripyard.reports.changes import launch_fields
 from tripyard.reports.launches import payloads
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Append, Dataset, Write
-from tripyard.sources.pages import PAGE_KEY, accepted_pages, page_records, unusable_responses
+from tripyard.sources.pages import PAGE_KEY, accepted_pages, page_records, with_faults
 from tripyard.streaming.runner import commit_batches
 
 LAUNCHES = "launches"
@@ -30,7 +30,7 @@ def ingest_launch_pages(
             LAUNCHES: Append(launches.withColumn("record", F.to_json("record")).drop("payloads")),
             PAYLOADS: Append(payloads(launches, "load_id")),
             INGESTED_PAGES: Append(pages.select(*PAGE_KEY)),
-            QUARANTINED_RESPONSES: Append(unusable_responses(batch)),
+            QUARANTINED_RESPONSES: Append(with_faults(batch).where("fault is not null")),
         }
 
     return commit_batches(responses, dataset, "launch_pages", writes_for, interval)

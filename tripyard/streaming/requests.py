@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.merging import upsert
 from tripyard.operators.ordering import first_per_group
-from tripyard.reports.profiles import answer_requests, hourly_counts, profile_rows
+from tripyard.reports.profiles import answer_requests, profile_rows
 from tripyard.reports.request_files import (
     REQUEST_KEY,
     REQUEST_KEY_SCHEMA,
@@ -56,7 +56,6 @@ def follow_answers(
     boroughs: Sequence[str] = BOROUGHS,
 ) -> StreamingQuery:
     """Keep one answer per request file: that of its latest valid version. Polls come in order."""
-    counts = hourly_counts(trips, zones, boroughs)
 
     def writes_for(batch: DataFrame) -> dict[str, Write]:
         handled = dataset.read(HANDLED_REQUESTS, REQUEST_KEY_SCHEMA)
@@ -64,7 +63,7 @@ def follow_answers(
         validated = checkpoint(validate(unseen, boroughs))
         latest = first_per_group(valid_requests(validated), ["filename"], [F.desc("poll_id")])
         stored = dataset.read(CURRENT_ANSWERS, _ANSWER_SCHEMA)
-        answers = answer_requests(latest, counts).select(*stored.columns)
+        answers = answer_requests(latest, trips, zones).select(*stored.columns)
         return {
             CURRENT_ANSWERS: Replace(upsert(stored, answers, ["filename"])),
             HANDLED_REQUESTS: Append(validated.select(*REQUEST_KEY)),

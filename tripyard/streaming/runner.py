@@ -1,13 +1,16 @@
 """Feeding micro-batches into a dataset exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset, Write
 
+SMALL_STATE_PARTITIONS = 4
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -50,3 +53,15 @@ def commit_batches(
             dataset.commit(writes_for(batch), {mark: batch_id})
 
     return for_each_batch(stream, dataset, name, handle, interval, stateful_mode or "append")
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries with few state stores, where a cluster's default would open thousands."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, SMALL_STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

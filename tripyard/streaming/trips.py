@@ -16,7 +16,7 @@ from tripyard.runtime import checkpoint, empty_frame
 from tripyard.schemas import TRIP_FILE
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions, Write
 from tripyard.sources.landing import Landing
-from tripyard.streaming.runner import commit_batches, for_each_batch
+from tripyard.streaming.runner import commit_batches, for_each_batch, small_state
 
 LIVE_ZONE_STATS = "live_zone_stats"
 DEMAND_WINDOWS = "demand_windows"
@@ -63,7 +63,8 @@ def follow_weekly_summary(
         return summary_file(upsert(known, changed, ["period"]))
 
     totals = week_totals(trips, weeks)
-    return commit_batches(totals, dataset, "weekly_summary", writes_for, interval, "update")
+    with small_state(dataset.spark):
+        return commit_batches(totals, dataset, "weekly_summary", writes_for, interval, "update")
 
 
 def follow_zone_stats(
@@ -75,7 +76,8 @@ def follow_zone_stats(
         return {LIVE_ZONE_STATS: Replace(pickups_per_shape(pickups, zones))}
 
     pickups = pickups_per_zone(trips)
-    return commit_batches(pickups, dataset, LIVE_ZONE_STATS, writes_for, interval, "complete")
+    with small_state(dataset.spark):
+        return commit_batches(pickups, dataset, LIVE_ZONE_STATS, writes_for, interval, "complete")
 
 
 def read_zone_stats(dataset: Dataset) -> DataFrame:
