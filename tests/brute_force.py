@@ -89,7 +89,8 @@ def pages(responses: list[dict]) -> dict:
         except ValueError:
             continue
         if response["status"] == 200 and isinstance(elements, list):
-            found.setdefault((response["load_id"], response["url"]), response | {"elements": elements})
+            page = response | {"elements": elements}
+            found.setdefault((response["load_id"], response["url"]), page)
     return found
 
 

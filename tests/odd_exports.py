@@ -67,7 +67,7 @@ ODD_TRIPS = [
     raw_trip("2023-01-12 10:00", "2023-01-12 10:05", vendorid=2**31),
     raw_trip("2023-03-12 10:00", "2023-03-12 10:05", pulocationid=-(2**40), dolocationid=2**40),
     raw_trip("2023-02-12 10:00", "2023-02-12 10:05", payment_type=-(2**31), ratecodeid=1e30),
-    *(raw_trip("2023-02-20 10:00", file_month=month) for month in ("", "2023/04", "a b+%2F=*é", "7")),
+    *(raw_trip("2023-02-20 10:00", file_month=m) for m in ("", "2023/04", "a b+%2F=*é", "7")),
 ]
 
 RAW_TRIPS = ordinary_trips(700) + ODD_TRIPS
@@ -203,7 +203,7 @@ RESPONSES = response_log(
     (1, "launches", "l1", 500, []),
     (1, "launches", "l1", 200, '[{"id": "cut"'),
     (1, "launches", "l1", 200, '[{"id": "trailing"}] x'),
-    (1, "launches", "l1", 200, [None, _FIRST, 7, [{"id": "inner"}], {}, {"id": 5, "payloads": [1]}]),
+    (1, "launches", "l1", 200, [None, _FIRST, 7, [{"id": "in"}], {}, {"id": 5, "payloads": [1]}]),
     (1, "launches", "l1", 200, [{"id": "again"}]),
     (1, "launches", "l2", 200, [{"id": "b", "n": 100, "gone": [None], "ID": 2, "_load_id": "x"}]),
     (1, "rockets", "r", 200, [{"id": "r", "name": _TIME, "dryMass": {"kg": 5}, "dry_mass__kg": 6}]),
@@ -213,7 +213,7 @@ RESPONSES = response_log(
     (2, "launches", "l2", 200, [_FIRST | {"name": "A2", "upcoming": True, "onlyHere": 1}]),
     (2, "crew", "c", 200, [{"id": "c", "name": 3}]),
     (5, "launches", "l2", 200, '[{"n": 1e2, "id": "\\u0062", "new": null, "flight_number": 2.0}]'),
-    (5, "launches", "l1", 200, [_FIRST | {"success": "partial"}, _FIRST | {"payloads": [None, "p"]}]),
+    (5, "launches", "l1", 200, [_FIRST | {"success": "half"}, _FIRST | {"payloads": [None, "p"]}]),
     (5, "launches", "l3", 200, [{"id": "c", "flight_number": 2**63, "date_utc": "TBD", **_DEEP}]),
     (5, "launches", "l4", 200, [{"id": "L1", "flight_number": "12", "payloads": "none", "": [1]}]),
     (5, "launches", "l5", 200, [{"flight_number": False, "x-y": [1], "x_y": ["a", 2], "'\"é`": 1}]),

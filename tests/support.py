@@ -104,7 +104,7 @@ def reopened(dataset: Dataset) -> Dataset:
 
 @contextmanager
 def stopped_before_commit(after: int = 0):
-    """Let a job make ``after`` commits, then stop it with its next one written but not published."""
+    """Let a job make ``after`` commits, then stop it with the next one written but unpublished."""
     create_text, allowed = Folder.create_text, iter(range(after))
 
     def stop_or_create(*args):

@@ -22,7 +22,8 @@ JANUARY = "--start 2023-01-01 --end 2023-02-01"
 def taxi(spark, tmp_path_factory):
     """A dataset with three January trips, built by downloading and refreshing."""
     root = tmp_path_factory.mktemp("taxi")
-    pq.write_table(arrow_table([raw_trip("2023-01-10 08:30")] * 3, TRIP_FILE), root / "2023-01.parquet")
+    trips = arrow_table([raw_trip("2023-01-10 08:30")] * 3, TRIP_FILE)
+    pq.write_table(trips, root / "2023-01.parquet")
     (root / "zones.csv").write_text("\n".join(ZONE_LINES[:2]))
     urls = f"--trips-url {root.as_uri()}/{{month}}.parquet --zones-url {root.as_uri()}/zones.csv"
     with pytest.raises(SystemExit, match="2023-02.parquet"):
@@ -62,8 +63,8 @@ def test_a_request_folder_is_served_as_its_files_change(spark, taxi, tmp_path):
         if body:
             request.write_text(body)
             os.utime(request, (mtime, mtime))
-        folders = f"--dataset {tmp_path}/state --requests {request.parent} --outputs {output.parent}"
-        main(f"serve --source {taxi} {folders}".split())
+        folders = f"--requests {request.parent} --outputs {output.parent}"
+        main(f"serve --source {taxi} --dataset {tmp_path}/state {folders}".split())
         return Dataset(spark, f"{tmp_path}/state").read("served_requests").count()
 
     assert poll(None) == 0

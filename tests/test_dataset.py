@@ -44,7 +44,8 @@ def test_only_written_and_named_partitions_are_replaced(spark, dataset):
     second = ReplacePartitions(frame(spark, [(9, "01")], schema), "part", partitions=["b/c", ""])
     dataset.commit({"t": second})
     assert_same_rows(dataset.read("t"), [(9, "01"), (4, "kept")])
-    assert "PartitionFilters: [isnotnull(part" in physical_plan(dataset.read("t").where("part = 'a'"))
+    plan = physical_plan(dataset.read("t").where("part = 'a'"))
+    assert "PartitionFilters: [isnotnull(part" in plan
 
 
 def test_unused_folders_are_listed_and_left_in_place(spark, dataset):

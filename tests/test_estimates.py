@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -73,13 +74,13 @@ def test_sketching_some_days_keeps_the_others(spark, dataset):
 def test_frequent_routes(spark, exports_dir):
     counts = by_route(load_trips(exports_dir).groupby(ROUTE).size())
     total = sum(counts.values())
-    expected = [(*route, count, total) for route, count in counts.items() if count >= 0.0015 * total]
+    expected = [(*route, n, total) for route, n in counts.items() if n >= 0.0015 * total]
     assert_same_rows(estimates.approx_frequent_routes(spark, exports_dir), expected)
 
 
 def test_the_sample_holds_real_trips_and_represents_every_zone(spark, exports_dir):
     columns = ["pulocationid", "file_month", "tpep_pickup_datetime", "dolocationid", "total_amount"]
-    trips = [tuple(trip[name] for name in columns) for trip in read_export(exports_dir, "raw_trips")]
+    trips = list(map(itemgetter(*columns), read_export(exports_dir, "raw_trips")))
     sample = tuples(estimates.sample_trips_by_zone(spark, exports_dir))
     assert Counter(repr(row[:-1]) for row in sample) <= Counter(map(repr, trips))
     sizes = Counter(trip[0] for trip in trips)
@@ -115,7 +116,8 @@ def test_tariffs_without_a_unique_solution_are_left_out(spark):
 def test_durations_beat_the_median_on_later_trips(spark, exports_dir):
     trips = metered(load_trips(exports_dir))
     scored = estimates.trip_duration_model(spark, exports_dir).toArrow().to_pandas()
-    assert sorted(scored.actual_seconds) == sorted(trips.query("pickup >= '2023-03-01'").seconds // 1)
+    later = trips.query("pickup >= '2023-03-01'")
+    assert sorted(scored.actual_seconds) == sorted(later.seconds // 1)
     median = trips.query("pickup < '2023-03-01'").seconds.median()
     error = (scored.predicted_seconds - scored.actual_seconds).abs().mean(skipna=False)
     assert error <= 0.5 * (median - scored.actual_seconds).abs().mean()
@@ -160,7 +162,8 @@ def test_planted_meter_faults_get_the_highest_scores(spark):
     def trip(number: int, miles: float = 3.0, minutes: int = 15, paid: float = 20.0) -> dict:
         jitter = 1 + number % 9 / 50
         times = "2023-01-05 10:00", f"2023-01-05 10:{int(minutes * jitter):02d}"
-        return raw_trip(*times, vendorid=number, trip_distance=miles * jitter, total_amount=paid * jitter)
+        readings = {"trip_distance": miles * jitter, "total_amount": paid * jitter}
+        return raw_trip(*times, vendorid=number, **readings)
 
     faults = [trip(-1, miles=12, minutes=20, paid=25), trip(-2, minutes=2), trip(-3, paid=75)]
     refund, blank = trip(-4, paid=-20), raw_trip(None, trip_distance=None, total_amount=None)
@@ -178,23 +181,26 @@ def test_every_trip_gets_a_finite_score(spark, exports_dir):
 
 def test_flow_rank(spark, exports_dir):
     counts = by_route(load_trips(exports_dir).groupby(ROUTE).size())
-    assert_same_rows(traffic.zone_flow_rank(spark, exports_dir), brute_force.page_rank(counts, 20).items())
+    expected = brute_force.page_rank(counts, 20)
+    assert_same_rows(traffic.zone_flow_rank(spark, exports_dir), expected.items())
 
 
 def test_travel_times(spark, exports_dir):
     trips = load_trips(exports_dir).query("seconds >= 1 and pulocationid != dolocationid")
     medians = by_route(trips.groupby(ROUTE).seconds.quantile(0.5, interpolation="lower"))
-    assert_same_rows(traffic.zone_travel_times(spark, exports_dir), brute_force.shortest_paths(medians))
+    expected = brute_force.shortest_paths(medians)
+    assert_same_rows(traffic.zone_travel_times(spark, exports_dir), expected)
 
 
 def test_communities_beat_boroughs_and_no_single_change_improves_them(spark, exports_dir):
-    counts = by_route(load_trips(exports_dir).query("pulocationid != dolocationid").groupby(ROUTE).size())
+    trips = load_trips(exports_dir).query("pulocationid != dolocationid")
+    counts = by_route(trips.groupby(ROUTE).size())
     zones = sorted(read_export(exports_dir, "raw_zones"), key=lambda zone: -zone["objectid"])
     boroughs = {zone["locationid"]: zone["borough"] for zone in zones}
     rows = tuples(traffic.zone_communities(spark, exports_dir))
     labels, (modularity,) = {row[0]: row[1] for row in rows}, {row[2] for row in rows}
     assert labels.keys() == {zone for route in counts for zone in route}
-    assert all(community <= zone and labels[community] == community for zone, community in labels.items())
+    assert all(label <= zone and labels[label] == label for zone, label in labels.items())
     assert modularity == pytest.approx(brute_force.modularity(counts, labels))
     assert modularity >= brute_force.modularity(counts, boroughs)
     assert brute_force.best_single_change(counts, labels) <= modularity + 1e-9
@@ -202,10 +208,12 @@ def test_communities_beat_boroughs_and_no_single_change_improves_them(spark, exp
 
 def test_rhythm_clusters_are_settled_and_tighter_than_one(spark, data_dir):
     trips = load_trips(data_dir / "sf0.01")
-    counts = pd.crosstab(trips.pulocationid, trips.pickup.dt.hour).loc[lambda c: c.sum(axis=1) >= 20]
+    counts = pd.crosstab(trips.pulocationid, trips.pickup.dt.hour)
+    counts = counts[counts.sum(axis=1) >= 20]
     shares = counts.div(counts.sum(axis=1), axis=0)
     rows = tuples(traffic.zone_profile_clusters(spark, str(data_dir / "sf0.01")))
     assert {row[0]: row[1] for row in rows} == counts.sum(axis=1).to_dict()
     assert len({row[2] for row in rows}) == sum(row[0] == row[2] for row in rows) == 4
-    brute_force.assert_settled_clusters([(shares.loc[z].values, c, d) for z, _, c, d in rows], 0.001)
+    placed = [(shares.loc[zone].values, cluster, distance) for zone, _, cluster, distance in rows]
+    brute_force.assert_settled_clusters(placed, tolerance=0.001)
     assert sum(row[3] ** 2 for row in rows) <= 0.7 * ((shares - shares.mean()) ** 2).values.sum()

@@ -21,14 +21,16 @@ def written_collections(dataset, table: str) -> list[dict]:
 
 
 def shapes(spark, rows):
-    return frame(spark, rows, "name string, wkt string").select("name", parse_wkt("wkt").alias("shape"))
+    named = frame(spark, rows, "name string, wkt string")
+    return named.select("name", parse_wkt("wkt").alias("shape"))
 
 
 def test_coordinates_nest_by_type_and_null_properties_stay(spark, dataset):
     dataset.commit({"t": feature_collections(shapes(spark, [(None, TRIANGLE), ("b", TWO_PARTS)]))})
-    features = [f for collection in written_collections(dataset, "t") for f in collection["features"]]
+    features = [f for found in written_collections(dataset, "t") for f in found["features"]]
     geometries = {feature["properties"]["name"]: feature["geometry"] for feature in features}
-    assert geometries[None] == {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1], [0, 0]]]}
+    ring = [[0, 0], [1, 0], [0, 1], [0, 0]]
+    assert geometries[None] == {"type": "Polygon", "coordinates": [ring]}
     assert geometries["b"]["coordinates"][1] == [[[-3, 0], [-2, 0], [-3, 1]]]
 
 
@@ -58,7 +60,8 @@ def test_the_map_layer_numbers_and_scales_the_readable_statistics(spark, exports
     stats = zones.zone_trip_stats(spark, exports_dir)
     typed = stats.withColumn("geometry", parse_wkt("geometry")["type"]).dropna(subset="geometry")
     counts = [row[3] for row in tuples(typed)]
-    expected = [(*row, (row[3] - min(counts)) / (max(counts) - min(counts))) for row in tuples(typed)]
+    low, high = min(counts), max(counts)
+    expected = [(*row, (row[3] - low) / (high - low)) for row in tuples(typed)]
     layer = tuples(zones.zone_map_layer(spark, exports_dir))
     assert_same_rows([row[1:] for row in layer], expected)
     assert sorted(row[0] for row in layer) == list(range(len(expected)))

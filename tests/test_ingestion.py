@@ -82,9 +82,11 @@ def test_extracted_records_equal_the_parsed_pages(spark, exports_dir):
 
 
 def test_the_last_repeated_key_counts_and_failed_urls_are_reported(spark, dataset):
-    log = log_frame(spark, page(1, '[{"id": 1, "id": "x"}]'), page(1, "[]]", "v"), page(1, [], "v", 503))
+    failing = page(1, "[]]", "v"), page(1, [], "v", 503)
+    log = log_frame(spark, page(1, '[{"id": 1, "id": "x"}]'), *failing)
     assert tuples(export_records(log, dataset).select("record_id", "num_fields")) == [("x", 1)]
-    assert tuples(dataset.read(FAILED_URLS).select("url", "num_attempts", "last_status")) == [("v", 2, 503)]
+    failed = dataset.read(FAILED_URLS).select("url", "num_attempts", "last_status")
+    assert tuples(failed) == [("v", 2, 503)]
 
 
 def test_field_cardinality_is_close_to_the_exact_number(spark, exports_dir):
@@ -107,7 +109,8 @@ def test_the_change_feed_equals_comparing_snapshots(spark, exports_dir):
     snapshots = {(r["resource"], r["load_id"]): {} for r in responses}
     for response, _, record in brute_force.records(responses):
         snapshots[response["resource"], response["load_id"]][text_id(record)] = record
-    broken = {(r["resource"], r["load_id"]) for r in responses if (r["load_id"], r["url"]) not in pages}
+    lost = [r for r in responses if (r["load_id"], r["url"]) not in pages]
+    broken = {(r["resource"], r["load_id"]) for r in lost}
     order = sorted(snapshots.keys() - broken)
 
     expected = []
@@ -115,7 +118,8 @@ def test_the_change_feed_equals_comparing_snapshots(spark, exports_dir):
         old, new = snapshots[before], snapshots[after]
         for key in (old.keys() | new.keys()) - {None} if before[0] == after[0] else ():
             if key not in old or key not in new:
-                expected.append((*after, before[1], key, "added" if key in new else "removed", None))
+                change = "added" if key in new else "removed"
+                expected.append((*after, before[1], key, change, None))
             elif fields := [f for f in old[key] | new[key] if old[key].get(f) != new[key].get(f)]:
                 expected.append((*after, before[1], key, "changed", ",".join(sorted(fields))))
     assert_same_rows(ingestion.snapshot_changes(spark, exports_dir), expected)
@@ -131,7 +135,11 @@ def test_later_loads_add_columns_siblings_and_child_tables(spark, extractions, d
     columns = ["_load_id", "n", "n__v_text", "n__v_double", "dry_mass__kg", "extra"]
     assert_same_rows(
         dataset.read("launches").select(columns),
-        [(1, 1, None, None, 5, None), (2, None, "x", None, None, True), (2, None, None, 1.0, None, None)],
+        [
+            (1, 1, None, None, 5, None),
+            (2, None, "x", None, None, True),
+            (2, None, None, 1.0, None, None),
+        ],
     )
     dataset.create_views()
     joined = spark.sql(
@@ -174,13 +182,15 @@ def test_a_later_snapshot_leaves_earlier_ones_untouched(spark, extractions, tmp_
     loads = [page(1, [{"id": "a"}]), page(2, [{"id": 7}])]
     ingest.snapshot_loads(extractions.land(log_frame(spark, loads[0])), str(tmp_path), "data")
     files = set((tmp_path / "data_1").rglob("*"))
-    datasets = ingest.snapshot_loads(extractions.land(log_frame(spark, *loads)), str(tmp_path), "data")
+    extractions.land(log_frame(spark, *loads))
+    datasets = ingest.snapshot_loads(extractions, str(tmp_path), "data")
     assert set((tmp_path / "data_1").rglob("*")) == files
     assert [d.read("launches").first().id for d in datasets.values()] == ["a", 7]
 
 
 def test_merging_in_any_order_gives_the_same_launches(spark, dataset):
-    loads = [page(1, [{"id": "a", "name": "old"}, {"id": "b"}, {}]), page(2, [{"id": "a", "name": "new"}])]
+    old, new = ({"id": "a", "name": name} for name in ("old", "new"))
+    loads = [page(1, [old, {"id": "b"}, {}]), page(2, [new])]
     records = response_records(log_frame(spark, *loads))
     for load in (1, 2, 1):
         current = merge_launches(records.where(F.col("load_id") == load), dataset)
@@ -202,7 +212,8 @@ def test_child_rows_rebuild_every_list(spark, exports_dir):
                 yield from elements(table, root, item, index)
 
     rows = tuples(launches.split_child_tables(spark, exports_dir))
-    sources = [(name, row) for name in ("launches", "rockets", "crew") for row in read_export(exports_dir, name)]
+    names = ("launches", "rockets", "crew")
+    sources = [(name, row) for name in names for row in read_export(exports_dir, name)]
     expected = [element for name, row in sources for element in elements(name, row["id"], row)]
     assert_same_rows([row[:5] for row in rows], expected)
     by_id = {row[5]: row for row in rows}
@@ -228,7 +239,8 @@ def test_a_python_table_function_is_loaded_with_its_own_child_tables(spark, data
     parents = {row["_row_id"]: row["word_id"] for row in dicts(dataset.read("spelt"))}
     children = dataset.read("spelt__spelling__letters").select("_parent_id", "_list_idx", "value")
     assert list(parents.values()) == ["ab", "ab"]
-    assert_same_rows(children, [(parent, *letter) for parent in parents for letter in enumerate("ab")])
+    expected = [(parent, *letter) for parent in parents for letter in enumerate("ab")]
+    assert_same_rows(children, expected)
 
 
 def test_custom_tables_are_described_with_their_parents(spark, odd_dir):
@@ -246,7 +258,8 @@ def test_families_equal_following_every_link(spark, exports_dir):
         parts += [("core", core and core["core"]) for core in launch["cores"] or []]
         node = ("", launch["id"])
         pairs += [(node, part) for part in [node, *parts] if part[1] is not None]
-    labels = {node[1]: label[1] for node, label in brute_force.components(pairs).items() if not node[0]}
+    components = brute_force.components(pairs)
+    labels = {launch: label[1] for (kind, launch), label in components.items() if not kind}
     sizes = Counter(labels.values())
     expected = [(launch, family, sizes[family]) for launch, family in labels.items()]
     assert_same_rows(launches.launch_families(spark, exports_dir), expected)

@@ -58,7 +58,8 @@ def test_the_typed_table_exists_before_any_month(landing, dataset):
 
 
 def test_reloading_replaces_one_month_and_an_empty_file_empties_it(landing, dataset):
-    late, too_big = raw_trip("2023-01-31 10:00", file_month=FEBRUARY), raw_trip(None, vendorid=2**31)
+    late = raw_trip("2023-01-31 10:00", file_month=FEBRUARY)
+    too_big = raw_trip(None, vendorid=2**31)
     months = deliver(landing, [raw_trip("2023-01-05 10:00")] * 2 + [late, too_big])
     assert load_months(landing, dataset, months) == [JANUARY, FEBRUARY]
     assert load_months(landing, dataset, months) == []
@@ -84,7 +85,8 @@ def test_a_drifted_file_is_conformed_by_name_without_changing_values(landing, da
     }
     Path(landing.folder.path).mkdir()
     pq.write_table(pa.table(drifted), f"{landing.folder.path}/{trip_file_name(JANUARY)}")
-    pq.write_table(usual.drop_columns("vendorid"), f"{landing.folder.path}/{trip_file_name(FEBRUARY)}")
+    lacking = usual.drop_columns("vendorid")
+    pq.write_table(lacking, f"{landing.folder.path}/{trip_file_name(FEBRUARY)}")
 
     load_months(landing, dataset, [JANUARY])
     loaded = dataset.read(TRIPS).select("vendor_id", "passenger_count", "pickup_datetime")
@@ -104,7 +106,7 @@ def test_broken_zone_lines_are_kept_with_their_reason(spark, odd_dir, landing, d
 
 def test_a_zone_file_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     file = tmp_path / "zones.csv"
-    file.write_bytes("﻿zone,the_geom,borough,LocationID\r\nÎle,,Bronx,7\r\n".encode())
+    file.write_bytes("\ufeffzone,the_geom,borough,LocationID\r\nÎle,,Bronx,7\r\n".encode())
     assert tuples(read_zone_file(spark, str(file)).accepted) == [(7, "Île", "Bronx", None, None)]
     file.write_text("<html>not found</html>")
     with pytest.raises(ValueError, match="LocationID"):

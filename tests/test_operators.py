@@ -21,7 +21,8 @@ EDGES = "source bigint, target bigint, weight bigint"
 
 def random_edges(nodes: int, count: int) -> dict[tuple[int, int], int]:
     rng = random.Random(nodes)
-    return {(rng.randrange(nodes - 2), rng.randrange(nodes)): rng.randint(1, 4) for _ in range(count)}
+    pairs = ((rng.randrange(nodes - 2), rng.randrange(nodes)) for _ in range(count))
+    return {pair: rng.randint(1, 4) for pair in pairs}
 
 
 def edge_frame(spark, weights):
@@ -57,7 +58,8 @@ def test_a_small_lookup_is_broadcast(spark):
 
 
 def test_groups_are_cut_before_the_shuffle(spark):
-    plan = physical_plan(first_per_group(spark.range(9).selectExpr("id", "id % 2 k"), ["k"], ["id"]))
+    rows = spark.range(9).selectExpr("id", "id % 2 as key")
+    plan = physical_plan(first_per_group(rows, ["key"], ["id"]))
     assert "row_number(), 1, Partial" in plan
 
 
@@ -83,7 +85,8 @@ def test_components_follow_long_chains_and_stars(spark, edges_per_task):
     chain = [(n, n + 1) for n in range(120)]
     star = [(500, n) for n in range(501, 560)]
     pairs = [*chain, *star, (900, 901), (901, 900), (950, 950)]
-    labels = dict(tuples(connected_components(frame(spark, pairs, "source int, target int"), edges_per_task)))
+    edges = frame(spark, pairs, "source int, target int")
+    labels = dict(tuples(connected_components(edges, edges_per_task)))
     expected = brute_force.components(pairs)
     assert labels.keys() == expected.keys()
     assert len(set(labels.values())) == len({(labels[n], expected[n]) for n in labels}) == 4

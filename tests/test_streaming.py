@@ -34,7 +34,9 @@ STREAMS = {
     ),
     "stream_sliding_demand": (
         "raw_trips",
-        lambda new, old, dataset: trips.follow_demand(new.trip_stream(), old.zones(), dataset, CALENDAR),
+        lambda new, old, dataset: trips.follow_demand(
+            new.trip_stream(), old.zones(), dataset, CALENDAR
+        ),
         trips.read_demand,
     ),
     "stream_zone_busy_spells": (
@@ -100,3 +102,7 @@ def test_republished_months_replace_their_rows_as_they_arrive(spark, odd_dir, la
     landing.deliver_trips(exports.table("reissued_trips"))
     trips.load_arriving_months(landing, reopened(dataset)).awaitTermination()
     assert_matches_sql(reopened(dataset).read(TRIPS), sql_text("reload_trip_months"), odd_dir)
+
+    landing.deliver_trips(exports.table("raw_trips").limit(0), ["2023-01"])
+    trips.load_arriving_months(landing, reopened(dataset)).awaitTermination()
+    assert reopened(dataset).read(TRIPS).where("partition_date = '2023-01'").isEmpty()

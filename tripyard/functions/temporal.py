@@ -17,6 +17,7 @@ HOURS_PER_WEEK = 7 * 24
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = date(1970, 1, 1)
+_MICROSECOND = "interval '0.000001' second"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -68,9 +69,7 @@ def floor_time(moment: ColumnOrName, step_minutes: int) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
-    return F.call_function(
-        "div", as_column(end) - as_column(start), F.expr("interval '0.000001' second")
-    )
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -88,6 +87,11 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return (as_column(moment) - midnight(_EPOCH)).cast("decimal(20,6)")
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows at a ``timestamp``. A plain cast would use the session's time zone."""
+    return midnight(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
     """The date if the text is a valid one written exactly ``YYYY-MM-DD``, else null."""
     text = as_column(text)

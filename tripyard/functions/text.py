@@ -24,7 +24,8 @@ def path_name(keys: Iterable[str]) -> str:
 def snake_case(text: ColumnOrName) -> Column:
     """The spelling of :func:`path_name` for a column of joined keys."""
     text = as_column(text)
-    respelt = F.regexp_replace(F.lower(F.regexp_replace(text, _WORD_BREAK, "_")), _NOT_IN_NAMES, "_")
+    words = F.regexp_replace(text, _WORD_BREAK, "_")
+    respelt = F.regexp_replace(F.lower(words), _NOT_IN_NAMES, "_")
     return F.when(text.rlike(r"^[a-z0-9_]*+\z"), text).otherwise(respelt)
 
 

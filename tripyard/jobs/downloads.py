@@ -29,7 +29,9 @@ def request_load(manifest: DataFrame, dataset: Dataset, client: Client = Client(
     return dataset.read(RESPONSES)
 
 
-def land_files(manifest: DataFrame, attempts: DataFrame, folder: str, dataset: Dataset) -> DataFrame:
+def land_files(
+    manifest: DataFrame, attempts: DataFrame, folder: str, dataset: Dataset
+) -> DataFrame:
     """Write the last good body of each ``url`` of the manifest to its ``target`` in ``folder``.
 
     Earlier successes would only be overwritten, so they are skipped. A url without a success keeps

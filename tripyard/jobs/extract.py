@@ -62,16 +62,18 @@ class Extractions:
     def audit(self, resources: Sequence[str], derived: Mapping[str, DerivedTable]) -> DataFrame:
         """Check for every load that each expected table has rows and lost no page."""
         records = self.records()
-        parents = {name: name for name in resources} | {n: d.parent for n, d in derived.items()}
-        rows = [records.select("load_id", F.col("resource").alias("table_name")).where(
-            F.col("table_name").isin(list(resources))
-        )]
+        rows = [records.where(F.col("resource").isin(list(resources)))]
         for name, table in derive(records, derived).items():
-            rows.append(table.select("load_id", F.lit(name).alias("table_name")))
+            rows.append(table.withColumn("resource", F.lit(name)))
         key = ["load_id", "table_name"]
-        counts = union_all(rows).groupBy(*key).agg(F.count("*").alias("num_rows"))
+        counts = (
+            union_all(table.select("load_id", "resource").toDF(*key) for table in rows)
+            .groupBy(*key)
+            .agg(F.count("*").alias("num_rows"))
+        )
 
-        expected = F.map_from_arrays(F.lit(list(parents)), F.lit(list(parents.values())))
+        parents = [*resources, *(table.parent for table in derived.values())]
+        expected = F.map_from_arrays(F.lit([*resources, *derived]), F.lit(parents))
         tried = (
             self.urls()
             .select("*", F.explode(expected).alias("table_name", "parent"))
@@ -98,7 +100,7 @@ def derive(records: DataFrame, derived: Mapping[str, DerivedTable]) -> dict[str,
 
 
 def export_records(responses: DataFrame, dataset: Dataset) -> DataFrame:
-    """Store and return all records as JSON text by resource, and list the urls that never worked."""
+    """Store and return all records as JSON text by resource, and store the urls that failed."""
     pages = accepted_pages(responses)
     records = page_records(pages).select(
         "load_id",

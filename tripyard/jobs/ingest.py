@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripyard.jobs.extract import DerivedTable, Extractions, derive
 from tripyard.operators.json_schema import JsonSchema

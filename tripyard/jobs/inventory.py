@@ -75,31 +75,35 @@ def column_catalog(dataset: Dataset) -> DataFrame:
 def collection_sizes(dataset: Dataset) -> DataFrame:
     """The rows of each root table, and of the child table of each of its top-level lists."""
     schema = stored_schema(dataset)
-    parts = {(resource, None): dataset.read(resource) for resource in schema.resources}
-    for resource, keys, _ in schema.fields:
-        if keys[1:2] == (None,) and (resource, keys[0]) not in parts:
-            child = dataset.read(nested.child_table_name(resource, keys[:1]))
-            parts[resource, keys[0]] = child.where(F.col(nested.LIST_PATH) == nested.list_path(keys[:1]))
-
-    def size(resource: str, list_field: str | None) -> DataFrame:
-        return parts[resource, list_field].agg(
+
+    def size(resource: str, list_field: str | None = None) -> DataFrame:
+        if list_field is None:
+            rows = dataset.read(resource)
+        else:
+            rows = dataset.read(nested.child_table_name(resource, (list_field,)))
+            rows = rows.where(F.col(nested.LIST_PATH) == nested.list_path((list_field,)))
+        return rows.agg(
             F.lit(resource).alias("resource"),
             F.lit(list_field).alias("list_field"),
             F.lit(max(stored_loads(dataset))).alias("load_id"),
             F.count("*").alias("num_rows"),
         )
 
+    sizes = [*map(size, schema.resources), *(size(*found) for found in schema.top_level_lists)]
     columns = "resource string, list_field string, load_id bigint, num_rows bigint"
-    return _together(dataset.spark, columns, (size(*part) for part in parts))
+    return _together(dataset.spark, columns, sizes)
 
 
 def column_history(dataset: Dataset) -> DataFrame:
     """For each load, which root columns it ``added``, ``kept`` filling or left ``absent``."""
     schema = stored_schema(dataset)
 
+    def count_filled(siblings: Iterable[str]) -> str:
+        return f"count_if({' or '.join(f'{quoted(name)} is not null' for name in siblings)})"
+
     def filled(resource: str) -> DataFrame:
         counts = ", ".join(
-            f"{sql_string(name)}, count_if({' or '.join(f'{quoted(c)} is not null' for c in kinds.values())})"
+            f"{sql_string(name)}, {count_filled(kinds.values())}"
             for name, kinds in schema.columns[resource].items()
         )
         return (

@@ -59,7 +59,10 @@ def merge_launches(records: DataFrame, dataset: Dataset) -> DataFrame:
     newest = first_per_group(candidates, ["id"], [F.desc_nulls_last(name) for name in _ORIGIN])
     rejected = updates.where("id is null").select(*_ORIGIN, "record_json")
     dataset.commit(
-        {CURRENT_LAUNCHES: Replace(newest), REJECTED_LAUNCHES: ReplacePartitions(rejected, "load_id")}
+        {
+            CURRENT_LAUNCHES: Replace(newest),
+            REJECTED_LAUNCHES: ReplacePartitions(rejected, "load_id"),
+        }
     )
     return dataset.read(CURRENT_LAUNCHES).drop("response_id", "record_index")
 

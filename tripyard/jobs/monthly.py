@@ -14,14 +14,19 @@ from tripyard.sources.landing import ZONE_FILE_NAME, Landing, trip_file_name
 
 
 def download_sources(
-    landing: Landing, months: Sequence[str], trips_url: str, zones_url: str, client: Client = Client()
+    landing: Landing,
+    months: Sequence[str],
+    trips_url: str,
+    zones_url: str,
+    client: Client = Client(),
 ) -> DataFrame:
     """Fetch the months' files and the zones CSV into a new delivery, and report each download.
 
     ``trips_url`` holds ``{month}``. Where a download fails, the file of an earlier delivery counts.
     """
     files = [(trips_url.replace("{month}", month), trip_file_name(month)) for month in months]
-    manifest = landing.spark.createDataFrame([*files, (zones_url, ZONE_FILE_NAME)], ["url", "target"])
+    files.append((zones_url, ZONE_FILE_NAME))
+    manifest = landing.spark.createDataFrame(files, "url string, target string")
     draft = landing.new_draft()
     report = checkpoint(download(manifest, draft.path, client))
     if draft.entries():
@@ -30,7 +35,11 @@ def download_sources(
 
 
 def refresh(
-    landing: Landing, dataset: Dataset, dates: DateRange, borough: str, file_schema: str | None = None
+    landing: Landing,
+    dataset: Dataset,
+    dates: DateRange,
+    borough: str,
+    file_schema: str | None = None,
 ) -> DataFrame:
     """Load the range's months and the zones, then rebuild a borough's statistics and map layer.
 

@@ -53,7 +53,7 @@ class PollCursor:
             last = self._dataset.marks.get(self._name)
             later = self._polls if last is None else self._polls.where(F.col("poll_id") > last)
             found = later.select("poll_id").distinct().orderBy("poll_id").limit(polls_per_pass)
-            poll_ids = [poll_id for poll_id, in found.collect()]
+            poll_ids = [row.poll_id for row in found.collect()]
             if poll_ids:
                 yield poll_ids
             if len(poll_ids) < polls_per_pass:
@@ -150,7 +150,8 @@ def last_served_poll(dataset: Dataset) -> int:
 def served_profiles(dataset: Dataset) -> DataFrame:
     """The profile rows of every request served so far."""
     schema = f"{REQUEST_KEY_SCHEMA}, output_name string, profile array<bigint>"
-    return profiles.profile_rows(dataset.read(SERVED_REQUESTS, schema), [*REQUEST_KEY, "output_name"])
+    answers = dataset.read(SERVED_REQUESTS, schema)
+    return profiles.profile_rows(answers, [*REQUEST_KEY, "output_name"])
 
 
 def _output_files(answers: DataFrame) -> DataFrame:
@@ -165,5 +166,6 @@ def _output_files(answers: DataFrame) -> DataFrame:
 
 def _collisions(requests: DataFrame) -> DataFrame:
     """The requests whose output other files claim too, with the file that holds it now."""
-    contested = output_catalog(requests).where("num_files > 1").select("output_name", "last_filename")
-    return lookup_join(requests.select("output_name", *REQUEST_KEY), contested, "output_name")
+    contested = output_catalog(requests).where("num_files > 1")
+    holders = checkpoint(contested.select("output_name", "last_filename"))
+    return lookup_join(requests.select("output_name", *REQUEST_KEY), holders, "output_name")

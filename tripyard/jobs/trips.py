@@ -13,7 +13,7 @@ from tripyard.reports.estimates import daily_route_sketches
 from tripyard.reports.quality import distinct_trips, with_verdicts
 from tripyard.runtime import empty_frame
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions
-from tripyard.sources.landing import Landing
+from tripyard.sources.landing import LandedFile, Landing
 
 TRIPS = "trips"
 REJECTED_TRIPS = "rejected_trips"
@@ -31,42 +31,50 @@ def months_of(dates: DateRange) -> list[str]:
     return [f"{month:%Y-%m}" for month in dates.months()]
 
 
+def unloaded_files(landing: Landing, dataset: Dataset) -> dict[str, LandedFile]:
+    """The months whose newest file is not the one in the trips table."""
+    loaded = dataset.marks.get(_LOADED_FILES, {})
+    files = landing.trip_files()
+    return {month: file for month, file in files.items() if loaded.get(month) != file.signature}
+
+
 def load_months(
     landing: Landing, dataset: Dataset, months: Iterable[str], file_schema: str | None = None
 ) -> list[str]:
     """Replace the months' rows in the trips table by their newest files, creating it if absent.
 
     Rows are tagged with their file's month, and those that do not fit go to the rejects. An empty
-    file empties its month. Files that are already loaded are skipped; the other months are returned.
+    file empties its month. Returns the months that were not up to date already.
 
     Publishers change types, order and case from file to file, so each is read with its own schema
     unless ``file_schema`` declares one for all.
     """
-    files = landing.trip_files()
-    months = sorted(set(months))
-    missing = [month for month in months if month not in files]
+    months = set(months)
+    missing = months - landing.trip_files().keys()
     if missing:
-        raise FileNotFoundError(f"No trip file for {missing} in {landing.folder.path}")
-
-    loaded = dataset.marks.get(_LOADED_FILES, {})
-    due = [month for month in months if loaded.get(month) != files[month].signature]
+        raise FileNotFoundError(f"No trip file for {sorted(missing)} in {landing.folder.path}")
+    files = unloaded_files(landing, dataset)
+    due = sorted(months & files.keys())
     if not due:
         create_trips_table(dataset)
         return []
 
-    def read(month: str) -> list[DataFrame]:
+    accepted, rejected = [], []
+    for month in due:
         rows = dataset.spark.read.load(files[month].path, "parquet", file_schema)
-        return [part.withColumn(_MONTH, F.lit(month)) for part in conform(rows, schemas.TRIP_COLUMNS)]
+        screened = conform(rows, schemas.TRIP_COLUMNS)
+        accepted.append(screened.accepted.withColumn(_MONTH, F.lit(month)))
+        rejected.append(screened.rejected.withColumn(_MONTH, F.lit(month)))
 
-    accepted, rejected = map(union_all, zip(*map(read, due)))
     # In time order, a few stray trips cannot keep Parquet from skipping the rest of a file.
-    in_order = accepted.sortWithinPartitions(_MONTH, "pickup_datetime")
+    trips = union_all(accepted).sortWithinPartitions(_MONTH, "pickup_datetime")
+    signatures = {month: files[month].signature for month in due}
     dataset.commit(
         {
-            TRIPS: ReplacePartitions(in_order, _MONTH, partitions=due),
-            REJECTED_TRIPS: ReplacePartitions(rejected, _MONTH, partitions=due),
+            TRIPS: ReplacePartitions(trips, _MONTH, partitions=due),
+            REJECTED_TRIPS: ReplacePartitions(union_all(rejected), _MONTH, partitions=due),
         },
-        {_LOADED_FILES: loaded | {month: files[month].signature for month in due}},
+        {_LOADED_FILES: dataset.marks.get(_LOADED_FILES, {}) | signatures},
     )
     return due
 

@@ -26,7 +26,8 @@ _STATS_PROPERTIES = "zone string, borough string, num_trips bigint"
 
 def read_zone_file(spark: SparkSession, path: str) -> Screened:
     """The rows of a zones CSV, and the lines that cannot be loaded."""
-    lines = read_csv_by_header(spark, path, ["LocationID", "zone", "borough", "the_geom"], ["OBJECTID"])
+    required = ["LocationID", "zone", "borough", "the_geom"]
+    lines = read_csv_by_header(spark, path, required, optional=["OBJECTID"])
     written_id = F.col("LocationID")
     zone_id = F.when(written_id.rlike(r"^[+-]?\d+\z"), written_id.try_cast("bigint"))
     bad_id = F.when(written_id.isNotNull() & zone_id.isNull(), "bad_zone_id")
@@ -63,7 +64,7 @@ def publish_zone_stats(
 ) -> DataFrame:
     """Store a borough's trips per zone as a table and as GeoJSON, and return the table.
 
-    Zones whose shape cannot be read stay in the table, but go to the rejects instead of the GeoJSON.
+    Zones with an unreadable shape stay in the table, but go to the rejects instead of the GeoJSON.
     """
     stats = checkpoint(borough_zone_stats(trips, zones, borough))
     features, unreadable = _screen_shapes(stats)
@@ -78,7 +79,7 @@ def publish_zone_stats(
 
 
 def publish_map_layer(dataset: Dataset) -> DataFrame:
-    """Turn the published statistics into the map's GeoJSON, and return its features as read back."""
+    """Turn the published statistics into the map's GeoJSON, and return its features."""
     stats = read_features(dataset.spark, dataset.folders(ZONE_STATS_FEATURES), _STATS_PROPERTIES)
     dataset.commit({MAP_LAYER: feature_collections(map_features(stats), "feature_id")})
     properties = f"{_STATS_PROPERTIES}, scaled_trips double"

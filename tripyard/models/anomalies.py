@@ -75,7 +75,9 @@ def _grade(reading: Column) -> Column:
 
 def _norms(graded: DataFrame) -> DataFrame:
     """The ``middle`` and ``spread`` of each check per group of ``peers``, and overall (null)."""
-    cells = ", ".join(f"struct({peers} as peers, {name} as grade)" for name, peers in _CHECKS.items())
+    cells = ", ".join(
+        f"struct({peers} as peers, {reading} as grade)" for reading, peers in _CHECKS.items()
+    )
     histogram = (
         graded.selectExpr(f"posexplode(array({cells})) as (check, cell)")
         .groupBy("check", "cell.peers", "cell.grade")

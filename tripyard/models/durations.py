@@ -44,8 +44,8 @@ class DurationModel:
 
         residual = F.col("x0y1") - sum(c * F.col(f"x{i}y0") for i, c in enumerate(coefficients))
         prior = F.get(F.lit(list(_PRIOR_TRIPS.values())), F.col("factor"))
-        offsets = sums.select("factor", "level", (residual / (F.col("x0y0") + prior)).alias("offset"))
-        return cls(coefficients, fitted_range, offsets)
+        offset = (residual / (F.col("x0y0") + prior)).alias("offset")
+        return cls(coefficients, fitted_range, sums.select("factor", "level", offset))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``. Null and unseen zones get no offset."""
@@ -54,9 +54,8 @@ class DurationModel:
         scored = trips.withColumn("log_seconds", curve)
         for factor, level in enumerate(_levels()):
             offsets = self.offsets.where(F.col("factor") == factor).drop("factor")
-            scored = lookup_join(scored.withColumn("level", level), offsets, "level", "left").select(
-                *trips.columns, F.expr("log_seconds + coalesce(offset, 0) as log_seconds")
-            )
+            joined = lookup_join(scored.withColumn("level", level), offsets, "level", "left")
+            scored = joined.selectExpr(*trips.columns, "log_seconds + nvl(offset, 0) log_seconds")
         seconds = _clamp(F.exp("log_seconds"), 1.0, MAX_SECONDS)
         return scored.select(*trips.columns, seconds.alias("predicted_seconds"))
 

@@ -34,7 +34,8 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     return (
         moments.withColumn("det", F.expr("xx * tt - xt * xt"))
         .where(f"num_trips >= {int(min_trips)} and both_vary and det > {_COLLINEAR} * xx * tt")
-        .selectExpr("*", "(xy * tt - ty * xt) / det per_mile", "(ty * xx - xy * xt) / det per_minute")
+        .withColumn("per_mile", F.expr("(xy * tt - ty * xt) / det"))
+        .withColumn("per_minute", F.expr("(ty * xx - xy * xt) / det"))
         .selectExpr(
             "rate_code_id",
             "num_trips",

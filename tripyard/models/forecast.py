@@ -27,9 +27,8 @@ def forecast_next_week(trips: DataFrame, history: DateRange) -> DataFrame:
         raise ValueError("A forecast needs at least one complete week of history.")
     history = history.whole_weeks()
     hour = whole_seconds_between(midnight(history.start), "hour_start") / 3600
-    counts = checkpoint(
-        hourly_pickups(trips, history).select("zone_id", hour.cast("int").alias("hour"), "num_trips")
-    )
+    hourly = hourly_pickups(trips, history).withColumn("hour", hour.cast("int"))
+    counts = checkpoint(hourly.drop("hour_start"))
     rhythm, growth = _city_pattern(counts, weeks)
 
     zone_total = F.sum("usual").over(Window.partitionBy("zone_id"))
@@ -43,12 +42,11 @@ def forecast_next_week(trips: DataFrame, history: DateRange) -> DataFrame:
 
 
 def backtest_forecast(trips: DataFrame, start: date, test_week: date) -> DataFrame:
-    """Forecast the week from ``test_week`` with the trips before it, beside its ``actual_trips``."""
+    """Forecast the week from ``test_week`` with the trips before it, beside the actual counts."""
+    forecast = forecast_next_week(trips, DateRange(start, test_week))
     actual = hourly_pickups(trips, DateRange(test_week, test_week + WEEK))
-    return (
-        forecast_next_week(trips, DateRange(start, test_week))
-        .join(actual, ["zone_id", "hour_start"], "left")
-        .selectExpr("zone_id", "hour_start", "coalesce(num_trips, 0) actual_trips", "predicted_trips")
+    return forecast.join(actual, ["zone_id", "hour_start"], "left").selectExpr(
+        "zone_id", "hour_start", "coalesce(num_trips, 0) as actual_trips", "predicted_trips"
     )
 
 

@@ -12,6 +12,7 @@ MAX_SECONDS = 3 * 3600
 def metered_trips(trips: DataFrame) -> DataFrame:
     """Trips with a positive distance and duration within the limits, with their ``seconds``."""
     miles, seconds = F.col("trip_distance"), F.col("seconds")
-    return trips.withColumn("seconds", seconds_between("pickup_datetime", "dropoff_datetime")).where(
-        (miles > 0) & (miles <= MAX_MILES) & (seconds > 0) & (seconds <= MAX_SECONDS)
+    timed = trips.withColumn("seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
+    return timed.where((miles > 0) & (miles <= MAX_MILES)).where(
+        (seconds > 0) & (seconds <= MAX_SECONDS)
     )

@@ -18,9 +18,8 @@ def k_means(points: DataFrame, k: int, seed_points: int = SEED_POINTS) -> DataFr
     refines them over all rows, one aggregation per step, so pass checkpointed points. There are
     fewer than ``k`` clusters only if there are fewer distinct vectors.
     """
-    seeds = (
-        points.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(seed_points)
-    )
+    distinct = points.select("vector").distinct()
+    seeds = distinct.orderBy(F.xxhash64("vector"), "vector").limit(seed_points)
     vectors = np.array([row.vector for row in seeds.collect()])
     if len(vectors) == 0:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})

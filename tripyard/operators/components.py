@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.joins import lookup_join
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
 
     better_end = F.least(ranked("source"), ranked("target"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tripyard.functions.temporal import utc_wall_clock
 from tripyard.functions.text import quoted
 from tripyard.schemas import ColumnSpec
 
@@ -34,7 +35,7 @@ def conform(rows: DataFrame, columns: Sequence[ColumnSpec]) -> Screened:
         name, source_type = found[column.source.lower()]
         source = quoted(name)
         if (source_type, column.data_type) == ("timestamp", "timestamp_ntz"):
-            source = _utc_wall_clock(source)
+            rows = rows.withColumn(name, utc_wall_clock(source))
         elif source_type != column.data_type:
             misfits[column.name] = _misfit(source, source_type, column.data_type)
         typed.append(f"try_cast({source} as {column.data_type}) as {quoted(column.name)}")
@@ -57,8 +58,3 @@ def _misfit(source: str, source_type: str, target_type: str) -> str:
     if target_type == "int":
         return f"{unreadable} or try_cast({source} as int) != try_cast({source} as double)"
     return unreadable
-
-
-def _utc_wall_clock(instant: str) -> str:
-    """The time as the file holds it. A plain cast would shift it to the session's time zone."""
-    return f"timestamp_ntz'1970-01-01' + unix_micros({instant}) * interval '0.000001' second"

@@ -71,9 +71,8 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, iterations: int) -> Da
     nodes = checkpoint(node_ids(edges))
     count = nodes.count()
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = checkpoint(
-        lookup_join(edges, totals, "source").selectExpr("source", "target", "weight / total as share")
-    )
+    weighed = lookup_join(edges, totals, "source")
+    shares = checkpoint(weighed.selectExpr("source", "target", "weight / total as share"))
     scores = nodes.withColumn("score", F.lit(1 / count))
     for _ in range(iterations):
         received = checkpoint(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.runtime import checkpoint
@@ -53,7 +53,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     )
     parts = F.coalesce("_parts", F.lit(1))
 
-    def with_salt(table: DataFrame, salt) -> DataFrame:
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
         marked = table.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_parts")
 

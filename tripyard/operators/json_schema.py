@@ -102,6 +102,11 @@ class JsonSchema:
         """The resources that have had a record, which are also the root tables."""
         return sorted({field.resource for field in self.fields})
 
+    @property
+    def top_level_lists(self) -> list[tuple[str, str]]:
+        """The resource and key of each list directly in a record that has had an element."""
+        return sorted({(f.resource, f.keys[0]) for f in self.fields if f.keys[1:2] == (None,)})
+
     def extended(self, records: DataFrame) -> "JsonSchema":
         """This schema plus the fields that are new in ``records``."""
         found = (

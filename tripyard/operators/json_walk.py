@@ -109,6 +109,7 @@ def _deeper_leaves(trails: Mapping[str, Trail]) -> str:
     member = "".join(f"'{name}', {t.into_member.format(**names)}, " for name, t in trails.items())
     element = "".join(f"'{name}', {t.into_element.format(**names)}, " for name, t in trails.items())
     root = f"array(struct({', '.join(trails)}, leaf))"
+    is_open = _has_children("node.leaf")
     return f"""
         aggregate(
             sequence(1, {_MAX_LEVELS}),
@@ -120,6 +121,6 @@ def _deeper_leaves(trails: Mapping[str, Trail]) -> str:
                     transform({_elements("node.leaf")},
                               (child, place) -> named_struct({element}'leaf', child)),
                     array()))),
-                'done', state.done || filter(state.open, node -> not {_has_children("node.leaf")}))),
+                'done', state.done || filter(state.open, node -> not {is_open}))),
             state -> state.done)
     """

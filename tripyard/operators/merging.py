@@ -39,8 +39,8 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def differing_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` whose rows differ between two tables, found without shuffling rows.
 
-    Groups are compared by their sizes and the sums of their row hashes. The odds that different rows
-    give the same sum are about one in 2**64.
+    Groups are compared by their sizes and the sums of their row hashes. The odds that different
+    rows give the same sum are about one in 2**64.
     """
     signed_hash = row_hash(old.columns).cast("decimal(19,0)") * F.col("_sign")
     return (

@@ -71,8 +71,8 @@ def layout_of(table: str, row_type: DataType, source_keys: FieldPath = ()) -> La
 
 def flatten(rows: DataFrame) -> DataFrame:
     """One ``parent__child`` column per scalar outside all lists."""
-    columns = layout_of("", rows.schema).columns
-    return rows.selectExpr(*(f"{quoted(*path)} as {quoted(name)}" for name, path in columns.items()))
+    columns = layout_of("", rows.schema).columns.items()
+    return rows.selectExpr(*(f"{quoted(*path)} as {quoted(name)}" for name, path in columns))
 
 
 def normalize(name: str, rows: DataFrame, key: str | None, load_id: int) -> dict[str, DataFrame]:
@@ -96,10 +96,11 @@ def split_tables(items: DataFrame, layout: Layout) -> dict[str, DataFrame]:
     A row id spells out the row's place, as in ``rockets/r7/stages/0/tags/2``. It is therefore
     unique by construction and the same on every run.
     """
+    key = items["key"].cast("string")
     roots = items.select(
-        F.concat(F.lit(f"{layout.table}/"), F.url_encode(items["key"].cast("string"))).alias(ROW_ID),
+        F.concat(F.lit(f"{layout.table}/"), F.url_encode(key)).alias(ROW_ID),
         items["load_id"].cast("bigint").alias(LOAD_ID),
-        items["key"].cast("string").alias(ROOT_KEY),
+        key.alias(ROOT_KEY),
         "item",
     )
     parts = defaultdict(list)

@@ -18,10 +18,10 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     """Draw up to ``size`` rows per stratum, each with the ``weight`` of the rows it stands for.
 
     Every row is equally likely, and copies of a row are separate candidates. All randomness comes
-    from hashes of the values, so neither row order, partitioning nor retried tasks change the sample.
+    from hashes of the values, so row order, partitioning and retried tasks do not change the draw.
 
-    A first pass counts the rows in hash buckets and draws how many each bucket contributes. A second
-    pass draws them from just those buckets, so that most rows are never shuffled.
+    A first pass counts the rows in hash buckets and draws how many each bucket contributes. A
+    second pass draws them from just those buckets, so that most rows are never shuffled.
     """
     columns = rows.columns
     slot = F.pmod(row_hash(columns, seed), F.lit(size * _BUCKETS_PER_DRAW))

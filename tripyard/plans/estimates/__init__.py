@@ -32,9 +32,9 @@ def approx_frequent_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_trips_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw up to 100 weighted trips from every zone, so that quiet zones show in charts too."""
-    trips = Exports(spark, sf_dir).table("raw_trips").selectExpr(
-        "pulocationid as zone_id", "file_month", "tpep_pickup_datetime", "dolocationid", "total_amount"
-    )
+    columns = ["file_month", "tpep_pickup_datetime", "dolocationid", "total_amount"]
+    raw_trips = Exports(spark, sf_dir).table("raw_trips")
+    trips = raw_trips.selectExpr("pulocationid as zone_id", *columns)
     return stratified_sample(trips, "zone_id", size=100)
 
 

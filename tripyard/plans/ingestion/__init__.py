@@ -26,7 +26,8 @@ def fetch_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land each url's latest good response as a file, and report what is in place."""
     attempts = Exports(spark, sf_dir).table("api_responses")
     manifest = attempts.select("url").distinct().withColumn("target", F.sha2("url", 256))
-    return land_files(manifest, attempts, scratch_folder(spark, "files"), new_dataset(spark, "downloads"))
+    folder, dataset = scratch_folder(spark, "files"), new_dataset(spark, "downloads")
+    return land_files(manifest, attempts, folder, dataset)
 
 
 def extract_rest_collections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,9 +61,10 @@ def ingest_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every complete load as a dataset of its own, and list the records of all."""
-    root = scratch_folder(spark, "snapshots")
-    datasets = ingest.snapshot_loads(_landed(spark, sf_dir), root, "launch_data", DERIVED_FROM_RECORDS)
-    return inventory.root_texts(spark, datasets, ["id", "name"]).withColumnRenamed("id", "record_id")
+    extractions, root = _landed(spark, sf_dir), scratch_folder(spark, "snapshots")
+    datasets = ingest.snapshot_loads(extractions, root, "launch_data", DERIVED_FROM_RECORDS)
+    records = inventory.root_texts(spark, datasets, ["id", "name"])
+    return records.withColumnRenamed("id", "record_id")
 
 
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:

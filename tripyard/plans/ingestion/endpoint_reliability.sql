@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, coalesce(status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'ARRAY', false) AS is_good
+    SELECT *, coalesce(status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'ARRAY', false)
+               AS is_good
     FROM api_responses
 ), placed AS (
     SELECT *, response_id = min(response_id) OVER same_url AS is_first,

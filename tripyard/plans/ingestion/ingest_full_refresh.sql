@@ -1,4 +1,5 @@
-WITH latest AS (SELECT max(load_id) AS id FROM api_responses ANTI JOIN {{failed_urls}} USING (load_id)),
+WITH latest AS (SELECT max(load_id) AS id
+      FROM api_responses ANTI JOIN {{failed_urls}} USING (load_id)),
 records AS (SELECT * FROM {{page_records}} ANTI JOIN {{failed_urls}} USING (load_id)),
 sizes AS (
     SELECT resource, NULL AS list_field, load_id, 1 AS size FROM records

@@ -1,5 +1,6 @@
 WITH table_rows AS (
-    SELECT * FROM {{record_nodes}} ANTI JOIN {{failed_urls}} USING (load_id) WHERE column_name IS NULL
+    SELECT * FROM {{record_nodes}} ANTI JOIN {{failed_urls}} USING (load_id)
+    WHERE column_name IS NULL
 )
 SELECT load_id, table_name, count(*) AS num_rows FROM table_rows GROUP BY ALL
 UNION ALL

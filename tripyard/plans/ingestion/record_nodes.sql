@@ -7,7 +7,8 @@ WITH RECURSIVE nodes AS (
     SELECT load_id, resource, response_id, record_index, path || coalesce('.' || key, '[]'),
            if(key IS NULL, table_name || '__' || coalesce(column_name, 'list'), table_name),
            coalesce(column_name || '__', '') || regexp_replace(
-               lower(regexp_replace(key, '([a-z0-9])([A-Z])', '\1_\2', 'g')), '[^a-z0-9]', '_', 'g'),
+               lower(regexp_replace(key, '([a-z0-9])([A-Z])', '\1_\2', 'g')), '[^a-z0-9]', '_',
+               'g'),
            if(key IS NULL, list_append(positions, place - 1), positions), child
     FROM (SELECT *, unnest(children) AS child, generate_subscripts(children, 1) AS place,
                  unnest(json_keys(node)) AS key

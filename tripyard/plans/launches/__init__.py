@@ -1,17 +1,13 @@
 """Launches, rockets and crew: their tables, histories and statistics."""
 
-from collections.abc import Iterator
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.jobs import launches as jobs
 from tripyard.jobs.extract import DerivedTable
 from tripyard.jobs.ingest import load_collections
 from tripyard.jobs.inventory import child_rows, column_catalog
-from tripyard.operators.per_record import flat_map_records
 from tripyard.plans import new_dataset
+from tripyard.plans.launches import custom_tables
 from tripyard.reports import changes, launches
 from tripyard.sources.exports import Exports
 from tripyard.sources.pages import response_records
@@ -48,14 +44,11 @@ def rebuild_launch_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def derive_custom_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the collections with tables derived by custom functions, and describe every column.
 
-    It shows both ways to write one: as DataFrame code, and as Python that sees one record at a time.
+    It shows both ways to write one: as DataFrame code, and as Python for one record at a time.
     """
-    stack_schema = "rocket_id string, stage struct<number int, engines_above bigint>, tags array<string>"
     derived = jobs.DERIVED_FROM_COLLECTIONS | {
-        "agencies": DerivedTable("crew", _agencies),
-        "rocket_stacks": DerivedTable(
-            "rockets", partial(flat_map_records, function=_rocket_stack, schema=stack_schema)
-        ),
+        "agencies": DerivedTable("crew", custom_tables.agencies),
+        "rocket_stacks": DerivedTable("rockets", custom_tables.rocket_stacks),
     }
     dataset = new_dataset(spark, "collections")
     load_collections(Exports(spark, sf_dir).collections(), dataset, derived)
@@ -100,21 +93,3 @@ def core_turnaround(spark: SparkSession, sf_dir: str) -> DataFrame:
 def launch_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the launches that shared boosters or payloads connect."""
     return launches.families(Exports(spark, sf_dir).table("launches"))
-
-
-def _agencies(crew: DataFrame) -> DataFrame:
-    """Members and seats flown per agency, however its name is capitalised."""
-    totals = F.struct(F.count("*").alias("members"), F.sum(F.array_size("launches")).alias("seats"))
-    return crew.groupBy(F.lower("agency").alias("name")).agg(totals.alias("total"))
-
-
-def _rocket_stack(rocket: dict) -> Iterator[dict]:
-    """A rocket's stages from the ground up, each with the engines that it has to lift."""
-    stages = [stage or {} for stage in rocket["stages"] or []]
-    for number, stage in enumerate(stages, start=1):
-        engines_above = sum(upper.get("engines") or 0 for upper in stages[number:])
-        yield {
-            "rocket_id": rocket["id"],
-            "stage": {"number": number, "engines_above": engines_above},
-            "tags": stage.get("tags"),
-        }

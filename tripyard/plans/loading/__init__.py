@@ -40,7 +40,8 @@ def stream_monthly_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the stored zones by a newer CSV export, setting broken lines aside."""
-    exports, landing, dataset = Exports(spark, sf_dir), new_landing(spark), new_dataset(spark, "zones")
+    exports = Exports(spark, sf_dir)
+    landing, dataset = new_landing(spark), new_dataset(spark, "zones")
     dataset.commit({ZONES: Replace(exports.zones())})
     landing.deliver_zones(exports.table("zone_csv_lines"))
     return replace_zones(landing, dataset).drop("objectid")
@@ -48,7 +49,8 @@ def load_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land and load trips, their reissues and the zones, then rebuild the statistics and map."""
-    exports, landing, dataset = Exports(spark, sf_dir), new_landing(spark), new_dataset(spark, "taxi")
+    exports = Exports(spark, sf_dir)
+    landing, dataset = new_landing(spark), new_dataset(spark, "taxi")
     months = months_of(CALENDAR)
     landing.deliver_trips(exports.table("raw_trips"), months)
     load_months(landing, dataset, months, TRIP_FILE)

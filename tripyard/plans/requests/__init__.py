@@ -53,7 +53,8 @@ def validate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_output_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the outputs that requests claim, with their titles and any collisions."""
     documents = request_files.first_sightings(Exports(spark, sf_dir).table("request_polls"))
-    return request_files.output_catalog(request_files.valid_requests(request_files.validate(documents)))
+    valid = request_files.valid_requests(request_files.validate(documents))
+    return request_files.output_catalog(valid)
 
 
 def serve_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

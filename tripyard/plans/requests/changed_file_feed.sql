@@ -3,7 +3,8 @@ polls AS (
     SELECT poll_id, lag(poll_id) OVER (ORDER BY poll_id) AS previous_poll
     FROM (SELECT DISTINCT poll_id FROM request_polls)
 )
-SELECT entry.poll_id, entry.filename, entry.mtime, if(prior.mtime IS NULL, 'new', 'modified') AS change,
+SELECT entry.poll_id, entry.filename, entry.mtime,
+       if(prior.mtime IS NULL, 'new', 'modified') AS change,
        prior.mtime AS previous_mtime,
        EXISTS (SELECT 1 FROM entries earlier
                WHERE earlier.filename = entry.filename AND earlier.mtime = entry.mtime

@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT unnest([tpep_pickup_datetime, tpep_dropoff_datetime]) AS moment, unnest([1, -1]) AS change
+    SELECT unnest([tpep_pickup_datetime, tpep_dropoff_datetime]) AS moment,
+           unnest([1, -1]) AS change
     FROM raw_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime
     UNION ALL
     SELECT unnest(range(TIMESTAMP '2023-01-01', TIMESTAMP '2023-04-01', INTERVAL 1 DAY)), 0

@@ -1,4 +1,5 @@
-SELECT zone_id, date_trunc('hour', moment) AS hour_start, count(*) FILTER (change < 0) AS departures,
+SELECT zone_id, date_trunc('hour', moment) AS hour_start,
+       count(*) FILTER (change < 0) AS departures,
        count(*) FILTER (change > 0) AS arrivals, sum(change)::BIGINT AS net_flow,
        (sum(sum(change)) OVER (PARTITION BY zone_id, hour_start::DATE
                                ORDER BY hour_start))::BIGINT AS day_balance

@@ -12,7 +12,8 @@ from tripyard.streaming.trips import follow_weekly_summary
 
 def weekly_trip_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backfill the summary CSV with every complete week of the calendar."""
-    return update_weeks(Exports(spark, sf_dir).trips(), new_dataset(spark, "weeks"), CALENDAR.weeks())
+    exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "weeks")
+    return update_weeks(exports.trips(), dataset, CALENDAR.weeks())
 
 
 def weekly_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def refresh_changed_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_weekly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the summary current from a stream of trips, letting late ones revise their week."""
-    dataset = new_dataset(spark, "weeks")
-    follow_weekly_summary(Exports(spark, sf_dir).trip_stream(), dataset, CALENDAR).awaitTermination()
+    exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "weeks")
+    follow_weekly_summary(exports.trip_stream(), dataset, CALENDAR).awaitTermination()
     return read_summary(dataset)
 
 

@@ -8,5 +8,6 @@ WITH new_trips AS (
     (SELECT * FROM raw_trips EXCEPT ALL SELECT * FROM new_trips)
 )
 SELECT *, EXISTS (SELECT 1 FROM differing WHERE tpep_pickup_datetime >= period::DATE
-                                            AND tpep_pickup_datetime < period::DATE + 7) AS recomputed
+                                            AND tpep_pickup_datetime < period::DATE + 7)
+                                                AS recomputed
 FROM (WITH raw_trips AS (SELECT * FROM new_trips) SELECT * FROM {{weekly_trip_rollup}})

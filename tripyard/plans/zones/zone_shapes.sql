@@ -1,7 +1,8 @@
 -- The zone rows with readable WKT. With each point reduced to "p", the outline is easy to check.
 WITH outlined AS (
     SELECT *, '([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?)' AS number,
-           regexp_replace(regexp_replace(lower(the_geom), number || '\s+' || number, '["\1","\2"]', 'g'),
+           regexp_replace(regexp_replace(lower(the_geom), number || '\s+' || number, '["\1","\2"]',
+               'g'),
                           '\s*([(),])\s*', '\1', 'g') AS listed,
            regexp_replace(listed, '\["[^"]+","[^"]+"\]', 'P', 'g') AS outline,
            translate(regexp_extract(listed, '\(.*'), '()', '[]') AS nested,

@@ -6,7 +6,8 @@ differing AS (
     WHERE zone_id IS NOT NULL
 )
 SELECT id AS zone_id,
-       CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END
+           AS change,
        old_rows, new_rows, num_trips
 FROM (SELECT id, (SELECT count(*) FROM old_zones WHERE zone_id = id) AS old_rows,
              (SELECT count(*) FROM new_zones WHERE zone_id = id) AS new_rows,

@@ -6,7 +6,8 @@ WITH polygons AS (
     SELECT *, row_number() OVER () AS ring_id
     FROM (SELECT zone_id, unnest(rings) AS ring, generate_subscripts(rings, 1) AS n FROM polygons)
 ), ring_areas AS (
-    SELECT zone_id, if(n = 1, 1, -1) * abs(sum((b[1] - a[1]) * (a[2] + b[2] - 2 * base))) / 2 AS area
+    SELECT zone_id, if(n = 1, 1, -1) * abs(sum((b[1] - a[1]) * (a[2] + b[2] - 2 * base))) / 2
+               AS area
     FROM (SELECT zone_id, ring_id, n, ring[1][2] AS base, unnest(ring) AS a,
                  unnest(ring[2:] || ring[:1]) AS b FROM rings)
     GROUP BY zone_id, ring_id, n

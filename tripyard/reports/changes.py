@@ -87,8 +87,9 @@ def change_feed(records: DataFrame, urls: DataFrame) -> DataFrame:
         F.array(_differing_keys(F.col("old"), F.col("new"))),
         lambda keys: ~F.array_size(keys).eqNullSafe(0),
     )
-    return compared.select(*key, change.alias("change"), F.explode(differences).alias("keys")).select(
-        *key, "change", F.array_join(F.sort_array("keys"), ",").alias("changed_fields")
+    fields = F.array_join(F.sort_array("keys"), ",")
+    return compared.withColumn("keys", F.explode(differences)).select(
+        *key, change.alias("change"), fields.alias("changed_fields")
     )
 
 

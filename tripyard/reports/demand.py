@@ -1,6 +1,6 @@
 """Demand over the hours of the day: flows, peaks, spikes and rhythms."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.temporal import floor_time, hour_of_week, midnight
@@ -39,7 +39,9 @@ def net_flow(trips: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def spikes(trips: DataFrame, calendar: DateRange, min_trips: int = 10, factor: int = 3) -> DataFrame:
+def spikes(
+    trips: DataFrame, calendar: DateRange, min_trips: int = 10, factor: int = 3
+) -> DataFrame:
     """Hours with over ``factor`` times a zone's mean for that hour in the other weeks."""
     other_weeks = len(calendar.weeks()) - 1
     if other_weeks < 1:
@@ -97,7 +99,7 @@ def _changes_by_instant(trips: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
-def _fold_steps(steps: DataFrame, span) -> DataFrame:
+def _fold_steps(steps: DataFrame, span: Column) -> DataFrame:
     """Reduce the steps of each ``span`` to one: its net change, its peak and the peak's moment."""
     so_far = F.sum("change").over(Window.partitionBy("span").orderBy("moment"))
     return (

@@ -18,7 +18,8 @@ def amount_quantiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
     quantiles = F.percentile_approx("total_amount", [p / 100 for p in percents], accuracy)
     return (
         trips.where(F.col("pickup_zone_id").isNotNull() & is_finite("total_amount"))
-        .groupBy(F.col("partition_date").alias("file_month"), F.col("pickup_zone_id").alias("zone_id"))
+        .withColumnsRenamed({"partition_date": "file_month", "pickup_zone_id": "zone_id"})
+        .groupBy("file_month", "zone_id")
         .agg(
             F.count("*").alias("num_trips"),
             *(quantiles[index].alias(f"p{p}_amount") for index, p in enumerate(percents)),
@@ -28,13 +29,15 @@ def amount_quantiles(trips: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 def daily_route_sketches(trips: DataFrame, dates: DateRange) -> DataFrame:
     """Per ``day``, its ``num_trips`` and a ``sketch`` of its distinct routes."""
+    # A hash depends on the type, and sketches of exported and of loaded trips must merge.
+    route = F.xxhash64(*(F.col(name).cast("bigint") for name in ROUTE))
     return (
         on_routes(trips)
         .where(dates.contains("pickup_datetime"))
         .groupBy(F.to_date("pickup_datetime").alias("day"))
         .agg(
             F.count("*").alias("num_trips"),
-            F.hll_sketch_agg(F.xxhash64(*_as_bigint(ROUTE)), SKETCH_BITS).alias("sketch"),
+            F.hll_sketch_agg(route, SKETCH_BITS).alias("sketch"),
         )
     )
 
@@ -64,8 +67,3 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     return counts.withColumn("total_trips", counts.select(F.sum("approx_trips")).scalar()).where(
         F.col("approx_trips") >= F.col("total_trips") * min_share
     )
-
-
-def _as_bigint(names: list[str]) -> list:
-    # A hash depends on the type, and sketches of exported and of loaded trips must merge.
-    return [F.col(name).cast("bigint") for name in names]

@@ -13,16 +13,23 @@ from tripyard.operators.nested import UNNAMED_LIST, UNNAMED_SCALAR
 from tripyard.reports.estimates import SKETCH_BITS
 
 # Entering a list moves the keys gathered for a column name over to the table name.
+_JOIN = f"concat_ws('{PATH_SEPARATOR}', %s, %s)"
 _PLACE = {
     "table_keys": Trail(
-        "string(null)",
-        "{table_keys}",
-        f"concat_ws('{PATH_SEPARATOR}', {{table_keys}}, coalesce({{column_keys}}, '{UNNAMED_LIST}'))",
+        start="string(null)",
+        into_member="{table_keys}",
+        into_element=_JOIN % ("{table_keys}", f"coalesce({{column_keys}}, '{UNNAMED_LIST}')"),
     ),
     "column_keys": Trail(
-        "string(null)", f"concat_ws('{PATH_SEPARATOR}', {{column_keys}}, {{key}})", "string(null)"
+        start="string(null)",
+        into_member=_JOIN % ("{column_keys}", "{key}"),
+        into_element="string(null)",
+    ),
+    "positions": Trail(
+        start="string(null)",
+        into_member="{positions}",
+        into_element="concat_ws('.', {positions}, {position})",
     ),
-    "positions": Trail("string(null)", "{positions}", "concat_ws('.', {positions}, {position})"),
 }
 
 

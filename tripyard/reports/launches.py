@@ -96,7 +96,7 @@ def broken_links(launches: DataFrame, rockets: DataFrame, crew: DataFrame) -> Da
         return lookup_join(unmatched, known, key, "left").fillna(f"unknown_{side}", ["problem"])
 
     def unknown_rockets() -> DataFrame:
-        flown_on = launches.where("rocket is not null").selectExpr("id launch_id", "rocket other_id")
+        flown_on = launches.selectExpr("id as launch_id", "rocket as other_id").dropna()
         unknown = lookup_join(flown_on, rockets.selectExpr("id other_id"), "other_id", "left_anti")
         return unknown.withColumn("problem", F.lit("unknown_rocket"))
 

@@ -105,7 +105,9 @@ def refund_matches(trips: DataFrame) -> DataFrame:
         trips.where("pickup_datetime is not null and dropoff_datetime is not null")
         .where(is_finite(amount) & (amount != 0))
         .groupBy(*key, F.abs(amount).alias("amount"))
-        .agg(F.count_if(amount > 0).alias("num_charges"), F.count_if(amount < 0).alias("num_refunds"))
+        .agg(
+            F.count_if(amount > 0).alias("num_charges"), F.count_if(amount < 0).alias("num_refunds")
+        )
         .where("num_refunds > 0")
         .withColumn("num_matched", F.least("num_charges", "num_refunds"))
         .withColumn("num_unmatched", F.col("num_refunds") - F.col("num_matched"))

@@ -38,7 +38,9 @@ def borough_flows(trips: DataFrame, zones: DataFrame, dates: DateRange) -> DataF
     )
 
 
-def busiest_routes(trips: DataFrame, zones: DataFrame, calendar: DateRange, count: int) -> DataFrame:
+def busiest_routes(
+    trips: DataFrame, zones: DataFrame, calendar: DateRange, count: int
+) -> DataFrame:
     """The ``count`` busiest routes out of each borough in each week."""
     weekly = (
         in_weeks(on_routes(trips), calendar.weeks())

@@ -46,12 +46,11 @@ def highlight_fastest(runs: DataFrame) -> DataFrame:
 def extract_times(runs: DataFrame, buffer_sizes: Sequence[int] = BUFFER_SIZES) -> DataFrame:
     """Mean time of extract-only runs per sweep and worker count, with a column per buffer size."""
     time = F.when(is_finite("execution_time"), F.col("execution_time"))
-    buffer = F.col("buffer_max_items")
-    return (
-        _extract_only(runs)
-        .groupBy("sweep_id", "extract_workers")
-        .agg(*(F.avg(F.when(buffer == size, time)).alias(f"buffer_{size}") for size in buffer_sizes))
-    )
+    cells = [
+        F.avg(F.when(F.col("buffer_max_items") == size, time)).alias(f"buffer_{size}")
+        for size in buffer_sizes
+    ]
+    return _extract_only(runs).groupBy("sweep_id", "extract_workers").agg(*cells)
 
 
 def extract_speedups(runs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import finite_sum, two_decimals, whole_part
@@ -88,7 +88,7 @@ def net_revenue(trips: DataFrame, calendar: DateRange) -> DataFrame:
 
 
 def borough_subtotals(trips: DataFrame, zones: DataFrame, calendar: DateRange) -> DataFrame:
-    """Totals per week and pick-up borough, per week, per borough and overall, named by ``level``."""
+    """Totals per week and pick-up borough, per week, per borough and overall: the ``level``."""
     sums = {name: finite_sum(name) for name in ("total_amount", "trip_distance")}
     per_zone = (
         in_weeks(trips, calendar.weeks())
@@ -137,11 +137,12 @@ def calendar_coverage(trips: DataFrame, zones: DataFrame, calendar: DateRange) -
     """Trips and days with trips for every zone in every complete month and week, gaps included."""
     daily = (
         trips.where(calendar.contains("pickup_datetime"))
-        .groupBy(F.col("pickup_zone_id").alias("zone_id"), F.to_date("pickup_datetime").alias("day"))
+        .selectExpr("pickup_zone_id as zone_id", "date(pickup_datetime) as day")
+        .groupBy("zone_id", "day")
         .count()
     )
 
-    def per_grain(months, weeks, name: str):
+    def per_grain(months: Column, weeks: Column, name: str) -> Column:
         grains = F.create_map(F.lit("month"), months, F.lit("week"), weeks)
         return F.explode(grains).alias("grain", name)
 

@@ -20,12 +20,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = (
         SparkSession.builder.appName("tripyard")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

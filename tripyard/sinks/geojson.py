@@ -15,7 +15,7 @@ def feature_collections(
     """Write each row as a feature: ``shape`` is its geometry and the other columns its properties.
 
     A collection is one JSON document, which readers hold in memory. Every task therefore starts a
-    new file after about ``points_per_file`` points. A table without rows gives one empty collection.
+    new file after about ``points_per_file`` points. An empty table gives one empty collection.
     """
     properties = [name for name in features.columns if name not in ("shape", id_column)]
     feature = F.struct(

@@ -1,9 +1,9 @@
-"""Strict CSV reading. Spark's own reader guesses at broken quoting; this one sets the line aside."""
+"""Strict CSV reading. Where Spark's reader guesses at broken quoting, this one marks the line."""
 
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.text import csv_fields
@@ -29,7 +29,7 @@ def read_csv_by_header(
     if missing:
         raise ValueError(f"The header of {path} lacks {missing}.")
 
-    def field(name: str):
+    def field(name: str) -> Column:
         position = names.index(name.lower()) if name.lower() in names else -1
         return F.get("fields", position).alias(name)
 

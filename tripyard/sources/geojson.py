@@ -15,8 +15,9 @@ def read_features(
     With ``id_column``, the feature's id is added under that name, as text.
     """
     geometry = "struct<type string, coordinates variant>"
-    schema = f"features array<struct<id string, properties struct<{properties}>, geometry {geometry}>>"
-    features = FORMATS["geojson"].reader(spark, schema).load(paths).select(F.inline("features"))
+    feature = f"struct<id string, properties struct<{properties}>, geometry {geometry}>"
+    reader = FORMATS["geojson"].reader(spark, f"features array<{feature}>")
+    features = reader.load(paths).select(F.inline("features"))
     return features.select(
         *([F.col("id").alias(id_column)] if id_column else []),
         "properties.*",

@@ -1,11 +1,9 @@
 """A folder of request files as a table of polls."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.temporal import midnight
+from tripyard.functions.temporal import utc_wall_clock
 from tripyard.runtime import checkpoint
 
 
@@ -16,13 +14,13 @@ def poll_folder(spark: SparkSession, folder: str, poll_id: int) -> DataFrame:
     Spark does not see empty files or names that start with ``.`` or ``_``.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    epoch = midnight(date(1970, 1, 1))
     entries = files.select(
         F.substring_index("path", "/", -1).alias("filename"),
-        (epoch + F.expr("unix_micros(modificationTime) * interval '0.000001' second")).alias("mtime"),
+        utc_wall_clock("modificationTime").alias("mtime"),
         F.lit(True).alias("is_file"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
-    itself = spark.range(1, numPartitions=1).select(F.lit("."), epoch, F.lit(False), F.lit(None))
+    now = utc_wall_clock(F.current_timestamp())
+    itself = spark.range(1, numPartitions=1).select(F.lit("."), now, F.lit(False), F.lit(None))
     # Files may change at any time, so they are read exactly once.
     return checkpoint(entries.union(itself).withColumn("poll_id", F.lit(poll_id).cast("bigint")))

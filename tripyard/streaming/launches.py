@@ -38,4 +38,5 @@ def ingest_launch_pages(
 
 def read_payloads(dataset: Dataset) -> DataFrame:
     """The payloads that :func:`ingest_launch_pages` has appended."""
-    return dataset.read(PAYLOADS, "load_id bigint, id string, launch_id string, flight_number bigint")
+    schema = "load_id bigint, id string, launch_id string, flight_number bigint"
+    return dataset.read(PAYLOADS, schema)

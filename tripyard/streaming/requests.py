@@ -32,7 +32,9 @@ INVALID_REQUESTS = "invalid_requests"
 _ANSWER_SCHEMA = f"{REQUEST_KEY_SCHEMA}, profile array<bigint>"
 
 
-def queue_requests(polls: DataFrame, dataset: Dataset, interval: str | None = None) -> StreamingQuery:
+def queue_requests(
+    polls: DataFrame, dataset: Dataset, interval: str | None = None
+) -> StreamingQuery:
     """Append each version of a request file to the queue once, however often it is listed."""
     versions = request_entries(polls).select(*REQUEST_KEY).dropDuplicates()
 

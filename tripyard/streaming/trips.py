@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.measures import finite_sum, two_decimals
 from tripyard.functions.temporal import floor_time, minutes, month_key
-from tripyard.jobs.trips import create_trips_table, load_months
+from tripyard.jobs.trips import create_trips_table, load_months, unloaded_files
 from tripyard.jobs.weekly import read_summary, summary_file
 from tripyard.operators.merging import merge_intervals, upsert
 from tripyard.periods import DateRange
@@ -35,16 +35,24 @@ _SPELL_SCHEMA = (
 
 
 def load_arriving_months(
-    landing: Landing, dataset: Dataset, interval: str | None = None, files_per_batch: int | None = None
+    landing: Landing,
+    dataset: Dataset,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Replace each month in the trips table as soon as rows of a new file for it arrive.
+    """Replace each month in the trips table as soon as a new file for it arrives.
 
     A batch may hold only some parts of a large month. The whole month is loaded with its first
     part and skipped with the others, so readers never see half a month and replays do no harm.
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        load_months(landing, dataset, [month for month, in batch.distinct().collect()], TRIP_FILE)
+        months = {row.file_month for row in batch.distinct().collect()}
+        # A file without rows leaves no trace in a batch, yet it must empty its month.
+        for month, file in unloaded_files(landing, dataset).items():
+            if month not in months and dataset.spark.read.parquet(file.path).isEmpty():
+                months.add(month)
+        load_months(landing, dataset, months, TRIP_FILE)
 
     create_trips_table(dataset)
     arrivals = landing.trip_stream(files_per_batch).select("file_month")
@@ -120,7 +128,7 @@ def follow_demand(
             "month": month_key("window.start"),
         }
         added = checkpoint(add_up(copies.withColumns(bounds)))
-        months = [month for month, in added.select("month").distinct().collect()]
+        months = [row.month for row in added.select("month").distinct().collect()]
         stored = dataset.read(DEMAND_WINDOWS, _WINDOW_SCHEMA).where(F.col("month").isin(months))
         return {DEMAND_WINDOWS: ReplacePartitions(add_up(added.unionByName(stored)), "month")}
 
