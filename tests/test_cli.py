@@ -89,7 +89,8 @@ def test_a_service_is_ingested_in_each_mode(spark, tmp_path):
         ingest(mode)
     for folder, loads in {"snapshot/load_2": [2], "append": [2, 3], "replace": [4]}.items():
         payloads = Dataset(spark, f"{tmp_path}/{folder}").read("payloads")
-        assert_same_rows(payloads, [(load, "p", "a", 1) for load in loads])
+        columns = ["_load_id", "id", "launch_id", "flight_number"]
+        assert_same_rows(payloads.select(columns), [(load, "p", "a", 1) for load in loads])
 
 
 def test_a_plan_can_be_saved(spark, odd_dir, tmp_path):

@@ -157,7 +157,9 @@ def test_a_stopped_append_resumes_without_duplicates(spark, extractions, dataset
     assert reopened(dataset).tables == []
     for expected in ([1], []):
         assert ingest.append_loads(extractions, reopened(dataset), DERIVED_FROM_RECORDS) == expected
-    assert_same_rows(reopened(dataset).read("payloads"), [(1, "p", "a", None)] * 2)
+    payloads = reopened(dataset).read("payloads")
+    columns = ["_load_id", "id", "launch_id", "flight_number"]
+    assert_same_rows(payloads.select(columns), [(1, "p", "a", None)] * 2)
 
 
 def test_a_load_is_stored_once_a_retry_completes_it(spark, extractions, dataset):

@@ -6,9 +6,11 @@ import pytest
 
 from tests.support import physical_plan
 from tripyard import plans
+from tripyard.operators.json_schema import JsonSchema
 from tripyard.plans import CALENDAR
 from tripyard.reports import profiles, weekly, zones
 from tripyard.sources.exports import Exports
+from tripyard.sources.pages import response_records
 
 # The plans that store nothing, so that their result's plan is all of their work.
 REPORTS = [
@@ -63,3 +65,9 @@ def test_trips_are_counted_before_they_meet_the_zones(exports, without_broadcast
     plan = physical_plan(zones.borough_zone_stats(exports.trips(), exports.zones(), "Bronx"))
     assert "ReadSchema: struct<pulocationid:bigint>" in plan
     assert re.search(r"HashAggregate \(\d+\)\W+((Project|Filter) \(\d+\)\W+)*Scan parquet", plan)
+
+
+def test_a_child_table_reads_only_its_own_list_and_shuffles_nothing(exports):
+    records = response_records(exports.responses()).where("resource = 'crew'")
+    plan = physical_plan(JsonSchema().extended(records).tables(records)["crew__launches"])
+    assert "item:struct<list-0:array<struct<value:string>>>" in plan and "Exchange" not in plan

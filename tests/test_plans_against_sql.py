@@ -1,5 +1,6 @@
 """Every plan that has SQL returns what that SQL returns, on supplied and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,19 @@ PLANS = plans.catalog()
 WITH_SQL = sorted({file.stem for file in Path(plans.__file__).parent.glob("*/*.sql")} & set(PLANS))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, exports_dir):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, exports_dir), plans.sql_text(name), exports_dir)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql(spark, exports_dir, name):
-    assert_matches_sql(PLANS[name](spark, exports_dir), plans.sql_text(name), exports_dir)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()

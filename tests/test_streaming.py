@@ -12,6 +12,7 @@ from tripyard.plans import CALENDAR, sql_text
 from tripyard.sinks.dataset import Dataset
 from tripyard.sources.exports import Exports
 from tripyard.streaming import launches, requests, trips
+from tripyard.streaming.runner import SMALL_STATE_PARTITIONS
 
 SHUFFLED_TRIPS = random.Random(5).sample(RAW_TRIPS, len(RAW_TRIPS))
 ARRIVALS = {
@@ -106,3 +107,10 @@ def test_republished_months_replace_their_rows_as_they_arrive(spark, odd_dir, la
     landing.deliver_trips(exports.table("raw_trips").limit(0), ["2023-01"])
     trips.load_arriving_months(landing, reopened(dataset)).awaitTermination()
     assert reopened(dataset).read(TRIPS).where("partition_date = '2023-01'").isEmpty()
+
+
+def test_a_small_state_opens_few_stores(spark, odd_dir, dataset):
+    stream = Exports(spark, odd_dir).trip_stream()
+    query = trips.follow_weekly_summary(stream, dataset, CALENDAR)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances == SMALL_STATE_PARTITIONS

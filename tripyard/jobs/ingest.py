@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripyard.jobs.extract import DerivedTable, Extractions, derive
 from tripyard.operators.json_schema import JsonSchema
@@ -89,9 +90,10 @@ def load_collections(
     load_id = max(stored_loads(dataset), default=0) + 1
     tables: dict[str, DataFrame] = {}
     for name, rows in collections.items():
-        _add_tables(tables, normalize(name, rows, key, load_id))
+        _add_tables(tables, normalize(name, rows.withColumn(LOAD_ID, F.lit(load_id)), key))
     for name, (parent, function) in derived.items():
-        _add_tables(tables, normalize(name, function(collections[parent]), None, load_id))
+        rows = function(collections[parent])
+        _add_tables(tables, normalize(name, rows.withColumn(LOAD_ID, F.lit(load_id))))
     dataset.commit({name: Replace(rows) for name, rows in tables.items()}, {_LOADS: [load_id]})
 
 
@@ -112,6 +114,6 @@ def _store(
 ) -> None:
     tables = schema.tables(records)
     for name, rows in derive(records, derived).items():
-        _add_tables(tables, {name: rows.withColumnRenamed("load_id", LOAD_ID)})
+        _add_tables(tables, normalize(name, rows.withColumnRenamed("load_id", LOAD_ID)))
     writes = {name: write(rows) for name, rows in tables.items()}
     dataset.commit(writes, {_FIELDS: schema.fields, _LOADS: loads})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.runtime import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.tripyard.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 def lookup_join(

@@ -75,16 +75,17 @@ def flatten(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(*path)} as {quoted(name)}" for name, path in columns))
 
 
-def normalize(name: str, rows: DataFrame, key: str | None, load_id: int) -> dict[str, DataFrame]:
-    """The root table ``name`` and all its child tables.
+def normalize(name: str, rows: DataFrame, key: str | None = None) -> dict[str, DataFrame]:
+    """The root table ``name`` and all its child tables, for rows that carry their ``_load_id``.
 
     ``key`` is a column of unique values. Without one, the rows are numbered.
     """
-    layout = layout_of(name, rows.schema)
+    data = rows.drop(LOAD_ID).schema
+    layout = layout_of(name, data)
     items = rows.select(
         (rows[key] if key else F.monotonically_increasing_id()).alias("key"),
-        F.lit(load_id).alias("load_id"),
-        F.struct("*").alias("item"),
+        rows[LOAD_ID].alias("load_id"),
+        F.struct(*map(quoted, data.names)).alias("item"),
     )
     # Numbers hold for one evaluation only, so they are fixed before several tables use them.
     return split_tables(stage(items) if layout.lists and not key else items, layout)

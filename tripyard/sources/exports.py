@@ -67,8 +67,8 @@ class Exports:
         """Exported trips under the column names of the trips table."""
         return self.table(name).withColumnsRenamed(STORED_NAMES)
 
-    def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """:meth:`trips` as a stream."""
+    def trip_stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """:meth:`trips` as a stream, in batches that let a long backfill save its progress."""
         return self.stream("raw_trips", files_per_batch).withColumnsRenamed(STORED_NAMES)
 
     def zones(self) -> DataFrame:

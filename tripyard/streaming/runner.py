@@ -58,10 +58,10 @@ def commit_batches(
 @contextmanager
 def small_state(spark: SparkSession) -> Iterator[None]:
     """Start queries with few state stores, where a cluster's default would open thousands."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
+    # Unlike the number of shuffle partitions, this setting cannot reach a concurrent batch job.
+    setting = "spark.sql.streaming.internal.stateStore.partitions"
     spark.conf.set(setting, SMALL_STATE_PARTITIONS)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        spark.conf.unset(setting)
