@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tripyard.filesystem import Folder
 
 CONCURRENT_JOBS = 8
-MIN_TASK_BYTES = 8 << 20
+MIN_TASK_BYTES = 1 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
