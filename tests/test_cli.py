@@ -5,12 +5,14 @@ The requests and records are made up for the tests.
 
 import json
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_exports import ZONE_LINES, request_body
 from tests.support import arrow_table, assert_same_rows, raw_trip, tuples
+from tripyard import plans
 from tripyard.cli import main
 from tripyard.schemas import TRIP_FILE
 from tripyard.sinks.dataset import Dataset
@@ -96,3 +98,9 @@ def test_a_service_is_ingested_in_each_mode(spark, tmp_path):
 def test_a_plan_can_be_saved(spark, odd_dir, tmp_path):
     main(f"plan fastest_run --exports {odd_dir} --save {tmp_path}/best".split())
     assert sorted(pq.read_table(tmp_path / "best")["run_index"].to_pylist()) == [2, 6]
+
+
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text("utf-8")
+    for name, plan in plans.catalog().items():
+        assert f"| `{name}` | {plan.__doc__.splitlines()[0]} |" in listing

@@ -245,6 +245,13 @@ def test_a_python_table_function_is_loaded_with_its_own_child_tables(spark, data
     assert_same_rows(children, expected)
 
 
+def test_reloading_collections_empties_the_tables_that_are_gone(spark, dataset):
+    for columns in ("'a' as id, array(1) as list", "'b' as id"):
+        ingest.load_collections({"things": spark.sql(f"select {columns}")}, dataset)
+    assert dataset.tables == ["things", "things__list"]
+    assert tuples(inventory.row_counts(dataset)) == [(2, "things", 1)]
+
+
 def test_custom_tables_are_described_with_their_parents(spark, odd_dir):
     catalog = {row[:2]: row[2:] for row in tuples(launches.derive_custom_tables(spark, odd_dir))}
     assert catalog["launches", "name"] == ("string", 8, 7)

@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler to call."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -170,6 +171,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then save its result or show the first rows."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tripyard").setLevel(logging.INFO)
     result = args.command(build_session(), args)
     if args.save:
         result.write.parquet(args.save)

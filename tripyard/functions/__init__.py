@@ -11,6 +11,17 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(numbers: list) -> Column:
+    """A long or nested list of floats as one array. ``lit`` would call the JVM for each element."""
+
+    def literal(value: list | float) -> str:
+        if isinstance(value, list):
+            return f"array({', '.join(map(literal, value))})"
+        return f"{value!r}d"
+
+    return F.expr(literal(numbers))
+
+
 def evaluated_once(value: Column) -> Column:
     """A costly value behind a generator, where later filters cannot copy and compute it again."""
     return F.explode(F.array(value))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tripyard.filesystem import Folder
 from tripyard.operators.per_record import flat_map_records
+from tripyard.schemas import RESPONSE_LOG
 from tripyard.sinks.dataset import Append, Dataset, Replace
 from tripyard.sinks.files import TaskFolder
-from tripyard.sources.exports import SCHEMAS
 from tripyard.sources.http import Client, fetch_pages
 
 RESPONSES = "responses"
@@ -22,7 +22,7 @@ _REPORT = (
 
 def request_load(manifest: DataFrame, dataset: Dataset, client: Client = Client()) -> DataFrame:
     """Fetch each ``(resource, url)`` as the next load, and return the grown log of attempts."""
-    log = dataset.read(RESPONSES, SCHEMAS["api_responses"])
+    log = dataset.read(RESPONSES, RESPONSE_LOG)
     last_load, last_response = log.agg(F.max("load_id"), F.max("response_id")).first()
     attempts = fetch_pages(manifest, (last_load or 0) + 1, (last_response or 0) + 1, client)
     dataset.commit({RESPONSES: Append(attempts, "load_id")})

@@ -10,7 +10,7 @@ from tripyard.jobs.extract import DerivedTable, Extractions, derive
 from tripyard.operators.json_schema import JsonSchema
 from tripyard.operators.nested import LOAD_ID, normalize
 from tripyard.runtime import map_concurrently
-from tripyard.sinks.dataset import Append, Dataset, Replace, Write
+from tripyard.sinks.dataset import Append, Dataset, Replace
 
 Derived = Mapping[str, DerivedTable]
 
@@ -18,6 +18,7 @@ NOTHING_DERIVED: Derived = MappingProxyType({})
 
 _FIELDS = "json_fields"
 _LOADS = "loads"
+_TABLES = "source_tables"
 
 
 def stored_schema(dataset: Dataset) -> JsonSchema:
@@ -45,7 +46,9 @@ def append_loads(
     if due:
         records = extractions.records(due)
         schema = stored_schema(dataset).extended(records)
-        _store(dataset, Append, schema, records, derived, [*stored, *due])
+        tables = _json_tables(schema, records, derived)
+        marks = {_FIELDS: schema.fields, _LOADS: [*stored, *due]}
+        dataset.commit({name: Append(rows) for name, rows in tables.items()}, marks)
     return due
 
 
@@ -60,7 +63,8 @@ def replace_with_latest(
     due = [load for load in extractions.loads() if not stored or load > max(stored)]
     if due:
         schema = stored_schema(dataset).extended(extractions.records(due))
-        _store(dataset, Replace, schema, extractions.records(due[-1:]), derived, due[-1:])
+        tables = _json_tables(schema, extractions.records(due[-1:]), derived)
+        _replace_source(dataset, tables, {_FIELDS: schema.fields, _LOADS: due[-1:]})
 
 
 def snapshot_loads(
@@ -94,7 +98,14 @@ def load_collections(
     for name, (parent, function) in derived.items():
         rows = function(collections[parent])
         _add_tables(tables, normalize(name, rows.withColumn(LOAD_ID, F.lit(load_id))))
-    dataset.commit({name: Replace(rows) for name, rows in tables.items()}, {_LOADS: [load_id]})
+    _replace_source(dataset, tables, {_LOADS: [load_id]})
+
+
+def _json_tables(schema: JsonSchema, records: DataFrame, derived: Derived) -> dict[str, DataFrame]:
+    tables = schema.tables(records)
+    for name, rows in derive(records, derived).items():
+        _add_tables(tables, normalize(name, rows.withColumnRenamed("load_id", LOAD_ID)))
+    return tables
 
 
 def _add_tables(tables: dict[str, DataFrame], more: Mapping[str, DataFrame]) -> None:
@@ -104,16 +115,8 @@ def _add_tables(tables: dict[str, DataFrame], more: Mapping[str, DataFrame]) ->
     tables.update(more)
 
 
-def _store(
-    dataset: Dataset,
-    write: type[Write],
-    schema: JsonSchema,
-    records: DataFrame,
-    derived: Derived,
-    loads: list[int],
-) -> None:
-    tables = schema.tables(records)
-    for name, rows in derive(records, derived).items():
-        _add_tables(tables, normalize(name, rows.withColumnRenamed("load_id", LOAD_ID)))
-    writes = {name: write(rows) for name, rows in tables.items()}
-    dataset.commit(writes, {_FIELDS: schema.fields, _LOADS: loads})
+def _replace_source(dataset: Dataset, tables: dict[str, DataFrame], marks: dict) -> None:
+    """Replace the tables, and empty those that an earlier load had and this one lacks."""
+    emptied = {name: dataset.read(name).limit(0) for name in dataset.marks.get(_TABLES, [])}
+    writes = {name: Replace(rows) for name, rows in (emptied | tables).items()}
+    dataset.commit(writes, marks | {_TABLES: list(writes)})

@@ -8,9 +8,10 @@ noise, lean on the city's weekly rhythm. And everything follows the city's growt
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions import constant
 from tripyard.functions.temporal import HOURS_PER_WEEK, midnight, whole_seconds_between
 from tripyard.periods import WEEK, DateRange
 from tripyard.reports.demand import hourly_pickups
@@ -31,13 +32,18 @@ def forecast_next_week(trips: DataFrame, history: DateRange) -> DataFrame:
     counts = checkpoint(hourly.drop("hour_start"))
     rhythm, growth = _city_pattern(counts, weeks)
 
-    zone_total = F.sum("usual").over(Window.partitionBy("zone_id"))
-    expected = zone_total * F.get(F.from_json(F.lit(str(rhythm)), "array<double>"), F.col("slot"))
-    level = (F.col("usual") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    return _clipped_totals(counts, weeks).select(
-        "zone_id",
-        (midnight(history.end) + F.make_dt_interval(hours="slot")).alias("hour_start"),
-        (expected * level * (growth / weeks)).alias("predicted_trips"),
+    # What the hour would have seen in all weeks if the zone followed the city's rhythm.
+    expected = F.col("zone_total") * F.col("share")
+    usual = F.zeroifnull(F.try_element_at("per_slot", "slot"))
+    level = (usual + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
+    return (
+        _clipped_totals(counts, weeks)
+        .select("*", F.posexplode(constant(rhythm)).alias("slot", "share"))
+        .select(
+            "zone_id",
+            (midnight(history.end) + F.make_dt_interval(hours="slot")).alias("hour_start"),
+            (expected * level * (growth / weeks)).alias("predicted_trips"),
+        )
     )
 
 
@@ -51,22 +57,22 @@ def backtest_forecast(trips: DataFrame, start: date, test_week: date) -> DataFra
 
 
 def _clipped_totals(counts: DataFrame, weeks: int) -> DataFrame:
-    """For every zone and hour of the week (``slot``), the ``usual`` total over all weeks."""
-    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
-    every_slot = counts.select("zone_id").distinct().withColumn("slot", slots)
+    """Each zone's trips over all weeks without the outliers, in total and per hour of the week."""
+    middle = F.get("series", weeks // 2)
+    slack = 3 * F.sqrt(middle + 1) + middle / 10
+
+    def add_clipped(total: Column, count: Column) -> Column:
+        return total + F.least(F.greatest(count, middle - slack), middle + slack)
+
     return (
-        counts.selectExpr("zone_id", f"hour % {HOURS_PER_WEEK} as slot", "num_trips")
-        .unionByName(every_slot, allowMissingColumns=True)
-        .groupBy("zone_id", "slot")
+        counts.groupBy("zone_id", (F.col("hour") % HOURS_PER_WEEK).alias("slot"))
         .agg(F.sort_array(F.collect_list("num_trips")).alias("seen"))
         .withColumn("series", F.expr(f"concat(array_repeat(0L, {weeks} - size(seen)), seen)"))
-        .withColumn("middle", F.expr(f"series[{weeks // 2}]"))
-        .withColumn("slack", F.expr("3 * sqrt(middle + 1) + middle / 10"))
-        .selectExpr(
-            "zone_id",
-            "slot",
-            "aggregate(series, 0d, (total, n) ->"
-            " total + least(greatest(n, middle - slack), middle + slack)) as usual",
+        .withColumn("usual", F.aggregate("series", F.lit(0.0), add_clipped))
+        .groupBy("zone_id")
+        .agg(
+            F.sum("usual").alias("zone_total"),
+            F.map_from_entries(F.collect_list(F.struct("slot", "usual"))).alias("per_slot"),
         )
     )
 

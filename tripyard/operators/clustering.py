@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions import constant
+
 SEED_POINTS = 2_048
 
 _RESTARTS = 12
@@ -39,7 +41,7 @@ def _squared_distances(centres: np.ndarray) -> Column:
         squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(F.from_json(F.lit(str(centres.tolist())), "array<array<double>>"), to_centre)
+    return F.transform(constant(centres.tolist()), to_centre)
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:

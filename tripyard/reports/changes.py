@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions import evaluated_once
 from tripyard.functions import json_values as J
 from tripyard.operators.joins import lookup_join
 from tripyard.operators.ordering import first_per_group
@@ -80,16 +81,13 @@ def change_feed(records: DataFrame, urls: DataFrame) -> DataFrame:
             F.max_by("record", F.when(F.col("is_new"), place)).alias("new"),
         )
     )
-    key = compared.columns[:4]
+    key = ["resource", "load_id", "previous_load_id", "id"]
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    # A filter would be pushed below the projection and compare every record twice.
-    differences = F.filter(
-        F.array(_differing_keys(F.col("old"), F.col("new"))),
-        lambda keys: ~F.array_size(keys).eqNullSafe(0),
-    )
     fields = F.array_join(F.sort_array("keys"), ",")
-    return compared.withColumn("keys", F.explode(differences)).select(
-        *key, change.alias("change"), fields.alias("changed_fields")
+    return (
+        compared.withColumn("keys", evaluated_once(_differing_keys(F.col("old"), F.col("new"))))
+        .where("keys is null or size(keys) > 0")
+        .select(*key, change.alias("change"), fields.alias("changed_fields"))
     )
 
 

@@ -9,7 +9,7 @@ from tripyard.operators.joins import lookup_join
 from tripyard.operators.merging import union_all
 from tripyard.operators.nested import flatten
 from tripyard.operators.ordering import number_rows
-from tripyard.runtime import checkpoint, map_concurrently
+from tripyard.runtime import checkpoint
 
 
 def flat_launches(launches: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def core_flights(launches: DataFrame) -> DataFrame:
 def families(launches: DataFrame) -> DataFrame:
     """Group launches that share a booster or a payload, directly or through any chain."""
     uses = union_all(
-        _listed(launches, items, "part").withColumn("kind", F.lit(items))
+        _listed(launches, items).toDF("launch_id", "part").withColumn("kind", F.lit(items))
         for items in ("payloads", "cores.core")
     )
     # Linking each user of a part to its first user connects them without forming all pairs.
@@ -86,31 +86,24 @@ def families(launches: DataFrame) -> DataFrame:
 
 def broken_links(launches: DataFrame, rockets: DataFrame, crew: DataFrame) -> DataFrame:
     """Ids that lead nowhere, crew assignments that only one side lists, and shared payloads."""
-    by_launch = _listed(launches, "crew", "other_id")
-    by_crew = _listed(crew, "launches", "item").toDF("other_id", "launch_id")
     pair = ["launch_id", "other_id"]
+    flown_on = launches.selectExpr("id as launch_id", "rocket as other_id").dropna()
+    rocket_ids = rockets.selectExpr("id as other_id")
+    carried = _listed(launches, "payloads").toDF(*pair)
+    by_launch = _listed(launches, "crew").toDF(*pair)
+    by_crew = _listed(crew, "launches").toDF("other_id", "launch_id")
 
-    def one_sided(listed: DataFrame, other: DataFrame, targets: DataFrame, key: str, side: str):
+    def unconfirmed(pairs: DataFrame, targets: DataFrame, key: str, side: str) -> DataFrame:
         known = targets.selectExpr(f"id as {key}", f"'missing_in_{side}' as problem")
-        unmatched = listed.join(other, pair, "left_anti")
-        return lookup_join(unmatched, known, key, "left").fillna(f"unknown_{side}", ["problem"])
-
-    def unknown_rockets() -> DataFrame:
-        flown_on = launches.selectExpr("id as launch_id", "rocket as other_id").dropna()
-        unknown = lookup_join(flown_on, rockets.selectExpr("id other_id"), "other_id", "left_anti")
-        return unknown.withColumn("problem", F.lit("unknown_rocket"))
-
-    def shared_payloads() -> DataFrame:
-        shared = _shared(_listed(launches, "payloads", "other_id"), ["other_id"])
-        return shared.withColumn("problem", F.lit("shared_payload"))
-
-    checks = [
-        unknown_rockets,
-        lambda: one_sided(by_launch, by_crew, crew, "other_id", "crew"),
-        lambda: one_sided(by_crew, by_launch, launches, "launch_id", "launch"),
-        shared_payloads,
+        return lookup_join(pairs, known, key, "left").fillna(f"unknown_{side}", ["problem"])
+
+    unknown_rockets = lookup_join(flown_on, rocket_ids, "other_id", "left_anti")
+    problems = [
+        unknown_rockets.withColumn("problem", F.lit("unknown_rocket")),
+        unconfirmed(by_launch.join(by_crew, pair, "left_anti"), crew, "other_id", "crew"),
+        unconfirmed(by_crew.join(by_launch, pair, "left_anti"), launches, "launch_id", "launch"),
+        _shared(carried, ["other_id"]).withColumn("problem", F.lit("shared_payload")),
     ]
-    problems = map_concurrently(launches.sparkSession, lambda check: check(), checks)
     return union_all(problem.select("problem", *pair) for problem in problems)
 
 
@@ -120,11 +113,9 @@ def _flown(launches: DataFrame) -> DataFrame:
     )
 
 
-def _listed(rows: DataFrame, items: str, name: str) -> DataFrame:
-    """``(launch_id, name)`` for each distinct non-null element of a list."""
-    return rows.selectExpr("id as launch_id", f"explode(array_distinct({items})) as {name}").where(
-        f"{name} is not null"
-    )
+def _listed(rows: DataFrame, items: str) -> DataFrame:
+    """A row's ``id`` with each distinct non-null ``item`` of one of its lists."""
+    return rows.select("id", F.explode(F.array_distinct(items)).alias("item")).dropna()
 
 
 def _shared(uses: DataFrame, key: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The declared layout of trip files and of the trips table."""
+"""The declared layout of trip files, the trips table and the log of HTTP responses."""
 
 from typing import NamedTuple
 
@@ -39,5 +39,11 @@ TRIP_FILE = (
     "trip_distance double, passenger_count double, total_amount double"
 )
 
+# One attempt to fetch a url. The status is null after a timeout.
+RESPONSE_LOG = (
+    "response_id bigint, load_id bigint, resource string, url string, fetched_at timestamp_ntz, "
+    "status int, body string"
+)
+
 # The boroughs that a request may name.
 BOROUGHS = ("Manhattan", "Brooklyn", "Queens", "Bronx", "Staten Island")

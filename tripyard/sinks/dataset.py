@@ -14,6 +14,7 @@ A dataset takes one writer at a time. Nothing is ever deleted; see :meth:`Datase
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping
@@ -30,6 +31,8 @@ from tripyard.functions.text import quoted
 from tripyard.runtime import empty_frame, map_concurrently
 from tripyard.sinks.formats import FORMATS
 
+logger = logging.getLogger(__name__)
+
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -124,6 +127,7 @@ class Dataset:
         text = json.dumps(state)
         self._commits.create_text(f"{version:08d}.json", text)
         self._state = json.loads(text)
+        logger.info("Commit %d of %s wrote %s", version, self.root, ", ".join(writes))
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and leftovers of stopped runs, for a retention job to clear."""

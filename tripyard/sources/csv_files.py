@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions import evaluated_once
 from tripyard.functions.text import csv_fields
 
 
@@ -38,6 +39,6 @@ def read_csv_by_header(
     )
     return (
         lines.where(~F.col("line").isin("", header))
-        .select("line", csv_fields("line").alias("fields"))
+        .select("line", evaluated_once(csv_fields("line")).alias("fields"))
         .select(*map(field, [*required, *optional]), "line", reason.alias("reason"))
     )

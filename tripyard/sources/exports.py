@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.runtime import spread
-from tripyard.schemas import STORED_NAMES, TRIP_FILE
+from tripyard.schemas import RESPONSE_LOG, STORED_NAMES, TRIP_FILE
 
 SCHEMAS = {
     "raw_trips": f"file_month string, {TRIP_FILE}",
@@ -17,10 +17,7 @@ SCHEMAS = {
     "request_polls": (
         "filename string, poll_id bigint, mtime timestamp_ntz, is_file boolean, body string"
     ),
-    "api_responses": (
-        "response_id bigint, load_id bigint, resource string, url string, "
-        "fetched_at timestamp_ntz, status int, body string"
-    ),
+    "api_responses": RESPONSE_LOG,
     "launches": (
         "id string, flight_number bigint, name string, date_utc string, upcoming boolean, "
         "success boolean, rocket string, launchpad string, details string, "

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from tripyard.filesystem import Folder
 from tripyard.operators.ordering import number_rows
 from tripyard.operators.per_record import flat_map_records
+from tripyard.schemas import RESPONSE_LOG
 from tripyard.sinks.files import CHUNK_BYTES, TaskFolder
-from tripyard.sources.exports import SCHEMAS
 
 _DOWNLOADS = (
     "url string, target string, num_attempts bigint, last_status int, num_bytes bigint, "
@@ -93,7 +93,7 @@ def fetch_pages(
         ]
 
     numbered = number_rows(manifest.select("resource", "url").distinct(), [], ["resource", "url"])
-    return _for_each_url(numbered.drop("previous"), fetch, SCHEMAS["api_responses"], client)
+    return _for_each_url(numbered.drop("previous"), fetch, RESPONSE_LOG, client)
 
 
 def _for_each_url(

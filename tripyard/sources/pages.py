@@ -7,6 +7,7 @@ as its body. The objects in that array are its *records*.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions import evaluated_once
 from tripyard.functions import json_values as J
 from tripyard.operators.ordering import first_per_group
 
@@ -28,9 +29,8 @@ def with_faults(responses: DataFrame) -> DataFrame:
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Keep the rows whose ``body`` is a JSON array, and add its ``elements``."""
     J.allow_repeated_keys(responses.sparkSession)
-    # A filter would be pushed below the projection and parse every body twice.
-    parsed = F.array_compact(F.array(J.as_list(J.parse_strict("body"))))
-    return responses.select(*PAGE_COLUMNS, "body", F.explode(parsed).alias("elements"))
+    elements = evaluated_once(J.as_list(J.parse_strict("body"))).alias("elements")
+    return responses.select(*PAGE_COLUMNS, "body", elements).where("elements is not null")
 
 
 def accepted_pages(responses: DataFrame) -> DataFrame:
