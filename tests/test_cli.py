@@ -67,7 +67,7 @@ def test_a_request_folder_is_served_as_its_files_change(spark, taxi, tmp_path):
             os.utime(request, (mtime, mtime))
         folders = f"--requests {request.parent} --outputs {output.parent}"
         main(f"serve --source {taxi} --dataset {tmp_path}/state {folders}".split())
-        return Dataset(spark, f"{tmp_path}/state").read("served_requests").count()
+        return Dataset(spark, f"{tmp_path}/state").read("served_requests", "n int").count()
 
     assert poll(None) == 0
     assert poll(request_body(), 200) == 1

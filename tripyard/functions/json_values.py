@@ -1,7 +1,7 @@
 """Strict parsing of JSON into variants, and reading them without coercion.
 
-Spark's own casts turn ``"12"`` into 12 and 1.5 into 1. The ``as_*`` readers return a value only if
-it was written as that kind, and null otherwise.
+Spark's own casts turn ``"12"`` into 12 and 1.5 into 1. The ``as_*`` readers return the value
+under a chain of object ``keys`` only if it was written as that kind, and null otherwise.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -20,70 +20,75 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_strict(text: ColumnOrName) -> Column:
-    """The variant for a text that is exactly one JSON value, else null.
+def parse_sealed(text: ColumnOrName) -> Column:
+    """The variant ``[value, seal]`` for a text that is exactly one JSON value, else null.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    pair ``[text, hash of text]``, whose second half is reached only if nothing stands in between.
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed together
+    with its own hash, which comes out second only if nothing else stands in between.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    intact = F.filter(
-        F.array(as_list(F.try_parse_json(sealed))),
-        lambda pair: (F.size(pair) == 2) & (F.get(pair, 1).cast("string") == seal),
-    )
-    return F.get(F.get(intact, 0), 0)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def is_intact(parsed: Column) -> Column:
+        return F.try_variant_get(parsed, "$[1]", "string") == seal
+
+    return F.get(F.filter(F.array(pair), is_intact), 0)
+
+
+def unseal(sealed: ColumnOrName, data_type: str = "variant") -> Column:
+    """The value from :func:`parse_sealed`. Taking it out costs about as much as parsing it."""
+    return F.try_variant_get(sealed, "$[0]", data_type)
+
+
+def parse_strict(text: ColumnOrName) -> Column:
+    """The variant for a text that is exactly one JSON value, else null."""
+    return unseal(parse_sealed(text))
 
 
 def member(value: ColumnOrName, *keys: str) -> Column:
-    """The variant under a chain of object keys; null where a key or an object is missing."""
-    value = as_column(value)
-    if any('"' in key for key in keys):
-        for key in keys:
-            value = F.try_element_at(as_map(value), F.lit(key))
-        return value
-    path = "".join(f'["{key}"]' for key in keys)
-    return F.try_variant_get(value, f"${path}", "variant") if keys else value
+    """The variant under the keys, JSON null included; null where a key or an object is missing."""
+    return _get(value, keys, "variant") if keys else as_column(value)
 
 
 def is_object(value: ColumnOrName) -> Column:
     """Whether the value is a JSON object."""
-    return _cast(value, "struct<>").isNotNull()
+    return _get(value, (), "struct<>").isNotNull()
 
 
-def as_list(value: ColumnOrName) -> Column:
+def as_list(value: ColumnOrName, *keys: str) -> Column:
     """The elements of a JSON array."""
-    return _cast(value, "array<variant>")
+    return _get(value, keys, "array<variant>")
 
 
-def as_map(value: ColumnOrName) -> Column:
+def as_map(value: ColumnOrName, *keys: str) -> Column:
     """The members of a JSON object."""
-    return _cast(value, "map<string,variant>")
+    return _get(value, keys, "map<string,variant>")
 
 
-def as_string(value: ColumnOrName) -> Column:
+def as_string(value: ColumnOrName, *keys: str) -> Column:
     """A JSON string, unescaped."""
-    return _cast_if(value, "STRING")
+    return _get_exact(value, keys, "STRING")
 
 
-def as_bool(value: ColumnOrName) -> Column:
+def as_bool(value: ColumnOrName, *keys: str) -> Column:
     """``true`` or ``false``."""
-    return _cast_if(value, "BOOLEAN")
+    return _get_exact(value, keys, "BOOLEAN")
 
 
-def as_bigint(value: ColumnOrName) -> Column:
+def as_bigint(value: ColumnOrName, *keys: str) -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    return _cast_if(value, "BIGINT")
+    return _get_exact(value, keys, "BIGINT")
 
 
-def as_double(value: ColumnOrName) -> Column:
+def as_double(value: ColumnOrName, *keys: str) -> Column:
     """A number that :func:`as_bigint` does not take."""
-    return F.when(F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)"), _cast(value, "double"))
+    written_as = F.schema_of_variant(member(value, *keys))
+    return F.when(written_as.rlike("^(DECIMAL|DOUBLE)"), _get(value, keys, "double"))
 
 
-def as_timestamp(value: ColumnOrName) -> Column:
+def as_timestamp(value: ColumnOrName, *keys: str) -> Column:
     """A string that holds a valid time like ``2021-03-04T05:06:00.000Z``."""
-    return parse_iso_instant(as_string(value))
+    return parse_iso_instant(as_string(value, *keys))
 
 
 def json_type(value: ColumnOrName) -> Column:
@@ -94,7 +99,7 @@ def json_type(value: ColumnOrName) -> Column:
 def scalar_kind(value: ColumnOrName) -> Column:
     """One of :data:`SCALAR_KINDS`; null for nulls, objects and arrays."""
     kind = _classify(value, "text", "bool", "bigint", "double")
-    is_time = parse_iso_instant(_cast(value, "string")).isNotNull()
+    is_time = parse_iso_instant(_get(value, (), "string")).isNotNull()
     return F.when((kind == "text") & is_time, "timestamp").otherwise(kind)
 
 
@@ -121,9 +126,14 @@ def _classify(value: ColumnOrName, string: str, boolean: str, integer: str, othe
     return F.try_element_at(labels, F.substring_index(F.schema_of_variant(value), "(", 1))
 
 
-def _cast(value: ColumnOrName, data_type: str) -> Column:
-    return F.try_variant_get(value, "$", data_type)
+def _get(value: ColumnOrName, keys: tuple[str, ...], data_type: str) -> Column:
+    if any('"' in key for key in keys):
+        # A path has no way to escape a quote.
+        return _get(F.try_element_at(as_map(value), F.lit(keys[0])), keys[1:], data_type)
+    path = "".join(f'["{key}"]' for key in keys)
+    return F.try_variant_get(value, f"${path}", data_type)
 
 
-def _cast_if(value: ColumnOrName, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == data_type, _cast(value, data_type))
+def _get_exact(value: ColumnOrName, keys: tuple[str, ...], data_type: str) -> Column:
+    written_as = F.schema_of_variant(member(value, *keys))
+    return F.when(written_as == data_type, _get(value, keys, data_type))

@@ -36,7 +36,7 @@ class Extractions:
     def land(self, responses: DataFrame) -> "Extractions":
         """Store the pages of every load in a log of attempts that is not yet landed in full."""
         due = responses.where(~F.col("load_id").isin(self.loads()))
-        pages = accepted_pages(due).drop("elements")
+        pages = accepted_pages(due).drop("parsed")
         self.dataset.commit({PAGES: ReplacePartitions(pages, "load_id")})
         # A load counts as landed only with this second commit, which parses no body again.
         urls = url_outcomes(due, self.dataset.read(PAGES))
@@ -107,7 +107,7 @@ def export_records(responses: DataFrame, dataset: Dataset) -> DataFrame:
         "resource",
         "response_id",
         "record_index",
-        J.as_string(J.member("record", "id")).alias("record_id"),
+        J.as_string("record", "id").alias("record_id"),
         F.size(J.as_map("record")).alias("num_fields"),
         F.to_json("record").alias("record_json"),
     )

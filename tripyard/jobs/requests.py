@@ -129,6 +129,10 @@ def serve(
         )
         fresh = cursor.changes(poll_ids, served.union(rejected)).where("not seen_before")
         validated = checkpoint(validate(fresh, boroughs))
+        if validated.isEmpty():
+            cursor.commit(poll_ids, {})
+            continue
+
         requests = valid_requests(validated)
         answers = profiles.answer_requests(requests, trips, zones)
         write_files(_output_files(answers), outputs)

@@ -33,7 +33,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     """Add a robust z-score per reading, their joint ``anomaly_score`` and its ``main_cause``.
 
     A trip with fewer than ``MIN_PEERS`` similar ones is compared with all trips. A missing reading
-    has no z-score and adds nothing. Refunds are judged by the size of their amount.
+    has no z-score and adds nothing. Refunds are scored by the size of their amount.
     """
     seconds = whole_seconds_between("pickup_datetime", "dropoff_datetime")
     graded = trips.withColumns(

@@ -1,12 +1,13 @@
 """A relational schema that is inferred from JSON records and only ever grows."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions import ColumnOrName
 from tripyard.functions import json_values as J
 from tripyard.operators.json_walk import field_sightings
 from tripyard.operators.nested import (
@@ -56,20 +57,21 @@ def sibling_names(name: str, kinds: Iterable[str]) -> dict[str, str]:
     return {kind: f"{name}__v_{kind}" if index else name for index, kind in enumerate(kinds)}
 
 
-def typed_columns(values: Iterable[Column], names: Mapping[str, str]) -> Iterator[Column]:
-    """Sort a field's variant into one column per kind, as named by ``names``, without loss.
+def typed_columns(
+    value: ColumnOrName, spellings: Collection[FieldPath], names: Mapping[str, str]
+) -> Iterator[Column]:
+    """Sort a field of ``value`` into one column per kind, as named by ``names``, without loss.
 
-    A field has several ``values`` if several spellings lead to it; the first of each kind counts.
+    ``spellings`` are the chains of keys under which the field may stand; the first found counts.
     """
-    values = list(values)
 
-    def read(kind: str, value: Column) -> Column:
+    def read(kind: str, keys: FieldPath) -> Column:
         if kind == "text" and "timestamp" in names:
-            return F.when(J.as_timestamp(value).isNull(), J.as_string(value))
-        return _READERS[kind](value)
+            return F.when(J.as_timestamp(value, *keys).isNull(), J.as_string(value, *keys))
+        return _READERS[kind](value, *keys)
 
     for kind, name in names.items():
-        yield F.coalesce(*(read(kind, value) for value in values)).alias(name)
+        yield F.coalesce(*(read(kind, keys) for keys in spellings)).alias(name)
 
 
 class JsonSchema:
@@ -162,16 +164,17 @@ class JsonSchema:
         members = []
         for name, paths in spellings.items():
             stored = self.columns[table][name]
-            members += typed_columns((J.member(value, *keys) for keys in paths), stored)
+            members += typed_columns(value, paths, stored)
             layout.columns.update({column: (column,) for column in stored.values()})
 
         def typed_list(slot: str, keys: FieldPath) -> Column:
             def typed_element(element: Column) -> Column:
                 child = child_table_name(table, keys)
-                item, layout.lists[slot,] = self._typed(element, child, keys, inside_lists[keys])
+                item, child_layout = self._typed(element, child, keys, inside_lists[keys])
+                layout.lists[(slot,)] = child_layout
                 return item
 
-            return F.transform(J.as_list(J.member(value, *keys)), typed_element).alias(slot)
+            return F.transform(J.as_list(value, *keys), typed_element).alias(slot)
 
         members += [typed_list(f"list-{index}", keys) for index, keys in enumerate(inside_lists)]
         # Parquet cannot store a struct without fields, as a list of nulls would give.

@@ -1,11 +1,11 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, coalesce(status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'ARRAY', false)
                AS is_good
     FROM api_responses
 ), placed AS (
     SELECT *, response_id = min(response_id) OVER same_url AS is_first,
            bool_or(is_good) OVER same_url AS ever_good
-    FROM judged
+    FROM checked
     WINDOW same_url AS (PARTITION BY load_id, resource, url)
 )
 SELECT load_id, resource, count(*) AS num_attempts,

@@ -21,10 +21,10 @@ def launch_fields(records: DataFrame) -> DataFrame:
         "date_utc": J.as_string,
         "upcoming": J.as_bool,
         "success": J.as_bool,
-        "payloads": lambda value: F.transform(J.as_list(value), lambda item: J.as_string(item)),
+        "payloads": _as_strings,
     }
     return records.where("resource = 'launches'").withColumns(
-        {name: read(J.member("record", name)) for name, read in readers.items()}
+        {name: read("record", name) for name, read in readers.items()}
     )
 
 
@@ -71,7 +71,7 @@ def change_feed(records: DataFrame, urls: DataFrame) -> DataFrame:
         "previous_load_id",
         "stack(2, load_id, true, previous_load_id, false) as (load_id, is_new)",
     )
-    keyed = records.withColumn("id", J.as_string(J.member("record", "id"))).where("id is not null")
+    keyed = records.withColumn("id", J.as_string("record", "id")).where("id is not null")
     place = F.struct("response_id", "record_index")
     compared = (
         lookup_join(keyed, checkpoint(sides), ["resource", "load_id"])
@@ -91,6 +91,10 @@ def change_feed(records: DataFrame, urls: DataFrame) -> DataFrame:
     )
 
 
+def _as_strings(value: str, key: str) -> Column:
+    return F.transform(J.as_list(value, key), lambda item: J.as_string(item))
+
+
 def _differing_keys(old: Column, new: Column) -> Column:
     """The top-level keys whose values differ, a missing key being null. Null without both sides."""
 

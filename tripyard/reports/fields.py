@@ -73,7 +73,7 @@ def split_by_kind(records: DataFrame, kinds: Mapping[str, Sequence[str]]) -> Dat
     columns = (
         column
         for name, field_kinds in kinds.items()
-        for column in typed_columns([J.member("record", name)], sibling_names(name, field_kinds))
+        for column in typed_columns("record", [(name,)], sibling_names(name, field_kinds))
     )
     return records.select("response_id", "record_index", *columns)
 

@@ -86,7 +86,7 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
     J.allow_repeated_keys(documents.sparkSession)
 
     def text(key: str) -> Column:
-        return J.as_string(J.member("document", key)).alias(key)
+        return J.as_string("document", key).alias(key)
 
     has_own_name = J.member("document", "filename").isNotNull()
     name = F.when(has_own_name, text("filename")).otherwise(F.col("filename"))

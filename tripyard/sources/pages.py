@@ -4,7 +4,7 @@ A *page* is the first response of a load and url that has status 200 and a well-
 as its body. The objects in that array are its *records*.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import evaluated_once
@@ -21,16 +21,16 @@ def with_faults(responses: DataFrame) -> DataFrame:
     fault = (
         F.when(F.isnull("status"), "no_response")
         .when(F.col("status") != 200, "http_error")
-        .when(J.as_list(J.parse_strict("body")).isNull(), "malformed_body")
+        .when(_parsed_body().isNull(), "malformed_body")
     )
     return responses.withColumn("fault", fault)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Keep the rows whose ``body`` is a JSON array, and add its ``elements``."""
+    """Keep the rows whose ``body`` is a JSON array, and add it as ``parsed``."""
     J.allow_repeated_keys(responses.sparkSession)
-    elements = evaluated_once(J.as_list(J.parse_strict("body"))).alias("elements")
-    return responses.select(*PAGE_COLUMNS, "body", elements).where("elements is not null")
+    parsed = evaluated_once(_parsed_body()).alias("parsed")
+    return responses.select(*PAGE_COLUMNS, "body", parsed).where("parsed is not null")
 
 
 def accepted_pages(responses: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def accepted_pages(responses: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record, as the variant ``record`` with its ``record_index`` in the page."""
-    elements = F.posexplode("elements").alias("record_index", "record")
+    elements = F.posexplode(J.unseal("parsed", "array<variant>")).alias("record_index", "record")
     return pages.select("load_id", "resource", "response_id", elements).where(J.is_object("record"))
 
 
@@ -57,3 +57,7 @@ def url_outcomes(responses: DataFrame, pages: DataFrame) -> DataFrame:
     )
     found = pages.select(*PAGE_KEY, F.lit(True).alias("succeeded"))
     return tried.join(found, PAGE_KEY, "left").fillna(False, ["succeeded"])
+
+
+def _parsed_body() -> Column:
+    return F.when(F.col("body").rlike(r"^\s*+\["), J.parse_sealed("body"))
