@@ -1,4 +1,7 @@
-"""Loading months and zones, and keeping the weekly summary."""
+"""Loading months and zones, and keeping the weekly summary.
+
+All files are made up for the tests, including the broken ones.
+"""
 
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -18,7 +21,15 @@ from tests.support import (
     tuples,
 )
 from tripyard.jobs import monthly, weekly
-from tripyard.jobs.trips import REJECTED_TRIPS, TRIPS, load_months
+from tripyard.jobs.trips import (
+    CLEAN_TRIPS,
+    QUARANTINED_TRIPS,
+    REJECTED_TRIPS,
+    TRIPS,
+    deduplicate,
+    load_months,
+    quarantine,
+)
 from tripyard.jobs.zones import REJECTED_ZONE_LINES, read_zone_file, replace_zones
 from tripyard.periods import DateRange
 from tripyard.plans import CALENDAR, loading
@@ -75,6 +86,15 @@ def test_reloading_replaces_one_month_and_an_empty_file_empties_it(landing, data
     assert (month_sizes(dataset), month_sizes(dataset, REJECTED_TRIPS)) == ({FEBRUARY: 1}, {})
 
 
+def test_a_month_is_loaded_again_when_more_of_its_parts_arrive(landing, dataset):
+    month = Path(landing.folder.path) / trip_file_name(JANUARY)
+    month.mkdir(parents=True)
+    for parts in (1, 2):
+        pq.write_table(arrow_table([raw_trip(None)], TRIP_FILE), month / f"part-{parts}.parquet")
+        assert load_months(landing, dataset, [JANUARY]) == [JANUARY]
+        assert month_sizes(dataset) == {JANUARY: parts}
+
+
 def test_a_drifted_file_is_conformed_by_name_without_changing_values(landing, dataset):
     usual = arrow_table([raw_trip(None)] * 4, TRIP_FILE)
     drifted = {name.upper(): usual[name] for name in reversed(usual.column_names)} | {
@@ -146,3 +166,30 @@ def test_fractions_add_up_exactly_before_truncation(spark, dataset):
     trips = [raw_trip("2023-01-02 10:00", passenger_count=0.1, total_amount=0.0125)] * 10
     summary = weekly.update_weeks(trips_frame(spark, trips), dataset, CALENDAR.weeks()[:1])
     assert tuples(summary) == [("2023-01-01", 10, 0.12, 10.0, 1)]
+
+
+def test_only_changed_weeks_are_written_again(spark, dataset):
+    first, second = weeks = CALENDAR.weeks()[:2]
+    stale = [(week.isoformat(), 99, 0.0, 0.0, 0) for week in weeks]
+    dataset.commit(weekly.summary_file(frame(spark, stale, weekly.SUMMARY_SCHEMA)))
+    unchanged, late = (raw_trip(f"{week} 10:00", file_month=FEBRUARY) for week in weeks)
+    old, new = trips_frame(spark, [unchanged]), trips_frame(spark, [unchanged, late])
+    assert weekly.update_changed_weeks(old, new, dataset, weeks) == [second]
+    counts = weekly.read_summary(dataset).select("period", "num_trips")
+    assert_same_rows(counts, [(first.isoformat(), 99), (second.isoformat(), 1)])
+
+
+def test_copies_are_counted_across_many_files(spark, dataset):
+    months = [f"{year}-{month:02d}" for year in range(2010, 2022) for month in range(1, 13)]
+    trips = [raw_trip(None, file_month=month) for month in months * 2]
+    trips += [raw_trip(None, file_month=month, vendorid=2) for month in months[1::64]]
+    counted = deduplicate(trips_frame(spark, trips), dataset)
+    columns = ["first_file_month", "num_copies", "num_files"]
+    assert_same_rows(counted.select(columns), [("2010-01", 288, 144), ("2010-02", 3, 3)])
+
+
+def test_clean_and_quarantined_trips_together_are_all_trips(spark, odd_dir, dataset):
+    exports = Exports(spark, odd_dir)
+    quarantine(exports.trips(), exports.zones(), dataset)
+    stored = dataset.read(CLEAN_TRIPS).unionByName(dataset.read(QUARANTINED_TRIPS).drop("verdict"))
+    assert_same_rows(stored, exports.trips())

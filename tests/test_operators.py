@@ -13,6 +13,7 @@ from tripyard.operators.communities import find_communities
 from tripyard.operators.components import connected_components
 from tripyard.operators.graphs import page_rank, shortest_paths
 from tripyard.operators.joins import lookup_join
+from tripyard.operators.merging import differing_groups
 from tripyard.operators.ordering import first_per_group, number_rows
 from tripyard.operators.sampling import stratified_sample
 
@@ -147,3 +148,23 @@ def test_a_sample_treats_copies_as_separate_candidates(spark):
     }
     assert sum(value is None for _, value, _ in sample) == pytest.approx(1000, abs=100)
     assert_same_rows(stratified_sample(rows.repartition(5), "stratum", 100), sample)
+
+
+def test_every_row_is_equally_likely_to_be_drawn(spark):
+    """Each of 4,000 strata has 50 different rows and 50 copies of one more."""
+    rows = spark.range(400_000).selectExpr("id div 100 as stratum", "least(id % 100, 50) as value")
+    sample = tuples(stratified_sample(rows, "stratum", 2))
+    draws = Counter(value for _, value, _ in sample)
+    chi_square = sum((draws[value] - 80) ** 2 / 80 for value in range(50))
+    assert chi_square < 87 and draws[50] == pytest.approx(4000, abs=150)
+    copies_drawn = Counter(stratum for stratum, value, _ in sample if value == 50)
+    both = list(copies_drawn.values()).count(2)
+    assert both == pytest.approx(4000 * 50 / 100 * 49 / 99, abs=90)
+
+
+def test_groups_differ_by_values_null_places_and_copies_but_not_by_order(spark):
+    nan = float("nan")
+    old = [(1, 1, 2), (1, nan, 0.0), (2, None, 5), (3, 1, 1), (4, nan, 1), (5, 1, 1)]
+    new = [(1, nan, -0.0), (1, 1, 2), (2, 5, None), *[(3, 1, 1)] * 3, (4, None, 1)]
+    old, new = (frame(spark, rows, "key int, a double, b double") for rows in (old, new))
+    assert sorted(tuples(differing_groups(old, new, "key"))) == [(2,), (3,), (4,), (5,)]

@@ -114,3 +114,10 @@ def test_a_small_state_opens_few_stores(spark, odd_dir, dataset):
     query = trips.follow_weekly_summary(stream, dataset, CALENDAR)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numStateStoreInstances == SMALL_STATE_PARTITIONS
+
+
+def test_failed_and_malformed_responses_are_quarantined(spark, odd_dir, dataset):
+    responses = Exports(spark, odd_dir).stream("api_responses")
+    launches.ingest_launch_pages(responses, dataset).awaitTermination()
+    faults = dataset.read(launches.QUARANTINED_RESPONSES).groupBy("fault").count()
+    assert dict(faults.collect()) == {"no_response": 1, "http_error": 2, "malformed_body": 4}

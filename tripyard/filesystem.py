@@ -1,19 +1,10 @@
 """Listings and small control files on any file system that the session can reach."""
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """One file or folder of a listing."""
-
-    name: str
-    size: int
-    modified_ms: int
-
-
 class Folder:
     """A folder seen through the session's Hadoop configuration. It need not exist yet."""
 
@@ -30,19 +21,23 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._fs.makeQualified(self._resolve("")).toUri().toASCIIString()
 
-    def entries(self, subfolder: str = "") -> list[Entry]:
-        """The contents in name order; none if the folder is missing."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The files and folders inside, in order; none if the folder is missing."""
         path = self._resolve(subfolder)
         if not self._fs.exists(path):
             return []
-        return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(path)
-        )
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+
+    def total_bytes(self, name: str = "") -> int:
+        """The size of a file, or of everything in a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
 
-    def total_bytes(self) -> int:
-        """The size of everything in the folder."""
-        return self._fs.getContentSummary(self._resolve("")).getLength()
+    def signature(self, name: str) -> str:
+        """A text that changes when a file is rewritten or a folder's content grows or shrinks."""
+        status = self._fs.getFileStatus(self._resolve(name))
+        # Object stores make up a folder's modification time.
+        modified = status.getModificationTime() if status.isFile() else 0
+        return f"{name}:{self.total_bytes(name)}:{modified}"
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""

@@ -29,7 +29,7 @@ def download_sources(
     manifest = landing.spark.createDataFrame(files, "url string, target string")
     draft = landing.new_draft()
     report = checkpoint(download(manifest, draft.path, client))
-    if draft.entries():
+    if draft.names():
         landing.publish(draft)
     return report
 

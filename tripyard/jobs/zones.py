@@ -21,13 +21,14 @@ ZONE_STATS_FEATURES = "zone_stats_features"
 UNREADABLE_SHAPES = "unreadable_shapes"
 MAP_LAYER = "map_layer"
 
+# The header names that the publisher's zones CSV must have.
+_CSV_COLUMNS = ("LocationID", "zone", "borough", "the_geom")
 _STATS_PROPERTIES = "zone string, borough string, num_trips bigint"
 
 
 def read_zone_file(spark: SparkSession, path: str) -> Screened:
     """The rows of a zones CSV, and the lines that cannot be loaded."""
-    required = ["LocationID", "zone", "borough", "the_geom"]
-    lines = read_csv_by_header(spark, path, required, optional=["OBJECTID"])
+    lines = read_csv_by_header(spark, path, _CSV_COLUMNS, optional=["OBJECTID"])
     written_id = F.col("LocationID")
     zone_id = F.when(written_id.rlike(r"^[+-]?\d+\z"), written_id.try_cast("bigint"))
     bad_id = F.when(written_id.isNotNull() & zone_id.isNull(), "bad_zone_id")

@@ -49,6 +49,7 @@ def find_communities(
     assigned = edges.sparkSession.createDataFrame(
         pa.table({"block": graph.nodes, "community": graph.nodes[first_member][community]})
     )
+    # `assigned` has one row per block of the folded graph, whose size was checked above.
     return blocks.join(F.broadcast(assigned), "block").select(
         "node", "community", F.lit(modularity).alias("modularity")
     )

@@ -9,6 +9,8 @@ from tripyard.functions.text import quoted
 from tripyard.operators.joins import lookup_join
 from tripyard.schemas import TRIP_FIELDS
 
+MAX_MONTHS = 12_000
+
 # The slot of a column profile that holds each type's values without loss.
 _SLOTS = {"int": "whole", "bigint": "whole", "double": "real", "timestamp_ntz": "moment"}
 _SLOT_TYPES = {"whole": "bigint", "real": "double", "moment": "timestamp_ntz"}
@@ -34,7 +36,10 @@ def with_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def file_months(trips: DataFrame) -> list[str]:
     """The months of the files that the trips came in: the table's partitions, in order."""
-    return sorted(row.partition_date for row in trips.select("partition_date").distinct().collect())
+    found = trips.select("partition_date").distinct().limit(MAX_MONTHS + 1).collect()
+    if len(found) > MAX_MONTHS:
+        raise ValueError(f"partition_date has over {MAX_MONTHS} values, which cannot be months.")
+    return sorted(row.partition_date for row in found)
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:

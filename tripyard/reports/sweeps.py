@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.measures import is_finite
 from tripyard.operators.joins import lookup_join
+from tripyard.runtime import checkpoint
 
 WORKER_SETTINGS = ("extract_workers", "normalize_workers", "load_workers")
 # The buffer sizes that extraction sweeps try.
@@ -35,7 +36,7 @@ def highlight_fastest(runs: DataFrame) -> DataFrame:
     """Every run in its place, with values only where it is at its sweep's minimum."""
     best = _timed(runs).groupBy("sweep_id").agg(F.min("execution_time").alias("best_time"))
     is_fastest = F.expr("(execution_time = best_time) is true")
-    return lookup_join(runs, best, "sweep_id", "left").select(
+    return lookup_join(runs, checkpoint(best), "sweep_id", "left").select(
         "run_index",
         "sweep_id",
         is_fastest.alias("is_fastest"),

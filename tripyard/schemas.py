@@ -11,6 +11,7 @@ class ColumnSpec(NamedTuple):
     source: str
 
 
+# The columns of the trips table, each with the publisher's name for it.
 TRIP_COLUMNS = (
     ColumnSpec("vendor_id", "int", "vendorid"),
     ColumnSpec("pickup_zone_id", "int", "pulocationid"),

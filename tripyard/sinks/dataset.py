@@ -38,7 +38,10 @@ _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table of a commit. The subclass says what becomes of the stored rows."""
+    """Rows for one table of a commit. The subclass says what becomes of the stored rows.
+
+    The column ``partition_by`` must not hold nulls, since Spark stores them like empty strings.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
@@ -67,7 +70,7 @@ class Dataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
-        names = [entry.name for entry in self._commits.entries() if entry.name.endswith(".json")]
+        names = [name for name in self._commits.names() if name.endswith(".json")]
         blank = {"version": 0, "tables": {}, "marks": {}}
         self._state = json.loads(self._commits.read_text(names[-1])) if names else blank
 
@@ -135,7 +138,7 @@ class Dataset:
         for name, table in self._state["tables"].items():
             home = Folder(self.spark, self._home(name))
             live_versions = {part.split("/")[0] for part in table["parts"]}
-            for version in (entry.name for entry in home.entries()):
+            for version in home.names():
                 column = table["partition_by"] if version in live_versions else None
                 parts = self._parts(name, version, column)
                 unused += [f"{home.path}/{part}" for part in parts if part not in table["parts"]]
@@ -177,9 +180,9 @@ class Dataset:
 def partition_folders(folder: Folder, column: str) -> dict[str, str]:
     """The ``column=value`` subfolders that Spark wrote, each with its value."""
     values = {
-        entry.name: unquote(entry.name.removeprefix(f"{column}="))
-        for entry in folder.entries()
-        if entry.name.startswith(f"{column}=")
+        name: unquote(name.removeprefix(f"{column}="))
+        for name in folder.names()
+        if name.startswith(f"{column}=")
     }
     return {name: "" if value == _BLANK_PARTITION else value for name, value in values.items()}
 

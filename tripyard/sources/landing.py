@@ -12,7 +12,7 @@ A republished month thus gets a new path, which streams notice, and nothing is o
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -52,15 +52,18 @@ class Landing:
 
     def trip_files(self) -> dict[str, LandedFile]:
         """The newest file of every month."""
-        matches = ((re.fullmatch(_TRIP_FILE_PATTERN, name), file) for name, file in self._files())
-        return {unquote(match[1]): file for match, file in matches if match}
+        return {
+            unquote(match[1]): self._describe(place)
+            for name, place in self._newest().items()
+            if (match := re.fullmatch(_TRIP_FILE_PATTERN, name))
+        }
 
     def zone_file(self) -> LandedFile:
         """The newest zones CSV."""
-        files = dict(self._files())
-        if ZONE_FILE_NAME not in files:
+        place = self._newest().get(ZONE_FILE_NAME)
+        if place is None:
             raise FileNotFoundError(f"No {ZONE_FILE_NAME} in {self.folder.path}")
-        return files[ZONE_FILE_NAME]
+        return self._describe(place)
 
     def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of trip files as they arrive, with the ``file_month`` from each file's name."""
@@ -106,13 +109,15 @@ class Landing:
         self.folder.rename(draft.path.rpartition("/")[2], f"{_DELIVERY}{last + 1:06d}")
 
     def _deliveries(self) -> list[str]:
-        names = (entry.name for entry in self.folder.entries())
-        return [name for name in names if re.fullmatch(rf"{_DELIVERY}\d+", name)]
-
-    def _files(self) -> Iterator[tuple[str, LandedFile]]:
-        """Every landed file with its name, oldest delivery first."""
-        for delivery in ["", *self._deliveries()]:
-            for entry in self.folder.entries(delivery):
-                place = f"{delivery}/{entry.name}".lstrip("/")
-                signature = f"{place}:{entry.size}:{entry.modified_ms}"
-                yield entry.name, LandedFile(f"{self.folder.path}/{place}", signature)
+        return [name for name in self.folder.names() if re.fullmatch(rf"{_DELIVERY}\d+", name)]
+
+    def _newest(self) -> dict[str, str]:
+        """For each file name, where in the landing folder its last delivery lies."""
+        return {
+            name: f"{delivery}/{name}".lstrip("/")
+            for delivery in ["", *self._deliveries()]
+            for name in self.folder.names(delivery)
+        }
+
+    def _describe(self, place: str) -> LandedFile:
+        return LandedFile(f"{self.folder.path}/{place}", self.folder.signature(place))
