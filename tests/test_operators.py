@@ -12,7 +12,7 @@ from tripyard.operators.clustering import k_means
 from tripyard.operators.communities import find_communities
 from tripyard.operators.components import connected_components
 from tripyard.operators.graphs import page_rank, shortest_paths
-from tripyard.operators.joins import lookup_join
+from tripyard.operators.joins import lookup_join, selective_join, sparse_join, split_by_keys
 from tripyard.operators.merging import differing_groups
 from tripyard.operators.ordering import first_per_group, number_rows
 from tripyard.operators.sampling import stratified_sample
@@ -58,6 +58,20 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_bloom_filter_loses_no_match_and_lets_few_others_pass(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) as key")
+    candidates, others = split_by_keys(rows, rows.where("key is null or key % 10 = 0"))
+    assert candidates.where("key is null or key % 10 = 0").count() == 2_000
+    assert candidates.count() + others.count() == 20_000
+    assert candidates.count() < 2_400
+
+
+def test_filtered_joins_equal_plain_joins_when_the_filter_is_full(spark, without_broadcasts):
+    rows, lookup = skewed_rows(spark), spark.range(5, 60).selectExpr("id as key", "-id as value")
+    assert_same_rows(selective_join(rows, lookup, "key"), rows.join(lookup, "key"))
+    assert_same_rows(sparse_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
+
+
 def test_groups_are_cut_before_the_shuffle(spark):
     rows = spark.range(9).selectExpr("id", "id % 2 as key")
     plan = physical_plan(first_per_group(rows, ["key"], ["id"]))
@@ -81,13 +95,12 @@ def test_rows_are_numbered_across_blocks(spark, keys):
     assert_same_rows(numbered.selectExpr("key", "n", "position", "previous.n as before"), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [1_000, 25])
-def test_components_follow_long_chains_and_stars(spark, edges_per_task):
-    chain = [(n, n + 1) for n in range(120)]
-    star = [(500, n) for n in range(501, 560)]
-    pairs = [*chain, *star, (900, 901), (901, 900), (950, 950)]
+def test_components_follow_long_chains_and_stars(spark):
+    chain = [(n, n + 1) for n in range(2_500)]
+    star = [(5_000, n) for n in range(5_001, 5_600)]
+    pairs = [*chain, *star, (9_000, 9_001), (9_001, 9_000), (9_500, 9_500)]
     edges = frame(spark, pairs, "source int, target int")
-    labels = dict(tuples(connected_components(edges, edges_per_task)))
+    labels = dict(tuples(connected_components(edges)))
     expected = brute_force.components(pairs)
     assert labels.keys() == expected.keys()
     assert len(set(labels.values())) == len({(labels[n], expected[n]) for n in labels}) == 4

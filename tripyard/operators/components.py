@@ -1,80 +1,53 @@
 """Connected components of a graph of any size."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import lookup_join
+from tripyard.operators.joins import fits_broadcast, lookup_join
 from tripyard.runtime import checkpoint
 
-EDGES_PER_TASK = 250_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(source, target)`` with its ``component``.
 
-    The label is one of the component's nodes. In each pass, every node merges into the neighbour
-    with the lowest hash, which shrinks chains and stars alike by a steady factor (Łącki, Mirrokni
-    and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). Once at most
-    ``edges_per_task`` edges are left, one task finishes them.
+    The label is one of the component's nodes. In each pass, every node merges into the node with
+    the lowest hash within two steps, which shrinks chains by a steady factor and stars at once
+    (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    Passes go on until no edge is left. The result is checkpointed.
     """
     merges = []
     edges = checkpoint(edges.select("source", "target"))
-    while edges.count() > edges_per_task:
-        leaders = checkpoint(_leaders(edges, seed=len(merges)))
-        edges = checkpoint(_contract(edges, leaders))
-        merges.append(leaders)
+    while not merges or edges.count() > 0:
+        merges.append(checkpoint(_leaders(edges, seed=len(merges))))
+        edges = checkpoint(_contract(edges, merges[-1]))
 
-    node_type = edges.schema["source"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
+    labels = merges.pop()
     for leaders in reversed(merges):
-        settled = checkpoint(labels).withColumnRenamed("node", "leader")
-        labels = lookup_join(leaders, settled, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        followed = lookup_join(leaders, labels.toDF("leader", "last"), "leader", "left")
+        labels = checkpoint(followed.select("node", F.coalesce("last", "leader").alias("leader")))
+    return labels.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
 
-    better_end = F.least(ranked("source"), ranked("target"))
-    return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), better_end.alias("end"))
-        .groupBy("node")
-        .agg(F.min("end")["node"].alias("leader"))
-    )
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
+
+    arcs = edges.selectExpr("stack(2, source, target, target, source) as (node, neighbour)")
+    lower_end = F.when(rank("node") <= rank("neighbour"), arcs["node"]).otherwise(arcs["neighbour"])
+    nearby = checkpoint(lowest(arcs.withColumn("leader", lower_end)))
+    return lowest(lookup_join(arcs, nearby.toDF("neighbour", "leader"), "neighbour"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    small = fits_broadcast(leaders)
     for end in ("source", "target"):
-        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), end)
+        edges = lookup_join(edges, leaders.toDF(end, f"{end}_leader"), end, small=small)
     ends = ("source_leader", "target_leader")
     return (
         edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
         .where("source != target")
         .distinct()
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["source"].type
-        for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-            parent[root(source)] = root(target)
-    if parent:
-        nodes = list(parent)
-        columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-        yield pa.record_batch(columns, names=["node", "component"])

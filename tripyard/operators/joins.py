@@ -5,41 +5,88 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.runtime import checkpoint
+from tripyard.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tripyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_KEYS_PER_WORD = 4
+_BYTES_PER_WORD = 16
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that sends no hot key of ``rows`` to a single task.
 
     ``lookup`` is measured first. Up to ``spark.tripyard.broadcastBytes`` it is broadcast and
     ``rows`` is not shuffled; beyond that, the hot keys are salted. It is evaluated twice, so
-    checkpoint a lookup that is costly to compute.
+    checkpoint a lookup that is costly to compute. To measure it only once for several joins, pass
+    the result of :func:`fits_broadcast` as ``small``.
 
     Rows that are already aggregated by the join key have no hot keys and need only a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with how={how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, measured as uncompressed JSON, is within the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
-    return (size or 0) <= limit
+    return (size or 0) <= _broadcast_limit(table)
+
+
+def selective_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """An inner :func:`lookup_join` in which few rows match, so that few need to be shuffled."""
+    small = fits_broadcast(lookup)
+    candidates = rows if small else split_by_keys(rows, lookup.select(on))[0]
+    return lookup_join(candidates, lookup, on, small=small)
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """A left join for wide rows of which few match. The others pass without being shuffled."""
+    candidates, others = split_by_keys(rows, lookup.select(on))
+    return candidates.join(lookup, on, "left").unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``keys`` in its columns, and those that surely do not.
+
+    The test is a Bloom filter, held as a table of 64-bit words that never outgrows the broadcast
+    limit. About one row in a hundred passes by mistake, and more once the filter is full. Null
+    equals null. ``keys`` is evaluated twice.
+    """
+    if not set(keys.dtypes) <= set(rows.dtypes):
+        raise ValueError(f"The rows lack some of the key columns {keys.dtypes}.")
+    words = max(1, min(keys.count() // _KEYS_PER_WORD, _broadcast_limit(keys) // _BYTES_PER_WORD))
+    bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+
+    def probes(table: DataFrame) -> DataFrame:
+        return table.withColumn("_hash", F.xxhash64(*keys.columns)).withColumns(
+            {"_word": F.expr(f"(_hash >>> 24) % {words}"), "_bits": F.expr(bits)}
+        )
+
+    bloom = probes(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    tested = probes(rows).join(F.broadcast(bloom), "_word", "left")
+    passes = F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Split each key into as many parts as it would fill shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_key")).count()
     fair_share = counts.select(F.sum("count") / partitions).scalar()

@@ -72,7 +72,7 @@ def families(launches: DataFrame) -> DataFrame:
         .where("launch_id != first_launch")
         .selectExpr("launch_id as source", "first_launch as target")
     )
-    members = checkpoint(connected_components(links))
+    members = connected_components(links)
     sizes = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )

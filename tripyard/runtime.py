@@ -71,6 +71,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path).coalesce(tasks)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among all cores, ahead of costly per-row work.
 

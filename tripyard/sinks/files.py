@@ -1,6 +1,7 @@
 """Files with names and bytes of the caller's choosing, which Spark's own writers cannot make."""
 
 import hashlib
+import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -40,15 +41,18 @@ class TaskFolder:
             raise
         self._fs.move(draft, path)
 
+    def open(self, name: str) -> io.BufferedReader:
+        """A file's bytes as they are stored."""
+        stream = self._fs.open_input_stream(self._path(name), compression=None)
+        return io.BufferedReader(stream, CHUNK_BYTES)
+
     def describe(self, name: str) -> dict[str, int | str | None]:
         """``num_bytes`` and ``sha256`` of a file as it lies there; both None if it is missing."""
         info = self._fs.get_file_info(self._path(name))
         if not info.is_file:
             return {"num_bytes": None, "sha256": None}
-        digest = hashlib.sha256()
-        with self._fs.open_input_stream(info.path, compression=None) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                digest.update(chunk)
+        with self.open(name) as stream:
+            digest = hashlib.file_digest(stream, "sha256")
         return {"num_bytes": info.size, "sha256": digest.hexdigest()}
 
 
