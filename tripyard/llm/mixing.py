@@ -110,16 +110,18 @@ def draw_mixture(
     max_copies: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Each whole ``row`` as a struct, with its ``rate`` from :func:`rake` and its ``copies``.
+    """Each whole ``row`` as a struct, with its ``cell``, ``tokens``, ``rate`` and ``copies``.
 
-    A rate of 2.3 gives two copies, and a third with probability 0.3. The draw depends only on the
+    The rates come from :func:`rake`, and a cell has one field ``value_<n>`` for each target. A
+    rate of 2.3 gives two copies, and a third with probability 0.3. The draw depends only on the
     seed, the id and the text, so it is the same in every run and for all repeats of a row.
     """
     rates = rake(docs, targets, tokens, fraction, max_copies)
     luck = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 32) / 2.0**32
-    rows = docs.select(F.struct("*").alias("row"), _cell(targets), luck.alias("luck"))
+    size = as_column(tokens).alias("tokens")
+    rows = docs.select(F.struct("*").alias("row"), _cell(targets), size, luck.alias("luck"))
     return lookup_join(rows, rates.select("cell", "rate"), "cell").selectExpr(
-        "row", "rate", "int(floor(rate + luck)) as copies"
+        "row", "cell", "tokens", "rate", "int(floor(rate + luck)) as copies"
     )
 
 
