@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.joins import fits_broadcast, lookup_join
-from tripyard.runtime import checkpoint
+from tripyard.runtime import checkpoint, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,18 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. In each pass, every node merges into the node with
     the lowest hash within two steps, which shrinks chains by a steady factor and stars at once
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-    Passes go on until no edge is left. The result is checkpointed.
+    Passes go on until no edge is left. The result is stored in the shared folder.
     """
     merges = []
-    edges = checkpoint(edges.select("source", "target"))
-    while not merges or edges.count() > 0:
+    edges = stage(edges.select("source", "target"))
+    while not merges or not edges.isEmpty():
         merges.append(checkpoint(_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        edges = stage(_contract(edges, merges[-1]))
 
     labels = merges.pop()
     for leaders in reversed(merges):
         followed = lookup_join(leaders, labels.toDF("leader", "last"), "leader", "left")
-        labels = checkpoint(followed.select("node", F.coalesce("last", "leader").alias("leader")))
+        labels = stage(followed.select("node", F.coalesce("last", "leader").alias("leader")))
     return labels.toDF("node", "component")
 
 

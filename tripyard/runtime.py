@@ -62,7 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for readers that each need only a few columns."""
+    """Like :func:`checkpoint`, but as Parquet, for readers that each need only a few columns.
+
+    Loops of joins need it too. A checkpoint keeps its plan's estimated size, a product that gains
+    digits with every join until planning takes longer than running; files have their true size.
+    """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "stage"))
     rows.write.parquet(folder.path)
