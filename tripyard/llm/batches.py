@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +20,7 @@ SLICE_BYTES = 2 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _SPACE = ord(" ")
+_PENDING_COUNTS = 2 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -51,6 +52,37 @@ def map_texts(
     return F.arrow_udf(apply, result_type)(text)
 
 
+def count_values(
+    rows: DataFrame,
+    text: ColumnOrName,
+    values_of: Callable[[list[bytes]], np.ndarray | pa.Array],
+    value_type: str,
+    max_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Each ``value`` that ``values_of`` finds in the slices of all texts, with its ``count``.
+
+    Tasks fold their counts before handing them to Spark, so a frequent value costs few rows.
+    """
+    schema = pa.schema({"value": to_arrow_type(DataType.fromDDL(value_type)), "count": pa.int64()})
+
+    def folded(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(counts).group_by("value", False).aggregate([("count", "sum")])
+        return sums.rename_columns(schema.names).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = [schema.empty_table()]
+        for part in (part for batch in batches for part in slices(batch[0], max_bytes)):
+            if sum(map(len, pending)) > _PENDING_COUNTS:
+                yield from folded(pending)
+                pending.clear()
+            counts = pc.value_counts(values_of(part)).flatten()
+            pending.append(pa.table(counts, schema.names).cast(schema))
+        yield from folded(pending)
+
+    partial_counts = rows.select(text).mapInArrow(count, f"value {value_type}, count bigint")
+    return partial_counts.groupBy("value").agg(F.sum("count").alias("count"))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of several ranges, one range after the other."""
     ends = np.cumsum(lengths)
@@ -63,6 +95,37 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def sliding(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
+    """One value for every ``length`` consecutive ones, combined from two runs that may overlap."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive ``hashes``."""
+    return sliding(hashes, length, lambda left, right: scramble(scramble(left) + right))
+
+
+def range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each ``values[start:end]``. Sums of hashes wrap around."""
+    totals = np.insert(np.cumsum(values), 0, 0)
+    return totals[ends] - totals[starts]
+
+
+def lists_of_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def lists_per_text(owners: np.ndarray, texts: int, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """For each text, the list of its structs. ``owners`` gives their texts in ascending order."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(texts + 1)), structs)
+
+
 class Words:
     """The words of several texts, with A to Z in lower case, numbered across the texts.
 
@@ -78,7 +141,8 @@ class Words:
         self._offsets = np.append(0, np.flatnonzero(self._spaced == _SPACE) + 1)
         self.lengths = np.diff(self._offsets) - 1
         self.places = np.flatnonzero(in_word[1:] & ~in_word[:-1])
-        self.bounds = np.searchsorted(self.places, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        self._text_places = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.bounds = np.searchsorted(self.places, self._text_places)
 
     def __len__(self) -> int:
         return len(self.places)
@@ -96,6 +160,13 @@ class Words:
         sums = np.add.reduceat(np.append(values, 0), self.bounds[:-1])
         return np.where(self.counts() > 0, sums, 0)
 
+    def spans(self, first: np.ndarray, last: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        """For each text, its runs of words as ``start`` and ``end`` bytes with their ``fields``."""
+        owners = np.searchsorted(self.bounds, first, side="right") - 1
+        start = self.places[first] - self._text_places[owners]
+        end = self.places[last] + self.lengths[last] - self._text_places[owners]
+        return lists_per_text(owners, len(self.bounds) - 1, start=start, end=end, **fields)
+
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's position among the distinct words, and those words."""
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._spaced)]

@@ -2,7 +2,7 @@
 
 ``sf_dir`` holds the Parquet tables ``documents``, ``pages``, ``labels`` and ``benchmark``. Every
 plan works on all rows and whole texts with the settings in :mod:`tripyard.llm.recipe`. Where SQL
-can state a plan's result, a ``.sql`` file for DuckDB lies beside this module.
+can state a plan's result, it is in :mod:`tripyard.llm.plans.sql`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from tripyard.llm import recipe
 from tripyard.llm.decontamination import find_contamination
 from tripyard.llm.exact_dedup import mark_exact_copies, without_white_space
+from tripyard.llm.html_extraction import fit_extractor, main_text
+from tripyard.llm.lm_scoring import score_documents
 from tripyard.llm.mixing import draw_mixture
+from tripyard.llm.page_layouts import practice_pages
 from tripyard.llm.recipe import read_table
 from tripyard.llm.simhash import mark_near_copies
+from tripyard.llm.substring_dedup import remove_repeated_passages
 from tripyard.llm.token_counts import count_tokens
+from tripyard.llm.warc import read_archives, resolve_records, write_archives
+from tripyard.runtime import scratch_folder
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +31,11 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def trimmed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier document has."""
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bytes, words and tokens of each document."""
     return count_tokens(read_table(spark, sf_dir, "documents"), recipe.vocabulary())
@@ -36,6 +47,13 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, chosen by a model of common site layouts."""
+    text = main_text("html", fit_extractor(practice_pages(spark)))
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's calibrated sampling probability, and whether the mixture takes it."""
     docs = read_table(spark, sf_dir, "documents")
@@ -51,6 +69,20 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and list what is read back."""
+    folder = scratch_folder(spark, "archives")
+    files = write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return resolve_records(read_archives(files, folder)).drop("record_id", "url")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable each document is under models of the documents that are not held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), recipe.text_held_out()
+    scores = score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is good, learnt from the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
@@ -72,5 +104,4 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "bigint(size(item_ids)) as n_items",
         "sha2(array_join(item_ids, ','), 256) as items_sha256",
         "n_hit > 0 as contaminated",
-        "longest_match",
     )

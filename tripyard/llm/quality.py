@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName, evaluated_once
-from tripyard.llm.batches import Words, map_texts
+from tripyard.llm.batches import Words, lists_of_rows, map_texts
 from tripyard.operators.joins import split_by_keys
 from tripyard.runtime import checkpoint
 
@@ -156,8 +156,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 
 
 def _led_by_one(texts: list[bytes]) -> pa.Array:
-    vectors = np.insert(text_statistics(texts), 0, 1.0, axis=1)
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * vectors.shape[1], vectors.ravel())
+    return lists_of_rows(np.insert(text_statistics(texts), 0, 1.0, axis=1))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -38,6 +38,11 @@ def label_held_out() -> Column:
     return fold(F.col("doc_id"), 5) == 0
 
 
+def text_held_out() -> Column:
+    """True for the seventh of all ``doc_id`` whose texts the language models do not learn from."""
+    return fold(F.col("doc_id"), 7) == 2
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The quality classifier, fitted on the labels that are not held out."""
     return fit_quality(docs, labels.where(~label_held_out()))
