@@ -1,4 +1,4 @@
-"""General operators against brute force, on both their small and their large path."""
+"""General operators against brute force."""
 
 import random
 from collections import Counter
@@ -14,7 +14,7 @@ from tripyard.operators.components import connected_components
 from tripyard.operators.graphs import page_rank, shortest_paths
 from tripyard.operators.joins import lookup_join, selective_join, sparse_join, split_by_keys
 from tripyard.operators.merging import differing_groups
-from tripyard.operators.ordering import first_per_group, number_rows
+from tripyard.operators.ordering import first_per_group, number_rows, weighted_medians
 from tripyard.operators.sampling import stratified_sample
 
 EDGES = "source bigint, target bigint, weight bigint"
@@ -95,6 +95,15 @@ def test_rows_are_numbered_across_blocks(spark, keys):
     assert_same_rows(numbered.selectExpr("key", "n", "position", "previous.n as before"), expected)
 
 
+def test_medians_are_exact_across_blocks(spark):
+    rows = spark.range(1_000).selectExpr("nullif(id % 2, 0) key", "id", "if(id = 9, 499, 1) weight")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same_rows(weighted_medians(rows, ["key"], "id", "weight"), [(None, 498), (1, 9)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_components_follow_long_chains_and_stars(spark):
     chain = [(n, n + 1) for n in range(2_500)]
     star = [(5_000, n) for n in range(5_001, 5_600)]
@@ -106,18 +115,20 @@ def test_components_follow_long_chains_and_stars(spark):
     assert len(set(labels.values())) == len({(labels[n], expected[n]) for n in labels}) == 4
 
 
-@pytest.mark.parametrize("matrix_nodes", [100, 0])
-def test_page_rank(spark, matrix_nodes):
-    weights = random_edges(12, 25)
-    scores = page_rank(edge_frame(spark, weights), 0.85, 4, matrix_nodes)
+@pytest.mark.parametrize("nodes", [12, 3_000])
+def test_page_rank(spark, nodes):
+    weights = random_edges(nodes, 2 * nodes + 1)
+    scores = page_rank(edge_frame(spark, weights), 0.85, 4)
     assert_same_rows(scores, brute_force.page_rank(weights, 4).items())
 
 
-@pytest.mark.parametrize("matrix_nodes", [100, 0])
-def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, matrix_nodes):
-    weights = random_edges(14, 35)
-    paths = shortest_paths(edge_frame(spark, weights), matrix_nodes)
-    assert_same_rows(paths, brute_force.shortest_paths(weights))
+@pytest.mark.parametrize("islands", [1, 200])
+def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, islands):
+    weights, offsets = random_edges(14, 35), range(0, 14 * islands, 14)
+    edges = {(a + n, b + n): weight for (a, b), weight in weights.items() for n in offsets}
+    paths = brute_force.shortest_paths(weights)
+    expected = [(a + n, b + n, *rest) for a, b, *rest in paths for n in offsets]
+    assert_same_rows(shortest_paths(edge_frame(spark, edges)), expected)
 
 
 def test_graph_operators_accept_an_empty_graph(spark):
@@ -126,28 +137,40 @@ def test_graph_operators_accept_an_empty_graph(spark):
     assert all(result.isEmpty() for result in [*results, connected_components(edges)])
 
 
-@pytest.mark.parametrize("free_nodes", [100, 10])
-def test_communities_beat_the_known_grouping(spark, free_nodes):
+def test_communities_beat_the_known_grouping(spark):
     weights = {(a, b): 9 if a // 6 == b // 6 else 1 for a in range(18) for b in range(a)}
     known = {node: str(node % 2) for node in range(15)}
     groups = frame(spark, known.items(), "node bigint, group string")
-    found = tuples(find_communities(edge_frame(spark, weights), groups, free_nodes))
+    found = tuples(find_communities(edge_frame(spark, weights), groups))
     labels = {node: community for node, community, _ in found}
     assert found[0][2] == pytest.approx(brute_force.modularity(weights, labels))
     assert found[0][2] > brute_force.modularity(weights, known)
-    if free_nodes >= 18:
-        assert labels == {node: node // 6 * 6 for node in range(18)}
+    assert labels == {node: node // 6 * 6 for node in range(18)}
+
+
+def test_thousands_of_nodes_and_groups_all_find_their_community(spark):
+    nodes = range(3_000)
+    triangles = {(node, node // 3 * 3 + (node + 1) % 3): 1 for node in nodes}
+    groups = frame(spark, [(node, str(node // 2)) for node in nodes], "node bigint, group string")
+    found = find_communities(edge_frame(spark, triangles), groups)
+    assert_same_rows(found, [(node, node // 3 * 3, 0.999) for node in nodes])
 
 
-def test_k_means_refines_poor_seeds_over_all_points(spark):
+def test_k_means_settles_over_all_points(spark):
     rng = random.Random(3)
     points = [(n, [n % 3 * 4 + rng.random(), rng.random()]) for n in range(90)]
-    clustered = k_means(frame(spark, points, "n int, vector array<double>"), 3, seed_points=4)
+    clustered = k_means(frame(spark, points, "n int, vector array<double>"), 3)
     rows = tuples(clustered.select("vector", "cluster", "distance"))
     assert len({cluster for _, cluster, _ in rows}) == 3
     brute_force.assert_settled_clusters(rows, tolerance=0.001)
 
 
+def test_k_means_finds_one_far_point_among_thousands(spark):
+    points = spark.range(5_000).selectExpr("array(if(id = 77, 1e6, id / 5000)) as vector")
+    sizes = k_means(points, 2).groupBy("cluster").count()
+    assert sorted(size for _, size in sizes.collect()) == [1, 4_999]
+
+
 def test_k_means_makes_no_more_clusters_than_distinct_points(spark):
     points = frame(spark, [([1.0],), ([1.0],), ([2.0],)], "vector array<double>")
     assert sorted(Counter(row.cluster for row in k_means(points, 4).collect()).values()) == [1, 2]

@@ -1,85 +1,95 @@
-"""K-means that gives the same clusters however the rows are partitioned."""
+"""K-means that gives the same clusters however the rows are partitioned.
+
+Several attempts share each pass over the rows. Only their centres, an array of attempts by clusters
+by dimensions, ever leave the executors.
+"""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions import constant
-
-SEED_POINTS = 2_048
+from tripyard.functions import constant, evaluated_once
 
-_RESTARTS = 12
-_MAX_ITERATIONS = 300
 _TOLERANCE = 1e-4
 
 
-def k_means(points: DataFrame, k: int, seed_points: int = SEED_POINTS) -> DataFrame:
+def k_means(points: DataFrame, k: int, attempts: int = 8) -> DataFrame:
     """Add the ``cluster`` of each row's ``vector`` and its ``distance`` to that cluster's mean.
 
-    First centres come from up to ``seed_points`` distinct vectors, picked by hash. Spark then
-    refines them over all rows, one aggregation per step, so pass checkpointed points. There are
-    fewer than ``k`` clusters only if there are fewer distinct vectors.
+    Each attempt draws its first centres from all rows by k-means++ and refines them until they
+    rest; the tightest attempt wins. Every step is one aggregation, so pass checkpointed points.
+    There are fewer than ``k`` clusters only if there are fewer distinct vectors.
     """
-    distinct = points.select("vector").distinct()
-    seeds = distinct.orderBy(F.xxhash64("vector"), "vector").limit(seed_points)
-    vectors = np.array([row.vector for row in seeds.collect()])
-    if len(vectors) == 0:
+    vectors = points.select("vector")
+    centres = _first_centres(vectors, k, attempts)
+    if centres is None:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _first_centres(vectors, min(k, len(vectors)))
-    for _ in range(_MAX_ITERATIONS):
-        assigned = _assign(points, centres)
-        before, centres = centres, _cluster_means(assigned, centres.shape)
-        if np.linalg.norm(centres - before, axis=1).max() <= _TOLERANCE:
-            break
-    own_distance = F.sqrt(_squared_distances(centres)[F.col("cluster")])
-    return assigned.drop("_gaps").withColumn("distance", own_distance)
+    settled = []
+    while len(centres):
+        means, costs = _refine(vectors, centres)
+        at_rest = np.linalg.norm(means - centres, axis=2).max(axis=1) <= _TOLERANCE
+        settled += zip(costs[at_rest], centres[at_rest], means[at_rest])
+        centres = means[~at_rest]
+    _, centres, means = min(settled, key=lambda attempt: attempt[0])
+    gap = _squared_distances(constant(means.tolist()))[F.col("cluster")]
+    assigned = _assign(points, centres[None])
+    return assigned.select(*points.columns, "cluster", F.sqrt(gap).alias("distance"))
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
+def _squared_distances(centres: Column) -> Column:
     def to_centre(centre: Column) -> Column:
         squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.transform(constant(centres.tolist()), to_centre)
+    return F.transform(centres, to_centre)
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    nearest = F.expr("int(array_position(_gaps, array_min(_gaps))) - 1")
-    return points.withColumn("_gaps", _squared_distances(centres)).withColumn("cluster", nearest)
-
-
-def _cluster_means(assigned: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The mean of every cluster. An empty one restarts at the point that is served worst."""
-    cells = assigned.select("cluster", F.posexplode("vector")).groupBy("cluster", "pos").avg("col")
-    means = np.full(shape, np.nan)
-    for cluster, position, mean in cells.collect():
-        means[cluster, position] = mean
-    empty = np.isnan(means[:, 0])
+    """Each row once per ``attempt``, with its nearest ``cluster`` and the squared ``gap`` to it."""
+    return (
+        points.select("*", F.posexplode(constant(centres.tolist())).alias("attempt", "centres"))
+        .withColumn("gaps", evaluated_once(_squared_distances(F.col("centres"))))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn("cluster", F.expr("int(array_position(gaps, gap)) - 1"))
+    )
+
+
+def _refine(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of every cluster and each attempt's cost. An empty cluster restarts at the point
+    that is served worst."""
+    assigned = _assign(vectors, centres)
+    cells = (
+        assigned.select("attempt", "cluster", "gap", F.posexplode("vector"))
+        .groupBy("attempt", "cluster", "pos")
+        .agg(F.avg("col"), F.sum("gap"))
+    )
+    means, costs = np.full(centres.shape, np.nan), np.zeros(centres.shape[:2])
+    for attempt, cluster, position, mean, cost in cells.collect():
+        means[attempt, cluster, position], costs[attempt, cluster] = mean, cost
+    empty = np.isnan(means[..., 0])
     if empty.any():
-        means[empty] = assigned.orderBy(F.array_min("_gaps").desc(), "vector").first().vector
+        means[empty] = _highest(assigned, F.col("gap"))[empty.nonzero()[0]]
     # Dropping the last digits hides the order in which tasks added the rows up.
-    return means.round(12)
-
-
-def _first_centres(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ starts, each settled on the seed vectors."""
-    random = np.random.default_rng(0)
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(vectors, 1)
-        while len(centres) < k:
-            odds = gaps(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
-        for _ in range(_MAX_ITERATIONS):
-            labels, before = gaps(centres).argmin(axis=1), centres.copy()
-            for label in np.unique(labels):
-                centres[label] = vectors[labels == label].mean(axis=0)
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda c: gaps(c).min(axis=1).sum())
+    return means.round(12), costs.sum(axis=1).astype(np.float32)
+
+
+def _first_centres(vectors: DataFrame, k: int, attempts: int) -> np.ndarray | None:
+    """Dividing gaps by exponential variates and taking the highest draws in proportion to them."""
+    rows = vectors.selectExpr("*", f"explode(sequence(0, {attempts - 1})) as attempt", "1 as gap")
+    drawn = []
+    for number in range(k):
+        luck = F.shiftrightunsigned(F.xxhash64("vector", "attempt", F.lit(number)), 32)
+        variate = -F.log((luck + 0.5) / 2.0**32)
+        winners = _highest(rows.where("gap > 0"), F.col("gap") / variate)
+        if len(winners) < attempts:
+            break
+        drawn.append(winners)
+        rows = _assign(vectors, np.stack(drawn, axis=1))
+    return np.stack(drawn, axis=1) if drawn else None
+
+
+def _highest(rows: DataFrame, score: Column) -> np.ndarray:
+    """For each attempt, the vector with the highest score."""
+    winners = rows.groupBy("attempt").agg(F.max(F.struct(score, "vector"))["vector"])
+    return np.array([vector for _, vector in sorted(winners.collect())])

@@ -1,108 +1,126 @@
-"""Communities of a weighted, undirected graph, by modularity."""
+"""Communities of a weighted, undirected graph, by modularity.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+Nodes move to the community that pulls them most, and whole communities merge once no node wants to
+move (Blondel et al., 2008). Many moves are made at once. Since they can spoil each other, a round
+counts only if the modularity rises, and is otherwise tried again with fewer moves; the best move
+alone always succeeds. All sums are whole numbers, so partitioning has no effect on the result.
+"""
+
+from decimal import Decimal
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.graphs import small_graph
-from tripyard.operators.joins import lookup_join
-from tripyard.runtime import checkpoint
+from tripyard.operators.joins import fits_broadcast, lookup_join
+from tripyard.runtime import checkpoint, stage
 
-FREE_NODES = 1_024
-MAX_GROUPS = 1_024
 
-_MIN_GAIN = 1e-12
+class _Grouping(NamedTuple):
+    """``members`` has each ``node`` with its ``own`` community, and ``ties`` adds its ``weight``
+    towards each ``community``. ``score`` is the modularity times the squared total weight."""
 
+    members: DataFrame
+    ties: DataFrame
+    score: Decimal
 
-def find_communities(
-    edges: DataFrame, groups: DataFrame, free_nodes: int = FREE_NODES
-) -> DataFrame:
-    """Give each ``node`` a ``community``, named by its smallest node, and the ``modularity``.
 
-    ``edges`` is ``(source, target, weight)``; direction is ignored. ``groups`` is a known grouping
-    ``(node, group)``, in which unlisted nodes form one group. The result is at least as good.
+def find_communities(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``community``, named by its smallest node, and the ``modularity``.
 
-    Spark first folds the graph to a fixed size: the ``free_nodes`` heaviest nodes stay single, and
-    the others of each group move as one block. Any of those holds under ``1 / free_nodes`` of the
-    weight, so moving it alone could gain at most ``4 / free_nodes``.
+    ``edges`` is ``(source, target, weight)`` between different nodes; direction is ignored.
+    ``groups`` is a known grouping ``(node, group)``, in which unlisted nodes form one group. The
+    result is at least as good, and neither moving a node nor merging two communities improves it.
     """
-    arcs = checkpoint(
-        edges.selectExpr("stack(2, source, target, target, source) as (source, target)", "weight")
-    )
-    blocks = checkpoint(_blocks(arcs, groups, free_nodes))
-    folded = arcs
-    for end in ("source", "target"):
-        ends = blocks.select(F.col("node").alias(end), "block")
-        folded = lookup_join(folded, ends, end).drop(end).withColumnRenamed("block", end)
-    graph = small_graph(
-        folded.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
-        free_nodes + MAX_GROUPS,
-    )
-    if graph is None:
-        raise ValueError(f"The known grouping may have at most {MAX_GROUPS} groups.")
-
-    group_of = dict(blocks.select("block", "group").distinct().collect())
-    known = np.unique([group_of[block] for block in graph.nodes], return_inverse=True)[1]
-    labels, modularity = _best_split(graph.weights, known)
-    _, first_member, community = np.unique(labels, return_index=True, return_inverse=True)
-    assigned = edges.sparkSession.createDataFrame(
-        pa.table({"block": graph.nodes, "community": graph.nodes[first_member][community]})
-    )
-    # `assigned` has one row per block of the folded graph, whose size was checked above.
-    return blocks.join(F.broadcast(assigned), "block").select(
-        "node", "community", F.lit(modularity).alias("modularity")
-    )
-
-
-def _blocks(arcs: DataFrame, groups: DataFrame, free_nodes: int) -> DataFrame:
-    """Each ``node`` with a hash of its ``group`` and its ``block``, named by its smallest node."""
-    nodes = checkpoint(
-        arcs.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").alias("degree"))
-        .join(groups, "node", "left")
-        .withColumn("group", F.xxhash64("group"))
-    )
-    heavy = nodes.orderBy(F.desc("degree"), "node").limit(free_nodes)
-    light = nodes.join(heavy, "node", "left_anti")
-    names = light.groupBy("group").agg(F.min("node").alias("block"))
-    return heavy.withColumn("block", F.col("node")).unionByName(lookup_join(light, names, "group"))
-
-
-def _best_split(weights: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, float]:
-    """Climb from the known grouping and from single nodes, and keep the better summit."""
-    shares = weights / max(weights.sum(), 1)
-    affinity = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    summits = [_climb(affinity, start) for start in (known, np.arange(len(weights)))]
-    scores = [float(affinity[labels[:, None] == labels].sum()) for labels in summits]
-    return summits[int(np.argmax(scores))], max(scores)
-
-
-def _climb(affinity: np.ndarray, start: np.ndarray) -> np.ndarray:
-    labels = start.copy()
-    improving = len(labels) > 0
-    while improving:
-        improving = _move_nodes(affinity, labels) or _merge_best_pair(affinity, labels)
-    return labels
-
-
-def _move_nodes(affinity: np.ndarray, labels: np.ndarray) -> bool:
-    moved = False
-    for node, row in enumerate(affinity):
-        pull = np.bincount(labels, row, len(labels))
-        pull[labels[node]] -= row[node]
-        if pull.max() > pull[labels[node]] + _MIN_GAIN:
-            labels[node] = pull.argmax()
-            moved = True
-    return moved
-
-
-def _merge_best_pair(affinity: np.ndarray, labels: np.ndarray) -> bool:
-    names = np.unique(labels)
-    members = (labels[:, None] == names).astype(float)
-    gains = np.triu(members.T @ affinity @ members, 1)
-    if gains.max() <= _MIN_GAIN:
-        return False
-    kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-    labels[labels == names[absorbed]] = names[kept]
-    return True
+    graph = _Graph(edges)
+    found = graph.climb(graph.group(graph.nodes.withColumn("own", F.xxhash64("node"))))
+    listed = graph.nodes.join(groups, "node", "left")
+    known = graph.group(listed.select("node", F.xxhash64("group").alias("own")))
+    if found.score < known.score:
+        found = graph.climb(known)
+    names = found.members.groupBy("own").agg(F.min("node").alias("community"))
+    modularity = F.lit(float(found.score / max(graph.total, 1) ** 2)).alias("modularity")
+    return graph.join(found.members, names, "own").select("node", "community", modularity)
+
+
+class _Graph:
+    def __init__(self, edges: DataFrame) -> None:
+        arcs = checkpoint(
+            edges.selectExpr("stack(2, source, target, target, source) as (node, other)", "weight")
+        )
+        self.nodes = checkpoint(arcs.select("node").distinct())
+        # A loop without weight ties each node to its own community, even if no edge does.
+        self._arcs = arcs.union(self.nodes.selectExpr("node", "node as other", "0 as weight"))
+        self.total = arcs.agg(F.sum("weight")).first()[0] or 0
+        self._small = fits_broadcast(self.nodes.withColumn("own", F.xxhash64("node")))
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join a table that has at most one row per node."""
+        return lookup_join(rows, lookup, on, how, self._small)
+
+    def group(self, members: DataFrame) -> _Grouping:
+        members = stage(members)
+        ties = checkpoint(
+            self.join(self._arcs, members.toDF("other", "community"), "other")
+            .groupBy("node", "community")
+            .agg(F.sum("weight").alias("weight"))
+            .transform(self.join, members, "node")
+        )
+        sums = ties.groupBy("own").agg(
+            F.expr("sum(if(community = own, weight, 0)) as inside"), F.expr("sum(weight) as volume")
+        )
+        score = sums.agg(F.sum(self._excess("inside", "volume", "volume"))).first()[0]
+        return _Grouping(members, ties, score or Decimal())
+
+    def climb(self, grouping: _Grouping) -> _Grouping:
+        for seed in count():
+            better = self._move(grouping, "node", seed) or self._move(grouping, "own", seed)
+            if better is None:
+                return grouping
+            grouping = better
+
+    def _move(self, grouping: _Grouping, unit: str, seed: int) -> _Grouping | None:
+        """Move single nodes or whole communities. None if no such move gains anything."""
+        moves = checkpoint(self._best_moves(grouping.ties, unit))
+        best = moves.orderBy(F.desc("gain"), "unit").first()
+        if best is None:
+            return None
+        # Moving only down a random order of the communities keeps two units from trading places.
+        downwards = F.xxhash64("goal", F.lit(seed)) < F.xxhash64("own", F.lit(seed))
+        for attempt in count():
+            drawn = F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(attempt)), 4**attempt) == 0
+            chosen = moves.where((F.col("unit") == best["unit"]) | (downwards & drawn))
+            units = grouping.members.withColumn("unit", F.col(unit))
+            moved = self.join(units, chosen.select("unit", "goal"), "unit", "left")
+            trial = self.group(moved.select("node", F.coalesce("goal", "own").alias("own")))
+            if trial.score > grouping.score:
+                return trial
+
+    def _best_moves(self, ties: DataFrame, unit: str) -> DataFrame:
+        """Each ``unit`` that would ``gain`` by leaving its ``own`` community for a ``goal``."""
+        ties = ties.withColumn("unit", F.col(unit))
+        degrees = ties.groupBy("unit").agg(F.sum("weight").alias("degree"))
+        volumes = ties.groupBy("own").agg(F.sum("weight")).toDF("community", "volume")
+        stays = F.col("community") == F.col("own")
+        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+        return (
+            ties.groupBy("unit", "own", "community")
+            .agg(F.sum("weight").alias("weight"))
+            .transform(self.join, degrees, "unit")
+            .transform(self.join, volumes, "community")
+            .withColumn("others", others)
+            .withColumn("pull", self._excess("weight", "degree", "others"))
+            .groupBy("unit", "own")
+            .agg(
+                F.max(F.struct("pull", "community")).alias("best"),
+                F.max(F.when(stays, F.col("pull"))).alias("hold"),
+            )
+            .selectExpr("unit", "own", "best.community as goal", "best.pull - hold as gain")
+            .where("gain > 0")
+        )
+
+    def _excess(self, weight: str, degree: str, other_degree: str) -> Column:
+        """How far a weight exceeds what chance gives two such degrees, times the total weight."""
+        observed, expected = (F.col(name).cast("decimal(19,0)") for name in (weight, degree))
+        return observed * self.total - expected * F.col(other_degree)

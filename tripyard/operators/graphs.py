@@ -1,155 +1,70 @@
-"""Ranks and shortest paths of a weighted graph.
+"""Ranks and shortest paths of a weighted graph, by iterated joins.
 
-Edges are rows ``(source, target, weight)`` of integers, at most one per ordered pair. A graph that
-is aggregated from many facts is usually small. Up to ``matrix_nodes`` nodes it is handled as a
-matrix, which spares dozens of tiny shuffles; a larger one stays in DataFrames.
+Edges are rows ``(source, target, weight)`` of integers, at most one per ordered pair.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import lookup_join
-from tripyard.runtime import checkpoint
-
-MATRIX_NODES = 1_024
-
-_NO_PATH = 2**61
-
-
-class SmallGraph(NamedTuple):
-    """Sorted node ids and the weights between them, with 0 for a missing edge."""
-
-    nodes: np.ndarray
-    weights: np.ndarray
-
+from tripyard.operators.joins import fits_broadcast, lookup_join
+from tripyard.runtime import checkpoint, spread, stage
 
-def node_ids(edges: DataFrame) -> DataFrame:
-    """Each ``node`` at either end of an edge."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
-
-def small_graph(edges: DataFrame, max_nodes: int) -> SmallGraph | None:
-    """The graph as a matrix, or None if it has more than ``max_nodes`` nodes."""
-    found = node_ids(edges).limit(max_nodes + 1).toArrow()
-    if found.num_rows > max_nodes:
-        return None
-    nodes = np.sort(found["node"].to_numpy()).astype(np.int64)
-    table = edges.toArrow()
-    source, target = (np.searchsorted(nodes, table[end].to_numpy()) for end in ("source", "target"))
-    weights = np.zeros((len(nodes), len(nodes)), np.int64)
-    weights[source, target] = table["weight"].to_numpy()
-    return SmallGraph(nodes, weights)
-
-
-def page_rank(
-    edges: DataFrame, damping: float, iterations: int, matrix_nodes: int = MATRIX_NODES
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """The ``score`` of each ``node`` after so many steps of a weighted random walk.
 
     The walk starts evenly spread. It jumps to any node with probability ``1 - damping``, and always
     from a node without outgoing edges.
     """
     edges = checkpoint(edges)
-    graph = small_graph(edges, matrix_nodes)
-    if graph is None:
-        return _page_rank_by_joins(edges, damping, iterations)
-    count = max(len(graph.nodes), 1)
-    shares = graph.weights / np.maximum(graph.weights.sum(axis=1, keepdims=True), 1)
-    scores = np.full(len(graph.nodes), 1 / count)
-    for _ in range(iterations):
-        received = damping * scores @ shares
-        scores = received + (1 - received.sum()) / count
-    return edges.sparkSession.createDataFrame(pa.table({"node": graph.nodes, "score": scores}))
-
-
-def _page_rank_by_joins(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    nodes = checkpoint(node_ids(edges))
-    count = nodes.count()
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighed = lookup_join(edges, totals, "source")
-    shares = checkpoint(weighed.selectExpr("source", "target", "weight / total as share"))
-    scores = nodes.withColumn("score", F.lit(1 / count))
+    nodes = checkpoint(
+        edges.selectExpr("stack(2, source, bigint(weight), target, 0L) as (source, weight)")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("total"))
+    )
+    count, small = max(nodes.count(), 1), fits_broadcast(nodes)
+    # A loop that carries nothing keeps each node in the result, even if no edge leads to it.
+    shares = checkpoint(
+        lookup_join(edges, nodes, "source", small=small)
+        .selectExpr("source", "target", "weight / total as share")
+        .union(nodes.selectExpr("source", "source as target", "0d as share"))
+    )
+    scores = nodes.select("source", F.lit(1 / count).alias("score"))
     for _ in range(iterations):
         received = checkpoint(
-            lookup_join(shares, scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("received"))
-        )
-        jump = (1 - received.agg(F.sum("received")).first()[0]) / count
-        scores = nodes.join(received, "node", "left").select(
-            "node", (F.coalesce("received", F.lit(0.0)) + jump).alias("score")
+            lookup_join(shares, scores, "source", small=small)
+            .groupBy(F.col("target").alias("source"))
+            .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score"))
         )
-    return scores
+        jump = (1 - (received.agg(F.sum("score")).first()[0] or 0)) / count
+        scores = received.withColumn("score", F.col("score") + jump)
+    return scores.toDF("node", "score")
 
 
-def shortest_paths(edges: DataFrame, matrix_nodes: int = MATRIX_NODES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``source`` to each other ``target`` that it can reach.
 
-    ``hops`` is the fewest edges among the paths of that cost. Weights must be positive.
+    ``hops`` is the fewest edges among the paths of that cost. Weights must be positive. Each pass
+    extends only the paths that the last one improved, by one edge, until none improves.
     """
-    edges = checkpoint(edges)
-    graph = small_graph(edges, matrix_nodes)
-    if graph is None:
-        return _shortest_paths_by_joins(edges)
-    spark = edges.sparkSession
-    shared = spark.sparkContext.broadcast((graph.nodes, graph.weights))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, weights = shared.value
-        # cost * len(nodes) + hops orders paths by cost, then hops, within a single integer.
-        steps = np.where(weights > 0, weights * len(nodes) + 1, _NO_PATH)
-        for batch in batches:
-            for source in batch["id"].to_pylist():
-                yield _paths_from(source, nodes, steps)
-
-    schema = "source bigint, target bigint, cost bigint, hops int"
-    return spark.range(len(graph.nodes)).mapInArrow(search, schema)
-
-
-def _paths_from(source: int, nodes: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
-    best = np.full(len(nodes), _NO_PATH)
-    best[source] = 0
-    improved = best == 0
-    while improved.any():
-        offered = (best[improved, None] + steps[improved]).min(axis=0)
-        improved = offered < best
-        best = np.minimum(best, offered)
-    reached = (best > 0) & (best < _NO_PATH)
-    cost, hops = np.divmod(best[reached], len(nodes))
-    return pa.record_batch(
-        {
-            "source": np.full(len(cost), nodes[source]),
-            "target": nodes[reached],
-            "cost": cost,
-            "hops": hops.astype(np.int32),
-        }
-    )
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the paths that the last pass improved, by one edge, until none improves."""
+    edges = checkpoint(edges.where("source != target"))
     onward = edges.selectExpr("source as target", "target as next", "weight")
-    paths = edges.where("source != target").selectExpr(
-        "source", "target", "weight as cost", "1 as hops"
-    )
+    small = fits_broadcast(onward)
+    paths = edges.selectExpr("source", "target", "weight as cost", "1 as hops")
     frontier, hops = paths, 1
     while not frontier.isEmpty():
+        hops += 1
         longer = (
-            lookup_join(frontier, onward, "target")
+            lookup_join(spread(frontier), onward, "target", small=small)
             .where("source != next")
-            .selectExpr("source", "next as target", "cost + weight as cost", "hops + 1 as hops")
+            .groupBy("source", F.col("next").alias("target"))
+            .agg(F.expr("min(cost + weight) as cost"), F.lit(hops).alias("hops"))
         )
-        paths = checkpoint(
+        paths = stage(
             paths.unionByName(longer)
             .groupBy("source", "target")
             .agg(F.min(F.struct("cost", "hops")).alias("best"))
             .select("source", "target", "best.*")
         )
-        hops += 1
         frontier = paths.where(F.col("hops") == hops)
     return paths

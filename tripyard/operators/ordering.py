@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName
+from tripyard.operators.joins import lookup_join
 from tripyard.runtime import checkpoint
 
 
@@ -28,9 +29,13 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Add ``position`` (from 1) and ``previous`` (the ``order`` columns of the row before).
 
+    With ``weight``, each row takes so many positions and gets the last of them.
+
     A window would sort each group in one task. Instead, the rows are cut into sorted blocks of
     equal size, numbered within each block, and offset by what their group has in earlier blocks.
     """
@@ -40,14 +45,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
             {"_block": F.spark_partition_id(), "_group": group}
         )
     )
-    place = F.struct(*order)
+    place, size = F.struct(*order), F.sum(weight or F.lit(1))
     earlier_blocks = (
         Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     # Only the first group of a block can have begun earlier: at most one row per block is left.
     carried = (
         blocks.groupBy("_block", "_group")
-        .agg(F.count("*").alias("size"), F.max(place).alias("last"))
+        .agg(size.alias("size"), F.max(place).alias("last"))
         .select(
             "_block",
             "_group",
@@ -57,13 +62,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .where("_offset is not null")
     )
     in_block = Window.partitionBy("_block", "_group").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     return blocks.join(F.broadcast(carried), ["_block", "_group"], "left").select(
         *rows.columns,
-        (F.coalesce("_offset", F.lit(0)) + F.row_number().over(in_block)).alias("position"),
+        (F.coalesce("_offset", F.lit(0)) + size.over(so_far)).alias("position"),
         F.coalesce(F.lag(place).over(in_block), "_last").alias("previous"),
     )
 
 
+def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's lower ``median``, however many distinct values it has. Null is a key too."""
+    histogram = rows.groupBy(F.struct(*keys).alias("group"), value).agg(F.sum(weight).alias(weight))
+    histogram = checkpoint(histogram)
+    totals = checkpoint(histogram.groupBy("group").agg(F.sum(weight).alias("total")))
+    return (
+        lookup_join(number_rows(histogram, ["group"], [value], weight), totals, "group")
+        .where(f"2 * position >= total and 2 * (position - {weight}) < total")
+        .select("group.*", F.col(value).alias("median"))
+    )
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
