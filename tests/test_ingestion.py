@@ -24,6 +24,7 @@ from tests.support import (
 )
 from tripyard.jobs import ingest, inventory
 from tripyard.jobs.extract import FAILED_URLS, DerivedTable, Extractions, export_records
+from tripyard.jobs.frozen import QUARANTINED_RECORDS, load_frozen
 from tripyard.jobs.launches import (
     CURRENT_LAUNCHES,
     DERIVED_FROM_RECORDS,
@@ -89,6 +90,81 @@ def test_the_last_repeated_key_counts_and_failed_urls_are_reported(spark, datase
     assert tuples(failed) == [("v", 2, 503)]
 
 
+def test_records_keep_their_source_text(spark, dataset):
+    source = '{"n": 1234567890123456789012345678901234567890123, "x": 1e400}'
+    records = export_records(log_frame(spark, page(1, f"[{source}]")), dataset)
+    assert tuples(records.select("record_json")) == [(source,)]
+
+
+def test_records_beyond_the_parsers_limits_are_reported_and_cost_no_others(spark, extractions):
+    members = ['"text": "' + "x" * 20_100_000 + '"', f'"{"k" * 60_000}": 1']
+    members.append('"deep": ' + "[" * 1_000 + "]" * 1_000)
+    pages = (page(1, f'[{{"id": "a"}}, {{{big}}}]', f"u{n}") for n, big in enumerate(members))
+    assert extractions.land(log_frame(spark, *pages)).loads() == [1]
+    assert_same_rows(extractions.unparsed_records(), [(1, f"u{n}", 1) for n in range(3)])
+    records = extractions.records().selectExpr("to_json(record)", "length(record_json)")
+    assert_same_rows(records, [('{"id":"a"}', 11)] * 3 + [(None, len(m) + 2) for m in members])
+
+
+def test_parsing_leaves_the_session_as_it_was(spark, extractions):
+    before = spark.conf.getAll
+    extractions.land(log_frame(spark, page(1, '[{"a": {"b": 1, "b": 2.0}}]')))
+    assert tuples(extractions.records().selectExpr("schema_of_variant(record)")) == [
+        ("OBJECT<a: OBJECT<b: DECIMAL(1,0)>>",)
+    ]
+    assert spark.conf.getAll == before
+
+
+def test_keys_with_one_column_name_each_keep_their_values(spark, extractions, dataset):
+    extractions.land(log_frame(spark, page(1, [{"dryMass": 5, "dry_mass": 6}])))
+    ingest.append_loads(extractions, dataset)
+    assert tuples(dataset.read("launches").select("dry_mass", "dry_mass_")) == [(6, 5)]
+
+
+def test_an_object_keyed_by_ids_is_stored_whole_in_one_column(spark, extractions, dataset):
+    by_id = {f"k{number}": {"n": number} for number in range(25_000)}
+    extractions.land(log_frame(spark, page(1, [{"id": "a", "tags": ["t"], "byId": by_id}])))
+    ingest.append_loads(extractions, dataset)
+    (row,) = dicts(dataset.read("launches"))
+    assert (row["id"], json.loads(row["by_id"])) == ("a", by_id)
+    assert dataset.tables == ["launches", "launches__tags"]
+
+
+def test_a_frozen_schema_holds_for_later_loads_and_replays(spark, extractions, dataset):
+    loads = [page(1, [{"n": 1}]), page(2, [{"n": 2}, {"n": "x", "new": [1]}])]
+    for count in (1, 2, 2):
+        checks = load_frozen(extractions.land(log_frame(spark, *loads[:count])), dataset)
+    assert checks.count() == 3
+    assert_same_rows(dataset.read("launches").select("n"), [(1,), (2,)])
+    quarantined = dataset.read(QUARANTINED_RECORDS)
+    assert tuples(quarantined.select("new_paths", "mistyped_paths", "record_json")) == [
+        (["new[]"], ["n"], '{"n": "x", "new": [1]}')
+    ]
+
+
+def test_schema_checks_equal_walking_every_record(spark, exports_dir):
+    def scalars(value, path=""):
+        if isinstance(value, dict):
+            return [found for key in value for found in scalars(value[key], f"{path}.{key}")]
+        if isinstance(value, list):
+            return [found for item in value for found in scalars(item, f"{path}[]")]
+        return [] if value is None else [(path[1:], float if type(value) is int else type(value))]
+
+    records = brute_force.records(read_export(exports_dir, "api_responses"))
+    first_loads, schemas, expected = {}, defaultdict(dict), []
+    for response, _, record in records:
+        if first_loads.setdefault(response["resource"], response["load_id"]) == response["load_id"]:
+            for path, kind in scalars(record):
+                schemas[response["resource"]].setdefault(path, kind)
+    for response, index, record in records:
+        schema = schemas[response["resource"]]
+        wrong = {path for path, kind in scalars(record) if schema.get(path) != kind}
+        origin = response["load_id"], response["resource"], response["response_id"], index
+        counts = len(wrong - schema.keys()), len(wrong & schema.keys())
+        expected.append((*origin, *counts, not wrong, min(wrong, default=None)))
+    assert_same_rows(ingestion.enforce_frozen_schema(spark, exports_dir), expected)
+
+
 def test_field_cardinality_is_close_to_the_exact_number(spark, exports_dir):
     sizes, texts = Counter(), defaultdict(list)
     for response, _, record in brute_force.records(read_export(exports_dir, "api_responses")):

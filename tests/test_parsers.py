@@ -12,6 +12,7 @@ from tripyard.functions import json_values as J
 from tripyard.functions.geometry import parse_wkt
 from tripyard.functions.text import csv_fields, path_name, snake_case
 from tripyard.operators.json_walk import KEYS, leaves
+from tripyard.sources.json_text import as_variant, list_objects, sole_object
 
 KEY_CHOICES = ["a", "aB", "A", "x-Y9Z", "", "é", "İ", "😀", "a.b", '"', "ß_Σ", "\n"]
 SCALARS = [None, True, 0, -7, 2**63 - 1, 1.5, -2.5e-7, "", "a,]", '"\\', "é😀"]
@@ -34,14 +35,14 @@ def damaged(rng: random.Random, text: str, alphabet: str) -> str:
 
 
 def evaluate(spark, texts, expression) -> list[tuple]:
-    J.allow_repeated_keys(spark)
     return tuples(frame(spark, [(text,) for text in texts], "text string").select("*", expression))
 
 
 def test_json_is_accepted_exactly_when_python_accepts_it(spark):
     rng = random.Random(1)
     texts = [damaged(rng, json.dumps(random_json(rng, 3)), "[]{}\",:'\\ \t/x") for _ in range(3000)]
-    for text, parsed in evaluate(spark, texts, F.to_json(J.parse_strict("text"))):
+    texts = [f'{{"a": {text}}}' for text in texts]
+    for text, parsed in evaluate(spark, texts, F.to_json(as_variant(sole_object("text")))):
         try:
             expected = json.loads(text)
         except ValueError:
@@ -52,6 +53,18 @@ def test_json_is_accepted_exactly_when_python_accepts_it(spark):
             assert json.loads(parsed) == json.loads(storable), text
 
 
+def test_lists_are_split_into_the_source_text_of_their_objects(spark):
+    deep = '{"a":' + "[" * 50_000 + '"]"' + "]" * 50_000 + "}"
+    expected = {
+        " [ ] ": [],
+        '[1, {"n": 1e400 } ,[{}],{}]\n': ['{"n": 1e400 }', "{}"],
+        f"[{deep}]": [deep],
+    }
+    broken = ["", "{}", "[,]", "[{},]", "[{} {}]", "[{}]]", "[NaN]", "[01]", f"[{deep[:-2]}}}]"]
+    found = evaluate(spark, [*expected, *broken], list_objects("text")["source"])
+    assert dict(found) == expected | dict.fromkeys(broken)
+
+
 def test_every_leaf_is_found_at_any_depth(spark):
     def walk(value, keys):
         if isinstance(value, dict | list) and value:
@@ -64,8 +77,8 @@ def test_every_leaf_is_found_at_any_depth(spark):
     rng = random.Random(2)
     values = [random_json(rng, 12) for _ in range(200)]
     documents = frame(spark, enumerate(map(json.dumps, values)), "n int, text string")
-    found = leaves(documents.select("n", F.parse_json("text").alias("v")), "v", {"keys": KEYS})
-    rows = tuples(found.withColumn("leaf", F.to_json("leaf")))
+    parsed = documents.select("n", F.parse_json("text").alias("v"))
+    rows = tuples(leaves(parsed, "v", {"keys": KEYS}, F.to_json))
     expected = [(n, *leaf) for n, value in enumerate(values) for leaf in walk(value, [])]
     assert max(len(keys) for _, keys, _ in expected) == 12
     assert_same_rows([(n, keys, json.loads(leaf)) for n, keys, leaf in rows], expected)

@@ -1,10 +1,10 @@
-"""Strict parsing of JSON into variants, and reading them without coercion.
+"""Reading JSON variants without coercion.
 
 Spark's own casts turn ``"12"`` into 12 and 1.5 into 1. The ``as_*`` readers return the value
 under a chain of object ``keys`` only if it was written as that kind, and null otherwise.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName, as_column
@@ -15,46 +15,11 @@ SCALAR_KINDS = ("bigint", "double", "bool", "timestamp", "text")
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys count. Spark offers this only per session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_sealed(text: ColumnOrName) -> Column:
-    """The variant ``[value, seal]`` for a text that is exactly one JSON value, else null.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed together
-    with its own hash, which comes out second only if nothing else stands in between.
-    """
-    seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def is_intact(parsed: Column) -> Column:
-        return F.try_variant_get(parsed, "$[1]", "string") == seal
-
-    return F.get(F.filter(F.array(pair), is_intact), 0)
-
-
-def unseal(sealed: ColumnOrName, data_type: str = "variant") -> Column:
-    """The value from :func:`parse_sealed`. Taking it out costs about as much as parsing it."""
-    return F.try_variant_get(sealed, "$[0]", data_type)
-
-
-def parse_strict(text: ColumnOrName) -> Column:
-    """The variant for a text that is exactly one JSON value, else null."""
-    return unseal(parse_sealed(text))
-
-
 def member(value: ColumnOrName, *keys: str) -> Column:
     """The variant under the keys, JSON null included; null where a key or an object is missing."""
     return _get(value, keys, "variant") if keys else as_column(value)
 
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether the value is a JSON object."""
-    return _get(value, (), "struct<>").isNotNull()
-
-
 def as_list(value: ColumnOrName, *keys: str) -> Column:
     """The elements of a JSON array."""
     return _get(value, keys, "array<variant>")
@@ -91,6 +56,11 @@ def as_timestamp(value: ColumnOrName, *keys: str) -> Column:
     return parse_iso_instant(as_string(value, *keys))
 
 
+def as_json(value: ColumnOrName, *keys: str) -> Column:
+    """A value of any kind as JSON text."""
+    return F.to_json(member(value, *keys))
+
+
 def json_type(value: ColumnOrName) -> Column:
     """``string``, ``number`` or ``boolean``; null for nulls, objects and arrays."""
     return _classify(value, "string", "boolean", "number", "number")

@@ -1,23 +1,35 @@
 """The first step of ingestion: landing what each load fetched, and checking that it is whole."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions import json_values as J
+from tripyard.operators.joins import lookup_join
 from tripyard.operators.merging import union_all
+from tripyard.runtime import spread, stage
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions
-from tripyard.sources.pages import accepted_pages, page_records, parse_bodies, url_outcomes
-
+from tripyard.sources.pages import (
+    PAGE_KEY,
+    PARSED_PAGES,
+    accepted_pages,
+    page_records,
+    parse_pages,
+    split_bodies,
+    url_outcomes,
+)
+
+logger = logging.getLogger(__name__)
+
+RAW_RESPONSES = "raw_responses"
 PAGES = "pages"
 URLS = "urls"
 RAW_RECORDS = "raw_records"
 FAILED_URLS = "failed_urls"
 
-_PAGE_SCHEMA = "load_id bigint, url string, resource string, response_id bigint, body string"
-_URL_SCHEMA = "load_id bigint, url string, resource string, succeeded boolean"
+_URL_SCHEMA = "load_id bigint, url string, resource string, succeeded boolean, unparsed array<int>"
 
 
 class DerivedTable(NamedTuple):
@@ -28,40 +40,65 @@ class DerivedTable(NamedTuple):
 
 
 class Extractions:
-    """The raw pages of all loads, byte for byte, and the outcome of every url that they tried."""
+    """The responses of all loads, their pages parsed once for all readers, and how each url fared.
+
+    Methods that take ``loads`` read only those, or all by default.
+    """
 
     def __init__(self, dataset: Dataset) -> None:
         self.dataset = dataset
 
     def land(self, responses: DataFrame) -> "Extractions":
         """Store the pages of every load in a log of attempts that is not yet landed in full."""
-        due = responses.where(~F.col("load_id").isin(self.loads()))
-        pages = accepted_pages(due).drop("parsed")
-        self.dataset.commit({PAGES: ReplacePartitions(pages, "load_id")})
+        due = responses
+        if URLS in self.dataset.tables:
+            complete = self._outcomes().where("is_complete").select("load_id")
+            due = lookup_join(responses, complete, "load_id", "left_anti")
+        pages = accepted_pages(split_bodies(spread(due)))
+        # In this order, Parquet's statistics let a reader of one resource skip the others.
+        pages = pages.sortWithinPartitions("load_id", "resource")
+        self.dataset.commit(
+            {
+                RAW_RESPONSES: ReplacePartitions(due, "load_id"),
+                PAGES: ReplacePartitions(parse_pages(pages), "load_id"),
+            }
+        )
         # A load counts as landed only with this second commit, which parses no body again.
-        urls = url_outcomes(due, self.dataset.read(PAGES))
-        self.dataset.commit({URLS: ReplacePartitions(urls, "load_id")})
+        stored = self.dataset.read(PAGES).select(*PAGE_KEY, "unparsed")
+        self.dataset.commit({URLS: ReplacePartitions(url_outcomes(due, stored), "load_id")})
         return self
 
-    def urls(self) -> DataFrame:
+    def urls(self, loads: Sequence[int] | None = None) -> DataFrame:
         """Each load's urls, with whether they ever ``succeeded``."""
-        return self.dataset.read(URLS, _URL_SCHEMA)
+        return _of_loads(self.dataset.read(URLS, _URL_SCHEMA), loads)
 
     def loads(self, complete_only: bool = True) -> list[int]:
         """The landed loads in order; by default only those in which every url succeeded."""
-        outcomes = self.urls().groupBy("load_id").agg(F.bool_and("succeeded")).collect()
-        return sorted(load for load, is_complete in outcomes if is_complete or not complete_only)
+        outcomes = self._outcomes().collect()
+        for load, _, unparsed in outcomes:
+            if unparsed:
+                logger.warning("Load %d has %d records too large to parse.", load, unparsed)
+        return sorted(load for load, is_complete, _ in outcomes if is_complete or not complete_only)
 
     def records(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The records of the given loads, or of all."""
-        pages = self.dataset.read(PAGES, _PAGE_SCHEMA)
-        if loads is not None:
-            pages = pages.where(F.col("load_id").isin(list(loads)))
-        return page_records(parse_bodies(pages))
-
-    def audit(self, resources: Sequence[str], derived: Mapping[str, DerivedTable]) -> DataFrame:
+        """Each record as the variant ``record`` and as its source text ``record_json``."""
+        return page_records(_of_loads(self.dataset.read(PAGES, PARSED_PAGES), loads))
+
+    def unparsed_records(self, loads: Sequence[int] | None = None) -> DataFrame:
+        """The ``url`` and ``record_index`` of each record that is too deep or long for a variant.
+
+        Its text is kept, but tables that are loaded from it get a row without values.
+        """
+        return self.urls(loads).selectExpr(*PAGE_KEY, "explode(unparsed) as record_index")
+
+    def audit(
+        self,
+        resources: Sequence[str],
+        derived: Mapping[str, DerivedTable],
+        loads: Sequence[int] | None = None,
+    ) -> DataFrame:
         """Check for every load that each expected table has rows and lost no page."""
-        records = self.records()
+        records = self.records(loads)
         rows = [records.where(F.col("resource").isin(list(resources)))]
         for name, table in derive(records, derived).items():
             rows.append(table.withColumn("resource", F.lit(name)))
@@ -75,7 +112,7 @@ class Extractions:
         parents = [*resources, *(table.parent for table in derived.values())]
         expected = F.map_from_arrays(F.lit([*resources, *derived]), F.lit(parents))
         tried = (
-            self.urls()
+            self.urls(loads)
             .select("*", F.explode(expected).alias("table_name", "parent"))
             .groupBy(*key)
             .agg(
@@ -90,6 +127,10 @@ class Extractions:
             .withColumn("load_ok", F.bool_and("table_ok").over(Window.partitionBy("load_id")))
         )
 
+    def _outcomes(self) -> DataFrame:
+        figures = ("bool_and(succeeded) as is_complete", "sum(array_size(unparsed)) as unparsed")
+        return self.urls().groupBy("load_id").agg(*map(F.expr, figures))
+
 
 def derive(records: DataFrame, derived: Mapping[str, DerivedTable]) -> dict[str, DataFrame]:
     """Run each table function on its parent's records. Results must keep ``load_id``."""
@@ -100,17 +141,22 @@ def derive(records: DataFrame, derived: Mapping[str, DerivedTable]) -> dict[str,
 
 
 def export_records(responses: DataFrame, dataset: Dataset) -> DataFrame:
-    """Store and return all records as JSON text by resource, and store the urls that failed."""
-    pages = accepted_pages(responses)
-    records = page_records(pages).select(
+    """Store and return the source text of all records by resource, and store the failed urls."""
+    pages = stage(accepted_pages(split_bodies(spread(responses))))
+    records = pages.select("*", F.inline("objects")).selectExpr(
         "load_id",
         "resource",
         "response_id",
-        "record_index",
-        J.as_string("record", "id").alias("record_id"),
-        F.size(J.as_map("record")).alias("num_fields"),
-        F.to_json("record").alias("record_json"),
+        "position as record_index",
+        "id as record_id",
+        "num_fields",
+        "source as record_json",
     )
-    failed = url_outcomes(responses, pages).where("not succeeded").drop("succeeded")
+    outcomes = url_outcomes(responses, pages.select(*PAGE_KEY))
+    failed = outcomes.where("not succeeded").drop("succeeded")
     dataset.commit({RAW_RECORDS: Replace(records, "resource"), FAILED_URLS: Replace(failed)})
     return dataset.read(RAW_RECORDS)
+
+
+def _of_loads(rows: DataFrame, loads: Sequence[int] | None) -> DataFrame:
+    return rows if loads is None else rows.where(F.col("load_id").isin(list(loads)))

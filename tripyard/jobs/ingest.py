@@ -10,7 +10,7 @@ from tripyard.jobs.extract import DerivedTable, Extractions, derive
 from tripyard.operators.json_schema import JsonSchema
 from tripyard.operators.nested import LOAD_ID, normalize
 from tripyard.runtime import map_concurrently
-from tripyard.sinks.dataset import Append, Dataset, Replace
+from tripyard.sinks.dataset import Append, Dataset, Replace, Write
 
 Derived = Mapping[str, DerivedTable]
 
@@ -41,26 +41,39 @@ def append_loads(
 
     New fields become nullable columns and new lists become child tables.
     """
-    stored = stored_loads(dataset)
-    due = sorted(set(extractions.loads() if loads is None else loads) - set(stored))
+    due = sorted(set(extractions.loads() if loads is None else loads) - set(stored_loads(dataset)))
     if due:
-        records = extractions.records(due)
-        schema = stored_schema(dataset).extended(records)
-        tables = _json_tables(schema, records, derived)
-        marks = {_FIELDS: schema.fields, _LOADS: [*stored, *due]}
-        dataset.commit({name: Append(rows) for name, rows in tables.items()}, marks)
+        append_records(extractions.records(due), due, dataset, derived)
     return due
 
 
+def append_records(
+    records: DataFrame,
+    loads: Sequence[int],
+    dataset: Dataset,
+    derived: Derived = NOTHING_DERIVED,
+    also: Mapping[str, Write] | None = None,
+) -> None:
+    """Append records and mark their ``loads`` as stored, in one commit with the writes ``also``."""
+    schema = stored_schema(dataset).extended(records)
+    writes = {name: Append(rows) for name, rows in _json_tables(schema, records, derived).items()}
+    _add_tables(writes, also or {})
+    dataset.commit(writes, {_FIELDS: schema.fields, _LOADS: [*stored_loads(dataset), *loads]})
+
+
 def replace_with_latest(
-    extractions: Extractions, dataset: Dataset, derived: Derived = NOTHING_DERIVED
+    extractions: Extractions,
+    dataset: Dataset,
+    derived: Derived = NOTHING_DERIVED,
+    loads: Sequence[int] | None = None,
 ) -> None:
-    """Replace every table by the newest complete load, emptying those that it lacks.
+    """Replace every table by the newest of ``loads`` (by default the complete ones), emptying those
+    that it lacks.
 
-    Complete loads in between would be replaced at once, so they only add to the schema.
+    Loads in between would be replaced at once, so they only add to the schema.
     """
-    stored = stored_loads(dataset)
-    due = [load for load in extractions.loads() if not stored or load > max(stored)]
+    stored, offered = stored_loads(dataset), extractions.loads() if loads is None else sorted(loads)
+    due = [load for load in offered if not stored or load > max(stored)]
     if due:
         schema = stored_schema(dataset).extended(extractions.records(due))
         tables = _json_tables(schema, extractions.records(due[-1:]), derived)
@@ -68,9 +81,16 @@ def replace_with_latest(
 
 
 def snapshot_loads(
-    extractions: Extractions, root: str, name: str, derived: Derived = NOTHING_DERIVED
+    extractions: Extractions,
+    root: str,
+    name: str,
+    derived: Derived = NOTHING_DERIVED,
+    loads: Sequence[int] | None = None,
 ) -> dict[str, Dataset]:
-    """Give each complete load the dataset ``<root>/<name>_<load_id>``; return them all by name."""
+    """Give each of ``loads``, by default the complete ones, a dataset of its own.
+
+    Returns them by name, which is ``<name>_<load_id>`` and also their folder under ``root``.
+    """
     spark = extractions.dataset.spark
 
     def snapshot(load: int) -> tuple[str, Dataset]:
@@ -78,7 +98,7 @@ def snapshot_loads(
         append_loads(extractions, dataset, derived, [load])
         return f"{name}_{load}", dataset
 
-    return dict(map_concurrently(spark, snapshot, extractions.loads()))
+    return dict(map_concurrently(spark, snapshot, extractions.loads() if loads is None else loads))
 
 
 def load_collections(
@@ -108,7 +128,7 @@ def _json_tables(schema: JsonSchema, records: DataFrame, derived: Derived) -> di
     return tables
 
 
-def _add_tables(tables: dict[str, DataFrame], more: Mapping[str, DataFrame]) -> None:
+def _add_tables(tables: dict, more: Mapping) -> None:
     clashes = tables.keys() & more.keys()
     if clashes:
         raise ValueError(f"Two sources both give the tables {sorted(clashes)}.")

@@ -1,5 +1,6 @@
 """What ingestion has stored, counted from the stored tables themselves."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -102,10 +103,10 @@ def column_history(dataset: Dataset) -> DataFrame:
         return f"count_if({' or '.join(f'{quoted(name)} is not null' for name in siblings)})"
 
     def filled(resource: str) -> DataFrame:
-        counts = ", ".join(
-            f"{sql_string(name)}, {count_filled(kinds.values())}"
-            for name, kinds in schema.columns[resource].items()
-        )
+        stored = defaultdict(list)
+        for keys, kinds in schema.columns[resource].items():
+            stored[nested.column_name(keys)] += kinds.values()
+        counts = ", ".join(f"{sql_string(name)}, {count_filled(stored[name])}" for name in stored)
         return (
             dataset.read(resource)
             .groupBy(F.lit(resource).alias("resource"), F.col(LOAD_ID).alias("load_id"))
@@ -133,9 +134,9 @@ def column_history(dataset: Dataset) -> DataFrame:
 
 
 def root_texts(
-    spark: SparkSession, datasets: Mapping[str, Dataset], columns: Sequence[str]
+    spark: SparkSession, datasets: Mapping[str, Dataset], keys: Sequence[str]
 ) -> DataFrame:
-    """The root rows of several datasets side by side, with the given columns' strings.
+    """The root rows of several datasets side by side, with the strings under top-level keys.
 
     Each dataset has its own schema, so a string may lie in the column or in one of its siblings.
     """
@@ -152,10 +153,10 @@ def root_texts(
                 F.lit(name).alias("dataset"),
                 F.col(LOAD_ID).alias("load_id"),
                 F.lit(resource).alias("resource"),
-                *(text(schema.columns[resource].get(c, {})).alias(c) for c in columns),
+                *(text(schema.columns[resource].get((key,), {})).alias(key) for key in keys),
             )
 
-    texts = "".join(f", {quoted(column)} string" for column in columns)
+    texts = "".join(f", {quoted(key)} string" for key in keys)
     tables = (table for item in datasets.items() for table in roots(*item))
     return _together(spark, f"dataset string, load_id bigint, resource string{texts}", tables)
 

@@ -11,6 +11,7 @@ from tripyard.operators.ordering import first_per_group
 from tripyard.reports.changes import launch_fields
 from tripyard.reports.launches import payloads
 from tripyard.runtime import stage
+from tripyard.sinks.buckets import BUCKET, merge_into_buckets, with_bucket
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions
 
 # The collections that the launch service offers.
@@ -37,34 +38,37 @@ DERIVED_FROM_COLLECTIONS = {PAYLOADS: DerivedTable("launches", payloads)}
 def seed_launches(launches: DataFrame, dataset: Dataset) -> None:
     """Start the table of current launches from a decoded collection."""
     rows = launches.selectExpr(*_CURRENT, "array_size(payloads) as num_payloads")
-    dataset.commit({CURRENT_LAUNCHES: Replace(rows)})
+    dataset.commit({CURRENT_LAUNCHES: Replace(with_bucket(rows, "id"), BUCKET)})
 
 
 def merge_launches(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Upsert the launch records of whole loads by id, and return the current launches.
 
     A stored row remembers the record it came from and yields only to a later one. Loads can thus be
-    merged together, one by one or repeatedly. Records without an id are kept as rejects.
+    merged together, one by one or repeatedly. Records without an id are kept as rejects. Only the
+    buckets that hold an updated id are written again.
     """
     updates = stage(
         launch_fields(records).selectExpr(
             *_CURRENT,
             "array_size(payloads) as num_payloads",
             *_ORIGIN,
-            "if(id is null, to_json(record), null) as record_json",
+            "if(id is null, record_json, null) as record_json",
         )
     )
+
+    def newest(*versions: DataFrame) -> DataFrame:
+        return first_per_group(union_all(versions), ["id"], [*map(F.desc_nulls_last, _ORIGIN)])
+
     keyed = updates.where("id is not null").drop("record_json")
-    candidates = union_all([dataset.read(CURRENT_LAUNCHES, keyed.schema), keyed])
-    newest = first_per_group(candidates, ["id"], [F.desc_nulls_last(name) for name in _ORIGIN])
     rejected = updates.where("id is null").select(*_ORIGIN, "record_json")
     dataset.commit(
         {
-            CURRENT_LAUNCHES: Replace(newest),
+            CURRENT_LAUNCHES: merge_into_buckets(dataset, CURRENT_LAUNCHES, keyed, "id", newest),
             REJECTED_LAUNCHES: ReplacePartitions(rejected, "load_id"),
         }
     )
-    return dataset.read(CURRENT_LAUNCHES).drop("response_id", "record_index")
+    return dataset.read(CURRENT_LAUNCHES).drop("response_id", "record_index", BUCKET)
 
 
 def rebuild_documents(dataset: Dataset) -> DataFrame:

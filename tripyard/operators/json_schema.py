@@ -1,15 +1,16 @@
 """A relational schema that is inferred from JSON records and only ever grows."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName
 from tripyard.functions import json_values as J
-from tripyard.operators.json_walk import field_sightings
+from tripyard.functions.text import path_name
+from tripyard.operators.json_walk import field_sightings, fold_sparse_keys
 from tripyard.operators.nested import (
     SYSTEM_COLUMNS,
     FieldPath,
@@ -18,9 +19,10 @@ from tripyard.operators.nested import (
     column_name,
     split_tables,
 )
-from tripyard.runtime import map_concurrently, stage
+from tripyard.runtime import checkpoint, map_concurrently, stage
 
-MAX_FIELDS = 20_000
+# An object with so many different keys is a map, and is stored as JSON text in one column.
+MAP_KEYS = 1_000
 
 _READERS = {
     "bigint": J.as_bigint,
@@ -28,6 +30,7 @@ _READERS = {
     "bool": J.as_bool,
     "timestamp": J.as_timestamp,
     "text": J.as_string,
+    "json": J.as_json,
 }
 
 
@@ -58,27 +61,22 @@ def sibling_names(name: str, kinds: Iterable[str]) -> dict[str, str]:
 
 
 def typed_columns(
-    value: ColumnOrName, spellings: Collection[FieldPath], names: Mapping[str, str]
+    value: ColumnOrName, keys: FieldPath, names: Mapping[str, str]
 ) -> Iterator[Column]:
-    """Sort a field of ``value`` into one column per kind, as named by ``names``, without loss.
-
-    ``spellings`` are the chains of keys under which the field may stand; the first found counts.
-    """
-
-    def read(kind: str, keys: FieldPath) -> Column:
-        if kind == "text" and "timestamp" in names:
-            return F.when(J.as_timestamp(value, *keys).isNull(), J.as_string(value, *keys))
-        return _READERS[kind](value, *keys)
-
+    """Sort a field of ``value`` into one column per kind, as named by ``names``, without loss."""
     for kind, name in names.items():
-        yield F.coalesce(*(read(kind, keys) for keys in spellings)).alias(name)
+        column = _READERS[kind](value, *keys)
+        if kind == "text" and "timestamp" in names:
+            column = F.when(J.as_timestamp(value, *keys).isNull(), column)
+        yield column.alias(name)
 
 
 class JsonSchema:
     """Tables and columns for all fields seen so far.
 
-    ``columns[table][name][kind]`` is a stored column. The first kind seen for a name fixes that
-    column's type, and later kinds get sibling columns, so stored data never has to be rewritten.
+    ``columns[table][keys][kind]`` is a stored column. The first kind seen under a chain of keys
+    fixes that column's type, and later kinds get sibling columns, so stored data is never
+    rewritten. Of two chains with one name, like ``dry_mass`` and ``dryMass``, one ends in ``_``.
     Everything follows from the list of fields, which is all that needs saving between loads.
     """
 
@@ -86,7 +84,7 @@ class JsonSchema:
         self.fields = list(
             dict.fromkeys(Field(resource, tuple(keys), kind) for resource, keys, kind in fields)
         )
-        self.columns: dict[str, dict[str, dict[str, str]]] = {}
+        self.columns: dict[str, dict[FieldPath, dict[str, str]]] = {}
         taken: dict[str, set[str]] = defaultdict(lambda: {"", *SYSTEM_COLUMNS})
         for field in self.fields:
             *lists, keys = field.steps()
@@ -96,8 +94,7 @@ class JsonSchema:
                 table = child_table_name(table, list_keys)
             columns = self.columns.setdefault(table, {})
             if field.kind:
-                name = column_name(keys)
-                _add_kind(columns.setdefault(name, {}), name, field.kind, taken[table])
+                _add_kind(columns.setdefault(keys, {}), column_name(keys), field.kind, taken[table])
 
     @property
     def resources(self) -> list[str]:
@@ -111,16 +108,20 @@ class JsonSchema:
 
     def extended(self, records: DataFrame) -> "JsonSchema":
         """This schema plus the fields that are new in ``records``."""
-        found = (
-            field_sightings(records)
-            .orderBy("first_seen")
-            .limit(MAX_FIELDS + 1)
-            .select(*Field._fields)
-            .collect()
-        )
-        if len(found) > MAX_FIELDS:
-            raise ValueError(f"Over {MAX_FIELDS} different fields: are ids being used as keys?")
-        return JsonSchema([*self.fields, *found])
+        sightings = checkpoint(field_sightings(records))
+        found = sightings.limit(MAP_KEYS).collect()
+        # With fewer fields than that, no object can be a map.
+        if len(found) == MAP_KEYS:
+            found = fold_sparse_keys(sightings, MAP_KEYS).collect()
+
+        def arrival(row: Row) -> tuple:
+            """Within a load, a key that needs no respelling has the first claim to its name."""
+            load_id, record, written, place = row.first_seen
+            is_respelt = any(key and path_name([key]) != key for key in row["keys"])
+            return load_id, is_respelt, record, written or 0, place
+
+        new = ((row.resource, row["keys"], row.kind) for row in sorted(found, key=arrival))
+        return JsonSchema([*self.fields, *new])
 
     def tables(self, records: DataFrame) -> dict[str, DataFrame]:
         """Every table of the schema, filled from ``records``.
@@ -152,19 +153,17 @@ class JsonSchema:
         fields: list[tuple[list[FieldPath], str | None]],
     ) -> tuple[Column, Layout]:
         """A struct with the typed columns and lists of one row of ``table``, and its layout."""
-        spellings: dict[str, dict[FieldPath, None]] = defaultdict(dict)
-        inside_lists = defaultdict(list)
+        scalars, inside_lists = {}, defaultdict(list)
         for (keys, *deeper), kind in fields:
             if deeper:
                 inside_lists[keys].append((deeper, kind))
             elif kind:
-                spellings[column_name(keys)][keys] = None
+                scalars[keys] = self.columns[table][keys]
 
         layout = Layout(table, {}, {}, source_keys)
         members = []
-        for name, paths in spellings.items():
-            stored = self.columns[table][name]
-            members += typed_columns(value, paths, stored)
+        for keys, stored in scalars.items():
+            members += typed_columns(value, keys, stored)
             layout.columns.update({column: (column,) for column in stored.values()})
 
         def typed_list(slot: str, keys: FieldPath) -> Column:

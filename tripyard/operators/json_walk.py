@@ -1,18 +1,18 @@
 """Walking JSON of unknown shape and depth inside the JVM."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.json_values import scalar_kind
+from tripyard.operators.joins import lookup_join
+from tripyard.operators.ordering import top_per_group
+from tripyard.runtime import checkpoint
 
 GENERATED_LEVELS = 6
 
-# Spark's JSON parser refuses documents that are nested more deeply.
-_MAX_LEVELS = 1_000
-
 
 class Trail(NamedTuple):
     """A column that records the way down to a leaf, as three SQL expressions.
@@ -30,14 +30,21 @@ class Trail(NamedTuple):
 KEYS = Trail(
     "cast(array() as array<string>)", "array_append({keys}, {key})", "array_append({keys}, null)"
 )
+# The keys joined by dots, with brackets for each list entered, as in cores[].core.
+PATH = Trail("string(null)", "concat_ws('.', {path}, {key})", "concat({path}, '[]')")
 
 
-def leaves(rows: DataFrame, column: str, trails: Mapping[str, Trail]) -> DataFrame:
+def leaves(
+    rows: DataFrame, column: str, trails: Mapping[str, Trail], read: Callable[[Column], Column]
+) -> DataFrame:
     """One row per scalar, null, empty object or empty list within the variant ``column``.
 
-    A row has the value as ``leaf``, the ``trails`` to it and the other columns. The elements of a
-    list come in their written order. Each of the first levels is one ``variant_explode``, all fused
-    into generated code; the rare values below them go through a slower loop. Nothing is shuffled.
+    A row has the ``trails`` to the value, the other columns, and as ``leaf`` what ``read`` makes of
+    the value. The value itself would bring along every key of its record. The elements of a list
+    come in their written order.
+
+    Each of the first levels is one ``variant_explode``, all fused into generated code; the rare
+    values below them go through a slower loop. Nothing is shuffled.
     """
     kept = [name for name in rows.columns if name != column]
     starts = (f"{trail.start} as {name}" for name, trail in trails.items())
@@ -56,9 +63,14 @@ def leaves(rows: DataFrame, column: str, trails: Mapping[str, Trail]) -> DataFra
             *kept, *steps, "coalesce(value, leaf) as leaf", "pos is not null as has_moved"
         )
 
-    deeper = f"if(has_moved and {_has_children('leaf')}, {_deeper_leaves(trails)}, null)"
-    return nodes.selectExpr("*", f"explode_outer({deeper}) as deep").selectExpr(
-        *kept, *(f"if(deep is null, {name}, deep.{name}) as {name}" for name in (*trails, "leaf"))
+    last_level = F.expr("if(has_moved, leaf, null) as leaf")
+    deeper = f"if({_has_children('leaf')}, {_deeper_leaves(trails)}, null)"
+    leaf = F.when(F.isnull("deep"), F.col("shallow")).otherwise(read(F.col("deep.leaf")))
+    return (
+        nodes.select(*kept, *trails, read(F.col("leaf")).alias("shallow"), last_level)
+        .selectExpr("*", f"explode_outer({deeper}) as deep")
+        .withColumns({name: F.expr(f"if(deep is null, {name}, deep.{name})") for name in trails})
+        .select(*kept, *trails, leaf.alias("leaf"))
     )
 
 
@@ -66,27 +78,63 @@ def field_sightings(records: DataFrame) -> DataFrame:
     """Count the leaves of ``records`` per ``resource``, :data:`KEYS` and scalar ``kind``.
 
     ``first_seen`` sorts the groups by their first leaf: by load, response and place in the body.
-    The records of one response must share a partition, as they do when they come from pages.
+    Within a record, keys are taken in sorted order unless it brings its ``key_order``.
     """
-    in_order = records.sortWithinPartitions("response_id", "record_index").select(
-        "resource", "load_id", "response_id", "record"
-    )
-    # Within a sorted task the row counter follows that order. Its minimum is a plain number, which
-    # keeps the aggregation over all leaves in a hash table where a struct would need a sort.
-    found = leaves(in_order, "record", {"keys": KEYS}).withColumns(
+    # One number holds response, record and a count of the leaves. Unlike a struct, it keeps the
+    # aggregation over all leaves in a hash table.
+    start = f"cast(response_id * {2**63}BD + shiftleft(bigint(record_index), 32) as decimal(38))"
+    numbered = records.selectExpr("resource", "load_id", f"{start} as start", "key_order", "record")
+    found = leaves(numbered, "record", {"keys": KEYS}, scalar_kind).withColumns(
         {
-            "kind": scalar_kind("leaf"),
-            "task": F.spark_partition_id(),
-            "place": F.monotonically_increasing_id(),
+            "kind": F.col("leaf"),
+            "place": F.col("start") + F.monotonically_increasing_id() % 2**32,
+            "written": F.array_position("key_order", F.col("keys")),
         }
     )
+    record = F.col("place") - F.pmod("place", F.lit(2**32))
     return (
-        found.groupBy("resource", "keys", "kind", "load_id", "task")
+        found.groupBy("resource", "keys", "kind", "load_id")
         .agg(
             F.count("*").alias("count"),
-            F.struct("load_id", F.min("response_id"), F.min("place")).alias("first_seen"),
+            F.min("place").alias("place"),
+            F.min_by("written", "place").alias("written"),
         )
         .groupBy("resource", "keys", "kind")
+        .agg(
+            F.sum("count").alias("count"),
+            F.min(F.struct("load_id", record, "written", "place")).alias("first_seen"),
+        )
+    )
+
+
+def fold_sparse_keys(sightings: DataFrame, width: int) -> DataFrame:
+    """Let objects that are keyed by data, such as ids, count as single values of the kind ``json``.
+
+    That is any object with at least ``width`` different keys. Its keys that are more frequent than
+    the one at that rank stay fields of their own as well.
+    """
+    steps = sightings.selectExpr("*", "posexplode(keys) as (depth, key)").where("key is not null")
+    steps = steps.withColumn("parent", F.slice("keys", 1, F.col("depth")))
+    owner = ["resource", "parent"]
+    members = checkpoint(steps.groupBy(*owner, "key").agg(F.sum("count").alias("uses")))
+    ranked = top_per_group(members, owner, [F.desc("uses")], width, "rank")
+    bars = checkpoint(ranked.where(F.col("rank") == width).selectExpr(*owner, "uses as bar"))
+    sparse = lookup_join(members, bars, owner).where("uses <= bar").select(*owner, "key")
+    # Null kinds and the nulls among the keys are equal only inside a struct.
+    field = F.struct("resource", "keys", "kind")
+    cuts = (
+        lookup_join(steps, checkpoint(sparse), [*owner, "key"], "left_semi")
+        .groupBy(field.alias("field"))
+        .agg(F.min("depth").alias("cut"))
+    )
+    return (
+        sightings.withColumn("field", field)
+        .join(cuts, "field", "left")
+        .groupBy(
+            "resource",
+            F.expr("coalesce(slice(keys, 1, cut), keys) as keys"),
+            F.expr("if(cut is null, kind, 'json') as kind"),
+        )
         .agg(F.sum("count").alias("count"), F.min("first_seen").alias("first_seen"))
     )
 
@@ -104,7 +152,10 @@ def _has_children(value: str) -> str:
 
 
 def _deeper_leaves(trails: Mapping[str, Trail]) -> str:
-    """SQL for all leaves below ``leaf``: a loop that replaces the open nodes by their children."""
+    """SQL for all leaves below ``leaf``: a loop that replaces the open nodes by their children.
+
+    A value has no more levels than its text has opening brackets.
+    """
     names = {"key": "child.key", "position": "place", **{name: f"node.{name}" for name in trails}}
     member = "".join(f"'{name}', {t.into_member.format(**names)}, " for name, t in trails.items())
     element = "".join(f"'{name}', {t.into_element.format(**names)}, " for name, t in trails.items())
@@ -112,7 +163,7 @@ def _deeper_leaves(trails: Mapping[str, Trail]) -> str:
     is_open = _has_children("node.leaf")
     return f"""
         aggregate(
-            sequence(1, {_MAX_LEVELS}),
+            sequence(0, regexp_count(to_json(leaf), r'[\\[{{]')),
             named_struct('open', {root}, 'done', slice({root}, 1, 0)),
             (state, level) -> if(size(state.open) = 0, state, named_struct(
                 'open', flatten(transform(state.open, node -> coalesce(

@@ -16,9 +16,11 @@ from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.jobs.extract import Extractions
 from tripyard.periods import DateRange
 from tripyard.runtime import scratch_folder
 from tripyard.sinks.dataset import Dataset
+from tripyard.sources.exports import Exports
 from tripyard.sources.landing import Landing
 
 # The reporting calendar, and the borough that the map shows.
@@ -36,6 +38,11 @@ def new_landing(spark: SparkSession) -> Landing:
     return Landing(spark, scratch_folder(spark, "landing"))
 
 
+def landed_responses(spark: SparkSession, sf_dir: str) -> Extractions:
+    """The exported log of HTTP attempts, landed and parsed in the shared scratch space."""
+    return Extractions(new_dataset(spark, "extractions")).land(Exports(spark, sf_dir).responses())
+
+
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every plan by name: the public functions of this package's subpackages."""
     packages = (import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__))

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tripyard.jobs import ingest, inventory
 from tripyard.jobs.downloads import land_files
-from tripyard.jobs.extract import Extractions, export_records
+from tripyard.jobs.extract import export_records
+from tripyard.jobs.frozen import load_frozen
 from tripyard.jobs.launches import DERIVED_FROM_RECORDS, RESOURCES
-from tripyard.plans import new_dataset
+from tripyard.plans import landed_responses, new_dataset
 from tripyard.reports import changes, fields
 from tripyard.reports.attempts import reliability
 from tripyard.runtime import scratch_folder
 from tripyard.sources.exports import Exports
-from tripyard.sources.pages import accepted_pages, page_records, response_records, url_outcomes
 
 # Launch fields whose values drift: the kind they are stored as, then the kinds with a sibling.
 DRIFTING_FIELDS = {
@@ -42,26 +42,26 @@ def endpoint_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check that every load has rows for each expected table and lost no page."""
-    return _landed(spark, sf_dir).audit(RESOURCES, DERIVED_FROM_RECORDS)
+    return landed_responses(spark, sf_dir).audit(RESOURCES, DERIVED_FROM_RECORDS)
 
 
 def ingest_nested_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append every complete load to root, child and derived tables, and count their rows."""
     dataset = new_dataset(spark, "collections")
-    ingest.append_loads(_landed(spark, sf_dir), dataset, DERIVED_FROM_RECORDS)
+    ingest.append_loads(landed_responses(spark, sf_dir), dataset, DERIVED_FROM_RECORDS)
     return inventory.row_counts(dataset)
 
 
 def ingest_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace all tables by the newest complete load, and count what the collections hold."""
     dataset = new_dataset(spark, "collections")
-    ingest.replace_with_latest(_landed(spark, sf_dir), dataset, DERIVED_FROM_RECORDS)
+    ingest.replace_with_latest(landed_responses(spark, sf_dir), dataset, DERIVED_FROM_RECORDS)
     return inventory.collection_sizes(dataset)
 
 
 def ingest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every complete load as a dataset of its own, and list the records of all."""
-    extractions, root = _landed(spark, sf_dir), scratch_folder(spark, "snapshots")
+    extractions, root = landed_responses(spark, sf_dir), scratch_folder(spark, "snapshots")
     datasets = ingest.snapshot_loads(extractions, root, "launch_data", DERIVED_FROM_RECORDS)
     records = inventory.root_texts(spark, datasets, ["id", "name"])
     return records.withColumnRenamed("id", "record_id")
@@ -69,11 +69,17 @@ def ingest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append all loads, complete or not, and show when each column appeared or fell silent."""
-    extractions, dataset = _landed(spark, sf_dir), new_dataset(spark, "collections")
-    ingest.append_loads(extractions, dataset, loads=extractions.loads(complete_only=False))
+    extractions, dataset = landed_responses(spark, sf_dir), new_dataset(spark, "collections")
+    for load in extractions.loads(complete_only=False):
+        ingest.append_loads(extractions, dataset, loads=[load])
     return inventory.column_history(dataset)
 
 
+def enforce_frozen_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Freeze each schema after its first load, load the records that fit and quarantine others."""
+    return load_frozen(landed_responses(spark, sf_dir), new_dataset(spark, "collections"))
+
+
 def normalize_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place every scalar of the records in its relational table, row and column."""
     return fields.placed_scalars(_records(spark, sf_dir))
@@ -97,14 +103,9 @@ def approx_field_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn successive complete extractions into a feed of added, removed and changed records."""
-    responses = Exports(spark, sf_dir).responses()
-    pages = accepted_pages(responses)
-    return changes.change_feed(page_records(pages), url_outcomes(responses, pages))
-
-
-def _landed(spark: SparkSession, sf_dir: str) -> Extractions:
-    return Extractions(new_dataset(spark, "extractions")).land(Exports(spark, sf_dir).responses())
+    extractions = landed_responses(spark, sf_dir)
+    return changes.change_feed(extractions.records(), extractions.urls())
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return response_records(Exports(spark, sf_dir).responses())
+    return landed_responses(spark, sf_dir).records()

@@ -6,11 +6,10 @@ from tripyard.jobs import launches as jobs
 from tripyard.jobs.extract import DerivedTable
 from tripyard.jobs.ingest import load_collections
 from tripyard.jobs.inventory import child_rows, column_catalog
-from tripyard.plans import new_dataset
+from tripyard.plans import landed_responses, new_dataset
 from tripyard.plans.launches import custom_tables
 from tripyard.reports import changes, launches
 from tripyard.sources.exports import Exports
-from tripyard.sources.pages import response_records
 from tripyard.streaming.launches import ingest_launch_pages, read_payloads
 
 
@@ -59,7 +58,7 @@ def merge_launch_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the later extractions into the stored launches, leaving one current row per id."""
     exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "launches")
     jobs.seed_launches(exports.table("launches"), dataset)
-    return jobs.merge_launches(response_records(exports.responses()), dataset)
+    return jobs.merge_launches(landed_responses(spark, sf_dir).records(), dataset)
 
 
 def stream_payload_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_payload_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def launch_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every launch's versions with the loads between which they held."""
-    return changes.launch_versions(response_records(Exports(spark, sf_dir).responses()))
+    return changes.launch_versions(landed_responses(spark, sf_dir).records())
 
 
 def check_launch_references(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.sources.pages import with_faults
+from tripyard.runtime import spread
+from tripyard.sources.pages import split_bodies
 
 
 def reliability(responses: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def reliability(responses: DataFrame) -> DataFrame:
         "num_malformed": "malformed_body",
     }
     per_url = (
-        with_faults(responses)
+        split_bodies(spread(responses))
         .groupBy("load_id", "resource", "url")
         .agg(
             F.count("*").alias("num_attempts"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import json_values as J
@@ -35,21 +35,23 @@ _PLACE = {
 
 def placed_scalars(records: DataFrame) -> DataFrame:
     """Every non-null scalar with the table, list positions and column that it belongs in."""
+
+    def typed(leaf: Column) -> Column:
+        text = F.try_variant_get(leaf, "$", "string")
+        return F.struct(J.json_type(leaf).alias("type"), text.alias("text"))
+
     origin = ["resource", "response_id", "record_index"]
-    scalars = (
-        leaves(records.select(*origin, "record"), "record", _PLACE)
-        .withColumn("type", J.json_type("leaf"))
-        .where("type is not null")
-    )
+    found = leaves(records.select(*origin, "record"), "record", _PLACE, typed)
+    scalars = found.select("*", "leaf.*").where("type is not null")
     return scalars.select(
         "response_id",
         "record_index",
         F.concat_ws(PATH_SEPARATOR, "resource", snake_case("table_keys")).alias("table_name"),
         F.coalesce("positions", F.lit("")).alias("list_path"),
         F.coalesce(snake_case("column_keys"), F.lit(UNNAMED_SCALAR)).alias("column_name"),
-        F.expr("if(type = 'string', string(leaf), null) as text_value"),
-        F.expr("if(type = 'number', double(leaf), null) as number_value"),
-        F.expr("if(type = 'boolean', boolean(leaf), null) as bool_value"),
+        F.expr("if(type = 'string', text, null) as text_value"),
+        F.expr("if(type = 'number', double(text), null) as number_value"),
+        F.expr("if(type = 'boolean', boolean(text), null) as bool_value"),
     )
 
 
@@ -73,7 +75,7 @@ def split_by_kind(records: DataFrame, kinds: Mapping[str, Sequence[str]]) -> Dat
     columns = (
         column
         for name, field_kinds in kinds.items()
-        for column in typed_columns("record", [(name,)], sibling_names(name, field_kinds))
+        for column in typed_columns("record", (name,), sibling_names(name, field_kinds))
     )
     return records.select("response_id", "record_index", *columns)
 

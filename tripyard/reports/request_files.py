@@ -15,6 +15,7 @@ from tripyard.functions.temporal import epoch_seconds, parse_iso_date
 from tripyard.functions.text import file_stem
 from tripyard.operators.ordering import first_per_group
 from tripyard.schemas import BOROUGHS
+from tripyard.sources.json_text import as_variant, sole_object
 
 REQUEST_KEY = ["filename", "mtime"]
 REQUEST_KEY_SCHEMA = "filename string, mtime timestamp_ntz"
@@ -82,8 +83,8 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
     """Add the fields of each request ``body``, or the ``reason`` why it cannot be served.
 
     ``request_filename`` is the body's ``filename`` if it has one, and otherwise the file's name.
+    A body that is too deep or too long for Spark's parser has no readable fields.
     """
-    J.allow_repeated_keys(documents.sparkSession)
 
     def text(key: str) -> Column:
         return J.as_string("document", key).alias(key)
@@ -94,7 +95,8 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
         name.alias("request_filename"), text("borough"), text("start_date"), text("end_date")
     )
     parsed = (
-        documents.withColumn("document", evaluated_once(J.parse_strict("body")))
+        documents.withColumn("object", evaluated_once(sole_object("body")))
+        .withColumn("document", evaluated_once(as_variant(F.col("object"))))
         .withColumn("written", evaluated_once(written))
         .select("*", "written.*")
     )
@@ -105,7 +107,7 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
         "end_date": parse_iso_date("end_date"),
     }
     reason = (
-        F.when(~J.is_object("document"), "bad_json")
+        F.when(F.isnull("object"), "bad_json")
         .when(F.concat(*fields).isNull(), "bad_field")
         .when(fields["start_date"].isNull() | fields["end_date"].isNull(), "bad_date")
         .when(~fields["borough"].isin(list(boroughs)), "bad_borough")

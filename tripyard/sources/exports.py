@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.runtime import spread
 from tripyard.schemas import RESPONSE_LOG, STORED_NAMES, TRIP_FILE
 
 SCHEMAS = {
@@ -74,8 +73,8 @@ class Exports:
         return self.table("raw_zones").withColumnsRenamed(names)
 
     def responses(self) -> DataFrame:
-        """The log of HTTP attempts, ready for parsing on all cores."""
-        return spread(self.table("api_responses"))
+        """The log of HTTP attempts."""
+        return self.table("api_responses")
 
     def collections(self) -> dict[str, DataFrame]:
         """The decoded launch, rocket and crew collections."""

@@ -8,56 +8,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import evaluated_once
-from tripyard.functions import json_values as J
 from tripyard.operators.ordering import first_per_group
+from tripyard.sources.json_text import as_variant, list_objects
 
 PAGE_KEY = ["load_id", "url"]
 PAGE_COLUMNS = ["load_id", "url", "resource", "response_id"]
+PARSED_PAGES = (
+    "load_id bigint, url string, resource string, response_id bigint, records array<struct<"
+    "record_index int, record variant, record_json string, key_order array<array<string>>>>, "
+    "unparsed array<int>"
+)
 
 
-def with_faults(responses: DataFrame) -> DataFrame:
-    """Add the ``fault`` that keeps a response from being a page, or null."""
-    J.allow_repeated_keys(responses.sparkSession)
+def split_bodies(responses: DataFrame) -> DataFrame:
+    """Add the ``objects`` in each body, or the ``fault`` that keeps it from being a page."""
+    objects = list_objects(F.when(F.col("status") == 200, F.col("body")))
     fault = (
         F.when(F.isnull("status"), "no_response")
         .when(F.col("status") != 200, "http_error")
-        .when(_parsed_body().isNull(), "malformed_body")
+        .when(F.isnull("objects"), "malformed_body")
     )
-    return responses.withColumn("fault", fault)
+    return responses.withColumn("objects", evaluated_once(objects)).withColumn("fault", fault)
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Keep the rows whose ``body`` is a JSON array, and add it as ``parsed``."""
-    J.allow_repeated_keys(responses.sparkSession)
-    parsed = evaluated_once(_parsed_body()).alias("parsed")
-    return responses.select(*PAGE_COLUMNS, "body", parsed).where("parsed is not null")
+def accepted_pages(split: DataFrame) -> DataFrame:
+    """Of :func:`split_bodies`, one page per load and url, despite retries and repeats."""
+    usable = split.where("fault is null").select(*PAGE_COLUMNS, "objects")
+    return first_per_group(usable, PAGE_KEY, ["response_id"])
 
 
-def accepted_pages(responses: DataFrame) -> DataFrame:
-    """One page per load and url that ever succeeded, despite retries and repeated deliveries."""
-    usable = parse_bodies(responses.where("status = 200"))
-    return first_per_group(usable, PAGE_KEY, ["response_id"])
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Accepted pages as :data:`PARSED_PAGES`: each record as a variant and as its source text.
+
+    A record that is too deep or too long for a variant has only its text, and its position is
+    listed in ``unparsed``.
+    """
+
+    def parsed(found: Column) -> Column:
+        return F.struct(
+            found["position"].alias("record_index"),
+            as_variant(found).alias("record"),
+            found["source"].alias("record_json"),
+            found["key_order"].alias("key_order"),
+        )
 
+    unparsed = F.filter("records", lambda item: item["record"].isNull())["record_index"]
+    records = F.transform("objects", parsed).alias("records")
+    return pages.select(*PAGE_COLUMNS, records).withColumn("unparsed", unparsed)
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record, as the variant ``record`` with its ``record_index`` in the page."""
-    elements = F.posexplode(J.unseal("parsed", "array<variant>")).alias("record_index", "record")
-    return pages.select("load_id", "resource", "response_id", elements).where(J.is_object("record"))
+
+def page_records(parsed_pages: DataFrame) -> DataFrame:
+    """One row per record, with its ``record_index`` in the page."""
+    return parsed_pages.select("load_id", "resource", "response_id", F.inline("records"))
 
 
 def response_records(responses: DataFrame) -> DataFrame:
-    """The records of all pages."""
-    return page_records(accepted_pages(responses))
+    """The records of all pages. Each use parses them anew, so land them if there are several."""
+    return page_records(parse_pages(accepted_pages(split_bodies(responses))))
 
 
 def url_outcomes(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each url that a load tried for a resource, with its attempts and whether it has a page."""
+    """Each url that a load tried for a resource, with its attempts and whether it has a page.
+
+    The columns of ``pages`` are added, so pass only those that are wanted.
+    """
     tried = responses.groupBy("load_id", "resource", "url").agg(
         F.count("*").alias("num_attempts"), F.max_by("status", "response_id").alias("last_status")
     )
-    found = pages.select(*PAGE_KEY, F.lit(True).alias("succeeded"))
+    found = pages.withColumn("succeeded", F.lit(True))
     return tried.join(found, PAGE_KEY, "left").fillna(False, ["succeeded"])
-
-
-def _parsed_body() -> Column:
-    return F.when(F.col("body").rlike(r"^\s*+\["), J.parse_sealed("body"))

@@ -1,15 +1,14 @@
 """Tables that follow a stream of HTTP responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.jobs.launches import PAYLOADS
 from tripyard.reports.changes import launch_fields
 from tripyard.reports.launches import payloads
-from tripyard.runtime import checkpoint
+from tripyard.runtime import stage
 from tripyard.sinks.dataset import Append, Dataset, Write
-from tripyard.sources.pages import PAGE_KEY, accepted_pages, page_records, with_faults
+from tripyard.sources.pages import PAGE_KEY, accepted_pages, page_records, parse_pages, split_bodies
 from tripyard.streaming.runner import commit_batches
 
 LAUNCHES = "launches"
@@ -24,13 +23,14 @@ def ingest_launch_pages(
 
     def writes_for(batch: DataFrame) -> dict[str, Write]:
         ingested = dataset.read(INGESTED_PAGES, "load_id bigint, url string")
-        pages = checkpoint(accepted_pages(batch).drop("body").join(ingested, PAGE_KEY, "left_anti"))
+        split = stage(split_bodies(batch))
+        pages = stage(parse_pages(accepted_pages(split).join(ingested, PAGE_KEY, "left_anti")))
         launches = launch_fields(page_records(pages))
         return {
-            LAUNCHES: Append(launches.withColumn("record", F.to_json("record")).drop("payloads")),
+            LAUNCHES: Append(launches.drop("record", "key_order", "payloads")),
             PAYLOADS: Append(payloads(launches, "load_id")),
-            INGESTED_PAGES: Append(pages.select(*PAGE_KEY)),
-            QUARANTINED_RESPONSES: Append(with_faults(batch).where("fault is not null")),
+            INGESTED_PAGES: Append(pages.select(*PAGE_KEY, "unparsed")),
+            QUARANTINED_RESPONSES: Append(split.where("fault is not null").drop("objects")),
         }
 
     return commit_batches(responses, dataset, "launch_pages", writes_for, interval)
