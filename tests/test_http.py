@@ -48,3 +48,11 @@ def test_every_attempt_at_a_page_is_logged(spark):
 def test_a_target_cannot_leave_its_folder(tmp_path, target):
     with pytest.raises(ValueError, match="outside the folder"):
         TaskFolder(tmp_path.as_uri()).write(target, [b""])
+
+
+def test_a_full_disk_is_not_mistaken_for_a_timeout():
+    def consume(_):
+        raise OSError("No space left on device")
+
+    with pytest.raises(OSError, match="No space"):
+        list(scripted_client({"a": [b"body"]}).get("a", consume))

@@ -3,6 +3,7 @@
 All files are made up for the tests, including the broken ones.
 """
 
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     frame,
+    physical_plan,
     raw_trip,
     reopened,
     stopped_before_commit,
@@ -95,6 +97,34 @@ def test_a_month_is_loaded_again_when_more_of_its_parts_arrive(landing, dataset)
         assert month_sizes(dataset) == {JANUARY: parts}
 
 
+def test_a_correction_of_the_same_size_is_loaded_and_a_reload_can_be_forced(landing, dataset):
+    part = Path(landing.folder.path) / trip_file_name(JANUARY) / "part-0.parquet"
+    part.parent.mkdir(parents=True)
+
+    def load(amount: float, mtime: int, force: bool = False) -> float:
+        pq.write_table(arrow_table([raw_trip(None, total_amount=amount)], TRIP_FILE), part)
+        os.utime(part, (mtime, mtime))
+        load_months(landing, dataset, [JANUARY], force=force)
+        return dataset.read(TRIPS).first().total_amount
+
+    assert [load(10.0, 1), load(99.0, 2), load(55.0, 2), load(55.0, 2, True)] == [10, 99, 99, 55]
+
+
+def test_a_delivery_counts_only_once_it_is_published(landing):
+    with stopped_before_commit():
+        deliver(landing, [raw_trip("2023-01-05")])
+    assert landing.trip_files() == {}
+    deliver(landing, [raw_trip("2023-02-05")])
+    assert list(landing.trip_files()) == [FEBRUARY]
+
+
+def test_months_with_one_schema_share_a_scan(landing, dataset, monkeypatch):
+    commits = []
+    monkeypatch.setattr(dataset, "commit", lambda writes, marks: commits.append(writes))
+    load_months(landing, dataset, deliver(landing, map(raw_trip, ["2023-01-05", "2023-02-05"])))
+    assert physical_plan(commits[0][TRIPS].rows).count("ReadSchema") == 1
+
+
 def test_a_drifted_file_is_conformed_by_name_without_changing_values(landing, dataset):
     usual = arrow_table([raw_trip(None)] * 4, TRIP_FILE)
     drifted = {name.upper(): usual[name] for name in reversed(usual.column_names)} | {
@@ -133,6 +163,12 @@ def test_a_zone_file_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp
         read_zone_file(spark, str(file))
 
 
+def test_a_repeated_header_is_a_reject(spark, tmp_path):
+    header, file = "zone,the_geom,borough,LocationID", tmp_path / "zones.csv"
+    file.write_text(f"{header}\nA,,Bronx,7\n{header}\n")
+    assert tuples(read_zone_file(spark, str(file)).rejected) == [(header, "bad_zone_id")]
+
+
 def test_a_stopped_monthly_refresh_resumes(spark, odd_dir, landing, dataset):
     exports = Exports(spark, odd_dir)
     for name in ("raw_trips", "reissued_trips"):
@@ -168,6 +204,12 @@ def test_fractions_add_up_exactly_before_truncation(spark, dataset):
     assert tuples(summary) == [("2023-01-01", 10, 0.12, 10.0, 1)]
 
 
+def test_a_sum_beyond_64_bits_is_null_and_an_empty_week_zero(spark, dataset):
+    trips = trips_frame(spark, [raw_trip("2023-01-02", passenger_count=1e30)])
+    summary = weekly.update_weeks(trips, dataset, CALENDAR.weeks()[:2])
+    assert_same_rows(summary.select("num_trips", "passenger_count"), [(1, None), (0, 0)])
+
+
 def test_only_changed_weeks_are_written_again(spark, dataset):
     first, second = weeks = CALENDAR.weeks()[:2]
     stale = [(week.isoformat(), 99, 0.0, 0.0, 0) for week in weeks]

@@ -1,6 +1,7 @@
 """Listings and small control files on any file system that the session can reach."""
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -32,19 +33,26 @@ class Folder:
         """The size of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._resolve(name)).getLength()
 
-    def signature(self, name: str) -> str:
-        """A text that changes when a file is rewritten or a folder's content grows or shrinks."""
-        status = self._fs.getFileStatus(self._resolve(name))
-        # Object stores make up a folder's modification time.
-        modified = status.getModificationTime() if status.isFile() else 0
-        return f"{name}:{self.total_bytes(name)}:{modified}"
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._resolve(name))
+
+    def create(self) -> None:
+        """Make the folder unless it is there."""
+        self._fs.mkdirs(self._resolve(""))
 
-    def rename(self, source: str, target: str) -> None:
-        """Give a file or folder a name that is still free."""
-        if self._fs.exists(self._resolve(target)):
-            raise FileExistsError(f"{self.path}/{target}")
-        if not self._fs.rename(self._resolve(source), self._resolve(target)):
-            raise OSError(f"Could not rename {source} to {target} in {self.path}")
+    def signature(self, name: str) -> str:
+        """A digest of the name, size and modification time of a file or of all in a folder."""
+        parts, pending = [], [name]
+        while pending:
+            parent = pending.pop()
+            for status in self._fs.listStatus(self._resolve(parent)):
+                place = f"{parent}/{status.getPath().getName()}"
+                if status.isFile():
+                    parts.append((place, status.getLen(), status.getModificationTime()))
+                else:
+                    pending.append(place)
+        return sha256(repr(sorted(parts)).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -62,4 +70,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        if not self._fs.rename(self._resolve(draft), self._resolve(name)):
+            raise OSError(f"Could not create {name} in {self.path}")

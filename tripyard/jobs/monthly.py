@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripyard.jobs.trips import TRIPS, load_months, months_of
-from tripyard.jobs.zones import publish_map_layer, publish_zone_stats, replace_zones
+from tripyard.jobs.weekly import publish_summary, update_weeks
+from tripyard.jobs.zones import (
+    ZONES,
+    publish_map_layer,
+    publish_stats_file,
+    publish_zone_stats,
+    replace_zones,
+)
 from tripyard.periods import DateRange
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset
@@ -27,10 +34,10 @@ def download_sources(
     files = [(trips_url.replace("{month}", month), trip_file_name(month)) for month in months]
     files.append((zones_url, ZONE_FILE_NAME))
     manifest = landing.spark.createDataFrame(files, "url string, target string")
-    draft = landing.new_draft()
-    report = checkpoint(download(manifest, draft.path, client))
-    if draft.names():
-        landing.publish(draft)
+    delivery = landing.new_delivery()
+    report = checkpoint(download(manifest, delivery.path, client))
+    if delivery.names():
+        landing.publish(delivery)
     return report
 
 
@@ -51,3 +58,24 @@ def refresh(
     stats = publish_zone_stats(dataset.read(TRIPS), zones, dataset, borough)
     publish_map_layer(dataset)
     return stats
+
+
+def backfill(
+    landing: Landing,
+    dataset: Dataset,
+    months: Sequence[str],
+    calendar: DateRange,
+    borough: str,
+    summary_path: str,
+    stats_path: str,
+) -> None:
+    """Reload the months even if their files look unchanged, then publish the calendar's weekly CSV
+    and the borough's GeoJSON at the two paths. The zones must be loaded already.
+
+    Each path always holds a whole file: the old one until the new one is complete.
+    """
+    load_months(landing, dataset, months, force=True)
+    update_weeks(dataset.read(TRIPS), dataset, calendar.weeks())
+    publish_zone_stats(dataset.read(TRIPS), dataset.read(ZONES), dataset, borough)
+    publish_summary(dataset, summary_path)
+    publish_stats_file(dataset, stats_path)

@@ -1,8 +1,9 @@
 """Loading monthly trip files, and storing checked copies of the trips."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -10,16 +11,18 @@ from tripyard.operators.conform import conform
 from tripyard.operators.merging import union_all
 from tripyard.periods import DateRange
 from tripyard.reports.estimates import daily_route_sketches
+from tripyard.reports.imputation import fill_measures
 from tripyard.reports.quality import distinct_trips, with_verdicts
-from tripyard.runtime import empty_frame
+from tripyard.runtime import empty_frame, map_concurrently
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions
-from tripyard.sources.landing import LandedFile, Landing
+from tripyard.sources.landing import Landing, with_file_month
 
 TRIPS = "trips"
 REJECTED_TRIPS = "rejected_trips"
 CLEAN_TRIPS = "clean_trips"
 QUARANTINED_TRIPS = "quarantined_trips"
 DISTINCT_TRIPS = "distinct_trips"
+COMPLETED_TRIPS = "completed_trips"
 ROUTE_SKETCHES = "route_sketches"
 
 _MONTH = schemas.MONTH_COLUMN.name
@@ -31,41 +34,35 @@ def months_of(dates: DateRange) -> list[str]:
     return [f"{month:%Y-%m}" for month in dates.months()]
 
 
-def unloaded_files(landing: Landing, dataset: Dataset) -> dict[str, LandedFile]:
-    """The months whose newest file is not the one in the trips table."""
-    loaded = dataset.marks.get(_LOADED_FILES, {})
-    files = landing.trip_files()
-    return {month: file for month, file in files.items() if loaded.get(month) != file.signature}
-
-
 def load_months(
-    landing: Landing, dataset: Dataset, months: Iterable[str], file_schema: str | None = None
+    landing: Landing,
+    dataset: Dataset,
+    months: Iterable[str],
+    file_schema: str | None = None,
+    force: bool = False,
 ) -> list[str]:
     """Replace the months' rows in the trips table by their newest files, creating it if absent.
 
     Rows are tagged with their file's month, and those that do not fit go to the rejects. An empty
-    file empties its month. Returns the months that were not up to date already.
+    file empties its month. Unless ``force`` is set, a month is skipped if all parts of its file
+    have the name, size and modification time that they were loaded with. Returns the other months.
 
-    Publishers change types, order and case from file to file, so each is read with its own schema
-    unless ``file_schema`` declares one for all.
+    Publishers change types, order and case from file to file, so each file's schema is looked up
+    unless ``file_schema`` declares one for all. Files with the same schema share one scan.
     """
     months = set(months)
-    missing = months - landing.trip_files().keys()
-    if missing:
+    files = landing.trip_files(months)
+    if missing := months - files.keys():
         raise FileNotFoundError(f"No trip file for {sorted(missing)} in {landing.folder.path}")
-    files = unloaded_files(landing, dataset)
-    due = sorted(months & files.keys())
+    loaded = dataset.marks.get(_LOADED_FILES, {})
+    due = sorted(month for month in months if force or loaded.get(month) != files[month].signature)
     if not due:
         create_trips_table(dataset)
         return []
 
-    accepted, rejected = [], []
-    for month in due:
-        rows = dataset.spark.read.load(files[month].path, "parquet", file_schema)
-        screened = conform(rows, schemas.TRIP_COLUMNS)
-        accepted.append(screened.accepted.withColumn(_MONTH, F.lit(month)))
-        rejected.append(screened.rejected.withColumn(_MONTH, F.lit(month)))
-
+    scans = _scans(dataset.spark, [files[month].path for month in due], file_schema)
+    columns = (*schemas.TRIP_COLUMNS, schemas.MONTH_COLUMN)
+    accepted, rejected = zip(*(conform(rows, columns) for rows in scans))
     # In time order, a few stray trips cannot keep Parquet from skipping the rest of a file.
     trips = union_all(accepted).sortWithinPartitions(_MONTH, "pickup_datetime")
     signatures = {month: files[month].signature for month in due}
@@ -74,7 +71,7 @@ def load_months(
             TRIPS: ReplacePartitions(trips, _MONTH, partitions=due),
             REJECTED_TRIPS: ReplacePartitions(union_all(rejected), _MONTH, partitions=due),
         },
-        {_LOADED_FILES: dataset.marks.get(_LOADED_FILES, {}) | signatures},
+        {_LOADED_FILES: loaded | signatures},
     )
     return due
 
@@ -108,9 +105,29 @@ def deduplicate(trips: DataFrame, dataset: Dataset) -> DataFrame:
     return dataset.read(DISTINCT_TRIPS)
 
 
+def complete(trips: DataFrame, dataset: Dataset) -> DataFrame:
+    """Store and return the trips with their missing measures filled and marked."""
+    dataset.commit({COMPLETED_TRIPS: Replace(fill_measures(trips))})
+    return dataset.read(COMPLETED_TRIPS)
+
+
 def sketch_routes(trips: DataFrame, dataset: Dataset, dates: DateRange) -> DataFrame:
     """Rebuild the stored route sketches of the given days, and return those of all days."""
     fresh = daily_route_sketches(trips, dates)
     kept = dataset.read(ROUTE_SKETCHES, fresh.schema).where(~dates.contains("day"))
     dataset.commit({ROUTE_SKETCHES: Replace(kept.unionByName(fresh))})
     return dataset.read(ROUTE_SKETCHES)
+
+
+def _scans(spark: SparkSession, paths: list[str], file_schema: str | None) -> Iterator[DataFrame]:
+    """One scan for each schema among the files, with every row's month."""
+
+    def schema_of(path: str) -> str:
+        return file_schema or spark.read.parquet(path).schema.toDDL()
+
+    alike = defaultdict(list)
+    for path, schema in zip(paths, map_concurrently(spark, schema_of, paths)):
+        alike[schema].append(path)
+    for schema, group in alike.items():
+        rows = spark.read.load(group, "parquet", schema, recursiveFileLookup=True)
+        yield with_file_month(rows, schemas.MONTH_COLUMN.source)

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.operators.joins import lookup_join
 from tripyard.operators.merging import differing_groups, upsert
-from tripyard.reports.quality import file_months
 from tripyard.reports.weekly import SUMMARY_SCHEMA, in_weeks, weekly_summary
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset, Replace
-from tripyard.sinks.formats import FORMATS
+from tripyard.sinks.formats import FORMATS, publish_csv
 
 WEEKLY_SUMMARY = "weekly_summary"
 
@@ -26,6 +26,11 @@ def read_summary(dataset: Dataset) -> DataFrame:
     return dataset.read(WEEKLY_SUMMARY, SUMMARY_SCHEMA)
 
 
+def publish_summary(dataset: Dataset, path: str) -> None:
+    """Replace the file at ``path`` by the stored summary as one CSV, sorted by period."""
+    publish_csv(read_summary(dataset), [F.asc_nulls_last("period")], path)
+
+
 def adopt_summary(path: str, dataset: Dataset) -> None:
     """Start from a summary CSV that was kept elsewhere, unless the dataset has a summary."""
     if WEEKLY_SUMMARY not in dataset.tables:
@@ -44,8 +49,12 @@ def update_weeks(trips: DataFrame, dataset: Dataset, weeks: Sequence[date]) -> D
 
 def split_by_reissue(trips: DataFrame, reissued: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trips of the file months that ``reissued`` replaces, and those of all other months."""
-    is_replaced = F.col("partition_date").isin(file_months(reissued))
-    return trips.where(is_replaced), trips.where(~is_replaced)
+    months = checkpoint(reissued.select("partition_date").distinct())
+    replaced, kept = (
+        lookup_join(trips, months, "partition_date", how).select(trips.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return replaced, kept
 
 
 def update_changed_weeks(

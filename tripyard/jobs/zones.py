@@ -8,7 +8,7 @@ from tripyard.operators.conform import Screened
 from tripyard.reports.zones import borough_zone_stats, map_features
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Dataset, Replace
-from tripyard.sinks.geojson import feature_collections
+from tripyard.sinks.geojson import feature_collections, publish_collection
 from tripyard.sources.csv_files import read_csv_by_header
 from tripyard.sources.geojson import read_features
 from tripyard.sources.landing import Landing
@@ -79,6 +79,11 @@ def publish_zone_stats(
     return dataset.read(ZONE_STATS)
 
 
+def publish_stats_file(dataset: Dataset, path: str) -> None:
+    """Replace the file at ``path`` by the stored statistics as one GeoJSON collection."""
+    publish_collection(_screen_shapes(dataset.read(ZONE_STATS)).accepted, path)
+
+
 def publish_map_layer(dataset: Dataset) -> DataFrame:
     """Turn the published statistics into the map's GeoJSON, and return its features."""
     stats = read_features(dataset.spark, dataset.folders(ZONE_STATS_FEATURES), _STATS_PROPERTIES)

@@ -1,16 +1,26 @@
 """Getting trips and zones from landed files into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.jobs import monthly
 from tripyard.jobs.trips import TRIPS, load_months, months_of
 from tripyard.jobs.zones import ZONES, replace_zones
+from tripyard.operators.merging import union_all
 from tripyard.plans import CALENDAR, MAP_BOROUGH, new_dataset, new_landing
+from tripyard.reports.weekly import SUMMARY_SCHEMA
+from tripyard.runtime import checkpoint, scratch_folder
 from tripyard.schemas import TRIP_FILE
 from tripyard.sinks.dataset import Replace
+from tripyard.sinks.formats import FORMATS
 from tripyard.sources.exports import Exports
+from tripyard.sources.geojson import read_features
 from tripyard.streaming.trips import load_arriving_months
 
+# The names of the files that spreadsheets and the web map open.
+SUMMARY_FILE = "trips_by_week.csv"
+STATS_FILE = "manhattan_stats.geojson"
+
 
 def load_monthly_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the monthly trip files and load the calendar's months into the typed trips table."""
@@ -57,3 +67,26 @@ def monthly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing.deliver_trips(exports.table("reissued_trips"))
     landing.deliver_zones(exports.table("zone_csv_lines"))
     return monthly.refresh(landing, dataset, CALENDAR, MAP_BOROUGH, TRIP_FILE)
+
+
+def backfill_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the months and then their reissues, and read both published files after each run."""
+    exports, public = Exports(spark, sf_dir), scratch_folder(spark, "public")
+    landing, dataset = new_landing(spark), new_dataset(spark, "taxi")
+    dataset.commit({ZONES: Replace(exports.zones())})
+    paths, runs = (f"{public}/{SUMMARY_FILE}", f"{public}/{STATS_FILE}"), []
+    for delivery, expected in {"raw_trips": months_of(CALENDAR), "reissued_trips": []}.items():
+        delivered = landing.deliver_trips(exports.table(delivery), expected)
+        months = [month for month in months_of(CALENDAR) if month in delivered]
+        monthly.backfill(landing, dataset, months, CALENDAR, MAP_BOROUGH, *paths)
+        rows = _published_rows(spark, *paths).select(F.lit(len(runs) + 1).alias("run_no"), "*")
+        runs.append(checkpoint(rows))
+    return union_all(runs)
+
+
+def _published_rows(spark: SparkSession, summary_path: str, stats_path: str) -> DataFrame:
+    weeks = FORMATS["csv"].reader(spark, SUMMARY_SCHEMA).load(summary_path)
+    zones = read_features(spark, stats_path, "zone string, num_trips bigint")
+    return weeks.selectExpr(
+        f"'{SUMMARY_FILE}' as file_name", "period as label", "num_trips", "total_amount"
+    ).union(zones.selectExpr(f"'{STATS_FILE}'", "zone", "num_trips", "null"))

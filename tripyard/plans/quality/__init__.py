@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.jobs.trips import deduplicate, quarantine
+from tripyard.jobs.trips import complete, deduplicate, quarantine
 from tripyard.jobs.weekly import split_by_reissue
 from tripyard.operators.merging import row_differences
 from tripyard.plans import new_dataset
@@ -41,6 +41,12 @@ def match_refunds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.refund_matches(Exports(spark, sf_dir).trips()).withColumnsRenamed(SOURCE_NAMES)
 
 
+def fill_missing_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill missing distances, amounts and passenger counts with the route's median, marked so."""
+    trips = complete(Exports(spark, sf_dir).trips(), new_dataset(spark, "completed"))
+    return trips.withColumnsRenamed(SOURCE_NAMES)
+
+
 def trip_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile every column of every monthly file, to see drift before loading."""
     return quality.column_profile(Exports(spark, sf_dir).table("raw_trips"), "file_month")

@@ -57,11 +57,10 @@ def week_totals(trips: DataFrame, weeks: Sequence[date]) -> DataFrame:
 def weekly_summary(trips: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """One summary row for each of the weeks, with zeros where there were no trips."""
     periods = calendar_table(trips.sparkSession, sorted(set(weeks)), "week")
-    return (
-        periods.selectExpr("string(week) as period")
-        .join(week_totals(trips, weeks), "period", "left")
-        .fillna(0)
-    )
+    totals = week_totals(trips, weeks)
+    joined = periods.selectExpr("string(week) as period").join(totals, "period", "left")
+    figures = (f"if(num_trips is null, 0, {name}) as {name}" for name in totals.columns[1:])
+    return joined.selectExpr("period", *figures)
 
 
 def net_revenue(trips: DataFrame, calendar: DateRange) -> DataFrame:

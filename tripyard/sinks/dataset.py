@@ -33,7 +33,7 @@ from tripyard.sinks.formats import FORMATS
 
 logger = logging.getLogger(__name__)
 
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,7 @@ def partition_folders(folder: Folder, column: str) -> dict[str, str]:
         for name in folder.names()
         if name.startswith(f"{column}=")
     }
-    return {name: "" if value == _BLANK_PARTITION else value for name, value in values.items()}
+    return {name: "" if value == BLANK_PARTITION else value for name, value in values.items()}
 
 
 def _widen(stored: StructType, incoming: StructType) -> StructType:

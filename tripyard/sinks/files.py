@@ -4,12 +4,13 @@ import hashlib
 import io
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 
 from tripyard.filesystem import Folder
+from tripyard.functions import ColumnOrName
 
 CHUNK_BYTES = 1 << 20
 
@@ -46,6 +47,11 @@ class TaskFolder:
         stream = self._fs.open_input_stream(self._path(name), compression=None)
         return io.BufferedReader(stream, CHUNK_BYTES)
 
+    def modification_times(self) -> dict[str, int]:
+        """The files directly in the folder, each with its last change in epoch nanoseconds."""
+        entries = self._fs.get_file_info(fs.FileSelector(self._root))
+        return {entry.base_name: entry.mtime_ns for entry in entries if entry.is_file}
+
     def describe(self, name: str) -> dict[str, int | str | None]:
         """``num_bytes`` and ``sha256`` of a file as it lies there; both None if it is missing."""
         info = self._fs.get_file_info(self._path(name))
@@ -66,3 +72,31 @@ def write_files(files: DataFrame, folder: str) -> None:
             destination.write(target, [content])
 
     files.select("target", files["content"].cast("binary")).foreachPartition(write_partition)
+
+
+def write_single_file(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    path: str,
+    head: str = "",
+    separator: str = "",
+    tail: str = "",
+) -> None:
+    """Replace the file at ``path`` by the rows' ``text`` in order. It is never seen half written.
+
+    A file has one writer, which streams the rows, so this suits summaries rather than facts.
+    """
+    folder, name = posixpath.split(path)
+    uri = Folder(rows.sparkSession, folder or ".").uri
+
+    def pieces(rows: Iterator[Row]) -> Iterator[str]:
+        yield head
+        for number, text in enumerate(row.text for row in rows if row.text is not None):
+            yield separator + text if number else text
+        yield tail
+
+    # The row of nulls makes sure that there is a task to write the file.
+    padded = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
+    padded.repartition(1).sortWithinPartitions(*order).select("text").foreachPartition(
+        lambda rows: TaskFolder(uri).write(name, map(str.encode, pieces(rows)))
+    )

@@ -1,11 +1,15 @@
 """File formats, each with the options under which it reads back exactly what was written."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.functions import ColumnOrName
+from tripyard.sinks.files import write_single_file
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -22,15 +26,29 @@ class FileFormat:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that refuses to touch an existing folder."""
         options = dict(self.write_options)
+        if self.source == "csv":
+            rows = rows.select(*_csv_columns(rows))
         for name, data_type in rows.dtypes:
-            if (self.source, data_type) == ("csv", "double"):
-                rows = rows.withColumn(name, _without_exponent(rows[name]))
-            elif (self.source, data_type) == ("parquet", "timestamp_ntz"):
+            if (self.source, data_type) == ("parquet", "timestamp_ntz"):
                 # Times rarely repeat, so a dictionary of them is built only to be thrown away.
                 options[f"parquet.enable.dictionary#{name}"] = "false"
         return rows.write.format(self.source).options(**options)
 
 
+def publish_csv(rows: DataFrame, order: Sequence[ColumnOrName], path: str) -> None:
+    """Replace the file at ``path`` by a summary as sorted CSV with a header."""
+    line = F.to_csv(F.struct(*_csv_columns(rows)), FORMATS["csv"].write_options)
+    lines = rows.withColumn("text", F.concat(line, F.lit("\n")))
+    write_single_file(lines, order, path, head=",".join(rows.columns) + "\n")
+
+
+def _csv_columns(rows: DataFrame) -> list[Column]:
+    return [
+        _without_exponent(rows[name]).alias(name) if data_type == "double" else rows[name]
+        for name, data_type in rows.dtypes
+    ]
+
+
 def _without_exponent(number: Column) -> Column:
     """``18495110.72`` where Spark would write ``1.849511072E7``, unless that changes the value."""
     fixed = number.try_cast("decimal(18,2)")

@@ -1,10 +1,11 @@
 """Tables with shapes, written as GeoJSON FeatureCollection files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.geometry import all_points, to_geojson
 from tripyard.sinks.dataset import Replace
+from tripyard.sinks.files import write_single_file
 
 POINTS_PER_FILE = 250_000
 
@@ -17,17 +18,10 @@ def feature_collections(
     A collection is one JSON document, which readers hold in memory. Every task therefore starts a
     new file after about ``points_per_file`` points. An empty table gives one empty collection.
     """
-    properties = [name for name in features.columns if name not in ("shape", id_column)]
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        *([F.col(id_column).alias("id")] if id_column else []),
-        F.struct(*properties).alias("properties"),
-        to_geojson("shape").alias("geometry"),
-    )
     sized = features.select(
         F.spark_partition_id().alias("task"),
         F.coalesce(F.array_size(all_points("shape")), F.lit(1)).alias("points"),
-        feature.alias("feature"),
+        _feature(features, id_column).alias("feature"),
     )
     first_file = features.sparkSession.sql("select 0 as task, 0 as points")
     so_far = Window.partitionBy("task").orderBy("points").rowsBetween(Window.unboundedPreceding, 0)
@@ -40,3 +34,20 @@ def feature_collections(
         .select(F.lit("FeatureCollection").alias("type"), "features")
     )
     return Replace(collections, file_format="geojson")
+
+
+def publish_collection(features: DataFrame, path: str) -> None:
+    """Replace the file at ``path`` by one collection of all features, for a map to open."""
+    text = F.to_json(_feature(features, None), {"ignoreNullFields": "false"}).alias("text")
+    head = '{"type":"FeatureCollection","features":[\n'
+    write_single_file(features.select(text), ["text"], path, head, separator=",\n", tail="\n]}\n")
+
+
+def _feature(features: DataFrame, id_column: str | None) -> Column:
+    properties = [name for name in features.columns if name not in ("shape", id_column)]
+    return F.struct(
+        F.lit("Feature").alias("type"),
+        *([F.col(id_column).alias("id")] if id_column else []),
+        F.struct(*properties).alias("properties"),
+        to_geojson("shape").alias("geometry"),
+    )

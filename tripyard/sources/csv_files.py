@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tripyard.functions import evaluated_once
 from tripyard.functions.text import csv_fields
 
+_PLACE_TYPES = ("string", "bigint", "bigint")
+
 
 def read_csv_by_header(
     spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str] = ()
@@ -16,7 +18,7 @@ def read_csv_by_header(
     """The named fields of each line as text, with the ``line`` and a ``reason`` if it is broken.
 
     ``path`` is a file, or a folder of parts of which the first starts with the header. Fields may
-    not span lines. Blank lines and repeats of the header are skipped.
+    not span lines. Blank lines are skipped.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -24,8 +26,8 @@ def read_csv_by_header(
             "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
         ).alias("place"),
     )
-    header = lines.select(F.min_by("line", "place")).collect()[0][0] or ""
-    names = [name.lower() for name in next(csv.reader([header]))]
+    header, place = lines.select(F.min_by("line", "place"), F.min("place")).collect()[0]
+    names = [name.lower() for name in next(csv.reader([header or ""]))]
     missing = [name for name in required if name.lower() not in names]
     if missing:
         raise ValueError(f"The header of {path} lacks {missing}.")
@@ -34,11 +36,12 @@ def read_csv_by_header(
         position = names.index(name.lower()) if name.lower() in names else -1
         return F.get("fields", position).alias(name)
 
+    header_place = (F.lit(part).cast(kind) for part, kind in zip(place, _PLACE_TYPES))
     reason = F.when(F.isnull("fields"), "bad_quoting").when(
         F.size("fields") != len(names), "bad_field_count"
     )
     return (
-        lines.where(~F.col("line").isin("", header))
+        lines.where((F.col("line") != "") & (F.col("place") != F.struct(*header_place)))
         .select("line", evaluated_once(csv_fields("line")).alias("fields"))
         .select(*map(field, [*required, *optional]), "line", reason.alias("reason"))
     )

@@ -7,6 +7,7 @@ Both functions fetch again whenever their result is evaluated, so store it befor
 
 import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException, IncompleteRead
@@ -40,17 +41,20 @@ class Client:
     opener: Callable = urlopen
 
     def get(self, url: str, consume: Callable[[Iterator[bytes]], bytes | None]) -> Iterator[tuple]:
-        """Yield each attempt's status and what ``consume`` made of a successful body."""
+        """Yield each attempt's status and what ``consume`` made of a successful body.
+
+        An error of ``consume`` itself, such as a full disk, is no failed attempt and is raised.
+        """
         for attempt in range(self.attempts):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
             try:
-                with self.opener(url, timeout=self.timeout_seconds) as response:
+                with _network_errors():
+                    response = self.opener(url, timeout=self.timeout_seconds)
+                with response:
                     status = response.status or 200
                     result = consume(_chunks(response)) if status == 200 else None
-            except HTTPError as error:
-                status, result = error.code, None
-            except (OSError, HTTPException):
-                status, result = None, None
+            except _FailedAttempt as failure:
+                status, result = failure.status, None
             yield status, result
             if status not in _RETRYABLE:
                 return
@@ -102,9 +106,23 @@ def _for_each_url(
     return flat_map_records(manifest.repartition(client.connections), fetch, schema, 16)
 
 
+class _FailedAttempt(Exception):
+    def __init__(self, status: int | None) -> None:
+        self.status = status
+
+
+@contextmanager
+def _network_errors() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, HTTPException) as error:
+        raise _FailedAttempt(error.code if isinstance(error, HTTPError) else None) from error
+
+
 def _chunks(response) -> Iterator[bytes]:
-    while chunk := response.read(CHUNK_BYTES):
-        yield chunk
-    # Reading in chunks ends quietly when a connection drops before the announced length.
-    if getattr(response, "length", None):
-        raise IncompleteRead(b"", response.length)
+    with _network_errors():
+        while chunk := response.read(CHUNK_BYTES):
+            yield chunk
+        # Reading in chunks ends quietly when a connection drops before the announced length.
+        if getattr(response, "length", None):
+            raise IncompleteRead(b"", response.length)

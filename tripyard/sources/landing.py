@@ -1,26 +1,28 @@
 """The landing folder, where monthly trip files and the zones CSV arrive.
 
-Files lie directly in the folder or in *deliveries*: subfolders named ``delivery-...``, of which the
-last by name wins. A large "file" may be a folder of parts::
+Files lie directly in the folder or in *deliveries*: subfolders named ``delivery-<number>...``, of
+which the last by name wins. A delivery counts once it holds the marker file ``PUBLISHED``, so data
+is written to its final place and never renamed. A large "file" may be a folder of parts::
 
     landing/taxi_trips_2023-01.parquet
-    landing/delivery-000002/taxi_trips_2023-02.parquet/part-00000....parquet
-    landing/delivery-000003/taxi_zones.csv
+    landing/delivery-000002-5b1f09ce/file_month=2023-02/part-00000....parquet
+    landing/delivery-000002-5b1f09ce/PUBLISHED
 
 A republished month thus gets a new path, which streams notice, and nothing is overwritten.
 """
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.filesystem import Folder
-from tripyard.schemas import MONTH_COLUMN, TRIP_FILE
-from tripyard.sinks.dataset import partition_folders
+from tripyard.schemas import MONTH_COLUMN
+from tripyard.sinks.dataset import BLANK_PARTITION, partition_folders
 from tripyard.sinks.formats import FORMATS
 
 # The names under which the publisher's files are landed.
@@ -28,7 +30,10 @@ TRIP_FILE_NAME = "taxi_trips_{month}.parquet"
 ZONE_FILE_NAME = "taxi_zones.csv"
 
 _DELIVERY = "delivery-"
-_TRIP_FILE_PATTERN = "([^/]*)".join(map(re.escape, TRIP_FILE_NAME.split("{month}")))
+_MARKER = "PUBLISHED"
+# Finds the escaped month in the publisher's name for a file, or in Spark's name for its folder.
+_MONTH = rf"(?:^|/)(?:taxi_trips_(?=[^/]*\.parquet(?:/|$))|{MONTH_COLUMN.source}=)([^/]*)"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class LandedFile(NamedTuple):
@@ -43,6 +48,18 @@ def trip_file_name(month: str) -> str:
     return TRIP_FILE_NAME.format(month=quote(month, safe=""))
 
 
+def with_file_month(rows: DataFrame, name: str) -> DataFrame:
+    """Add the month of the landed file that each row was read from; null for any other file."""
+    tail = F.substring_index("_metadata.file_path", "/", -2)
+    found = F.regexp_extract_all(tail, F.lit(_MONTH))
+    escaped = F.col(name)
+    # A month is escaped once in the name of its file and once more in that file's URI.
+    decoded = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+    month = F.when(escaped == BLANK_PARTITION, "").when(escaped.contains("%"), decoded)
+    named = rows.withColumn(name, F.substring_index(F.get(found, 0), ".parquet", 1))
+    return named.withColumn(name, month.otherwise(escaped))
+
+
 class Landing:
     """Finds, streams and delivers the files under ``root``."""
 
@@ -50,74 +67,79 @@ class Landing:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def trip_files(self) -> dict[str, LandedFile]:
-        """The newest file of every month."""
-        return {
-            unquote(match[1]): self._describe(place)
-            for name, place in self._newest().items()
-            if (match := re.fullmatch(_TRIP_FILE_PATTERN, name))
+    def trip_files(self, months: Collection[str] | None = None) -> dict[str, LandedFile]:
+        """The newest file of those ``months`` that have one, or of every month."""
+        places = {
+            unquote(match[1].removesuffix(".parquet")).replace(BLANK_PARTITION, ""): place
+            for name, place in self._published()
+            if (match := re.match(_MONTH, name))
         }
+        wanted = places if months is None else places.keys() & months
+        return {month: self._describe(places[month]) for month in wanted}
 
     def zone_file(self) -> LandedFile:
         """The newest zones CSV."""
-        place = self._newest().get(ZONE_FILE_NAME)
+        place = dict(self._published()).get(ZONE_FILE_NAME)
         if place is None:
             raise FileNotFoundError(f"No {ZONE_FILE_NAME} in {self.folder.path}")
         return self._describe(place)
 
-    def trip_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of trip files as they arrive, with the ``file_month`` from each file's name."""
-        reader = self.spark.readStream.schema(TRIP_FILE)
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the ``file_month`` of each trip file that appears, and of a null for each
+        delivery that is published. No file is opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         any_month = TRIP_FILE_NAME.format(month="*")
-        rows = reader.parquet(f"{self.folder.path}/{{{any_month},{_DELIVERY}*/{any_month}}}")
-        # The month is escaped once in the file's name and once more in its URI.
-        escaped = f"regexp_extract(_metadata.file_path, r'.*/{_TRIP_FILE_PATTERN}', 1)"
-        return rows.selectExpr("*", f"url_decode(url_decode({escaped})) as {MONTH_COLUMN.source}")
+        delivered = (any_month, f"{MONTH_COLUMN.source}=*", _MARKER)
+        patterns = ",".join([any_month, *(f"{_DELIVERY}*/{name}" for name in delivered)])
+        files = reader.load(f"{self.folder.path}/{{{patterns}}}")
+        return with_file_month(files, MONTH_COLUMN.source).select(MONTH_COLUMN.source)
 
     def deliver_trips(self, raw_trips: DataFrame, months: Iterable[str] = ()) -> list[str]:
         """Land one file per ``file_month`` in a single pass, and return the months delivered.
 
         Each of ``months`` gets a file even if it has no rows.
         """
-        draft = self.new_draft()
-        FORMATS["parquet"].writer(raw_trips).save(draft.path, partitionBy=MONTH_COLUMN.source)
-        written = partition_folders(draft, MONTH_COLUMN.source)
-        for subfolder, month in written.items():
-            draft.rename(subfolder, trip_file_name(month))
-        empty = set(months) - set(written.values())
+        delivery = self.new_delivery()
+        FORMATS["parquet"].writer(raw_trips).save(delivery.path, partitionBy=MONTH_COLUMN.source)
+        written = set(partition_folders(delivery, MONTH_COLUMN.source).values())
+        empty = set(months) - written
         for month in empty:
             no_rows = raw_trips.drop(MONTH_COLUMN.source).limit(0)
-            no_rows.write.parquet(f"{draft.path}/{trip_file_name(month)}")
-        self.publish(draft)
-        return sorted({*written.values(), *empty})
+            no_rows.write.parquet(f"{delivery.path}/{trip_file_name(month)}")
+        self.publish(delivery)
+        return sorted(written | empty)
 
     def deliver_zones(self, lines: DataFrame) -> None:
         """Land the zones CSV from its ``(line_no, line)`` rows."""
-        draft = self.new_draft()
-        lines.orderBy("line_no").select("line").write.text(f"{draft.path}/{ZONE_FILE_NAME}")
-        self.publish(draft)
+        delivery = self.new_delivery()
+        lines.orderBy("line_no").select("line").write.text(f"{delivery.path}/{ZONE_FILE_NAME}")
+        self.publish(delivery)
 
-    def new_draft(self) -> Folder:
-        """A folder to fill with files, unseen by readers until :meth:`publish`."""
-        return Folder(self.spark, f"{self.folder.path}/draft-{uuid.uuid4().hex}")
+    def new_delivery(self) -> Folder:
+        """A folder to fill with files, which readers ignore until :meth:`publish`."""
+        last = max((int(name.split("-")[1]) for name in self._deliveries()), default=0)
+        name = f"{_DELIVERY}{last + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return Folder(self.spark, f"{self.folder.path}/{name}")
 
-    def publish(self, draft: Folder) -> None:
-        """Turn a draft into the newest delivery."""
-        last = max((int(name.removeprefix(_DELIVERY)) for name in self._deliveries()), default=0)
-        self.folder.rename(draft.path.rpartition("/")[2], f"{_DELIVERY}{last + 1:06d}")
+    def publish(self, delivery: Folder) -> None:
+        """Let the files of a delivery count."""
+        delivery.create_text(_MARKER, "This delivery is complete.\n")
 
     def _deliveries(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(rf"{_DELIVERY}\d+", name)]
-
-    def _newest(self) -> dict[str, str]:
-        """For each file name, where in the landing folder its last delivery lies."""
-        return {
-            name: f"{delivery}/{name}".lstrip("/")
-            for delivery in ["", *self._deliveries()]
-            for name in self.folder.names(delivery)
-        }
+        pattern = re.compile(rf"{_DELIVERY}\d+(-.*)?")
+        return list(filter(pattern.fullmatch, self.folder.names()))
+
+    def _published(self) -> list[tuple[str, str]]:
+        """The name of each file that counts and its place in the landing folder, oldest first."""
+        listings = {folder: self.folder.names(folder) for folder in ["", *self._deliveries()]}
+        return [
+            (name, f"{folder}/{name}".lstrip("/"))
+            for folder, names in listings.items()
+            if not folder or _MARKER in names
+            for name in names
+        ]
 
     def _describe(self, place: str) -> LandedFile:
         return LandedFile(f"{self.folder.path}/{place}", self.folder.signature(place))
