@@ -12,7 +12,7 @@ from tripyard.reports import profiles, weekly, zones
 from tripyard.sources.exports import Exports
 from tripyard.sources.pages import response_records
 
-# The plans that store nothing, so that their result's plan is all of their work.
+# The plans whose result's plan is all of their work on the tables or on the parsed JSON.
 REPORTS = [
     "airport_trips",
     "approx_field_cardinality",
@@ -71,3 +71,15 @@ def test_a_child_table_reads_only_its_own_list_and_shuffles_nothing(exports):
     records = response_records(exports.responses()).where("resource = 'crew'")
     plan = physical_plan(JsonSchema().extended(records).tables(records)["crew__launches"])
     assert "item:struct<list-0:array<struct<value:string>>>" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["airport_trips", "match_refunds"])
+def test_rare_trips_are_picked_before_they_are_grouped(spark, exports, name):
+    outline = physical_plan(plans.catalog()[name](spark, exports.folder)).split("\n\n")[0]
+    above_the_join = outline[: outline.index("BroadcastHashJoin")]
+    assert above_the_join.count("HashAggregate") == 2 and "Filter" in above_the_join
+
+
+def test_landed_records_are_not_parsed_again(spark, exports):
+    plan = physical_plan(plans.landed_responses(spark, exports.folder).records([1]))
+    assert not re.search("parseJson|Python|Exchange", plan) and "PartitionFilters" in plan

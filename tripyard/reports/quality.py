@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tripyard.functions.measures import finite_sum, is_finite, two_decimals
 from tripyard.functions.temporal import epoch_seconds, month_key, month_start
 from tripyard.functions.text import quoted
-from tripyard.operators.joins import lookup_join
+from tripyard.operators.joins import lookup_join, split_by_keys
+from tripyard.runtime import checkpoint
 from tripyard.schemas import TRIP_FIELDS
 
-MAX_MONTHS = 12_000
-
 # The slot of a column profile that holds each type's values without loss.
 _SLOTS = {"int": "whole", "bigint": "whole", "double": "real", "timestamp_ntz": "moment"}
 _SLOT_TYPES = {"whole": "bigint", "real": "double", "moment": "timestamp_ntz"}
@@ -34,33 +33,12 @@ def with_verdicts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return checked.select(*trips.columns, verdict.alias("verdict"))
 
 
-def file_months(trips: DataFrame) -> list[str]:
-    """The months of the files that the trips came in: the table's partitions, in order."""
-    found = trips.select("partition_date").distinct().limit(MAX_MONTHS + 1).collect()
-    if len(found) > MAX_MONTHS:
-        raise ValueError(f"partition_date has over {MAX_MONTHS} values, which cannot be months.")
-    return sorted(row.partition_date for row in found)
-
-
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """Each trip once, with the first file month it came in and its numbers of copies and files.
-
-    A trip's files are gathered as bits, which takes one shuffle where a distinct count takes two.
-    """
-    names = file_months(trips)
-    months = F.lit(names).cast("array<string>")
-    num_files = " + ".join(
-        f"bit_count(bit_or(if(file div 64 = {word}, shiftleft(1L, file % 64), 0L)))"
-        for word in range(len(names) // 64 + 1)
-    )
-    return (
-        trips.withColumn("file", (F.array_position(months, trips.partition_date) - 1).cast("int"))
-        .groupBy(*TRIP_FIELDS)
-        .agg(
-            F.get(months, F.min("file")).alias("first_file_month"),
-            F.count("*").alias("num_copies"),
-            F.expr(f"bigint({num_files}) as num_files"),
-        )
+    """Each trip once, with the first file month it came in and its numbers of copies and files."""
+    return trips.groupBy(*TRIP_FIELDS).agg(
+        F.min("partition_date").alias("first_file_month"),
+        F.count("*").alias("num_copies"),
+        F.count_distinct("partition_date").alias("num_files"),
     )
 
 
@@ -102,14 +80,20 @@ def stray_trips(trips: DataFrame) -> DataFrame:
 def refund_matches(trips: DataFrame) -> DataFrame:
     """Set refunds against the charges with the same vendor, times, zones and amount.
 
-    Equal rows are interchangeable, so counting both sides pairs them without a self-join.
+    Equal rows are interchangeable, so counting both sides pairs them without a self-join. A Bloom
+    filter of the refunds first keeps nearly all other charges out of the shuffle.
     """
     amount = F.col("total_amount")
     key = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_zone_id", "dropoff_zone_id"]
-    return (
+    paid = (
         trips.where("pickup_datetime is not null and dropoff_datetime is not null")
         .where(is_finite(amount) & (amount != 0))
-        .groupBy(*key, F.abs(amount).alias("amount"))
+        .withColumn("amount", F.abs(amount))
+        .withColumn("key_hash", F.xxhash64(*key, "amount"))
+    )
+    candidates, _ = split_by_keys(paid, checkpoint(paid.where(amount < 0).select("key_hash")))
+    return (
+        candidates.groupBy(*key, "amount")
         .agg(
             F.count_if(amount > 0).alias("num_charges"), F.count_if(amount < 0).alias("num_refunds")
         )

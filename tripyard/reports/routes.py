@@ -7,6 +7,7 @@ from tripyard.functions.measures import finite_sum, two_decimals
 from tripyard.functions.temporal import month_key, month_start, whole_seconds_between
 from tripyard.operators.communities import find_communities
 from tripyard.operators.graphs import page_rank, shortest_paths
+from tripyard.operators.joins import fits_broadcast, lookup_join
 from tripyard.operators.ordering import exact_percentiles, top_per_group
 from tripyard.periods import DateRange
 from tripyard.reports.weekly import in_weeks
@@ -57,21 +58,27 @@ def busiest_routes(
 
 def airport_traffic(trips: DataFrame, zones: DataFrame, dates: DateRange) -> DataFrame:
     """Daily trips, revenue and card share from and to every zone with "Airport" in its name."""
-    airports = zones.where(F.col("zone").contains("Airport")).selectExpr("zone_id airport_zone_id")
-    ends = trips.where(dates.contains("pickup_datetime")).selectExpr(
-        "stack(2, pickup_zone_id, 'from', dropoff_zone_id, 'to') as (airport_zone_id, direction)",
-        "to_date(pickup_datetime) as pickup_date",
-        f"payment_type <=> {CARD_PAYMENT} as by_card",
-        "total_amount",
-    )
+    named = zones.where(F.col("zone").contains("Airport"))
+    airports = named.select("zone_id").distinct().withColumn("airport", F.col("zone_id"))
+    small = fits_broadcast(airports)
+    marked = trips.where(dates.contains("pickup_datetime"))
+    for end, airport in zip(ROUTE, ("origin", "destination")):
+        marked = lookup_join(marked, airports.toDF(end, airport), end, "left", small)
     return (
-        ends.groupBy("airport_zone_id", "direction", "pickup_date")
+        marked.where("coalesce(origin, destination) is not null")
+        .selectExpr(
+            "stack(2, origin, 'from', destination, 'to') as (airport_zone_id, direction)",
+            "to_date(pickup_datetime) as pickup_date",
+            f"payment_type <=> {CARD_PAYMENT} as by_card",
+            "total_amount",
+        )
+        .where("airport_zone_id is not null")
+        .groupBy("airport_zone_id", "direction", "pickup_date")
         .agg(
             F.count("*").alias("num_trips"),
             two_decimals(finite_sum("total_amount")).alias("total_amount"),
             (F.count_if("by_card") / F.count("*")).alias("card_share"),
         )
-        .join(airports, "airport_zone_id", "left_semi")
     )
 
 
