@@ -1,12 +1,24 @@
 """Serving request files across polls and restarts. All requests are made up for the tests."""
 
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 
-from tests.support import assert_matches_sql, reopened, stopped_before_commit, tuples
+from tests.odd_exports import request_body
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    raw_trip,
+    reopened,
+    stopped_before_commit,
+    trips_frame,
+    tuples,
+)
 from tripyard.jobs import requests
 from tripyard.plans import CALENDAR, sql_text
 from tripyard.sources.exports import Exports
+from tripyard.sources.request_folder import poll_folder
 
 
 def test_the_feed_is_the_same_poll_by_poll_and_after_a_stop(spark, odd_dir, dataset):
@@ -40,7 +52,9 @@ def test_a_restart_serves_every_request_once_into_its_own_file(spark, odd_dir, d
     assert [tuple(row.values()) for row in report("steady")["rows"]] == sorted(
         row[3:] for row in tuples(steady)
     )
-    names = dataset.read(requests.SERVED_REQUESTS).select("output_name").distinct()
+    unfiled = dataset.read(requests.REJECTED_REPORTS).select("output_name")
+    assert tuples(unfiled) == [("x/" * 200,)]
+    names = dataset.read(requests.SERVED_REQUESTS).select("output_name").subtract(unfiled)
     assert [file.parent for file in outputs.parent.rglob("*.json")] == [outputs] * names.count()
 
     collisions = dataset.read(requests.OUTPUT_COLLISIONS).where("output_name = 'a'")
@@ -60,3 +74,26 @@ def test_a_single_profile_is_written_in_order(spark, odd_dir, dataset):
     rows = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     places = [(row["hour_of_day"], row["day_of_week_num"]) for row in rows]
     assert places == sorted(places) and len(places) > 100
+
+
+def test_a_poll_sees_every_json_file_directly_in_the_folder(spark, tmp_path):
+    bodies = {"a b%.json": "{}", "_b.json": "1", ".c.json": "é", "empty.json": ""}
+    (tmp_path / "year=2022").mkdir()
+    for name, body in (bodies | {"year=2022/old.json": "{}", "d.JSON": "{}"}).items():
+        (tmp_path / name).write_text(body, "utf-8")
+        os.utime(tmp_path / name, ns=(0, 1_000_002_000))
+    found = poll_folder(spark, str(tmp_path), 1).where("is_file")
+    expected = [(*file, datetime(1970, 1, 1, 0, 0, 1, 2)) for file in bodies.items()]
+    assert_same_rows(found.select("filename", "body", "mtime"), expected)
+
+
+def test_a_reissue_updates_the_stored_answer_and_its_file(spark, odd_dir, dataset, tmp_path):
+    (tmp_path / "a.json").write_text(request_body())
+    zones, outputs = Exports(spark, odd_dir).zones(), str(tmp_path / "outputs")
+    trips, reissued = (trips_frame(spark, [raw_trip("2023-01-03")] * count) for count in (1, 3))
+    requests.serve(poll_folder(spark, str(tmp_path), 1), trips, zones, dataset, outputs)
+    for expected in ([(1, 3)], []):
+        changes = requests.refresh_answers(trips, reissued, zones, dataset, outputs)
+        assert tuples(changes.select("old_trips", "new_trips")) == expected
+    assert tuples(requests.served_profiles(dataset).select("num_trips")) == [(3,)]
+    assert tuples(requests.list_reports(spark, outputs).select("num_trips")) == [(3,)]

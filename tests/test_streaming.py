@@ -1,18 +1,28 @@
 """Streams give the batch result whatever the batches, and across a stop in the middle of one."""
 
 import random
+from datetime import datetime
 
 import pytest
 
-from tests.odd_exports import POLLS, RAW_TRIPS, RESPONSES
-from tests.support import assert_matches_sql, reopened, stopped_before_commit, write_export
+from tests.odd_exports import POLLS, RAW_TRIPS, RESPONSES, request_body
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    raw_trip,
+    reopened,
+    stopped_before_commit,
+    trips_frame,
+    write_export,
+)
 from tripyard.jobs.trips import TRIPS
 from tripyard.jobs.weekly import read_summary
-from tripyard.plans import CALENDAR, sql_text
-from tripyard.sinks.dataset import Dataset
+from tripyard.jobs.zones import ZONES
+from tripyard.plans import CALENDAR, new_dataset, sql_text
+from tripyard.sinks.dataset import Append, Dataset, Replace
 from tripyard.sources.exports import Exports
 from tripyard.streaming import launches, requests, trips
-from tripyard.streaming.runner import SMALL_STATE_PARTITIONS
+from tripyard.streaming.runner import SMALL_STATE_PARTITIONS, small_state_session
 
 SHUFFLED_TRIPS = random.Random(5).sample(RAW_TRIPS, len(RAW_TRIPS))
 ARRIVALS = {
@@ -21,6 +31,13 @@ ARRIVALS = {
     "api_responses": [RESPONSES[:4], RESPONSES[4:13], RESPONSES[13:]],
 }
 
+
+def stored(trip_rows, zone_rows) -> Dataset:
+    source = new_dataset(trip_rows.sparkSession, "taxi")
+    source.commit({TRIPS: Replace(trip_rows), ZONES: Replace(zone_rows)})
+    return source
+
+
 # For each plan: its source table, how to start it from (arrivals, tables, dataset), and its result.
 STREAMS = {
     "stream_weekly_rollup": (
@@ -53,7 +70,7 @@ STREAMS = {
     "stream_serve_requests": (
         "request_polls",
         lambda new, old, dataset: requests.follow_answers(
-            new.stream("request_polls"), old.trips(), old.zones(), dataset
+            new.stream("request_polls"), stored(old.trips(), old.zones()), dataset
         ),
         lambda dataset: requests.read_answers(dataset).drop("day_of_week"),
     ),
@@ -110,7 +127,7 @@ def test_republished_months_replace_their_rows_as_they_arrive(spark, odd_dir, la
 
 
 def test_a_small_state_opens_few_stores(spark, odd_dir, dataset):
-    stream = Exports(spark, odd_dir).trip_stream()
+    stream = Exports(small_state_session(spark), odd_dir).trip_stream()
     query = trips.follow_weekly_summary(stream, dataset, CALENDAR)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numStateStoreInstances == SMALL_STATE_PARTITIONS
@@ -121,3 +138,40 @@ def test_failed_and_malformed_responses_are_quarantined(spark, odd_dir, dataset)
     launches.ingest_launch_pages(responses, dataset).awaitTermination()
     faults = dataset.read(launches.QUARANTINED_RESPONSES).groupBy("fault").count()
     assert dict(faults.collect()) == {"no_response": 1, "http_error": 2, "malformed_body": 4}
+
+
+def test_a_running_stream_answers_from_months_loaded_meanwhile(spark, odd_dir, dataset, tmp_path):
+    source = stored(trips_frame(spark, [raw_trip("2023-01-03")]), Exports(spark, odd_dir).zones())
+
+    def send(poll: int) -> None:
+        request = (f"{poll}.json", poll, datetime(2023, 4, 1), True, request_body())
+        write_export(tmp_path / "drafts", "request_polls", [request])
+        (tmp_path / "drafts/request_polls.parquet").rename(arrivals / f"{poll}.parquet")
+
+    (arrivals := tmp_path / "request_polls.parquet").mkdir()
+    send(1)
+    polls = Exports(spark, str(tmp_path)).stream("request_polls")
+    query = requests.follow_answers(polls, source, dataset, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (first_bucket,) = dataset.folders(requests.CURRENT_ANSWERS)
+        reopened(source).commit({TRIPS: Append(trips_frame(spark, [raw_trip("2023-02-07")]))})
+        send(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    answers = requests.read_answers(dataset).select("filename", "num_trips")
+    assert_same_rows(answers, [("1.json", 1), ("2.json", 2)])
+    assert first_bucket in dataset.folders(requests.CURRENT_ANSWERS)
+
+
+def test_a_spell_moves_to_the_next_month_and_older_months_stay(spark, dataset, tmp_path):
+    folders = []
+    for part, times in enumerate([["2023-01-05", "2023-02-28 23:50"], ["2023-03-01 00:10"]]):
+        write_export(tmp_path, "raw_trips", map(raw_trip, times), part)
+        stream = Exports(spark, str(tmp_path)).trip_stream()
+        trips.follow_busy_spells(stream, dataset, CALENDAR).awaitTermination()
+        folders.append(dataset.folders(trips.BUSY_SPELLS))
+    assert dataset.partitions(trips.BUSY_SPELLS) == {"2023-01", "2023-03"}
+    assert folders[0][0] == folders[1][0]
+    assert_same_rows(trips.read_busy_spells(dataset).select("num_trips"), [(1,), (2,)])

@@ -44,11 +44,9 @@ def file_stem(filename: ColumnOrName) -> Column:
     return F.substring_index(filename, ".", 1)
 
 
-def safe_file_name(text: ColumnOrName) -> Column:
-    """A visible file name that cannot leave its folder, different for different texts."""
-    escaped = F.url_encode(text)
-    fallback = F.concat(F.lit("~"), F.sha2(text, 256))
-    return F.when(escaped.rlike(r"^[^._*][^*]{0,199}\z"), escaped).otherwise(fallback)
+def is_file_name(text: ColumnOrName) -> Column:
+    """Whether a file can have this very name: it has no slash or NUL and at most 255 bytes."""
+    return (F.octet_length(text) <= 255) & ~as_column(text).rlike(r"[/\x00]")
 
 
 def csv_fields(line: ColumnOrName) -> Column:

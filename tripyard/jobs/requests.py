@@ -2,11 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.text import safe_file_name
+from tripyard.filesystem import Folder
+from tripyard.functions import constant
+from tripyard.functions.text import is_file_name
+from tripyard.jobs.weekly import split_by_reissue
 from tripyard.operators.joins import lookup_join
+from tripyard.operators.merging import differing_groups, upsert
 from tripyard.operators.ordering import first_per_group
 from tripyard.periods import DateRange
 from tripyard.reports import profiles
@@ -26,6 +30,7 @@ from tripyard.runtime import checkpoint
 from tripyard.schemas import BOROUGHS
 from tripyard.sinks.dataset import Append, Dataset, Replace, Write
 from tripyard.sinks.files import write_files
+from tripyard.sources.request_folder import poll_folder
 
 PROFILE = "profile"
 FILE_CHANGES = "file_changes"
@@ -35,9 +40,17 @@ VALID_REQUESTS = "valid_requests"
 REJECTED_REQUESTS = "rejected_requests"
 SERVED_REQUESTS = "served_requests"
 OUTPUT_COLLISIONS = "output_collisions"
+REJECTED_REPORTS = "rejected_reports"
+CHANGED_FIGURES = "changed_figures"
 
 POLLS_PER_PASS = 500
 
+_SERVED_SCHEMA = (
+    f"poll_id bigint, {REQUEST_KEY_SCHEMA}, request_filename string, output_name string, "
+    "borough string, start_date date, end_date date, profile array<bigint>"
+)
+_REPORT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 class PollCursor:
     """A job's place in the polls: the last one that it finished, and the requests listed in it."""
@@ -119,8 +132,10 @@ def serve(
     """Answer each new request once, into ``<outputs>/<output_name>.json``, and reject invalid ones.
 
     All requests of a pass share one scan of the trips. The files are written before the requests
-    are recorded as served, so a run that stops in between writes the same files again.
+    are recorded as served, so a run that stops in between writes the same files again. A report
+    whose name no file can have goes to the table ``rejected_reports`` instead.
     """
+    Folder(dataset.spark, outputs).create()
     cursor = PollCursor(polls, dataset, REQUEST_CURSOR)
     for poll_ids in cursor.pending(polls_per_pass):
         served, rejected = (
@@ -135,17 +150,50 @@ def serve(
 
         requests = valid_requests(validated)
         answers = profiles.answer_requests(requests, trips, zones)
-        write_files(_output_files(answers), outputs)
-
-        earlier = dataset.read(SERVED_REQUESTS, requests.schema).select(*requests.columns)
+        unfiled = _write_reports(answers, outputs)
         tables = {
             SERVED_REQUESTS: Append(answers),
             REJECTED_REQUESTS: Append(rejected_requests(validated)),
-            OUTPUT_COLLISIONS: Replace(_collisions(earlier.union(requests))),
+            REJECTED_REPORTS: Append(unfiled),
+            OUTPUT_COLLISIONS: Replace(_collisions(requests, dataset)),
         }
         cursor.commit(poll_ids, tables)
 
 
+def refresh_answers(
+    trips: DataFrame, reissued: DataFrame, zones: DataFrame, dataset: Dataset, outputs: str
+) -> DataFrame:
+    """Update the stored answers and report files after ``reissued`` replaces months of ``trips``.
+
+    Only requests that cover a day whose trips differ are answered again; since a file also holds
+    late trips, that day may lie in any month. Returns each changed figure with its ``old_trips``
+    and ``new_trips``. The table ``changed_figures`` keeps those of the last run.
+    """
+    replaced, kept = split_by_reissue(trips, reissued)
+    served = dataset.read(SERVED_REQUESTS, _SERVED_SCHEMA)
+    affected = served.where(_covers_a_change(replaced, reissued))
+    stale = checkpoint(affected.withColumnRenamed("profile", "old_profile"))
+    fresh = profiles.answer_requests(stale, kept.unionByName(reissued), zones)
+    changed = checkpoint(fresh.where("profile != old_profile"))
+    current = upsert(served, changed.drop("old_profile"), REQUEST_KEY)
+    _write_reports(_claiming_same_outputs(current, changed), outputs)
+    figures = profiles.changed_cells(changed, REQUEST_KEY)
+    dataset.commit({SERVED_REQUESTS: Replace(current), CHANGED_FIGURES: Replace(figures)})
+    return dataset.read(CHANGED_FIGURES)
+
+
+def list_reports(spark: SparkSession, outputs: str) -> DataFrame:
+    """Each ``report_file`` in the folder, with the request that it answers and its total."""
+    schema = f"{REQUEST_KEY_SCHEMA}, rows array<struct<num_trips bigint>>"
+    files = poll_folder(spark, outputs, poll_id=0).where("is_file")
+    return files.withColumn("report", F.from_json("body", schema, _REPORT_OPTIONS)).selectExpr(
+        "filename as report_file",
+        "report.filename",
+        "report.mtime",
+        "aggregate(report.rows.num_trips, 0L, (total, trips) -> total + trips) as num_trips",
+    )
+
+
 def last_served_poll(dataset: Dataset) -> int:
     """The last poll that :func:`serve` has finished, or 0."""
     return dataset.marks.get(REQUEST_CURSOR, 0)
@@ -153,23 +201,48 @@ def last_served_poll(dataset: Dataset) -> int:
 
 def served_profiles(dataset: Dataset) -> DataFrame:
     """The profile rows of every request served so far."""
-    schema = f"{REQUEST_KEY_SCHEMA}, output_name string, profile array<bigint>"
-    answers = dataset.read(SERVED_REQUESTS, schema)
+    answers = dataset.read(SERVED_REQUESTS, _SERVED_SCHEMA)
     return profiles.profile_rows(answers, [*REQUEST_KEY, "output_name"])
 
 
-def _output_files(answers: DataFrame) -> DataFrame:
-    """The file for each output name, from the last request that claims it."""
-    latest = first_per_group(answers, ["output_name"], [F.desc("poll_id"), F.desc("filename")])
+def _write_reports(answers: DataFrame, outputs: str) -> DataFrame:
+    """Write each output from the last request that claims it. Returns those without a file."""
     report = F.struct(title().alias("title"), *REQUEST_KEY, profiles.profile_cells().alias("rows"))
-    return latest.select(
-        F.concat(safe_file_name("output_name"), F.lit(".json")).alias("target"),
-        F.to_json(report).alias("content"),
+    content = F.to_json(report, _REPORT_OPTIONS).alias("content")
+    named = answers.withColumn("target", F.concat("output_name", F.lit(".json")))
+    order = [F.desc("poll_id"), F.desc("filename")]
+    latest = first_per_group(named.where(is_file_name("target")), ["target"], order)
+    write_files(latest.select("target", content), outputs)
+    return named.where(~is_file_name("target")).select(
+        *REQUEST_KEY, "output_name", F.lit("bad_report_name").alias("reason"), content
     )
 
 
-def _collisions(requests: DataFrame) -> DataFrame:
-    """The requests whose output other files claim too, with the file that holds it now."""
-    contested = output_catalog(requests).where("num_files > 1")
+def _claiming_same_outputs(requests: DataFrame, others: DataFrame) -> DataFrame:
+    names = others.select("output_name").distinct()
+    return lookup_join(requests, names, "output_name", "left_semi")
+
+
+def _collisions(requests: DataFrame, dataset: Dataset) -> DataFrame:
+    """The requests whose output other files claim too, with the file that holds it now.
+
+    Only the outputs that the new ``requests`` claim are looked at again.
+    """
+    claims = requests
+    if SERVED_REQUESTS in dataset.tables:
+        earlier = dataset.read(SERVED_REQUESTS).select(requests.columns)
+        claims = claims.unionByName(_claiming_same_outputs(earlier, requests))
+    contested = output_catalog(claims).where("num_files > 1")
     holders = checkpoint(contested.select("output_name", "last_filename"))
-    return lookup_join(requests.select("output_name", *REQUEST_KEY), holders, "output_name")
+    found = lookup_join(claims.select("output_name", *REQUEST_KEY), holders, "output_name")
+    stored = dataset.read(OUTPUT_COLLISIONS, found.schema)
+    return stored.join(holders, "output_name", "left_anti").unionByName(found)
+
+
+def _covers_a_change(old: DataFrame, new: DataFrame) -> Column:
+    """Whether a request's range holds a calendar day on which the pick-ups differ."""
+    columns = ("to_date(pickup_datetime) as day", "pickup_datetime", "pickup_zone_id")
+    changed = differing_groups(old.selectExpr(*columns), new.selectExpr(*columns), "day").dropna()
+    days = constant([float(day) for (day,) in changed.select(F.unix_date("day")).collect()])
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    return F.exists(days.cast("array<int>"), lambda day: (start <= day) & (day < end))

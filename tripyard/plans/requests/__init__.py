@@ -5,12 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.jobs import requests
+from tripyard.jobs.trips import TRIPS
+from tripyard.jobs.zones import ZONES
 from tripyard.operators.merging import union_all
 from tripyard.periods import DateRange
 from tripyard.plans import CALENDAR, new_dataset
 from tripyard.reports import profiles, request_files
-from tripyard.runtime import scratch_folder
+from tripyard.runtime import checkpoint, scratch_folder
 from tripyard.schemas import BOROUGHS
+from tripyard.sinks.dataset import Dataset, Replace
 from tripyard.sources.exports import Exports
 from tripyard.streaming.requests import follow_answers, queue_requests, read_answers, read_queue
 
@@ -53,18 +56,29 @@ def validate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_output_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the outputs that requests claim, with their titles and any collisions."""
     documents = request_files.first_sightings(Exports(spark, sf_dir).table("request_polls"))
-    valid = request_files.valid_requests(request_files.validate(documents))
+    valid = checkpoint(request_files.valid_requests(request_files.validate(documents)))
     return request_files.output_catalog(valid)
 
 
 def serve_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer every new or changed request file, and list the rows of all answers."""
-    exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "requests")
-    polls, outputs = exports.table("request_polls"), scratch_folder(spark, "outputs")
-    requests.serve(polls, exports.trips(), exports.zones(), dataset, outputs)
+    dataset, _ = _served(Exports(spark, sf_dir))
     return requests.served_profiles(dataset)
 
 
+def publish_request_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write each report under its request's own name, and list what the results folder holds."""
+    _, outputs = _served(Exports(spark, sf_dir))
+    return requests.list_reports(spark, outputs)
+
+
+def refresh_stale_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serve all requests, update their answers for reissued months and list the changed figures."""
+    exports = Exports(spark, sf_dir)
+    trips, reissued = exports.trips(), exports.trips("reissued_trips")
+    return requests.refresh_answers(trips, reissued, exports.zones(), *_served(exports))
+
+
 def stream_dedup_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Queue each version of a request file once, from a stream of listings."""
     dataset = new_dataset(spark, "queue")
@@ -75,11 +89,20 @@ def stream_dedup_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_serve_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every request file's answer current, from a stream of listings."""
     exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "answers")
-    polls = exports.stream("request_polls")
-    follow_answers(polls, exports.trips(), exports.zones(), dataset).awaitTermination()
+    source = new_dataset(spark, "taxi")
+    source.commit({TRIPS: Replace(exports.trips()), ZONES: Replace(exports.zones())})
+    follow_answers(exports.stream("request_polls"), source, dataset).awaitTermination()
     return read_answers(dataset).drop("day_of_week")
 
 
+def _served(exports: Exports) -> tuple[Dataset, str]:
+    """The dataset and the results folder after serving every exported poll."""
+    spark, polls = exports.spark, exports.table("request_polls")
+    dataset, outputs = new_dataset(spark, "requests"), scratch_folder(spark, "outputs")
+    requests.serve(polls, exports.trips(), exports.zones(), dataset, outputs)
+    return dataset, outputs
+
+
 def _calendar_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     exports = Exports(spark, sf_dir)
     return profiles.borough_profiles(exports.trips(), exports.zones(), BOROUGHS, CALENDAR)

@@ -7,6 +7,7 @@ from tripyard.jobs.weekly import read_summary, summary_file, update_changed_week
 from tripyard.plans import CALENDAR, new_dataset
 from tripyard.reports import weekly
 from tripyard.sources.exports import Exports
+from tripyard.streaming.runner import small_state_session
 from tripyard.streaming.trips import follow_weekly_summary
 
 
@@ -35,7 +36,7 @@ def refresh_changed_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_weekly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the summary current from a stream of trips, letting late ones revise their week."""
-    exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "weeks")
+    exports, dataset = Exports(small_state_session(spark), sf_dir), new_dataset(spark, "weeks")
     follow_weekly_summary(exports.trip_stream(), dataset, CALENDAR).awaitTermination()
     return read_summary(dataset)
 

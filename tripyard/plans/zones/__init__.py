@@ -13,6 +13,7 @@ from tripyard.jobs.zones import (
 from tripyard.plans import MAP_BOROUGH, new_dataset, new_landing
 from tripyard.reports import zones
 from tripyard.sources.exports import Exports
+from tripyard.streaming.runner import small_state_session
 from tripyard.streaming.trips import follow_zone_stats, read_zone_stats
 
 
@@ -34,7 +35,8 @@ def zone_map_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_zone_trip_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the trips per zone of all boroughs current from a stream of trips."""
     exports, dataset = Exports(spark, sf_dir), new_dataset(spark, "zones")
-    follow_zone_stats(exports.trip_stream(), exports.zones(), dataset).awaitTermination()
+    trips = Exports(small_state_session(spark), sf_dir).trip_stream()
+    follow_zone_stats(trips, exports.zones(), dataset).awaitTermination()
     return read_zone_stats(dataset)
 
 

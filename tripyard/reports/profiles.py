@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.temporal import HOURS_PER_WEEK, WEEKDAYS, weekday_name, weekday_number
-from tripyard.operators.joins import lookup_join
+from tripyard.operators.joins import fits_broadcast, lookup_join
 from tripyard.periods import DateRange
 from tripyard.runtime import checkpoint
 
@@ -60,10 +60,10 @@ def answer_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame) ->
 
     dates = requests.select("borough", F.explode(F.array("start_date", "end_date")).alias("day"))
     totals = checkpoint(_totals_before(dates.distinct(), counts))
-    answered = requests
+    answered, small = requests, fits_broadcast(totals)
     for bound in ("start_date", "end_date"):
         at_bound = totals.toDF("borough", bound, f"before_{bound}")
-        answered = lookup_join(answered, at_bound, ["borough", bound])
+        answered = lookup_join(answered, at_bound, ["borough", bound], small=small)
     profile = F.zip_with(
         "before_end_date", "before_start_date", lambda end, start: F.greatest(end - start, F.lit(0))
     )
@@ -83,6 +83,15 @@ def profile_rows(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.where("num_trips > 0").select(*keys, *columns)
 
 
+def changed_cells(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per hour and weekday in which ``profile`` differs from ``old_profile``."""
+    cells = answers.select(*keys, F.posexplode(F.arrays_zip("old_profile", "profile")))
+    hour, weekday, *_ = _profile_columns(F.col("pos"), F.col("col"))
+    return cells.where("col.old_profile != col.profile").select(
+        *keys, hour, weekday, F.expr("col.old_profile old_trips"), F.expr("col.profile new_trips")
+    )
+
+
 def _borough_counts(
     trips: DataFrame, zones: DataFrame, boroughs: Sequence[str], *keys: str
 ) -> DataFrame:

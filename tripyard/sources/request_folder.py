@@ -1,26 +1,54 @@
-"""A folder of request files as a table of polls."""
+"""A folder of JSON files as a table of polls.
+
+Spark's file readers skip empty files and names that start with ``.`` or ``_``, and they take
+subfolders like ``year=2022`` for partitions. So one task lists the folder, and all tasks share the
+reading of its files.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.filesystem import Folder
 from tripyard.functions.temporal import utc_wall_clock
+from tripyard.operators.per_record import flat_map_records
 from tripyard.runtime import checkpoint
+from tripyard.sinks.files import TaskFolder
+
+_LISTING = "filename string, mtime_micros bigint"
 
 
 def poll_folder(spark: SparkSession, folder: str, poll_id: int) -> DataFrame:
     """One poll: each ``*.json`` file directly in the folder, with its UTC mtime and its content.
 
-    The folder itself is listed as ``.``, so that a poll without files still counts as a poll.
-    Spark does not see empty files or names that start with ``.`` or ``_``.
+    The folder itself is listed as ``.``, so that a poll without files still counts as a poll. The
+    body of a file that is not UTF-8 is null.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    entries = files.select(
-        F.substring_index("path", "/", -1).alias("filename"),
-        utc_wall_clock("modificationTime").alias("mtime"),
+    uri = Folder(spark, folder).uri
+
+    def list_files(_: dict) -> Iterator[dict]:
+        for name, nanos in TaskFolder(uri).modification_times().items():
+            if name.endswith(".json"):
+                yield {"filename": name, "mtime_micros": nanos // 1_000}
+
+    def read_file(entry: dict) -> list[dict]:
+        try:
+            with TaskFolder(uri).open(entry["filename"]) as stream:
+                return [entry | {"content": stream.read()}]
+        except FileNotFoundError:
+            return []
+
+    one_task = spark.range(1, numPartitions=1)
+    listing = flat_map_records(one_task, list_files, _LISTING)
+    shared = listing.repartition(spark.sparkContext.defaultParallelism, "filename")
+    entries = flat_map_records(shared, read_file, f"{_LISTING}, content binary").select(
+        "filename",
+        utc_wall_clock(F.timestamp_micros("mtime_micros")).alias("mtime"),
         F.lit(True).alias("is_file"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
     now = utc_wall_clock(F.current_timestamp())
-    itself = spark.range(1, numPartitions=1).select(F.lit("."), now, F.lit(False), F.lit(None))
+    itself = one_task.select(F.lit("."), now, F.lit(False), F.lit(None))
     # Files may change at any time, so they are read exactly once.
     return checkpoint(entries.union(itself).withColumn("poll_id", F.lit(poll_id).cast("bigint")))

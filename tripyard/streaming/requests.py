@@ -1,11 +1,14 @@
 """Tables that follow a stream of request folder listings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.jobs.trips import TRIPS
+from tripyard.jobs.zones import ZONES
 from tripyard.operators.merging import upsert
 from tripyard.operators.ordering import first_per_group
 from tripyard.reports.profiles import answer_requests, profile_rows
@@ -21,7 +24,8 @@ from tripyard.reports.request_files import (
 )
 from tripyard.runtime import checkpoint
 from tripyard.schemas import BOROUGHS
-from tripyard.sinks.dataset import Append, Dataset, Replace, Write
+from tripyard.sinks.buckets import merge_into_buckets
+from tripyard.sinks.dataset import Append, Dataset, Write
 from tripyard.streaming.runner import commit_batches
 
 REQUEST_QUEUE = "request_queue"
@@ -51,23 +55,30 @@ def read_queue(dataset: Dataset) -> DataFrame:
 
 def follow_answers(
     polls: DataFrame,
-    trips: DataFrame,
-    zones: DataFrame,
+    source: Dataset,
     dataset: Dataset,
     interval: str | None = None,
     boroughs: Sequence[str] = BOROUGHS,
 ) -> StreamingQuery:
-    """Keep one answer per request file: that of its latest valid version. Polls come in order."""
+    """Keep one answer per request file: that of its latest valid version. Polls come in order.
+
+    Each batch reads the trips and zones that ``source`` holds by then, and rewrites only the
+    buckets of the files that it answers.
+    """
+    replace_answers = partial(upsert, keys=["filename"])
 
     def writes_for(batch: DataFrame) -> dict[str, Write]:
         handled = dataset.read(HANDLED_REQUESTS, REQUEST_KEY_SCHEMA)
         unseen = first_sightings(batch).join(handled, REQUEST_KEY, "left_anti")
         validated = checkpoint(validate(unseen, boroughs))
         latest = first_per_group(valid_requests(validated), ["filename"], [F.desc("poll_id")])
-        stored = dataset.read(CURRENT_ANSWERS, _ANSWER_SCHEMA)
-        answers = answer_requests(latest, trips, zones).select(*stored.columns)
+        current = Dataset(source.spark, source.root)
+        answers = answer_requests(latest, current.read(TRIPS), current.read(ZONES))
+        answers = checkpoint(answers.select(*REQUEST_KEY, "profile"))
         return {
-            CURRENT_ANSWERS: Replace(upsert(stored, answers, ["filename"])),
+            CURRENT_ANSWERS: merge_into_buckets(
+                dataset, CURRENT_ANSWERS, answers, "filename", replace_answers
+            ),
             HANDLED_REQUESTS: Append(validated.select(*REQUEST_KEY)),
             INVALID_REQUESTS: Append(rejected_requests(validated)),
         }

@@ -1,7 +1,6 @@
 """Feeding micro-batches into a dataset exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,13 +54,11 @@ def commit_batches(
     return for_each_batch(stream, dataset, name, handle, interval, stateful_mode or "append")
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Start queries with few state stores, where a cluster's default would open thousands."""
-    # Unlike the number of shuffle partitions, this setting cannot reach a concurrent batch job.
-    setting = "spark.sql.streaming.internal.stateStore.partitions"
-    spark.conf.set(setting, SMALL_STATE_PARTITIONS)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A separate session for reading a stream whose state is a few rows.
+
+    A query opens one state store per shuffle partition of its session: thousands on a cluster.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session

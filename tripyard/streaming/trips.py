@@ -1,12 +1,12 @@
 """Tables that follow a stream of trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.measures import finite_sum, two_decimals
 from tripyard.functions.temporal import floor_time, minutes, month_key
-from tripyard.jobs.trips import create_trips_table, load_months, unloaded_files
+from tripyard.jobs.trips import create_trips_table, load_months
 from tripyard.jobs.weekly import read_summary, summary_file
 from tripyard.operators.merging import merge_intervals, upsert
 from tripyard.periods import DateRange
@@ -15,7 +15,7 @@ from tripyard.reports.zones import pickups_per_shape, pickups_per_zone, zone_bor
 from tripyard.runtime import checkpoint, empty_frame
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions, Write
 from tripyard.sources.landing import Landing
-from tripyard.streaming.runner import commit_batches, for_each_batch, small_state
+from tripyard.streaming.runner import commit_batches, for_each_batch
 
 LIVE_ZONE_STATS = "live_zone_stats"
 DEMAND_WINDOWS = "demand_windows"
@@ -29,7 +29,8 @@ _WINDOW_SCHEMA = (
     "num_trips bigint, total_amount double"
 )
 _SPELL_SCHEMA = (
-    "zone_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, num_trips bigint"
+    "zone_id bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, num_trips bigint, "
+    "month string"
 )
 
 
@@ -47,14 +48,11 @@ def load_arriving_months(
 
     def load(batch: DataFrame, _: int) -> None:
         months = {row.file_month for row in batch.distinct().collect()}
-        # A file without rows leaves no trace in a batch, yet it must empty its month.
-        for month, file in unloaded_files(landing, dataset).items():
-            if month not in months and dataset.spark.read.parquet(file.path).isEmpty():
-                months.add(month)
-        load_months(landing, dataset, months)
+        # Files that were seen before their delivery was published become due with its marker.
+        load_months(landing, dataset, landing.trip_files(None if None in months else months))
 
     create_trips_table(dataset)
-    arrivals = landing.trip_stream(files_per_batch).select("file_month")
+    arrivals = landing.arrivals(files_per_batch)
     return for_each_batch(arrivals, dataset, "monthly_load", load, interval)
 
 
@@ -70,8 +68,7 @@ def follow_weekly_summary(
         return summary_file(upsert(known, changed, ["period"]))
 
     totals = week_totals(trips, weeks)
-    with small_state(dataset.spark):
-        return commit_batches(totals, dataset, "weekly_summary", writes_for, interval, "update")
+    return commit_batches(totals, dataset, "weekly_summary", writes_for, interval, "update")
 
 
 def follow_zone_stats(
@@ -83,8 +80,7 @@ def follow_zone_stats(
         return {LIVE_ZONE_STATS: Replace(pickups_per_shape(pickups, zones))}
 
     pickups = pickups_per_zone(trips)
-    with small_state(dataset.spark):
-        return commit_batches(pickups, dataset, LIVE_ZONE_STATS, writes_for, interval, "complete")
+    return commit_batches(pickups, dataset, LIVE_ZONE_STATS, writes_for, interval, "complete")
 
 
 def read_zone_stats(dataset: Dataset) -> DataFrame:
@@ -156,11 +152,13 @@ def follow_busy_spells(
 
     All pick-ups within one clock interval of that length share a spell, so each interval shrinks to
     one row before the shuffle, however busy the zone. These rows are fused with the stored spells,
-    which lets a late trip bridge two of them.
+    which lets a late trip bridge two of them. Spells are stored by the month in which they end, and
+    a batch rewrites only the months that hold a spell near its trips.
     """
+    gap, month = minutes(gap_minutes), month_key("last_pickup")
 
     def writes_for(batch: DataFrame) -> dict[str, Write]:
-        pieces = (
+        pieces = checkpoint(
             batch.groupBy("zone_id", floor_time("pickup_datetime", gap_minutes).alias("slot"))
             .agg(
                 F.min("pickup_datetime").alias("first_pickup"),
@@ -168,12 +166,14 @@ def follow_busy_spells(
                 F.count("*").alias("num_trips"),
             )
             .drop("slot")
-            .unionByName(read_busy_spells(dataset))
+            .withColumn("month", month)
         )
-        spells = merge_intervals(
-            pieces, "zone_id", "first_pickup", "last_pickup", "num_trips", minutes(gap_minutes)
-        )
-        return {BUSY_SPELLS: Replace(spells)}
+        stored = dataset.read(BUSY_SPELLS, _SPELL_SCHEMA)
+        months = _months_near(pieces, stored, gap)
+        both = pieces.unionByName(stored.where(F.col("month").isin(months)))
+        spells = merge_intervals(both, "zone_id", "first_pickup", "last_pickup", "num_trips", gap)
+        by_month = spells.withColumn("month", month)
+        return {BUSY_SPELLS: ReplacePartitions(by_month, "month", partitions=months)}
 
     pickups = (
         trips.where(dates.contains("pickup_datetime"))
@@ -185,4 +185,15 @@ def follow_busy_spells(
 
 def read_busy_spells(dataset: Dataset) -> DataFrame:
     """The table that :func:`follow_busy_spells` keeps."""
-    return dataset.read(BUSY_SPELLS, _SPELL_SCHEMA)
+    return dataset.read(BUSY_SPELLS, _SPELL_SCHEMA).drop("month")
+
+
+def _months_near(pieces: DataFrame, spells: DataFrame, gap: Column) -> list[str]:
+    """The months of the pieces, and of the spells that come within ``gap`` of their time span."""
+    span = (F.min("first_pickup") - gap, F.max("last_pickup") + gap)
+    start, end = (
+        F.lit(time).cast("timestamp_ntz")
+        for time in pieces.agg(*(time.cast("string") for time in span)).first()
+    )
+    near = spells.where((F.col("last_pickup") >= start) & (F.col("first_pickup") <= end))
+    return [month for (month,) in near.unionByName(pieces).select("month").distinct().collect()]
