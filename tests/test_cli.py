@@ -57,7 +57,7 @@ def test_reports_read_the_stored_tables(spark, taxi, tmp_path):
 
 
 def test_a_request_folder_is_served_as_its_files_change(spark, taxi, tmp_path):
-    request, output = tmp_path / "in" / "my report.v1.json", tmp_path / "out" / "my+report.json"
+    request, output = tmp_path / "in" / "my report.v1.json", tmp_path / "out" / "my report.json"
     (request.parent / "folder.json").mkdir(parents=True)
     (request.parent / "folder.json" / "inner.json").write_text(request_body())
 
@@ -79,7 +79,7 @@ def test_a_request_folder_is_served_as_its_files_change(spark, taxi, tmp_path):
 
 def test_a_service_is_ingested_in_each_mode(spark, tmp_path):
     def ingest(mode: str) -> None:
-        folders = f"--raw {tmp_path}/raw --dataset {tmp_path}/{mode}"
+        folders = f"--raw {tmp_path}/raw --dataset {tmp_path}/{mode} --allow-empty"
         main(f"ingest-launches --base-url {tmp_path.as_uri()} {folders} --mode {mode}".split())
 
     (tmp_path / "launches").write_text('[{"id": "a", "flight_number": 1, "payloads": ["p"]}]')
@@ -95,6 +95,35 @@ def test_a_service_is_ingested_in_each_mode(spark, tmp_path):
         assert_same_rows(payloads.select(columns), [(load, "p", "a", 1) for load in loads])
 
 
+def test_an_empty_collection_does_not_replace_its_table(spark, tmp_path):
+    folders = f"--base-url {tmp_path.as_uri()} --raw {tmp_path}/raw --dataset {tmp_path}/data"
+    for name in ("launches", "rockets", "crew"):
+        (tmp_path / name).write_text('[{"payloads": ["p"]}]')
+    main(f"ingest-launches {folders} --mode replace".split())
+    (tmp_path / "crew").write_text("[]")
+    with pytest.raises(SystemExit, match="Load 2 has no rows for crew"):
+        main(f"ingest-launches {folders} --mode replace".split())
+    assert tuples(Dataset(spark, f"{tmp_path}/data").read("crew").select("_load_id")) == [(1,)]
+    assert tuples(Dataset(spark, f"{tmp_path}/raw").read("refusals")) == [(2, "crew", None)]
+
+
+def test_a_backfill_reloads_unchanged_months_and_replaces_two_files(spark, taxi, tmp_path):
+    weeks, zones = tmp_path / "weeks.csv", tmp_path / "zones.geojson"
+    weeks.write_text("old")
+    before = Dataset(spark, str(taxi)).folders("trips")
+    options = f"--landing {taxi.parent}/in --dataset {taxi} {JANUARY}"
+    main(f"backfill 2023-01 {options} --csv {weeks} --geojson {zones}".split())
+    assert Dataset(spark, str(taxi)).folders("trips") != before
+    assert sorted(tmp_path.iterdir()) == [weeks, zones]
+    assert weeks.read_text().splitlines()[:3] == [
+        "period,num_trips,total_amount,trip_distance,passenger_count",
+        "2023-01-01,0,0.00,0.00,0",
+        "2023-01-08,3,30.00,3.00,3",
+    ]
+    (feature,) = json.loads(zones.read_text())["features"]
+    assert feature["properties"] == {"zone": "Alpha", "borough": "Manhattan", "num_trips": 3}
+
+
 def test_a_plan_can_be_saved(spark, odd_dir, tmp_path):
     main(f"plan fastest_run --exports {odd_dir} --save {tmp_path}/best".split())
     assert sorted(pq.read_table(tmp_path / "best")["run_index"].to_pylist()) == [2, 6]

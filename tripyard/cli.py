@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard import plans
 from tripyard.jobs import downloads, ingest, inventory, launches, monthly, requests, weekly
 from tripyard.jobs.extract import Extractions
+from tripyard.jobs.gate import RefusedLoad, accepted_loads, require_audit
 from tripyard.jobs.trips import TRIPS, load_months, months_of
-from tripyard.jobs.zones import ZONES, replace_zones
+from tripyard.jobs.zones import ZONES, publish_stats_file, replace_zones
 from tripyard.periods import DateRange
 from tripyard.runtime import build_session
 from tripyard.sinks.dataset import Dataset
@@ -33,8 +34,8 @@ def download(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_trips(spark: SparkSession, args: Namespace) -> None:
     """Load landed months into the trips table."""
-    months = [key[:7] for key in args.month_keys]
-    loaded = load_months(Landing(spark, args.landing), Dataset(spark, args.dataset), months)
+    landing, dataset = Landing(spark, args.landing), Dataset(spark, args.dataset)
+    loaded = load_months(landing, dataset, args.month_keys, force=args.force)
     print("Loaded:", ", ".join(loaded) or "nothing new")
 
 
@@ -46,7 +47,17 @@ def load_zones(spark: SparkSession, args: Namespace) -> DataFrame:
 def refresh_months(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a range of months and the zones, then rebuild a borough's statistics and map."""
     landing, dataset = Landing(spark, args.landing), Dataset(spark, args.dataset)
-    return monthly.refresh(landing, dataset, _dates(args), args.borough)
+    stats = monthly.refresh(landing, dataset, _dates(args), args.borough)
+    if args.publish:
+        publish_stats_file(dataset, args.publish)
+    return stats
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Reload months, then publish the range's weekly CSV and a borough's GeoJSON at fixed paths."""
+    landing, dataset = Landing(spark, args.landing), Dataset(spark, args.dataset)
+    paths = args.csv, args.geojson
+    monthly.backfill(landing, dataset, args.month_keys, _dates(args), args.borough, *paths)
 
 
 def watch_trips(spark: SparkSession, args: Namespace) -> None:
@@ -60,7 +71,10 @@ def update_weeks(spark: SparkSession, args: Namespace) -> DataFrame:
     trips, dataset = Dataset(spark, args.source).read(TRIPS), Dataset(spark, args.dataset)
     if args.existing_csv:
         weekly.adopt_summary(args.existing_csv, dataset)
-    return weekly.update_weeks(trips, dataset, _dates(args).weeks())
+    summary = weekly.update_weeks(trips, dataset, _dates(args).weeks())
+    if args.publish:
+        weekly.publish_summary(dataset, args.publish)
+    return summary
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,20 +91,25 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest_launches(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fetch the launch service's collections and load them as relational tables."""
+    """Fetch the launch service's collections and, if they pass the audit, load them as tables."""
     raw, derived = Dataset(spark, args.raw), launches.DERIVED_FROM_RECORDS
     urls = [(name, f"{args.base_url.rstrip('/')}/{name}") for name in launches.RESOURCES]
     responses = downloads.request_load(spark.createDataFrame(urls, ["resource", "url"]), raw)
     extractions = Extractions(raw).land(responses)
     load = extractions.loads(complete_only=False)[-1]
-    if load not in extractions.loads():
-        raise SystemExit(f"Load {load} lost a page and was not stored; see the urls in {args.raw}.")
+    try:
+        require_audit(extractions, load, launches.RESOURCES, derived)
+    except RefusedLoad as refusal:
+        if refusal.failed_urls or not args.allow_empty:
+            raise SystemExit(f"{refusal} Nothing was stored; see {args.raw}.") from refusal
+    loads = extractions.loads() if args.allow_empty else accepted_loads(extractions)
     if args.mode == "snapshot":
-        *_, dataset = ingest.snapshot_loads(extractions, args.dataset, "load", derived).values()
+        snapshots = ingest.snapshot_loads(extractions, args.dataset, "load", derived, loads)
+        *_, dataset = snapshots.values()
     else:
         dataset = Dataset(spark, args.dataset)
         store = ingest.append_loads if args.mode == "append" else ingest.replace_with_latest
-        store(extractions, dataset, derived)
+        store(extractions, dataset, derived, loads)
     return inventory.row_counts(dataset).orderBy("load_id", "table_name")
 
 
@@ -131,21 +150,27 @@ _ARGUMENTS = {
     "--mode": {"default": "append", "choices": ["append", "replace", "snapshot"]},
     "--exports": {"help": "folder of exported Parquet tables"},
     "--save": {"default": None, "help": "new folder for the result as Parquet"},
-    "month_keys": {"nargs": "+", "help": "months as YYYY-MM or YYYY-MM-DD"},
+    "--force": {"default": False, "action": "store_true", "help": "load unchanged files too"},
+    "--publish": {"default": None, "help": "path of a single file to replace by the result"},
+    "--csv": {"help": "path of the weekly summary to replace"},
+    "--geojson": {"help": "path of the zone statistics to replace"},
+    "--allow-empty": {"default": False, "action": "store_true", "help": "accept empty tables"},
+    "month_keys": {"nargs": "+", "type": lambda key: key[:7], "help": "YYYY-MM or YYYY-MM-DD"},
     "query": {},
     "name": {"choices": sorted(plans.catalog()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
 _COMMANDS = {
     download: "--landing --start --end --trips-url --zones-url",
-    load_trips: "--landing --dataset month_keys",
+    load_trips: "--landing --dataset --force month_keys",
     load_zones: "--landing --dataset",
-    refresh_months: "--landing --dataset --start --end --borough",
+    refresh_months: "--landing --dataset --start --end --borough --publish",
+    backfill: "--landing --dataset --start --end --borough --csv --geojson month_keys",
     watch_trips: "--landing --dataset --interval",
-    update_weeks: "--source --dataset --start --end --existing-csv",
+    update_weeks: "--source --dataset --start --end --existing-csv --publish",
     profile: "--source --dataset --borough --start --end",
     serve: "--source --dataset --requests --outputs",
-    ingest_launches: "--base-url --raw --dataset --mode",
+    ingest_launches: "--base-url --raw --dataset --mode --allow-empty",
     tables: "--dataset",
     sql: "--dataset --save query",
     plan: "name --exports --save",
