@@ -46,7 +46,7 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of topics, languages and sources. Repeated rows share one draw."""
+    """Sample to target shares of topics, languages and sources. Repeated rows share one draw."""
     return sample_mixture(docs, recipe.mixture_targets(), recipe.tokens(), recipe.MIXTURE_FRACTION)
 
 

@@ -38,7 +38,8 @@ def test_a_stage_returns_odd_rows_unchanged_or_not_at_all(spark, corpus_dir, sta
 
 
 def test_what_comes_out_is_good_distinct_and_uncontaminated(spark, corpus_dir):
-    docs, result = read_table(spark, corpus_dir, "documents"), corpus_pipeline.run(spark, corpus_dir)
+    docs = read_table(spark, corpus_dir, "documents")
+    result = corpus_pipeline.run(spark, corpus_dir)
     assert result.exceptAll(docs).isEmpty() and result.count() > docs.count() / 4
     unwanted = [
         plans.quality_scores(spark, corpus_dir).where("predicted = 0"),

@@ -54,10 +54,10 @@ def test_small_shards_and_blocks_find_every_window(spark):
 
 def test_the_longest_match_is_located_and_none_spans_two_texts(spark):
     item = prose(1, 30).split()
-    rows = [(1, f"x y {'-'.join(item[3:28])} z"), (2, " ".join(item[:9])), (3, " ".join(item[9:18]))]
+    rows = enumerate([" ".join(item[:9]), " ".join(item[9:18]), f"x y {'-'.join(item[3:28])} z"])
     found = find_contamination(documents(spark, rows), frame(spark, [(7, " ".join(item))], ITEMS))
     (row,) = dicts(found.where("n_hit > 0"))
-    assert (row["doc_id"], row["longest_match"]) == (1, 25)
+    assert (row["doc_id"], row["longest_match"]) == (2, 25)
     assert row["matches"] == [{"start": 2, "length": 25, "item_id": "7"}]
 
 

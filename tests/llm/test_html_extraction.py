@@ -22,14 +22,16 @@ LINKS = '<a href="/a">Home</a> <a href="/b">About us</a>'
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}
         </article><aside><p>{CHATTER}</p></aside></main><footer><p>Imprint</p></footer>""",
-    "clutter inside": f"""<article>{STORY}<div class="share-bar">{LINKS}</div><div class=ad>Buy</div>
-        <form><p>Get our letter</p></form><section id="comments"><h2>2 comments</h2><article>
-        <p>{CHATTER}</p></article></section></article>""",
+    "clutter inside": f"""<article>{STORY}<div class="share-bar">{LINKS}</div>
+        <div class=ad>Buy</div><form><p>Get our letter</p></form><section id="comments">
+        <h2>2 comments</h2><article><p>{CHATTER}</p></article></section></article>""",
     "class names": f"""<div class="cookie-banner"><p>{CHATTER}</p></div><div id="header">Site</div>
         <div class="page has-sidebar"><div class="post">{STORY}</div><div class="sidebar">
-        <p>{CHATTER}</p></div></div><div class="comment"><div class="content">{CHATTER}</div></div>""",
+        <p>{CHATTER}</p></div></div><div class="comment"><div class="content">{CHATTER}</div>""",
+    "interrupted": f"""<div id=top>{LINKS}</div><div><div class=b><h1>Title</h1><p>{FIRST}</div>
+        <div class=ad>Buy</div><div class=b><p>Yes.<p>{SECOND}</div></div><div>Imprint</div>""",
     "no names": f"<div>{LINKS}</div><div>{STORY}</div><div><p>All rights reserved.</p></div>",
-    "tables": f"""<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>All rights reserved.</table>""",
+    "tables": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>All rights reserved.</table>",
     "inside a form": f"<form><div class=menu>{LINKS}</div><div id=content>{STORY}</div></form>",
     "bare": STORY,
     "bare among landmarks": f"<nav>{LINKS}</nav>{STORY}<footer>{CHATTER}</footer>",
@@ -61,7 +63,7 @@ def test_the_story_is_found_in_each_layout(model, layout):
 
 
 def test_held_out_pages(spark, model):
-    pages = practice_pages(spark, 2_000).subtract(practice_pages(spark))
+    pages = practice_pages(spark, 3_500).subtract(practice_pages(spark))
     rows = tuples(pages.select("text", main_text("html", model).alias("found")))
     wanted, found = ({word for text in texts for word in text.split()} for texts in zip(*rows))
     assert len(wanted & found) >= 0.95 * max(len(wanted), len(found))

@@ -14,7 +14,8 @@ LABELS = "doc_id bigint, quality int"
 
 def test_held_out_labels_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    scored = plans.quality_scores(spark, folder).join(recipe.read_table(spark, folder, "labels"), "doc_id")
+    labels = recipe.read_table(spark, folder, "labels")
+    scored = plans.quality_scores(spark, folder).join(labels, "doc_id")
     rates = dict(scored.where("held_out").groupBy("quality").avg("predicted").collect())
     assert rates[1] >= 0.98 and rates[0] <= 0.25
 
@@ -22,8 +23,8 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 def test_held_out_labels_are_not_learnt_from(spark, corpus_dir):
     docs, labels = (recipe.read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     flipped = F.when(recipe.label_held_out(), 1 - labels["quality"]).otherwise(labels["quality"])
-    models = (recipe.quality_model(docs, t) for t in (labels, labels.withColumn("quality", flipped)))
-    assert next(models).poor.mean == pytest.approx(next(models).poor.mean)
+    misled = recipe.quality_model(docs, labels.withColumn("quality", flipped))
+    assert misled.poor.mean == pytest.approx(recipe.quality_model(docs, labels).poor.mean)
 
 
 def test_probabilities_follow_from_two_gaussians():

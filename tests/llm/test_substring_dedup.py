@@ -33,7 +33,8 @@ def remaining_words(texts: dict[int, str]) -> dict[int, list[str]]:
             start += len(line)
     sets = list(paragraphs)
     overlapping = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b])
-    groups = brute_force.components([(a, b) for a, b in overlapping if jaccard(sets[a], sets[b]) >= 0.8])
+    similar = [(a, b) for a, b in overlapping if jaccard(sets[a], sets[b]) >= 0.8]
+    groups = brute_force.components(similar)
     for number, shingles in enumerate(sets):
         classes[groups.get(number, number)] += paragraphs[shingles]
 
@@ -91,9 +92,8 @@ def test_a_crowd_of_near_copies_and_a_common_passage(spark, without_broadcasts):
 def test_pairs_at_the_threshold_collide_as_often_as_promised():
     banding, pairs = Banding.tuned(0.8), 5_000
     elements = np.random.default_rng(0).integers(0, 2**64, (pairs, 100), np.uint64)
-    left, right = (
-        banding.sign(part.ravel(), np.full(pairs, 90)) for part in (elements[:, :90], elements[:, 10:])
-    )
+    left = banding.sign(elements[:, :90].ravel(), np.full(pairs, 90))
+    right = banding.sign(elements[:, 10:].ravel(), np.full(pairs, 90))
     assert (left == right).any(axis=1).mean() >= 0.998
     assert (left == right).mean() == pytest.approx(0.8**banding.rows, abs=0.01)
 

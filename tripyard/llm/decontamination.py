@@ -55,7 +55,7 @@ def find_contamination(
     listed. Repeated rows are reported once, and other columns are ignored.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, each of which costs
-    one pass over the documents. Larger shards repay a large benchmark, at 40 bytes of memory a byte.
+    one pass over the documents. Larger shards repay a large benchmark; they take 40 bytes a byte.
     """
     found = _findings(docs, benchmark, window_words, block_bytes, shard_bytes)
     return found.select(

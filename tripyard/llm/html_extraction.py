@@ -23,7 +23,7 @@ _PAGES_PER_STEP = 25
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, steps: int = 600
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, steps: int = 1_000
 ) -> TreeModel:
     """Learn from pages given as ``html`` and the main ``text`` wanted of it, one block to a line.
 

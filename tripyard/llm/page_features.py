@@ -63,7 +63,8 @@ class Pages:
         total = self.subtree_sums(prose)
         share = np.digitize(total / np.maximum(total[self._roots], 1e-9), [0.02, 0.2, 0.5, 0.9])
         # Text counts towards the nearest element that is more than a paragraph or a list.
-        container = self._nearest(_has_tag(tag, "article", "body", "div", "form", "main", "td"))
+        boxes = _has_tag(tag, "div", "form", "td") & (self.subtree_sums(is_text) > 1)
+        container = self._nearest(boxes | _has_tag(tag, "article", "main"))
         article = self._best(_has_tag(tag, "article") * ~cluttered * total * (1 + 9 * titled))
         headline = self._best(
             _has_tag(tag, "h1") * (size - linked) * (1 + 9 * self._inherited(article))
@@ -98,7 +99,7 @@ class Pages:
             (is_text, regions[2], regions[3]),
             *((is_text, region) for region in regions),
         ]
-        features = np.column_stack([_hashed(number, *parts) for number, parts in enumerate(columns)])
+        features = np.column_stack([_hashed(seed, *parts) for seed, parts in enumerate(columns)])
         return Trees(self._parents, is_text.astype(np.int64), features, self._levels)
 
     def _inherited(self, marked: np.ndarray) -> np.ndarray:
@@ -136,8 +137,8 @@ def _has_tag(codes: np.ndarray, *tags: str) -> np.ndarray:
     return np.any([codes == zlib.crc32(tag.encode()) for tag in tags], axis=0)
 
 
-def _hashed(number: int, *parts: np.ndarray) -> np.ndarray:
-    hashes = np.full(len(parts[0]), number + 1, np.uint64)
+def _hashed(seed: int, *parts: np.ndarray) -> np.ndarray:
+    hashes = np.full(len(parts[0]), seed + 1, np.uint64)
     for part in parts:
         hashes = scramble(hashes) + part.astype(np.uint64)
     return (scramble(hashes) % FEATURES).view(np.int64)

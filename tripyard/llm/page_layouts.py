@@ -23,9 +23,11 @@ _PARTS = {
     "article": ("article", ["content", "post", "story", "entry-content"]),
     "main": ("main", ["main", "page-content"]),
 }
+# Elements that sites put around a whole page.
+_WRAPPERS = [("div", "wrapper"), ("div", "has-sidebar"), ("div", "main"), ("form", "")]
 
 
-def practice_pages(spark: SparkSession, count: int = 1_500) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 3_000) -> DataFrame:
     """So many pages as ``html`` with their main ``text``. They are the same in every run."""
 
     def typeset(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,6 +43,7 @@ class _Layout:
         # How often this site marks a part by its tag, by a name, and not at all.
         self._habits = self._random.choice([(3, 1, 0), (1, 1, 0), (0, 1, 0), (1, 1, 1), (0, 0, 1)])
         self._box = self._random.choice(["div"] * 7 + ["td"])
+        self._paragraph = self._random.choice(["p"] * 6 + ["div", "br"])
         self._blocks: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -54,13 +57,13 @@ class _Layout:
             + middle
             + self._some(self._comments, self._sidebar, self._form, self._footer, self._notice)
         )
-        for tag, name in [("div", "wrapper"), ("div", "has-sidebar"), ("div", "main"), ("form", "")]:
+        for tag, name in _WRAPPERS:
             if self._chance(0.12):
                 body = f'<{tag} class="{name}">{body}</{tag}>'
         return {"html": f"<html><body>{body}</body></html>", "text": "\n".join(self._blocks)}
 
     def _article(self) -> str:
-        title = self._block(self._random.choice(["h1"] * 9 + ["h2"]), 9)
+        title = self._block(self._random.choice(["h1"] * 5 + ["h2"]), 9)
         if self._chance(0.15):
             title = f"<header>{title}</header>"
         body = "".join(self._passage() for _ in range(self._random.choice([1, 2, 3, 5, 8, 12])))
@@ -95,14 +98,15 @@ class _Layout:
                 insert = self._random.choice([self._advert, self._notice, self._sidebar])
                 return self._block("p", 60) + insert(marked=True)
             case _:
-                return self._block("p", self._random.choice([4, 30, 90]))
+                return self._block(self._paragraph, self._random.choice([4, 30, 90]))
 
     def _block(self, tag: str, most_words: int) -> str:
         """An element of the article, now and then with a link."""
         self._blocks.append(self._words(most_words))
         words = self._blocks[-1].split()
         linked = self._random.randint(1, 4) if tag != "h1" and self._chance(0.2) else 0
-        return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
+        text = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
+        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _menu(self) -> str:
         links = [f'<a href="/">{self._words(5)}</a>' for _ in range(self._random.randint(2, 4))]
@@ -110,8 +114,8 @@ class _Layout:
         return self._part("menu", listed if self._chance(0.6) else " | ".join(links))
 
     def _header(self) -> str:
-        tag = self._random.choice(["h1", "div", "div", "p"])
-        name = f'<a href="/">{self._words(2)}</a>' if self._chance(0.7) else self._words(2)
+        tag = self._random.choice(["h1", "h1", "div", "p"])
+        name = f'<a href="/">{self._words(2)}</a>' if self._chance(0.5) else self._words(2)
         return self._part("header", f"<{tag}>{name}</{tag}>" + self._some(self._note, self._menu))
 
     def _footer(self, marked: bool = False) -> str:
@@ -145,7 +149,7 @@ class _Layout:
     def _part(self, kind: str, content: str, marked: bool = False) -> str:
         tag, names = _PARTS[kind]
         box = self._box if self._chance(0.75) else "section" if "<" in content else "p"
-        made_up = self._random.choice(["", self._words(1)])
+        made_up = self._random.choices(["", self._words(1), "content"], (10, 10, 1))[0]
         ways = [(tag, ""), (box, self._random.choice(names)), (self._box, made_up)]
         ((tag, name),) = self._random.choices(ways, (1, 2, 0) if marked else self._habits)
         element = f'<{tag} class="{name}">{content}</{tag}>'

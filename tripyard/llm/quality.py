@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName, evaluated_once
 from tripyard.llm.batches import Words, lists_of_rows, map_texts

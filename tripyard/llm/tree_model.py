@@ -20,7 +20,7 @@ _PENALTY = 0.02
 
 class Trees(NamedTuple):
     """Nodes by position: their ``parents`` (-1 for a root), the ``edge_kinds`` that join them to
-    those, a row of ``features`` each, and the positions on each of the ``levels`` below the roots."""
+    those, a row of ``features`` each, and the positions on the ``levels`` below the roots."""
 
     parents: np.ndarray
     edge_kinds: np.ndarray
@@ -38,7 +38,7 @@ def levels_below_roots(parents: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log potentials: ``weights`` by feature, and ``edges`` by kind, parent state and child state."""
+    """Log potentials: ``weights`` by feature, and ``edges`` by kind, parent and child state."""
 
     weights: np.ndarray
     edges: np.ndarray
@@ -85,7 +85,8 @@ class TreeModel:
         given_parent = _probability(below[children, None] + np.diff(self.edges)[kinds, :, 0])
         pairs = np.zeros_like(self.edges)
         np.add.at(pairs, (kinds, states[parents], states[children]), 1)
-        np.subtract.at(pairs, kinds, _off_and_on(on[parents])[..., None] * _off_and_on(given_parent))
+        expected = _off_and_on(on[parents])[..., None] * _off_and_on(given_parent)
+        np.subtract.at(pairs, kinds, expected)
         return np.bincount(trees.features.ravel(), surprise, FEATURES), pairs
 
 

@@ -55,7 +55,7 @@ def write_archives(
     revisits = _revisits(docs)
     payload = F.col("text").cast("binary")
     responses = drop_documents(docs, revisits.select("doc")).select(
-        "doc_id", "url", payload.alias("payload"), _identity().alias("identity")
+        "doc_id", "url", payload.alias("payload"), _identity()
     )
     chunks = F.greatest(F.ceil(F.col("identity.size") / chunk_bytes), F.lit(1)).cast("int")
     data = F.substring("payload", F.col("chunk_number") * chunk_bytes + 1, chunk_bytes)
@@ -105,12 +105,11 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     """
     records = checkpoint(chunks.where("last").drop("file", "chunk_number", "data", "last"))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest")
+    payload = ("payload_bytes", "payload_digest")
+    revisits = records.where(is_revisit).drop(*payload)
     stored = records.where(~is_revisit)
     originals = (
-        stored.selectExpr(
-            "record_id as refers_to_record", "page_id as refers_to", "payload_bytes", "payload_digest"
-        )
+        stored.selectExpr("record_id as refers_to_record", "page_id as refers_to", *payload)
         .join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
         .distinct()
     )
@@ -123,7 +122,8 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
 
 def _identity() -> Column:
     """SHA-1 collisions can be bought, so a second hash has its say in which payloads are equal."""
-    return F.expr("struct(octet_length(text) size, unhex(sha1(text)) sha1, xxhash64(text) hash)")
+    parts = ("octet_length(text) as size", "unhex(sha1(text)) as sha1", "xxhash64(text) as hash")
+    return F.struct(*map(F.expr, parts)).alias("identity")
 
 
 def _record_id(doc_id: str) -> Column:
@@ -134,7 +134,7 @@ def _record_id(doc_id: str) -> Column:
 
 def _revisits(docs: DataFrame) -> DataFrame:
     """The rows whose payload an ``original`` with a smaller id has too, without that payload."""
-    captures = checkpoint(docs.select(document_key(), "doc_id", "url", _identity().alias("identity")))
+    captures = checkpoint(docs.select(document_key(), "doc_id", "url", _identity()))
     originals = captures.groupBy("identity").agg(
         first_document().alias("original"), F.count("*").alias("copies")
     )
