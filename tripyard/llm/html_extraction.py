@@ -30,8 +30,10 @@ def fit_extractor(
     The fit sees a sample of at most ``max_pages`` rows, chosen by hash. Null counts as empty, and
     other columns are ignored. A model that has seen no page keeps no text.
     """
-    sample = labelled.select(*(or_empty(name).alias(name) for name in ("html", "text")))
-    rows = sample.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
+    pages = labelled.select(*(or_empty(name).alias(name) for name in ("html", "text")))
+    luck = F.shiftrightunsigned(F.xxhash64("html", "text"), 32) / 2.0**32
+    sample = pages.where(luck * labelled.count() < max_pages)
+    rows = sample.orderBy(luck).limit(max_pages).collect()
     starts = range(0, len(rows), _PAGES_PER_STEP)
     return TreeModel.fit([_example(rows[at : at + _PAGES_PER_STEP]) for at in starts], steps)
 

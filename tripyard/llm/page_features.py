@@ -66,20 +66,21 @@ class Pages:
         boxes = _has_tag(tag, "div", "form", "td") & (self.subtree_sums(is_text) > 1)
         container = self._nearest(boxes | _has_tag(tag, "article", "main"))
         article = self._best(_has_tag(tag, "article") * ~cluttered * total * (1 + 9 * titled))
-        headline = self._best(
-            _has_tag(tag, "h1") * (size - linked) * (1 + 9 * self._inherited(article))
-        )
+        in_article, in_header = self._inherited(article), self._inherited(hint == _HEADER)
+        in_body = _has_tag(tag, "h1") & (in_article | ~(cluttered | in_header))
+        headline = self._best(in_body * (size - linked) * (1 + 9 * in_article))
         densest = self._best(np.bincount(container, prose, len(tag)))
         # An article that adverts interrupt goes on in siblings of the same class.
         family = scramble(names.astype(np.uint64)) + above.astype(np.uint64)
-        densest |= (names != 0) & np.isin(family, family[densest])
+        title_box = np.bincount(container, headline, len(tag)) > 0
+        for region in (title_box, densest):
+            region |= (names != 0) & np.isin(family, family[region])
         regions = [
             self._relation(article),
             self._relation(((hint == _CONTENT) | _has_tag(tag, "main")) & ~cluttered),
-            self._relation(np.bincount(container, headline, len(tag)) > 0),
+            self._relation(title_box),
             self._relation(densest),
         ]
-        in_header = self._inherited(hint == _HEADER)
         columns = [
             (names,),
             (tag,),
