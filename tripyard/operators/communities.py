@@ -6,6 +6,7 @@ counts only if the modularity rises, and is otherwise tried again with fewer mov
 alone always succeeds. All sums are whole numbers, so partitioning has no effect on the result.
 """
 
+from collections.abc import Iterator
 from decimal import Decimal
 from itertools import count
 from typing import NamedTuple
@@ -86,11 +87,8 @@ class _Graph:
         best = moves.orderBy(F.desc("gain"), "unit").first()
         if best is None:
             return None
-        # Moving only down a random order of the communities keeps two units from trading places.
-        downwards = F.xxhash64("goal", F.lit(seed)) < F.xxhash64("own", F.lit(seed))
-        for attempt in count():
-            drawn = F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(attempt)), 4**attempt) == 0
-            chosen = moves.where((F.col("unit") == best["unit"]) | (downwards & drawn))
+        for drawn in _selections(seed, everyone_first=unit == "node" and seed > 1):
+            chosen = moves.where((F.col("unit") == best["unit"]) | drawn)
             units = grouping.members.withColumn("unit", F.col(unit))
             moved = self.join(units, chosen.select("unit", "goal"), "unit", "left")
             trial = self.group(moved.select("node", F.coalesce("goal", "own").alias("own")))
@@ -124,3 +122,16 @@ class _Graph:
         """How far a weight exceeds what chance gives two such degrees, times the total weight."""
         observed, expected = (F.col(name).cast("decimal(19,0)") for name in (weight, degree))
         return observed * self.total - expected * F.col(other_degree)
+
+
+def _selections(seed: int, everyone_first: bool) -> Iterator[Column]:
+    """Ever smaller selections of the moves.
+
+    Units that are alone in their communities would just trade places if all moved, so the other
+    selections move only down a random order of the communities.
+    """
+    if everyone_first:
+        yield F.lit(True)
+    downwards = F.xxhash64("goal", F.lit(seed)) < F.xxhash64("own", F.lit(seed))
+    for attempt in count():
+        yield downwards & (F.xxhash64("unit", F.lit(seed), F.lit(attempt)) % 4**attempt == 0)
