@@ -1,7 +1,7 @@
 """Communities of a weighted, undirected graph, by modularity.
 
 Nodes move to the community that pulls them most, and whole communities merge once no node wants to
-move (Blondel et al., 2008). Many moves are made at once. Since they can spoil each other, a round
+move (Blondel et al., 2008). Many moves are made at once. Since they can spoil each other, a step
 counts only if the modularity rises, and is otherwise tried again with fewer moves; the best move
 alone always succeeds. All sums are whole numbers, so partitioning has no effect on the result.
 """
@@ -18,14 +18,18 @@ from tripyard.operators.joins import fits_broadcast, lookup_join
 from tripyard.runtime import checkpoint, stage
 
 
-class _Grouping(NamedTuple):
-    """``members`` has each ``node`` with its ``own`` community, and ``ties`` adds its ``weight``
-    towards each ``community``. ``score`` is the modularity times the squared total weight."""
+class _Options(NamedTuple):
+    """``moves`` has each ``unit`` with its ``degree``, its ``own`` community, and what it would
+    ``gain`` in the best ``goal``. ``best`` is the unit that gains most, if any gains. Where the
+    units are nodes, ``score`` is the modularity times the squared total weight."""
 
-    members: DataFrame
-    ties: DataFrame
+    moves: DataFrame
+    best: int | None
     score: Decimal
 
+    def members(self, community: Column) -> DataFrame:
+        return self.moves.select(F.col("unit").alias("node"), "degree", community.alias("own"))
+
 
 def find_communities(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each ``node`` a ``community``, named by its smallest node, and the ``modularity``.
@@ -35,14 +39,15 @@ def find_communities(edges: DataFrame, groups: DataFrame) -> DataFrame:
     result is at least as good, and neither moving a node nor merging two communities improves it.
     """
     graph = _Graph(edges)
-    found = graph.climb(graph.group(graph.nodes.withColumn("own", F.xxhash64("node"))))
+    found = graph.climb(graph.options(graph.nodes.withColumn("own", F.xxhash64("node"))))
     listed = graph.nodes.join(groups, "node", "left")
-    known = graph.group(listed.select("node", F.xxhash64("group").alias("own")))
+    known = graph.options(listed.select("node", "degree", F.xxhash64("group").alias("own")))
     if found.score < known.score:
         found = graph.climb(known)
-    names = found.members.groupBy("own").agg(F.min("node").alias("community"))
+    members = found.members(F.col("own"))
+    names = members.groupBy("own").agg(F.min("node").alias("community"))
     modularity = F.lit(float(found.score / max(graph.total, 1) ** 2)).alias("modularity")
-    return graph.join(found.members, names, "own").select("node", "community", modularity)
+    return graph.join(members, names, "own").select("node", "community", modularity)
 
 
 class _Graph:
@@ -50,78 +55,65 @@ class _Graph:
         arcs = checkpoint(
             edges.selectExpr("stack(2, source, target, target, source) as (node, other)", "weight")
         )
-        self.nodes = checkpoint(arcs.select("node").distinct())
+        self.nodes = stage(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
         # A loop without weight ties each node to its own community, even if no edge does.
-        self._arcs = arcs.union(self.nodes.selectExpr("node", "node as other", "0 as weight"))
-        self.total = arcs.agg(F.sum("weight")).first()[0] or 0
-        self._small = fits_broadcast(self.nodes.withColumn("own", F.xxhash64("node")))
+        self._arcs = stage(arcs.union(self.nodes.selectExpr("node", "node as other", "0 weight")))
+        self.total = self.nodes.agg(F.sum("degree")).first()[0] or 0
+        widest_lookup = self.nodes.selectExpr("*", "xxhash64(node) as own", "degree as volume")
+        self._small = fits_broadcast(widest_lookup)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
         """Join a table that has at most one row per node."""
-        return lookup_join(rows, lookup, on, how, self._small)
-
-    def group(self, members: DataFrame) -> _Grouping:
-        members = stage(members)
-        ties = checkpoint(
-            self.join(self._arcs, members.toDF("other", "community"), "other")
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"))
-            .transform(self.join, members, "node")
-        )
-        sums = ties.groupBy("own").agg(
-            F.expr("sum(if(community = own, weight, 0)) as inside"), F.expr("sum(weight) as volume")
-        )
-        score = sums.agg(F.sum(self._excess("inside", "volume", "volume"))).first()[0]
-        return _Grouping(members, ties, score or Decimal())
+        return lookup_join(rows, lookup, on, small=self._small)
 
-    def climb(self, grouping: _Grouping) -> _Grouping:
+    def climb(self, current: _Options) -> _Options:
         for seed in count():
-            better = self._move(grouping, "node", seed) or self._move(grouping, "own", seed)
-            if better is None:
-                return grouping
-            grouping = better
-
-    def _move(self, grouping: _Grouping, unit: str, seed: int) -> _Grouping | None:
-        """Move single nodes or whole communities. None if no such move gains anything."""
-        moves = checkpoint(self._best_moves(grouping.ties, unit))
-        best = moves.orderBy(F.desc("gain"), "unit").first()
-        if best is None:
-            return None
-        for drawn in _selections(seed, everyone_first=unit == "node" and seed > 1):
-            chosen = moves.where((F.col("unit") == best["unit"]) | drawn)
-            units = grouping.members.withColumn("unit", F.col(unit))
-            moved = self.join(units, chosen.select("unit", "goal"), "unit", "left")
-            trial = self.group(moved.select("node", F.coalesce("goal", "own").alias("own")))
-            if trial.score > grouping.score:
-                return trial
-
-    def _best_moves(self, ties: DataFrame, unit: str) -> DataFrame:
-        """Each ``unit`` that would ``gain`` by leaving its ``own`` community for a ``goal``."""
-        ties = ties.withColumn("unit", F.col(unit))
-        degrees = ties.groupBy("unit").agg(F.sum("weight").alias("degree"))
-        volumes = ties.groupBy("own").agg(F.sum("weight")).toDF("community", "volume")
-        stays = F.col("community") == F.col("own")
-        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        return (
-            ties.groupBy("unit", "own", "community")
-            .agg(F.sum("weight").alias("weight"))
-            .transform(self.join, degrees, "unit")
-            .transform(self.join, volumes, "community")
-            .withColumn("others", others)
-            .withColumn("pull", self._excess("weight", "degree", "others"))
-            .groupBy("unit", "own")
+            members, merging = current.members(F.col("own")), current.best is None
+            offers = self.options(members, of_communities=True) if merging else current
+            if offers.best is None:
+                return current
+            for drawn in _selections(seed, everyone_first=not merging and seed > 1):
+                goal = F.when((F.col("unit") == offers.best) | drawn, F.col("goal"))
+                moved = offers.members(goal.otherwise(F.col("own")))
+                if merging:
+                    renamed = self.join(members, moved.selectExpr("node own", "own goal"), "own")
+                    moved = renamed.selectExpr("node", "degree", "goal as own")
+                trial = self.options(moved)
+                if trial.score > current.score:
+                    current = trial
+                    break
+
+    def options(self, members: DataFrame, of_communities: bool = False) -> _Options:
+        """The best move of each of the ``members (node, degree, own)``, or of each community."""
+        volumes = members.groupBy("own").agg(F.sum("degree").alias("volume"))
+        placed = self.join(members, volumes, "own")
+        neighbours = placed.selectExpr("node as other", "own as community", "volume")
+        unit = ("own as unit", "volume as degree") if of_communities else ("node as unit", "degree")
+        # A community that moves takes its inner weight along, so that weight does not hold it back.
+        weight = "if(community = own, 0, weight)" if of_communities else "weight"
+        others = "volume - if(community = own, degree, 0)"
+        moves = stage(
+            self.join(self._arcs, neighbours, "other")
+            .transform(self.join, placed.selectExpr("node", "own", *unit), "node")
+            .groupBy("unit", "degree", "own", "community", "volume")
+            .agg(F.expr(f"sum({weight}) as weight"))
+            .withColumn("pull", _exact("weight") * self.total - _exact("degree") * _exact(others))
+            .groupBy("unit", "degree", "own")
             .agg(
-                F.max(F.struct("pull", "community")).alias("best"),
-                F.max(F.when(stays, F.col("pull"))).alias("hold"),
+                F.expr("max(struct(pull, community = own, community)) as best"),
+                F.expr("max(if(community = own, pull, null)) as hold"),
             )
-            .selectExpr("unit", "own", "best.community as goal", "best.pull - hold as gain")
-            .where("gain > 0")
+            .selectExpr("* except (best)", "best.community as goal", "best.pull - hold as gain")
         )
+        best, score = moves.agg(
+            F.expr("max(if(gain > 0, struct(gain, unit), null)).unit"),
+            F.sum(F.col("hold") - _exact("degree") * _exact("degree")),
+        ).collect()[0]
+        return _Options(moves, best, score or Decimal())
+
 
-    def _excess(self, weight: str, degree: str, other_degree: str) -> Column:
-        """How far a weight exceeds what chance gives two such degrees, times the total weight."""
-        observed, expected = (F.col(name).cast("decimal(19,0)") for name in (weight, degree))
-        return observed * self.total - expected * F.col(other_degree)
+def _exact(number: str) -> Column:
+    return F.expr(f"cast({number} as decimal(18))")
 
 
 def _selections(seed: int, everyone_first: bool) -> Iterator[Column]:
