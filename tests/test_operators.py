@@ -12,7 +12,7 @@ from tripyard.operators.clustering import k_means
 from tripyard.operators.communities import find_communities
 from tripyard.operators.components import connected_components
 from tripyard.operators.graphs import page_rank, shortest_paths
-from tripyard.operators.joins import lookup_join, selective_join, sparse_join, split_by_keys
+from tripyard.operators.joins import lookup_join, sparse_join, split_by_keys
 from tripyard.operators.merging import differing_groups
 from tripyard.operators.ordering import first_per_group, number_rows, weighted_medians
 from tripyard.operators.sampling import stratified_sample
@@ -66,9 +66,8 @@ def test_a_bloom_filter_loses_no_match_and_lets_few_others_pass(spark):
     assert candidates.count() < 2_400
 
 
-def test_filtered_joins_equal_plain_joins_when_the_filter_is_full(spark, without_broadcasts):
+def test_a_sparse_join_equals_a_plain_join_when_the_filter_is_full(spark, without_broadcasts):
     rows, lookup = skewed_rows(spark), spark.range(5, 60).selectExpr("id as key", "-id as value")
-    assert_same_rows(selective_join(rows, lookup, "key"), rows.join(lookup, "key"))
     assert_same_rows(sparse_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
 
 

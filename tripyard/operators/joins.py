@@ -26,7 +26,7 @@ def lookup_join(
     ``lookup`` is measured first. Up to ``spark.tripyard.broadcastBytes`` it is broadcast and
     ``rows`` is not shuffled; beyond that, the hot keys are salted. It is evaluated twice, so
     checkpoint a lookup that is costly to compute. To measure it only once for several joins, pass
-    the result of :func:`fits_broadcast` as ``small``.
+    the result of :func:`fits_broadcast` as ``small``; pass False for one that grows with the rows.
 
     Rows that are already aggregated by the join key have no hot keys and need only a plain join.
     """
@@ -44,13 +44,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= _broadcast_limit(table)
 
 
-def selective_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
-    """An inner :func:`lookup_join` in which few rows match, so that few need to be shuffled."""
-    small = fits_broadcast(lookup)
-    candidates = rows if small else split_by_keys(rows, lookup.select(on))[0]
-    return lookup_join(candidates, lookup, on, small=small)
-
-
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """A left join for wide rows of which few match. The others pass without being shuffled."""
     candidates, others = split_by_keys(rows, lookup.select(on))
