@@ -82,16 +82,17 @@ def test_a_large_record_is_never_held_whole():
 
 
 def test_plain_archives_are_read_and_damaged_ones_refused():
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nX: a\r\n b\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    record = b"WARC/1.0\r\nX: a\r\n b\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     assert [(c.headers["x"], c.data) for c in chunks_of(record * 2)] == [("a b", b"abc")] * 2
-    for damaged in (record[:-5], gzip.compress(record)[:-12], record + b"junk", b"WARC/1.0\r\n\r\n"):
+    for damaged in (record[:-5], gzip.compress(record)[:-12], record + b"?", b"WARC/1.0\r\n\r\n"):
         with pytest.raises((EOFError, ValueError)):
             list(chunks_of(damaged))
 
 
 def test_odd_rows(spark, tmp_path):
     def round_trip(pages):
-        records = resolve_records(read_archives(write_archives(pages, str(tmp_path)), str(tmp_path)))
+        files = write_archives(pages, str(tmp_path))
+        records = resolve_records(read_archives(files, str(tmp_path)))
         return tuples(records.select("page_id", "payload_digest", "refers_to"))
 
     pages = with_clashes(frame(spark, [(n, None, html) for n, html in odd_rows()], PAGES))

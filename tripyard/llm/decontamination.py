@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tripyard.llm.batches import SLICE_BYTES, Words, map_texts, ranges
 from tripyard.llm.documents import drop_documents, keyed
 from tripyard.llm.suffix_array import SuffixArray
-from tripyard.operators.merging import union_all
 from tripyard.runtime import checkpoint
 
 WINDOW_WORDS = 10
@@ -52,7 +51,7 @@ def find_contamination(
     - ``longest_match``: the greatest of these lengths, or zero.
 
     Null and empty texts neither quote nor are quoted. An item without an id is found but not
-    listed. Repeated rows are reported once, and other columns are ignored.
+    listed. Repeated rows get the same result each, and other columns are ignored.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, each of which costs
     one pass over the documents. Larger shards repay a large benchmark; they take 40 bytes a byte.
@@ -88,14 +87,16 @@ def _findings(
         found = map_texts("text", search_shard, _FINDINGS, shard_bytes)
         return keyed(docs).select("doc", found.alias("found")).select("doc", "found.*")
 
-    def merged(lists: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
+    def merged(name: str) -> Column:
+        return F.sort_array(F.array_union(name, F.coalesce(f"more.{name}", name)))
 
-    return (
-        union_all(search(block) for block in _blocks(benchmark, block_bytes))
-        .groupBy("doc")
-        .agg(F.max("n_words").alias("n_words"), merged("item_ids"), merged("matches"))
-    )
+    found, *later_passes = map(search, _blocks(benchmark, block_bytes))
+    for later in later_passes:
+        hits = later.where("size(matches) > 0").selectExpr("doc", "struct(*) as more").distinct()
+        joined = found.join(hits, "doc", "left")
+        lists = {name: merged(name) for name in ("item_ids", "matches")}
+        found = joined.withColumns(lists).drop("more")
+    return found
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[Broadcast]:
@@ -148,7 +149,7 @@ def _search_shard(texts: list[bytes], block: Broadcast, window_words: int) -> li
         text = text_at[place]
         start = place - text - words.bounds[text]
         findings[text]["matches"].append((start, longest[place], item_ids[longest_item[place]]))
-    return findings
+    return [found | {"item_ids": sorted(found["item_ids"])} for found in findings]
 
 
 def _recoded(codes: np.ndarray, distinct: pa.Array, vocabulary: pa.Array) -> np.ndarray:

@@ -119,9 +119,8 @@ def count_tokens(
             word: trie.count(WORD_START + word.decode(errors="replace"))
             for word in set().union(*split)
         }
-        return [
-            (len(text), len(words), sum(map(tokens.get, words))) for text, words in zip(texts, split)
-        ]
+        totals = (sum(map(tokens.get, words)) for words in split)
+        return list(zip(map(len, texts), map(len, split), totals))
 
     counts = map_texts("text", count, "n_bytes bigint, n_words bigint, n_tokens bigint")
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
