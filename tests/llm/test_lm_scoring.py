@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import assert_same_rows, tuples
 from tripyard.llm import plans
-from tripyard.llm.context_mixing import fit_mixing_model
+from tripyard.llm.context_mixing import Scorer, fit_mixing_model
 from tripyard.llm.lm_scoring import score_documents
 
 BASE_COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
@@ -54,7 +54,7 @@ def test_the_plan_counts_exactly_and_beats_a_compressor(spark, corpus_dir, corpu
 def test_new_text_costs_about_its_entropy_and_noise_far_more(training):
     model, text = fit_mixing_model(training), prose(999, 3_000).encode()
     entropy = 3_000 * (2 + 2.5 * math.log2(20))
-    natural, shouted, backwards = model.text_bits([text, text.upper(), text[::-1]])
+    natural, shouted, backwards = Scorer(model)([text, text.upper(), text[::-1]])
     assert 0.98 * entropy < natural == shouted < 1.15 * entropy
     assert backwards > 2 * natural
 
@@ -62,8 +62,8 @@ def test_new_text_costs_about_its_entropy_and_noise_far_more(training):
 def test_the_model_does_not_depend_on_partitions_or_neighbours(training):
     texts = [prose(n, 50).encode() for n in (1, 999)]
     first, second = (fit_mixing_model(training.repartition(n), 14) for n in (1, 5))
-    alone = [second.text_bits([text])[0] for text in texts]
-    assert first.text_bits(texts) == pytest.approx(alone, rel=1e-9)
+    alone = [Scorer(second)([text])[0] for text in texts]
+    assert Scorer(first)(texts) == pytest.approx(alone, rel=1e-9)
 
 
 @pytest.mark.parametrize("common_words", [0, 10])

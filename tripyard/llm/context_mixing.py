@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName
-from tripyard.llm.batches import GOLDEN, count_values, map_texts, scramble
+from tripyard.llm.batches import GOLDEN, map_texts, scramble, slices
 from tripyard.runtime import stage
 
 # The number of preceding bytes that each predictor sees.
@@ -41,7 +41,8 @@ _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2 * 2
 _KNOTS = 2 * _MAX_LOG_ODDS + 2
 _LEARNING_RATE = 0.05
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 18
+_MEMO_BITS = 21
 _BLOCK_CELLS = 1 << 14
 _SHARD_GRAMS = 1 << 15
 _STEP_GRAMS = 256
@@ -59,16 +60,10 @@ class MixingModel:
 
     def bits(self, text: ColumnOrName) -> Column:
         """The bits that a text and its end cost, with A to Z in lower case. Null is empty."""
-        return map_texts(text, self.text_bits, "double", _SLICE_BYTES)
+        return map_texts(text, Scorer(self), "double", _SLICE_BYTES)
 
-    def text_bits(self, texts: list[bytes]) -> np.ndarray:
-        """:meth:`bits` for UTF-8 texts at hand."""
-        grams = pa.array(_grams(texts)).dictionary_encode()
-        costs = np.concatenate([self._gram_bits(part) for part in _parts(grams.dictionary)])
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
-        return np.add.reduceat(costs[grams.indices.to_numpy()], starts)
-
-    def _gram_bits(self, grams: np.ndarray) -> np.ndarray:
+    def gram_bits(self, grams: np.ndarray) -> np.ndarray:
+        """What the last byte of each gram costs."""
         slots, bits = _slots_and_bits(grams, len(self.counts.value))
         inputs, gates = _inputs_and_gates(self.counts.value.take(slots, axis=0))
         log_odds = _mix(inputs, self.weights[gates])
@@ -78,17 +73,37 @@ class MixingModel:
         return -np.log2(np.where(bits, one, 1 - one).reshape(-1, 8).prod(axis=1))
 
 
+class Scorer:
+    """Gives the bits of UTF-8 texts. It remembers the costs of recent grams in a fixed table."""
+
+    def __init__(self, model: MixingModel) -> None:
+        self._model, self._memo = model, None
+
+    def __call__(self, texts: list[bytes]) -> np.ndarray:
+        if self._memo is None:
+            self._memo = np.full(1 << _MEMO_BITS, -1, [("gram", np.int64), ("bits", np.float64)])
+        grams = _grams(texts)
+        found = self._memo.take(_memo_slots(grams))
+        missing = np.flatnonzero(found["gram"] != grams)
+        new, places = np.unique(grams[missing], return_inverse=True)
+        costs = np.concatenate([self._model.gram_bits(part) for part in _parts(new)])
+        found["bits"][missing] = costs[places]
+        self._memo[_memo_slots(new)] = np.rec.fromarrays([new, costs], self._memo.dtype)
+        return np.add.reduceat(found["bits"], np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
+
+
 def fit_mixing_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
     """Learn from every byte of every ``text``; null is empty, and repeated rows count each time.
 
     Each predictor has ``2 ** table_bits`` slots of 8 bytes, which bounds what is collected and
     broadcast. Without any text, every bit costs one bit. Other columns are ignored.
     """
-    grams = stage(count_values(docs, "text", _grams, "bigint", _SLICE_BYTES))
+    partial_counts = docs.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
+    grams = stage(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")))
     counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(grams, len(ORDERS) << table_bits))
     shards = math.ceil(grams.count() / _SHARD_GRAMS) or 1
     lessons = (
-        grams.groupBy(F.pmod(F.xxhash64("value"), shards))
+        grams.groupBy(F.pmod(F.xxhash64("gram"), shards))
         .applyInArrow(lambda shard: _learn(shard, counts.value), "part string, sums array<double>")
         .select("part", F.posexplode("sums"))
         .groupBy("part", "pos")
@@ -116,8 +131,27 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return windows[wanted] & (256 ** (_CONTEXT + 1) - 1)
 
 
-def _parts(values: pa.Array) -> list[np.ndarray]:
-    return np.split(values.to_numpy(), range(_GRAMS_AT_ONCE, len(values), _GRAMS_AT_ONCE))
+def _memo_slots(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams that find their slot free are counted there. Spark adds up the others."""
+    held, counts = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.int64)
+    for texts in (texts for batch in batches for texts in slices(batch[0], _SLICE_BYTES)):
+        grams = _grams(texts)
+        slots = _memo_slots(grams)
+        absent = np.flatnonzero(held[slots] != grams)
+        free = absent[held[slots[absent]] < 0]
+        held[slots[free]] = grams[free]
+        crowded_out = absent[held[slots[absent]] != grams[absent]]
+        np.add.at(counts, np.delete(slots, crowded_out), 1)
+        yield pa.record_batch([*np.unique_counts(grams[crowded_out])], ["gram", "count"])
+    yield pa.record_batch({"gram": held[held >= 0], "count": counts[held >= 0]})
+
+
+def _parts(values: pa.Array | np.ndarray) -> list[np.ndarray]:
+    return np.split(np.asarray(values), range(_GRAMS_AT_ONCE, len(values), _GRAMS_AT_ONCE))
 
 
 def _slots_and_bits(grams: np.ndarray, table_slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +213,7 @@ def _bit_counts(grams: DataFrame, table_slots: int) -> np.ndarray:
 def _count_bits(batches: Iterator[pa.RecordBatch], table_slots: int) -> Iterator[pa.RecordBatch]:
     table = np.zeros(2 * table_slots, np.int64)
     for batch in batches:
-        for grams, counts in zip(_parts(batch["value"]), _parts(batch["count"])):
+        for grams, counts in zip(_parts(batch["gram"]), _parts(batch["count"])):
             slots, bits = _slots_and_bits(grams, table_slots)
             np.add.at(table, (2 * slots + bits).ravel(), np.tile(counts.repeat(8), len(ORDERS)))
     for first in range(0, len(table), _BLOCK_CELLS):
@@ -198,8 +232,8 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn(shard: pa.Table, table: np.ndarray) -> pa.Table:
     """One online pass with AdaGrad. Returns the weights times their use, and the map's outcomes."""
-    shard = shard.sort_by("value")
-    grams, counts = shard["value"].to_numpy(), shard["count"].to_numpy()
+    shard = shard.sort_by("gram")
+    grams, counts = shard["gram"].to_numpy(), shard["count"].to_numpy()
     # A frequent gram comes in several turns, so that it does not overwhelm any one step.
     turns = np.ceil(counts / counts.mean()).astype(np.int64)
     order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), turns))

@@ -1,7 +1,9 @@
 """Scoring documents by a context-mixing model, beside a word-unigram model as the yardstick."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.batches import Words, count_values, lists_per_text, map_texts
+from tripyard.llm.batches import Words, lists_per_text, map_texts, slices
 from tripyard.llm.context_mixing import TABLE_BITS, fit_mixing_model
 from tripyard.llm.documents import keyed
 from tripyard.operators.joins import lookup_join
@@ -19,7 +21,6 @@ from tripyard.runtime import stage
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 64
-_SLICE_BYTES = 4 << 20
 _WORD_SUMS = (
     "n_words bigint, known bigint, log_counts double, rare array<struct<word binary, uses bigint>>"
 )
@@ -43,25 +44,25 @@ def score_documents(
     Both models see A to Z in lower case. A null text is empty and has only its end. Rows with null
     or repeated ids are learnt from and scored like any other, and other columns are ignored.
 
-    The counts of ``common_words`` short words are broadcast and all others are joined, so no
+    The counts of up to ``common_words`` short words are broadcast and all others are joined, so no
     frequent word is shuffled. That number changes no result.
     """
     model = fit_mixing_model(training, table_bits)
-    vocabulary = stage(count_values(training, "text", _words, "binary").toDF("word", "count"))
+    partial_counts = training.select("text").mapInArrow(_count_words, "word binary, count bigint")
+    vocabulary = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     types, words = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
     ends = training.count()
     denominator = words + ends + types + bool(ends) + 1
 
-    short = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
-    sum_words = partial(_sum_words, common=docs.sparkSession.sparkContext.broadcast(common))
+    common = docs.sparkSession.sparkContext.broadcast(_most_common(vocabulary, common_words))
+    sum_words = partial(_sum_words, common=common)
     scored = stage(
         keyed(docs).select(
             F.monotonically_increasing_id().alias("row"),
             "doc.doc_id",
             (F.octet_length("text") + 1).alias("n_bytes"),
             model.bits("text").alias("bits"),
-            map_texts("text", sum_words, _WORD_SUMS, _SLICE_BYTES).alias("sums"),
+            map_texts("text", sum_words, _WORD_SUMS).alias("sums"),
         )
     )
     rare = (
@@ -82,8 +83,20 @@ def score_documents(
     )
 
 
-def _words(texts: list[bytes]) -> pa.Array:
-    return pa.DictionaryArray.from_arrays(*Words(texts).encoded())
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (texts for batch in batches for texts in slices(batch[0])):
+        codes, distinct = Words(texts).encoded()
+        yield pa.record_batch({"word": distinct.cast(pa.binary()), "count": np.bincount(codes)})
+
+
+def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words, cut off by a histogram of their counts instead of a sort."""
+    short = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES)
+    level = F.floor(F.log2("count") * 8)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    fitting = [row[0] for row, total in zip(histogram, totals) if total <= limit]
+    return short.where(level.isin(fitting)).toArrow().combine_chunks()
 
 
 def _sum_words(texts: list[bytes], common: Broadcast) -> pa.Array:
