@@ -60,10 +60,12 @@ class Banding:
 
 
 def colliding(signatures: DataFrame) -> DataFrame:
-    """Of distinct ``(id, bands)``, every ``id`` that shares a band, and a few that do not."""
+    """Of rows ``(id, bands)``, each ``id`` that shares a band with another."""
     entries = signatures.select("id", F.explode("bands").alias("band"))
-    shared = checkpoint(entries.groupBy("band").count().where("count > 1").select("band"))
-    return split_by_keys(entries, shared)[0].select("id").distinct()
+    buckets = entries.groupBy("band").agg(F.expr("min(id) != max(id) as mixed"))
+    shared = checkpoint(buckets.where("mixed").select("band"))
+    candidates = checkpoint(split_by_keys(entries, shared)[0])
+    return lookup_join(candidates, shared, "band", small=False).select("id").distinct()
 
 
 def similar_links(
@@ -76,9 +78,10 @@ def similar_links(
     sets = stage(_viable(stage(sets), threshold))
     entries = sets.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    collisions = checkpoint(lookup_join(entries, checkpoint(buckets.where("size > 1")), "band"))
+    buckets = checkpoint(buckets.where("size > 1"))
+    collisions = checkpoint(lookup_join(entries, buckets, "band", small=False))
     stars = collisions.where("id != first").selectExpr("id as source", "first as target").distinct()
-    members = checkpoint(
+    members = stage(
         collisions.groupBy("id")
         .agg(F.sum("size").alias("company"))
         .join(connected_components(stars).toDF("id", "cluster"), "id")
@@ -88,8 +91,8 @@ def similar_links(
     centres = checkpoint(centres.selectExpr("cluster", "id as centre", "elements as central"))
     common = F.size(F.array_intersect("elements", "central"))
     jaccard = common / (F.size("elements") + F.size("central") - common)
-    compared = checkpoint(
-        lookup_join(members, centres, "cluster").select(
+    compared = stage(
+        lookup_join(members, centres, "cluster", small=False).select(
             "cluster", "id", "centre", "elements", (jaccard >= threshold).alias("close")
         )
     )

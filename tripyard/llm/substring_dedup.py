@@ -31,7 +31,7 @@ from tripyard.llm.batches import (
 from tripyard.llm.documents import first_document, keyed
 from tripyard.llm.minhash import Banding, colliding, similar_links
 from tripyard.operators.components import connected_components
-from tripyard.operators.joins import lookup_join, selective_join, split_by_keys
+from tripyard.operators.joins import lookup_join, split_by_keys
 from tripyard.operators.ordering import first_per_group
 from tripyard.runtime import checkpoint, stage
 
@@ -95,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -
     candidates, others = split_by_keys(keyed(docs), findings.select("doc"))
     cut = F.udf(_cut, _CUT, useArrow=True)("text", "spans.start", "spans.end")
     return (
-        lookup_join(candidates, findings, "doc", "left")
+        candidates.join(findings, "doc", "left")
         .select("doc", "kept_in", cut.alias("cut"))
         .select("doc", "kept_in", "cut.*")
         .unionByName(others, allowMissingColumns=True)
@@ -111,16 +111,19 @@ def remove_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -
 
 
 def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, rule: Repetition) -> DataFrame:
-    distinct = stage(first_per_group(paragraphs, ["content"], ["doc", "start"]))
-    suspects = colliding(distinct.selectExpr("content as id", "bands")).toDF("content")
+    suspects = colliding(paragraphs.selectExpr("content as id", "bands")).toDF("content")
+    candidates, _ = split_by_keys(paragraphs, checkpoint(suspects))
+    distinct = first_per_group(candidates, ["content"], ["doc", "start"])
     shingles = map_texts("piece", lambda part: _shingle_sets(part, rule), "array<bigint>")
-    sets = _with_pieces(texts, distinct.join(suspects, "content", "left_semi")).select(
+    sets = _with_pieces(texts, distinct).select(
         F.col("content").alias("id"), "bands", shingles.alias("elements")
     )
+    # Repeated rows of a document each bring its piece.
     links = similar_links(first_per_group(sets, ["id"], ["id"]), rule.threshold)
     components = connected_components(links).toDF("content", "component")
-    labelled = lookup_join(paragraphs.drop("bands"), components, "content", "left")
-    return _across_documents(labelled.withColumn("content", F.coalesce("component", "content")))
+    labelled = lookup_join(paragraphs.drop("bands"), components, "content", "left", small=False)
+    content = F.coalesce("component", "content").alias("content")
+    return _across_documents(stage(labelled.select("doc", "start", "end", content)))
 
 
 def _equal_windows(texts: DataFrame, stretches: DataFrame, rule: Repetition) -> DataFrame:
@@ -150,20 +153,22 @@ def _sharing(spans: DataFrame, column: str) -> DataFrame:
 def _across_documents(spans: DataFrame) -> DataFrame:
     """The spans whose ``content`` is in several documents, with the first of those."""
     holders = spans.groupBy("content").agg(F.expr("min(xxhash64(doc)) != max(xxhash64(doc)) many"))
-    shared, _ = split_by_keys(spans, checkpoint(holders.where("many").select("content")))
+    shared = stage(split_by_keys(spans, checkpoint(holders.where("many").select("content")))[0])
     keepers = shared.groupBy("content").agg(
         first_document().alias("keeper"), F.expr("min(doc) != max(doc) as many")
     )
     keepers = checkpoint(keepers.where("many").drop("many"))
-    return lookup_join(shared, keepers, "content").select("doc", "start", "end", "keeper")
+    found = lookup_join(shared, keepers, "content", small=False)
+    return found.select("doc", "start", "end", "keeper")
 
 
 def _with_pieces(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The spans with their bytes as ``piece``."""
     span = F.struct(*spans.drop("doc").columns)
     wanted = checkpoint(spans.groupBy("doc").agg(F.collect_set(span).alias("spans")))
+    candidates, _ = split_by_keys(texts, wanted.select("doc"))
     return (
-        selective_join(texts, wanted, "doc")
+        candidates.join(wanted, "doc")
         .selectExpr("doc", "binary(text) as bytes", "spans")
         .select("doc", "bytes", F.inline("spans"))
         .select(*spans.columns, F.expr("substring(bytes, start + 1, end - start) as piece"))
