@@ -1,6 +1,7 @@
 """The stages one by one on planted cases and odd rows, and together on the supplied tables."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,3 +48,19 @@ def test_what_comes_out_is_good_distinct_and_uncontaminated(spark, corpus_dir):
     ]
     assert all(result.join(rows, "doc_id").isEmpty() for rows in unwanted)
     assert STAGES["simhash_near_dedup"](spark, result, corpus_dir).count() == result.count()
+
+
+def test_the_result_is_the_same_when_every_reading_task_fails_once(spark, data_dir, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    def unreliable_stage(rows):
+        staged = stage(rows)
+        return staged.mapInArrow(fail_first_attempt, staged.schema)
+
+    folder, stage = str(data_dir / "sf0.001"), corpus_pipeline.stage
+    expected = tuples(corpus_pipeline.run(spark, folder))
+    monkeypatch.setattr(corpus_pipeline, "stage", unreliable_stage)
+    assert_same_rows(corpus_pipeline.run(spark, folder), expected)
