@@ -17,15 +17,21 @@ from tripyard.sinks.dataset import Dataset
 
 
 def row_counts(dataset: Dataset) -> DataFrame:
-    """The rows that each load has put into each table."""
-    rows = (
-        dataset.read(name).selectExpr(f"{LOAD_ID} as load_id", f"{sql_string(name)} as table_name")
-        for name in dataset.tables
-    )
+    """The rows that each load has put into each table. All tables share one scan."""
+    owners = {folder: name for name in dataset.tables for folder in dataset.folders(name)}
+    if not owners:
+        return empty_frame(dataset.spark, "load_id bigint, table_name string, num_rows bigint")
+    # A file's path ends with its table's folder, its version and its own name.
+    homes = {folder.split("/")[-2]: name for folder, name in owners.items()}
+    names = ", ".join(f"'{home}', {sql_string(name)}" for home, name in homes.items())
+    home = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) as home"
     return (
-        _together(dataset.spark, "load_id bigint, table_name string", rows)
-        .groupBy("load_id", "table_name")
-        .agg(F.count("*").alias("num_rows"))
+        dataset.spark.read.load(list(owners), "parquet", f"{LOAD_ID} bigint")
+        .selectExpr(f"{LOAD_ID} as load_id", home)
+        .where("load_id is not null")
+        .groupBy("load_id", "home")
+        .count()
+        .selectExpr("load_id", f"map({names})[home] as table_name", "count as num_rows")
     )
 
 

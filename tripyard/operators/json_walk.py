@@ -57,11 +57,12 @@ def leaves(
         f" else {trail.into_member.format(**names)} end as {name}"
         for name, trail in trails.items()
     ]
-    children = rows.sparkSession.tvf.variant_explode_outer(F.col("leaf").outer())
+    moves = ("coalesce(value, leaf) as leaf", "pos is not null as has_moved")
+    columns = ", ".join([*kept, *steps, *moves])
+    levels = "{nodes}"
     for _ in range(GENERATED_LEVELS):
-        nodes = nodes.lateralJoin(children).selectExpr(
-            *kept, *steps, "coalesce(value, leaf) as leaf", "pos is not null as has_moved"
-        )
+        levels = f"(select {columns} from {levels}, lateral variant_explode_outer(leaf))"
+    nodes = rows.sparkSession.sql(levels, nodes=nodes)
 
     last_level = F.expr("if(has_moved, leaf, null) as leaf")
     deeper = f"if({_has_children('leaf')}, {_deeper_leaves(trails)}, null)"

@@ -4,10 +4,11 @@ import hashlib
 import io
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tripyard.filesystem import Folder
 from tripyard.functions import ColumnOrName
@@ -66,12 +67,12 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to the file ``target`` in ``folder``, from the executors."""
     uri = Folder(files.sparkSession, folder).uri
 
-    def write_partition(rows: Iterator[Row]) -> None:
+    def write_partition(rows: Iterator[dict]) -> None:
         destination = TaskFolder(uri)
-        for target, content in rows:
-            destination.write(target, [content])
+        for row in rows:
+            destination.write(row["target"], [row["content"]])
 
-    files.select("target", files["content"].cast("binary")).foreachPartition(write_partition)
+    _for_each_partition(files.select("target", files["content"].cast("binary")), write_partition)
 
 
 def write_single_file(
@@ -89,14 +90,25 @@ def write_single_file(
     folder, name = posixpath.split(path)
     uri = Folder(rows.sparkSession, folder or ".").uri
 
-    def pieces(rows: Iterator[Row]) -> Iterator[str]:
+    def pieces(rows: Iterator[dict]) -> Iterator[str]:
         yield head
-        for number, text in enumerate(row.text for row in rows if row.text is not None):
+        for number, text in enumerate(row["text"] for row in rows if row["text"] is not None):
             yield separator + text if number else text
         yield tail
 
     # The row of nulls makes sure that there is a task to write the file.
     padded = rows.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
-    padded.repartition(1).sortWithinPartitions(*order).select("text").foreachPartition(
-        lambda rows: TaskFolder(uri).write(name, map(str.encode, pieces(rows)))
+    _for_each_partition(
+        padded.repartition(1).sortWithinPartitions(*order).select("text"),
+        lambda rows: TaskFolder(uri).write(name, map(str.encode, pieces(rows))),
     )
+
+
+def _for_each_partition(rows: DataFrame, action: Callable[[Iterator[dict]], None]) -> None:
+    """Like ``foreachPartition``, but the rows travel as Arrow batches."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(row for batch in batches for row in batch.to_pylist())
+        return iter(())
+
+    rows.mapInArrow(apply, rows.schema).write.format("noop").mode("append").save()
