@@ -21,6 +21,7 @@ from tripyard.runtime import stage
 COMMON_WORDS = 1 << 18
 
 _COMMON_WORD_BYTES = 64
+_SLICE_BYTES = 1 << 19
 _WORD_SUMS = (
     "n_words bigint, known bigint, log_counts double, rare array<struct<word binary, uses bigint>>"
 )
@@ -62,7 +63,7 @@ def score_documents(
             "doc.doc_id",
             (F.octet_length("text") + 1).alias("n_bytes"),
             model.bits("text").alias("bits"),
-            map_texts("text", sum_words, _WORD_SUMS).alias("sums"),
+            map_texts("text", sum_words, _WORD_SUMS, _SLICE_BYTES).alias("sums"),
         )
     )
     rare = (
