@@ -61,6 +61,14 @@ def test_the_longest_match_is_located_and_none_spans_two_texts(spark):
     assert row["matches"] == [{"start": 2, "length": 25, "item_id": "7"}]
 
 
+def test_a_very_long_item_is_found_whole_and_in_part(spark):
+    item = prose(1, 30_000)
+    docs = documents(spark, [(1, f"x {item}"), (2, " ".join(item.split()[500:800]))])
+    found = find_contamination(docs, frame(spark, [(7, item)], ITEMS))
+    figures = found.selectExpr("doc_id", "n_hit", "longest_match", "size(matches)")
+    assert_same_rows(figures, [(1, 30_000, 30_000, 1), (2, 300, 300, 1)])
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(3, 150_000).split()[-10:])
     items = [(1, None), (2, "?!"), (None, "another TEXT"), (10, ending), (9, ending), (9, ending)]

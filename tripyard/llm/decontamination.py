@@ -131,7 +131,7 @@ def _search_shard(texts: list[bytes], block: Broadcast, window_words: int) -> li
 
     longest, longest_item = np.zeros((2, len(text_at)), np.int64)
     window_items = defaultdict(set)
-    for length, starts, low, high in index.search(pattern):
+    for length, starts, low, high in index.search(pattern, window_words):
         for hit in np.flatnonzero(needed[starts] == length):
             window_items[low[hit], high[hit]].add(item_ids[item_at[starts[hit]]])
         quotes = np.flatnonzero(needed[starts] <= length)

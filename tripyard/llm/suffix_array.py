@@ -37,18 +37,22 @@ class SuffixArray:
             tied = tied[~(opens_group & np.append(opens_group[1:], True))]
             known *= 2
 
-    def search(self, pattern: np.ndarray) -> Iterator[Matches]:
+    def search(self, pattern: np.ndarray, all_up_to: int) -> Iterator[Matches]:
         """Binary-search every suffix of ``pattern``, one more symbol at a time, while any occurs.
 
-        A negative symbol matches nothing, and the pattern must end with one.
+        A negative symbol matches nothing, and the pattern must end with one. Beyond ``all_up_to``
+        symbols, a suffix is given up if it occurs only inside the matches of the one before it, so
+        a long quote is followed once instead of from each of its words.
         """
         starts = np.arange(len(pattern))
         low, high, length = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
         while len(starts):
-            wanted = pattern[starts + length]
+            wanted, occurrences = pattern[starts + length], high - low
             low = self._first_at_least(wanted, low, high, length)
             high = self._first_at_least(wanted + 1, low, high, length)
             found = low < high
+            if length >= all_up_to:
+                found[1:] &= (np.diff(starts) > 1) | ((high - low)[:-1] < occurrences[1:])
             starts, low, high, length = starts[found], low[found], high[found], length + 1
             yield Matches(length, starts, low, high)
 
