@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 from tripyard.llm import plans
-from tripyard.llm.mixing import Target, draw_mixture, keyword_topic, sample_mixture, word_count
+from tripyard.llm.mixing import (
+    Target,
+    draw_mixture,
+    keyword_topic,
+    rake,
+    sample_mixture,
+    word_count,
+)
 
 TARGETS = [
     Target("source", exponent=0),
@@ -56,6 +63,12 @@ def test_a_scarce_source_is_repeated_up_to_the_limit_whatever_the_partitions(cor
     assert_same_rows(sample_mixture(corpus.repartition(7), *options), sample)
 
 
+def test_rates_are_the_same_when_the_cells_cannot_be_broadcast(request, corpus):
+    expected = tuples(rake(corpus, TARGETS[:1], "size", 0.2))
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(rake(corpus, TARGETS[:1], "size", 0.2), expected)
+
+
 def test_the_plan_meets_its_targets_without_python(spark, data_dir):
     result = plans.source_mixture(spark, str(data_dir / "sf0.1"))
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))

@@ -8,14 +8,15 @@ combination of values, so a hot source is one row per cell. Only built-in functi
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName, as_column
 from tripyard.llm.documents import WHITE_SPACE, document_key, or_empty
-from tripyard.operators.joins import lookup_join
-from tripyard.runtime import checkpoint
+from tripyard.operators.joins import fits_broadcast, lookup_join
+from tripyard.runtime import checkpoint, stage
 
 MAX_SWEEPS = 50
 TOLERANCE = 1e-3
@@ -79,9 +80,11 @@ def rake(
     if not targets or fraction <= 0 or max_copies <= 0:
         raise ValueError("Mixing needs a target, a positive fraction and positive copies.")
     size = F.greatest(as_column(tokens), F.lit(0))
-    cells = checkpoint(docs.groupBy(_cell(targets)).agg(F.sum(size).cast("double").alias("tokens")))
-    weights = {f"weight_{number}": _weight(number, target) for number, target in enumerate(targets)}
-    cells = checkpoint(cells.withColumns(weights))
+    cells = stage(docs.groupBy(_cell(targets)).agg(F.sum(size).cast("double").alias("tokens")))
+    with_margin = partial(_with_margin, small=fits_broadcast(cells))
+    for number, target in enumerate(targets):
+        supplied = with_margin(cells, number, F.col("tokens"))
+        cells = checkpoint(supplied.withColumn(f"weight_{number}", _weight(number, target)))
     cells, budget = _with_quotas(cells, targets, fraction)
 
     rate = F.least("factor", F.lit(float(max_copies)))
@@ -89,11 +92,10 @@ def rake(
     for _ in range(max_sweeps):
         cells = cells.withColumn("rate_before", rate)
         for number in range(len(targets)):
-            drawn = F.sum(F.col("tokens") * rate).over(_same_value(number))
-            correction = F.coalesce(F.try_divide(f"quota_{number}", drawn), F.lit(1.0))
+            correction = F.coalesce(F.try_divide(f"quota_{number}", "margin"), F.lit(1.0))
             factor = F.least(F.col("factor") * correction, F.lit(_MAX_FACTOR))
-            cells = cells.withColumn("factor", factor)
-        cells = checkpoint(cells)
+            cells = with_margin(cells, number, F.col("tokens") * rate).withColumn("factor", factor)
+        cells = stage(cells)
         moved = cells.agg(F.sum(F.col("tokens") * F.abs(rate - F.col("rate_before")))).first()[0]
         if (moved or 0) <= TOLERANCE * budget:
             break
@@ -143,13 +145,19 @@ def _cell(targets: Sequence[Target]) -> Column:
     return F.struct(*(value.alias(f"value_{n}") for n, value in enumerate(values))).alias("cell")
 
 
-def _same_value(number: int) -> Window:
-    return Window.partitionBy(f"cell.value_{number}")
+def _with_margin(cells: DataFrame, number: int, amount: Column, small: bool) -> DataFrame:
+    """Set ``margin`` to the sum of ``amount`` over the cells with the same value of a target.
+
+    A window would put all cells of a common language into one task. The struct lets null join.
+    """
+    valued = cells.withColumn("value", F.struct(f"cell.value_{number}")).drop("margin")
+    margins = valued.groupBy("value").agg(F.sum(amount).alias("margin"))
+    return lookup_join(valued, margins, "value", small=small)
 
 
 def _weight(number: int, target: Target) -> Column:
     """The ``fixed`` share or ``free`` weight of a cell's value, and the cell's ``part`` of it."""
-    supply = F.nullif(F.sum("tokens").over(_same_value(number)), F.lit(0.0))
+    supply = F.nullif("margin", F.lit(0.0))
     value = F.col(f"cell.value_{number}")
     listed = (F.when(value == str(name), float(share)) for name, share in target.shares.items())
     fixed = F.coalesce(*listed, F.lit(None).cast("double"))
