@@ -105,6 +105,26 @@ def test_broken_markup(html, expected):
     assert blocks(html) == expected
 
 
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- x --!>",
+        "<script src=/app/>x</script>",
+        "<script src='/app/'/>",
+        '<script><!-- write("<script>x</script>"); x --></script>',
+        "<script><!-- x</script>",
+        '<script>write("<script>")</script>',
+        "<span hidden data-link=/x/>x</span>",
+        "<button><div>x</div><div>x</div>x</button>",
+        "<template><p>x</p><p>x</template>",
+    ],
+)
+def test_unseen_markup_neither_shows_nor_hides_what_follows(unseen):
+    assert blocks(f"\N{BYTE ORDER MARK}<p>a {unseen} b</p><p>c</p>") == ["a b", "c"]
+
+
 def test_odd_pages(spark, model):
     lines = [prose(n, 10) for n in range(20_000)]
     expected = {

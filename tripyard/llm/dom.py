@@ -30,11 +30,12 @@ _IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"""
     r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"(?i)</{tag}(?:[\s/][^>]*+>?|>)|\Z") for tag in _RAW}
+_SCRIPT_MARKS = re.compile(r"(?i)<!(?=--)|-->|<script(?=[\s/>])|</script(?:[\s/][^>]*+>?|>)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -54,15 +55,15 @@ class Node:
 def parse(html: str) -> list[Node]:
     """A root and all visible blocks in page order. Line breaks end a block, references are decoded
     and white space is folded. The time is linear in the length, however deep the nesting."""
-    builder, place = _Builder(), 0
+    builder, place, html = _Builder(), 0, html.removeprefix("\N{BYTE ORDER MARK}")
     while markup := _MARKUP.search(html, place):
         builder.add_text(html[place : markup.start()])
         closing, tag, attributes = markup.groups("")
         tag, place = tag.lower(), markup.end()
         if closing:
             builder.close(tag)
-        elif tag in _RAW and not attributes.endswith("/"):
-            place = _RAW_ENDS[tag].search(html, place).end()
+        elif tag in _RAW and not _closes_itself(attributes):
+            place = _raw_end(html, place, tag)
         elif tag:
             builder.open(tag, attributes)
     builder.add_text(html[place:])
@@ -77,6 +78,8 @@ class _Builder:
         self._pieces, self._linked, self._in_link = [], 0, False
         # The tag that hides text, how often it is open, and the length of the path at its start.
         self._mute_tag, self._mute_count, self._mute_depth = "", 0, 0
+        # Blocks inside a button or the like, which do not end the paragraph around it.
+        self._mute_blocks = Counter()
 
     def add_text(self, raw: str) -> None:
         if raw and not self._mute_count:
@@ -90,7 +93,9 @@ class _Builder:
 
     def open(self, tag: str, attributes: str) -> None:
         values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._mute_count and self._mute_tag in _MUTE:
+            self._mute_blocks[tag] += 1
+        elif tag in _BLOCKS:
             self.end_text()
             while self.nodes[self._path[-1]].tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._pop()
@@ -103,19 +108,22 @@ class _Builder:
         elif tag == "a":
             self._in_link = "href" in values
 
-        if tag in _VOID or tag in ("html", "body") or attributes.endswith("/"):
+        if tag in _VOID or tag in ("html", "body") or _closes_itself(attributes):
             return
         if self._mute_count:
             self._mute_count += tag == self._mute_tag
         elif tag in _MUTE or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             self._mute_tag = "" if tag in _BLOCKS else tag
             self._mute_count, self._mute_depth = 1, len(self._path)
+            self._mute_blocks.clear()
 
     def close(self, tag: str) -> None:
         if self._mute_count and tag == self._mute_tag:
             self._mute_count -= 1
         if tag == "a":
             self._in_link = False
+        elif self._mute_count and self._mute_blocks[tag]:
+            self._mute_blocks[tag] -= 1
         elif tag in _BLOCKS:
             self.end_text()
             while self._open[tag] and self._pop() != tag:
@@ -130,6 +138,33 @@ class _Builder:
         return tag
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that does not belong to an unquoted value."""
+    return attributes.endswith("/") and all(
+        attribute.end() < len(attributes) for attribute in _ATTRIBUTE.finditer(attributes)
+    )
+
+
+def _raw_end(html: str, place: int, tag: str) -> int:
+    """Where a raw element ends. A script may quote a whole script between ``<!--`` and ``-->``."""
+    if tag != "script":
+        return _RAW_ENDS[tag].search(html, place).end()
+    commented = quoting = False
+    for mark in _SCRIPT_MARKS.finditer(html, place):
+        match mark[0][:2]:
+            case "<!":
+                commented = True
+            case "--":
+                commented = quoting = False
+            case "</" if quoting:
+                quoting = False
+            case "</":
+                return mark.end()
+            case _:
+                quoting = commented
+    return len(html)
+
+
 def _decoded(raw: str) -> str:
     try:
         return unescape(raw)
