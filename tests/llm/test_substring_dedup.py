@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, words_of
 from tests.support import assert_same_rows, frame, tuples
 from tripyard.llm import plans
-from tripyard.llm.minhash import Banding, similar_links
+from tripyard.llm.minhash import Banding, page_meetings, similar_links
 from tripyard.llm.substring_dedup import remove_repeated_passages
 
 
@@ -108,6 +108,30 @@ def test_chains_far_from_the_centre_are_followed_across_pages(spark):
     assert brute_force.components(links) == brute_force.components(pairs)
 
 
+def chained_bands(n: int) -> list[int]:
+    """Bands that set ``n`` shares only with the set before and the set after it."""
+    return [n // 2, 1_000 + (n + 1) // 2]
+
+
+@pytest.mark.parametrize("page_elements", [100, 100_000])
+def test_a_long_chain_of_buckets_gives_the_same_links_in_pages_of_any_size(spark, page_elements):
+    sets = {n: set(range(at := 4 * n + 8 * (n // 10), at + 40)) for n in range(60)}
+    rows = [(n, chained_bands(n), sorted(elements)) for n, elements in sets.items()]
+    table = frame(spark, rows, "id bigint, bands array<bigint>, elements array<bigint>")
+    pairs = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    links = tuples(similar_links(table, 0.8, page_elements))
+    assert brute_force.components(links) == brute_force.components(pairs)
+
+
+def test_a_chain_is_copied_once_per_band_and_a_tight_cluster_once(spark):
+    chain = [(0, n, chained_bands(n), list(range(40)), n == 0) for n in range(400)]
+    tight = [(1, n, [-1, -2], list(range(40)), n > 400) for n in range(400, 403)]
+    schema = "cluster bigint, id bigint, bands array<bigint>, elements array<bigint>, close boolean"
+    copies = page_meetings(frame(spark, chain + tight, schema), 100).groupBy("whole").count()
+    # In each cluster, one outlier meets a page of close sets besides its own page.
+    assert_same_rows(copies, [(False, 2 * 399 + 1), (True, 3 + 1)])
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (7, prose(1, 60))]
     result = remove_repeated_passages(with_clashes(documents(spark, rows)))

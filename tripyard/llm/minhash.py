@@ -1,12 +1,13 @@
 """Linking similar sets by MinHash banding (Broder, 1997), each link verified by exact Jaccard.
 
-Sets that collide in a band, directly or through others, form a *cluster*. Inside a cluster no link
-is missed, yet its pairs are never listed:
+Sets that collide in a band, directly or through others, form a *cluster*. No similar pair that
+collides is missed, yet the pairs are never listed:
 
 1. A set with too many elements that no other set has cannot be similar to any, and leaves. This
    thins out the buckets that form around a passage which many texts quote.
 2. Every set is compared with its cluster's most central one. This settles groups of near copies.
-3. Only the sets that are not close to the centre are compared with the rest, page by page.
+3. Only the sets that are not close to the centre are compared with those that they collide with,
+   page by page.
 """
 
 import math
@@ -73,7 +74,8 @@ def similar_links(
 ) -> DataFrame:
     """Links ``(source, target)`` among distinct ``(id, bands, elements)`` that reach the threshold.
 
-    They connect the same sets as all similar pairs within the clusters do.
+    They connect any two similar sets that share a band, and ``page_elements`` has no effect on
+    which sets they connect. All sets must have the same number of bands.
     """
     sets = stage(_viable(stage(sets), threshold))
     entries = sets.select("id", F.explode("bands").alias("band"))
@@ -85,7 +87,7 @@ def similar_links(
         collisions.groupBy("id")
         .agg(F.sum("size").alias("company"))
         .join(connected_components(stars).toDF("id", "cluster"), "id")
-        .join(sets.drop("bands"), "id")
+        .join(sets, "id")
     )
     centres = first_per_group(members, ["cluster"], [F.desc("company"), "private", "id"])
     centres = checkpoint(centres.selectExpr("cluster", "id as centre", "elements as central"))
@@ -93,11 +95,52 @@ def similar_links(
     jaccard = common / (F.size("elements") + F.size("central") - common)
     compared = stage(
         lookup_join(members, centres, "cluster", small=False).select(
-            "cluster", "id", "centre", "elements", (jaccard >= threshold).alias("close")
+            "cluster", "id", "centre", "bands", "elements", (jaccard >= threshold).alias("close")
         )
     )
     central = compared.where("close and id != centre").selectExpr("id source", "centre target")
-    return central.unionByName(_outlying_links(compared, threshold, page_elements))
+    outlying = (
+        page_meetings(compared, page_elements)
+        .groupBy("whole", "group", "low", "high")
+        .applyInArrow(lambda met: _link_outliers(met, threshold), LINKS)
+    )
+    return central.unionByName(outlying)
+
+
+def page_meetings(sets: DataFrame, page_elements: int) -> DataFrame:
+    """Each row ``(cluster, id, bands, elements, close)`` once per pair of pages that it is part of.
+
+    Every page of outliers meets all pages of its ``group``, so a task holds the two pages ``low``
+    and ``high``. A group is a ``whole`` cluster or one of its buckets, whichever copies less: a
+    tight cluster would repeat itself in each band, and a long chain has few pages that need meet.
+    """
+
+    def seated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("group", F.expr("explode(if(whole, array(cluster), bands))"))
+
+    groups = checkpoint(
+        seated(sets.withColumn("whole", F.explode(F.lit([True, False]))))
+        .withColumn("fill", F.size("elements") / page_elements)
+        .groupBy("cluster", "whole", "group")
+        .agg(
+            F.expr("sum(if(close, 0, fill)) as outer_fill"),
+            F.expr("sum(if(close, fill, 0)) as inner_fill"),
+            F.count("*").alias("members"),
+        )
+        .where("outer_fill > 0 and members > 1")
+        .withColumns({"outer_pages": F.ceil("outer_fill"), "inner_pages": F.ceil("inner_fill")})
+    )
+    copies = "(outer_fill * (outer_pages + inner_pages) + inner_fill * outer_pages)"
+    cheaper = F.expr(f"sum(if(whole, {copies}, -{copies})) <= 0 as whole")
+    chosen = lookup_join(sets, checkpoint(groups.groupBy("cluster").agg(cheaper)), "cluster")
+    pages = groups.select("whole", "group", "outer_pages", "inner_pages")
+    page = "if(close, outer_pages + pmod(id, inner_pages), pmod(id, outer_pages)) as page"
+    partner = "explode(sequence(0, outer_pages + if(close, 0, inner_pages) - 1)) as partner"
+    return (
+        lookup_join(seated(chosen), pages, ["whole", "group"])
+        .selectExpr("whole", "group", "id", "bands", "elements", "close", page, partner)
+        .withColumns({"low": F.least("page", "partner"), "high": F.greatest("page", "partner")})
+    )
 
 
 def _viable(sets: DataFrame, threshold: float) -> DataFrame:
@@ -114,31 +157,10 @@ def _viable(sets: DataFrame, threshold: float) -> DataFrame:
     return sets.join(private, "id", "left").fillna(0, ["private"]).where(shared >= threshold)
 
 
-def _outlying_links(compared: DataFrame, threshold: float, page_elements: int) -> DataFrame:
-    """Let each page of outliers meet all pages of its cluster. A task holds two pages at a time."""
-    pages = (
-        compared.withColumn("fill", F.size("elements") / page_elements)
-        .groupBy("cluster")
-        .agg(
-            F.expr("ceil(sum(fill) filter (where not close)) as outer_pages"),
-            F.expr("ceil(sum(fill) filter (where close)) as inner_pages"),
-        )
-        .where("outer_pages > 0")
-    )
-    page = "if(close, outer_pages + pmod(id, inner_pages), pmod(id, outer_pages))"
-    partner = "explode(sequence(0, outer_pages + if(close, 0, inner_pages) - 1))"
-    return (
-        lookup_join(compared, checkpoint(pages), "cluster")
-        .selectExpr("cluster", "id", "elements", "close", f"{page} page", f"{partner} partner")
-        .withColumns({"low": F.least("page", "partner"), "high": F.greatest("page", "partner")})
-        .groupBy("cluster", "low", "high")
-        .applyInArrow(lambda sets: _link_outliers(sets, threshold), LINKS)
-    )
-
-
 def _link_outliers(sets: pa.Table, threshold: float) -> pa.Table:
     count, elements = len(sets), sets["elements"].combine_chunks()
     sizes = elements.value_lengths().to_numpy()
+    bands = sets["bands"].combine_chunks().flatten().to_numpy().reshape(count, -1)
     _, codes, holders = np.unique(elements.flatten(), return_inverse=True, return_counts=True)
     # Each set is indexed by its deviations from the majority, which keeps the posting lists short.
     majority = np.flatnonzero(holders * 2 > count)[:, None] * count + np.arange(count)
@@ -154,5 +176,7 @@ def _link_outliers(sets: pa.Table, threshold: float) -> pa.Table:
         differing = deviations[outlier] + deviations - 2 * np.bincount(alike, minlength=count)
         both = sizes[outlier] + sizes
         similar = np.flatnonzero((both - differing) / (both + differing) >= threshold)
+        # Sets without a common band meet only in a whole cluster, which must not change the links.
+        similar = similar[np.isin(bands[similar], bands[outlier]).any(axis=1)]
         forest.connect(np.full_like(similar, outlier), similar)
     return pa.Table.from_batches([forest.links()])
