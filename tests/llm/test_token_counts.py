@@ -4,12 +4,20 @@ import os
 from functools import cache
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
 from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, physical_plan, tuples
 from tripyard.llm import plans, recipe
-from tripyard.llm.token_counts import WORD_START, UnigramVocabulary, count_tokens
+from tripyard.llm.token_counts import (
+    TRIE_DEPTH,
+    WORD_START,
+    ForwardTrie,
+    UnigramVocabulary,
+    count_tokens,
+)
 
 SMALL = UnigramVocabulary({"▁": -1, "a": -2, "b": -2, "c": -2, "▁ab": -3, "bc": -1, "zzz": -1})
 
@@ -40,6 +48,18 @@ def test_without_byte_fallback_an_unknown_character_is_one_token(spark):
     assert tuples(count_tokens(documents(spark, [(1, "é😀")]), vocabulary)) == [(1, 6, 1, 3)]
 
 
+@given(st.lists(st.text("▁abczé", max_size=30)), st.integers(0, 20), st.integers(0, 8))
+def test_the_limits_of_the_trie_change_no_count(words, max_nodes, max_depth):
+    limited, whole = ForwardTrie(SMALL, max_nodes, max_depth), ForwardTrie(SMALL)
+    assert list(map(limited.count, words)) == list(map(whole.count, words))
+
+
+def test_an_endless_word_is_counted_whole_in_bounded_memory():
+    trie = ForwardTrie(SMALL)
+    assert trie.count("zzzbc" * 100_000) == 200_000
+    assert len(trie) == TRIE_DEPTH
+
+
 def test_odd_rows(spark):
     rows = tuples(count_tokens(with_clashes(documents(spark, odd_rows())), SMALL))
     assert len(rows) == len(odd_rows()) == len(set(rows)) + 1

@@ -7,6 +7,8 @@ pre-tokens share that prefix. The node at which a pre-token ends holds its numbe
 
 import math
 from array import array
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,7 @@ from tripyard.llm.batches import map_texts
 
 WORD_START = "▁"
 TRIE_NODES = 500_000
+TRIE_DEPTH = 256
 
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
@@ -51,17 +54,25 @@ class UnigramVocabulary:
 class ForwardTrie:
     """Pre-tokens with the score and token count of the best segmentation of each prefix.
 
-    Once it has more than ``max_nodes`` nodes it starts afresh, which changes no result.
+    Once it has more than ``max_nodes`` nodes it starts afresh. Prefixes longer than ``max_depth``
+    are scored but not stored, so a text without white space cannot fill the memory. Neither limit
+    changes a result.
     """
 
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = TRIE_NODES) -> None:
+    def __init__(
+        self,
+        vocabulary: UnigramVocabulary,
+        max_nodes: int = TRIE_NODES,
+        max_depth: int = TRIE_DEPTH,
+    ) -> None:
         scores = vocabulary.scores
         # Knowing every ending of a piece lets the search backwards from a node stop early.
         endings = (piece[cut:] for piece in scores for cut in range(1, len(piece)))
         self._endings = dict.fromkeys(endings, -math.inf) | scores
+        self._longest_piece = max([1, *map(len, scores)])
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
-        self._max_nodes = max_nodes
+        self._max_nodes, self._max_depth = max_nodes, max_depth
         self._clear()
 
     def __len__(self) -> int:
@@ -72,34 +83,52 @@ class ForwardTrie:
         if len(self._children) > self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for character in pre_token:
+        for character in pre_token[: self._max_depth]:
             edge = node << _CODE_POINT_BITS | ord(character)
             node = children.get(edge)
             if node is None:
-                node = children[edge] = self._new_node(pre_token, path)
+                node = children[edge] = len(self._scores)
+                score, tokens = self._forward(pre_token, len(path), path)
+                self._scores.append(score)
+                self._counts.append(tokens)
             path.append(node)
+        if len(pre_token) > self._max_depth:
+            node = self._walk_on(pre_token, path)
         return self._counts[node]
 
     def _clear(self) -> None:
+        """Leave only the root, and after it the spare nodes that :meth:`_walk_on` takes in turn."""
         self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def _new_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that follows ``path``. Of equal scores, the longer last piece wins."""
-        end, scores = len(path), self._scores
+        nodes = 1 + self._longest_piece
+        self._scores, self._counts = array("d", [0.0]) * nodes, array("q", [0]) * nodes
+
+    def _walk_on(self, pre_token: str, path: list[int]) -> int:
+        """Score the rest of a pre-token, remembering only as far back as a piece can reach."""
+        recent = deque(path, self._longest_piece)
+        for end in range(len(path), len(pre_token) + 1):
+            node = 1 + end % self._longest_piece
+            self._scores[node], self._counts[node] = self._forward(pre_token, end, recent)
+            recent.append(node)
+        return recent[-1]
+
+    def _forward(self, pre_token: str, end: int, path: Sequence[int]) -> tuple[float, int]:
+        """The score and tokens of ``pre_token[:end]``, given the nodes of the prefixes before it.
+
+        Of equal scores, the longer last piece wins.
+        """
+        scores, start = self._scores, end
         best, parent, tokens = scores[path[-1]] + self._unknown, path[-1], None
-        for start in range(end - 1, -1, -1):
+        for node in reversed(path):
+            start -= 1
             piece_score = self._endings.get(pre_token[start:end])
             if piece_score is None:
                 break
-            score = scores[path[start]] + piece_score
+            score = scores[node] + piece_score
             if score >= best:
-                best, parent, tokens = score, path[start], 1
+                best, parent, tokens = score, node, 1
         if tokens is None:
             tokens = len(pre_token[end - 1].encode()) if self._byte_fallback else 1
-        scores.append(best)
-        self._counts.append(self._counts[parent] + tokens)
-        return len(scores) - 1
+        return best, self._counts[parent] + tokens
 
 
 def count_tokens(
