@@ -52,6 +52,8 @@ def find_contamination(
 
     Null and empty texts neither quote nor are quoted. An item without an id is found but not
     listed. Repeated rows get the same result each, and other columns are ignored.
+    Texts of any length are searched whole. Empty ``docs`` give no rows, and with an empty benchmark
+    every document is clean.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``, each of which costs
     one pass over the documents. Larger shards repay a large benchmark; they take 40 bytes a byte.

@@ -31,6 +31,7 @@ def mark_exact_copies(docs: DataFrame, normalise: Normaliser = without_white_spa
     Texts are copies if they are equal after ``normalise``; null equals empty. Of a group, the
     document with the most code points stays, then the one with the smallest id, null last.
     Repeated rows all count towards the size and get the same marks. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     return sparse_join(keyed(docs), _group_members(docs, normalise), "doc").selectExpr(
         "doc.doc_id",

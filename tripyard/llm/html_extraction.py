@@ -43,6 +43,7 @@ def main_text(html: ColumnOrName, model: TreeModel) -> Column:
 
     References are decoded, and white space inside a block becomes one space. Null gives the empty
     text, as does a page without an article. Pages of any length and depth are read whole.
+    No other column has a say, so repeated pages give the same text, and no rows give no rows.
     """
     return map_texts(html, lambda htmls: extract(htmls, model), "string")
 

@@ -44,6 +44,8 @@ def score_documents(
 
     Both models see A to Z in lower case. A null text is empty and has only its end. Rows with null
     or repeated ids are learnt from and scored like any other, and other columns are ignored.
+    Texts of any length are scored whole, and empty ``docs`` give no rows. Without training texts,
+    no token is known and ``base_score`` is zero.
 
     The counts of up to ``common_words`` short words are broadcast and all others are joined, so no
     frequent word is shuffled. That number changes no result.

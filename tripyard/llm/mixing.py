@@ -117,6 +117,10 @@ def draw_mixture(
     The rates come from :func:`rake`, and a cell has one field ``value_<n>`` for each target. A
     rate of 2.3 gives two copies, and a third with probability 0.3. The draw depends only on the
     seed, the id and the text, so it is the same in every run and for all repeats of a row.
+
+    Null is a value like any other on every dimension. A row without tokens is drawn at the rate of
+    its cell, and a long one counts with all its tokens. Inside ``row``, no column of the caller can
+    clash with the added ones. An empty table gives no rows.
     """
     rates = rake(docs, targets, tokens, fraction, max_copies)
     luck = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 32) / 2.0**32

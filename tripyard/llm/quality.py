@@ -82,7 +82,10 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, -log_odds))
 
     def score(self, text: ColumnOrName) -> Column:
-        """From 0 to 1, how likely a text is good. Null gets the score of the empty text."""
+        """From 0 to 1, how likely a text is good. Null gets the score of the empty text.
+
+        A score depends on nothing but the whole text, however long, so equal texts tie.
+        """
         return map_texts(text, lambda texts: self.probabilities(text_statistics(texts)), "double")
 
 
@@ -150,7 +153,10 @@ def fit_quality(
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The unchanged rows, repeats included, that score at least ``threshold``."""
+    """The unchanged rows, repeats included, that score at least ``threshold``.
+
+    Other columns pass through whatever their names, and an empty table gives no rows.
+    """
     return docs.where(model.score("text") >= threshold)
 
 

@@ -43,6 +43,7 @@ def mark_near_copies(
     A group is named after the document that stays: the one with the smallest id, null last. Null
     and empty texts have the fingerprint zero and are linked like any other. Repeated rows all count
     towards the size and get the same marks. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_bits).selectExpr(
         "doc.doc_id", "fingerprint", "keeper.doc_id as component_id", "group_size", "kept"

@@ -81,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -
     - ``kept_in``: the ids of the documents that keep them.
 
     Null texts come back empty. Repeated rows are one document and get the same result each, and
-    other columns are ignored.
+    other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     goes = F.col("doc") != F.col("keeper")
     findings = checkpoint(

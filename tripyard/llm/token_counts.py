@@ -139,6 +139,7 @@ def count_tokens(
     A pre-token is a word between ASCII white space, led by the word-start mark. Null, empty and
     blank texts have no tokens. Rows with null or repeated ids are counted like any other, and other
     columns are ignored. A task's trie takes about 120 bytes for each of ``trie_nodes``.
+    Texts and words of any length are counted whole, and an empty table gives no rows.
     """
     trie = ForwardTrie(vocabulary, trie_nodes)
 

@@ -48,6 +48,8 @@ def write_archives(
     Of pages with equal payloads, the one with the smallest id, null last, is a response, and the
     others are revisits that refer to it. Null html is an empty payload. Rows that agree in id and
     html are the same record, written once for each row. Other columns are ignored.
+    A null url is written as ``about:blank``. A payload of any length is written whole, in chunks of
+    ``chunk_bytes``, and an empty table writes no file.
 
     Returns the name of each ``file``. A task writes one, which a retry replaces whole.
     """
