@@ -1,6 +1,7 @@
 """Unigram scores against counting by hand, and context mixing on held-out texts."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -66,6 +67,25 @@ def test_the_model_does_not_depend_on_partitions_or_neighbours(training):
     assert Scorer(first)(texts) == pytest.approx(alone, rel=1e-9)
 
 
+def test_unseen_contexts_borrow_no_counts_from_a_varied_corpus(spark):
+    # Random letters, made up for the test, give over a million contexts of the highest order.
+    rng = random.Random(0)
+    rows = [(n, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5_000))) for n in range(30)]
+    model = fit_mixing_model(documents(spark, rows))
+    # Without evidence, a byte costs the same in every context, so the order cannot matter.
+    digits = b"0123456789" * 20
+    costs = Scorer(model)([b"0" + bytes(rng.sample(digits, len(digits))) for _ in range(5)])
+    assert costs == pytest.approx([costs[0]] * 5, rel=1e-9)
+
+
+def test_joined_grams_cost_the_same_as_broadcast_ones(spark, training):
+    texts = [prose(1, 300), prose(999, 300), "", "0123 " * 50]
+    expected = Scorer(fit_mixing_model(training))([text.encode() for text in texts])
+    result = score_documents(documents(spark, enumerate(texts)), training, 10)
+    scores = [score for _, score in sorted(tuples(result.select("doc_id", "score")))]
+    assert scores == pytest.approx(expected * -math.log10(2), rel=1e-9)
+
+
 @pytest.mark.parametrize("common_words", [0, 10])
 def test_odd_rows(spark, common_words):
     docs = with_clashes(documents(spark, odd_rows()))

@@ -1,21 +1,22 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. Each *predictor* looks up how often a 0 and a 1 followed the hash of
-its context: some preceding bytes and the earlier bits of this byte. A *mixer* adds up their log
+A text is predicted bit by bit. Each *predictor* looks up how often a 0 and a 1 followed its
+context: some preceding bytes and the earlier bits of this byte. A *mixer* adds up their log
 odds, with weights from the set that a *gate* picks by how much evidence the predictors have. An
 adaptive probability map then *refines* the result.
 
 The outcome for a byte depends only on its *gram*, the byte together with its longest context. So
 Spark counts the grams of the whole corpus, and all work on bits is done once per distinct gram.
-Mixer and map learn online, each step predicting before it updates, on shards of the grams whose
-lessons are then averaged (McDonald, Hall and Mann, 2010). Shards are chosen by hash, so the model
-does not depend on how the corpus is partitioned.
+Contexts are hashed to *shards*, whose number grows with that of the grams, and are compared in full
+there, so no context reads another's counts. Mixer and map learn online in each shard, each step
+predicting before it updates, and the lessons are then averaged (McDonald, Hall and Mann, 2010).
+The model does not depend on how the corpus is partitioned.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import ColumnOrName
-from tripyard.llm.batches import GOLDEN, map_texts, scramble, slices
+from tripyard.llm.batches import GOLDEN, lists_per_text, map_texts, slices
+from tripyard.llm.frequent import most_frequent
+from tripyard.operators.joins import lookup_join
 from tripyard.runtime import stage
 
 # The number of preceding bytes that each predictor sees.
 ORDERS = (1, 2, 3, 4, 5)
-TABLE_BITS = 20
+# A gram and its cost take 16 bytes, so this broadcasts at most 32 MiB.
+BROADCAST_BITS = 21
 
 # UTF-8 has no such byte. It ends every text and fills the context at its start.
 _END = b"\xff"
@@ -43,68 +47,154 @@ _LEARNING_RATE = 0.05
 
 _SLICE_BYTES = 1 << 18
 _MEMO_BITS = 21
-_BLOCK_CELLS = 1 << 14
+# Contexts that end in so many equal bytes share a shard. The counts of shorter ones are broadcast.
+_SHARD_ORDER = 3
 _SHARD_GRAMS = 1 << 15
 _STEP_GRAMS = 256
 _GRAMS_AT_ONCE = 2_048
+_GRAM_SUMS = "bits double, rare array<struct<gram bigint, uses bigint>>"
+
+
+class _Predictor:
+    """The counts of one order, as running totals over its sorted grams."""
+
+    def __init__(self, order: int, grams: pa.Table) -> None:
+        self._mask = 256 ** (order + 1) - 1
+        self._keys, places = np.unique(grams["gram"].to_numpy() & self._mask, return_inverse=True)
+        self._totals = np.append(0.0, np.bincount(places, grams["count"].to_numpy()).cumsum())
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        """For the eight bits of each gram's last byte, the zeros and ones seen in their context."""
+        sizes = 256 >> np.arange(9)
+        first = (grams & self._mask)[:, None] & -sizes
+        before, through = self._totals[np.searchsorted(self._keys, [first, first + sizes])]
+        # How often the context was followed by the byte's first 0, 1, ... 8 bits.
+        agreeing = through - before
+        seen, same = agreeing[:, :-1].ravel(), agreeing[:, 1:].ravel()
+        ones = np.where(_bits(grams), same, seen - same)
+        return np.column_stack([seen - ones, ones])
+
+
+class ContextCounts:
+    """The exact counts of all contexts in the ``text`` of a corpus, as a table of its ``grams``."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        partial_counts = docs.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
+        total = F.sum("count").alias("count")
+        self.grams = stage(partial_counts.groupBy("gram").agg(total))
+        self._shards = math.ceil(self.grams.count() / _SHARD_GRAMS) or 1
+        ending = (F.col("gram") % 256**_SHARD_ORDER).alias("gram")
+        endings = self.grams.groupBy(ending).agg(total).toArrow()
+        short = [_Predictor(order, endings) for order in ORDERS if order < _SHARD_ORDER]
+        self._short = docs.sparkSession.sparkContext.broadcast(short)
+
+    def per_shard(
+        self, function: Callable, schema: str, asked: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply ``function`` to each shard and its predictors. ``asked`` grams have count 0."""
+        rows, short = self.grams, self._short
+        if asked is not None:
+            rows = rows.unionByName(asked.selectExpr("gram", "0L as count"))
+
+        def apply(shard: pa.Table) -> pa.Table:
+            long = [_Predictor(order, shard) for order in ORDERS if order >= _SHARD_ORDER]
+            return function(shard, short.value + long)
+
+        context = F.shiftright("gram", 8) % 256**_SHARD_ORDER
+        return rows.groupBy(F.pmod(F.xxhash64(context), self._shards)).applyInArrow(apply, schema)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """Broadcast ``counts`` of each slot's zeros and ones, the ``weights`` of each gate, and the
-    refined probabilities at the ``knots`` of the map."""
+    """The ``counts`` of all contexts, the ``weights`` of each gate, and the refined probabilities
+    at the ``knots`` of the map."""
 
-    counts: Broadcast
+    counts: ContextCounts
     weights: np.ndarray
     knots: np.ndarray
+    common_grams: int
 
-    def bits(self, text: ColumnOrName) -> Column:
-        """The bits that a text and its end cost, with A to Z in lower case. Null is empty."""
-        return map_texts(text, Scorer(self), "double", _SLICE_BYTES)
+    def sums(self, text: ColumnOrName) -> Column:
+        """The ``bits`` that the common grams of a text and its end cost, and the ``rare`` grams
+        that are left for :meth:`rare_bits`. A to Z are in lower case, and null is empty."""
+        return map_texts(text, _CommonSums(self._common), _GRAM_SUMS, _SLICE_BYTES)
 
-    def gram_bits(self, grams: np.ndarray) -> np.ndarray:
-        """What the last byte of each gram costs."""
-        slots, bits = _slots_and_bits(grams, len(self.counts.value))
-        inputs, gates = _inputs_and_gates(self.counts.value.take(slots, axis=0))
-        log_odds = _mix(inputs, self.weights[gates])
-        knot, share = _between_knots(log_odds)
-        refined = self.knots[knot] * (1 - share) + self.knots[knot + 1] * share
-        one = (_squash(log_odds) + refined) / 2
-        return -np.log2(np.where(bits, one, 1 - one).reshape(-1, 8).prod(axis=1))
+    def rare_bits(self, rare: DataFrame) -> DataFrame:
+        """Of rows ``(row, gram, uses)``, the ``bits`` that each ``row`` costs."""
+        costs = stage(self.costs(rare.select("gram").distinct()))
+        priced = lookup_join(rare, costs, "gram", small=False)
+        return priced.groupBy("row").agg(F.expr("sum(uses * bits) as bits"))
+
+    def costs(self, grams: DataFrame) -> DataFrame:
+        """Each ``gram``, seen in training or not, with the ``bits`` that its last byte costs."""
+        price = partial(_price, weights=self.weights, knots=self.knots)
+        return self.counts.per_shard(price, "gram bigint, bits double", grams)
+
+    @cached_property
+    def _common(self) -> Broadcast:
+        grams = most_frequent(self.counts.grams, self.common_grams)
+        costs = self.costs(grams).toArrow().sort_by("gram")
+        # A last entry above all grams gives every search a place to end.
+        table = np.append(costs["gram"], 256 ** (_CONTEXT + 1)), np.append(costs["bits"], np.nan)
+        return grams.sparkSession.sparkContext.broadcast(table)
 
 
 class Scorer:
-    """Gives the bits of UTF-8 texts. It remembers the costs of recent grams in a fixed table."""
+    """Gives the bits of UTF-8 texts that are at hand instead of in a table. A call runs a job."""
 
     def __init__(self, model: MixingModel) -> None:
-        self._model, self._memo = model, None
+        self._model = model
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
+        grams, places = np.unique(_grams(texts), return_inverse=True)
+        asked = self._model.counts.grams.sparkSession.createDataFrame(pa.table({"gram": grams}))
+        costs = self._model.costs(asked).toArrow().sort_by("gram")["bits"].to_numpy()
+        return np.add.reduceat(costs[places], _first_grams(texts))
+
+
+class _CommonSums:
+    """Adds up the broadcast costs of each text. It remembers recent searches in a fixed table."""
+
+    def __init__(self, common: Broadcast) -> None:
+        self._common, self._memo = common, None
+
+    def __call__(self, texts: list[bytes]) -> pa.Array:
+        grams, starts = _grams(texts), _first_grams(texts)
+        costs = self._costs(grams)
+        places = np.flatnonzero(np.isnan(costs))
+        costs[places] = 0
+        distinct, codes = np.unique(grams[places], return_inverse=True)
+        owners = np.searchsorted(starts, places, side="right") - 1
+        pairs, uses = np.unique(owners * len(grams) + codes, return_counts=True)
+        owners, codes = np.divmod(pairs, len(grams))
+        rare = lists_per_text(owners, len(texts), gram=distinct[codes], uses=uses)
+        return pa.StructArray.from_arrays([np.add.reduceat(costs, starts), rare], ["bits", "rare"])
+
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """What each gram costs, or NaN if it is rare."""
         if self._memo is None:
             self._memo = np.full(1 << _MEMO_BITS, -1, [("gram", np.int64), ("bits", np.float64)])
-        grams = _grams(texts)
         found = self._memo.take(_memo_slots(grams))
         missing = np.flatnonzero(found["gram"] != grams)
         new, places = np.unique(grams[missing], return_inverse=True)
-        costs = np.concatenate([self._model.gram_bits(part) for part in _parts(new)])
+        common, bits = self._common.value
+        nearest = np.searchsorted(common, new)
+        costs = np.where(common[nearest] == new, bits[nearest], np.nan)
         found["bits"][missing] = costs[places]
         self._memo[_memo_slots(new)] = np.rec.fromarrays([new, costs], self._memo.dtype)
-        return np.add.reduceat(found["bits"], np.cumsum([0, *(len(t) + 1 for t in texts[:-1])]))
+        return found["bits"]
 
 
-def fit_mixing_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingModel:
+def fit_mixing_model(docs: DataFrame, broadcast_bits: int = BROADCAST_BITS) -> MixingModel:
     """Learn from every byte of every ``text``; null is empty, and repeated rows count each time.
 
-    Each predictor has ``2 ** table_bits`` slots of 8 bytes, which bounds what is collected and
-    broadcast. Without any text, every bit costs one bit. Other columns are ignored.
+    The costs of up to ``2 ** broadcast_bits`` frequent grams are broadcast and all others are
+    joined, which changes no result. Without any text, every bit costs one bit. Other columns are
+    ignored.
     """
-    partial_counts = docs.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
-    grams = stage(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")))
-    counts = docs.sparkSession.sparkContext.broadcast(_bit_counts(grams, len(ORDERS) << table_bits))
-    shards = math.ceil(grams.count() / _SHARD_GRAMS) or 1
+    counts = ContextCounts(docs)
     lessons = (
-        grams.groupBy(F.pmod(F.xxhash64("gram"), shards))
-        .applyInArrow(lambda shard: _learn(shard, counts.value), "part string, sums array<double>")
+        counts.per_shard(_learn, "part string, sums array<double>")
         .select("part", F.posexplode("sums"))
         .groupBy("part", "pos")
         .sum("col")
@@ -118,7 +208,8 @@ def fit_mixing_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> MixingMod
     for part, position, total in lessons.collect():
         sums[part].flat[position] += total
     weights = sums["weights"][:, :-1] / sums["weights"][:, -1:]
-    return MixingModel(counts, weights, sums["knots"][:, 1] / sums["knots"].sum(axis=1))
+    knots = sums["knots"][:, 1] / sums["knots"].sum(axis=1)
+    return MixingModel(counts, weights, knots, 1 << broadcast_bits)
 
 
 def _grams(texts: list[bytes]) -> np.ndarray:
@@ -131,6 +222,10 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return windows[wanted] & (256 ** (_CONTEXT + 1) - 1)
 
 
+def _first_grams(texts: list[bytes]) -> np.ndarray:
+    return np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+
+
 def _memo_slots(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
 
@@ -154,16 +249,13 @@ def _parts(values: pa.Array | np.ndarray) -> list[np.ndarray]:
     return np.split(np.asarray(values), range(_GRAMS_AT_ONCE, len(values), _GRAMS_AT_ONCE))
 
 
-def _slots_and_bits(grams: np.ndarray, table_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the eight bits of each gram's last byte, a row of slots per predictor, and the bits."""
-    grams, shifts = grams.view(np.uint64)[:, None], np.arange(8, 0, -1, dtype=np.uint64)
-    earlier_bits = (grams & 255 | 256) >> shifts
-    own_slots = table_slots // len(ORDERS)
-    slots = np.empty((len(ORDERS), earlier_bits.size), np.uint64)
-    for number, order in enumerate(ORDERS):
-        hashes = (scramble(grams >> 8 & 256**order - 1) + earlier_bits) * GOLDEN
-        slots[number] = (hashes.ravel() >> 65 - own_slots.bit_length()) + number * own_slots
-    return slots.view(np.int64), (grams >> shifts - 1 & 1).ravel().view(np.int64)
+def _bits(grams: np.ndarray) -> np.ndarray:
+    """The eight bits of each gram's last byte, highest first."""
+    return (grams[:, None] >> np.arange(7, -1, -1) & 1).ravel()
+
+
+def _evidence(grams: np.ndarray, predictors: list[_Predictor]) -> np.ndarray:
+    return np.stack([predictor.counts(grams) for predictor in predictors])
 
 
 def _inputs_and_gates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,44 +285,24 @@ def _even_weights() -> np.ndarray:
     return np.full((_GATES, len(ORDERS)), 1 / len(ORDERS))
 
 
-def _bit_counts(grams: DataFrame, table_slots: int) -> np.ndarray:
-    """The zeros and ones of each slot. The tasks' tables are added up block by block."""
-    blocks = (
-        grams.mapInArrow(
-            partial(_count_bits, table_slots=table_slots),
-            "first int, cells array<short>, counts array<bigint>",
-        )
-        .groupBy("first")
-        .applyInArrow(_add_blocks, "first int, counts array<float>")
-        .toArrow()
-    )
-    table = np.zeros(2 * table_slots + _BLOCK_CELLS, np.float32)
-    for first, counts in zip(blocks["first"].to_pylist(), blocks["counts"]):
-        table[first : first + _BLOCK_CELLS] = counts.values
-    return table[: 2 * table_slots].reshape(-1, 2)
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch], table_slots: int) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(2 * table_slots, np.int64)
-    for batch in batches:
-        for grams, counts in zip(_parts(batch["gram"]), _parts(batch["count"])):
-            slots, bits = _slots_and_bits(grams, table_slots)
-            np.add.at(table, (2 * slots + bits).ravel(), np.tile(counts.repeat(8), len(ORDERS)))
-    for first in range(0, len(table), _BLOCK_CELLS):
-        cells = np.flatnonzero(table[first : first + _BLOCK_CELLS])
-        if len(cells):
-            block = [[np.int32(first)], [cells.astype(np.int16)], [table[first + cells]]]
-            yield pa.record_batch(block, ["first", "cells", "counts"])
+def _price(
+    shard: pa.Table, predictors: list[_Predictor], weights: np.ndarray, knots: np.ndarray
+) -> pa.Table:
+    """What the last byte of each gram costs that the shard is asked for."""
 
+    def costs(grams: np.ndarray) -> np.ndarray:
+        inputs, gates = _inputs_and_gates(_evidence(grams, predictors))
+        log_odds = _mix(inputs, weights[gates])
+        knot, share = _between_knots(log_odds)
+        refined = knots[knot] * (1 - share) + knots[knot + 1] * share
+        one = (_squash(log_odds) + refined) / 2
+        return -np.log2(np.where(_bits(grams), one, 1 - one).reshape(-1, 8).prod(axis=1))
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_BLOCK_CELLS)
-    for batch in batches:
-        total += np.bincount(batch["cells"].flatten(), batch["counts"].flatten(), _BLOCK_CELLS)
-    yield pa.record_batch({"first": batch["first"][:1], "counts": [total.astype(np.float32)]})
+    asked = np.sort(shard["gram"].to_numpy()[shard["count"].to_numpy() == 0])
+    return pa.table({"gram": asked, "bits": np.concatenate([*map(costs, _parts(asked))])})
 
 
-def _learn(shard: pa.Table, table: np.ndarray) -> pa.Table:
+def _learn(shard: pa.Table, predictors: list[_Predictor]) -> pa.Table:
     """One online pass with AdaGrad. Returns the weights times their use, and the map's outcomes."""
     shard = shard.sort_by("gram")
     grams, counts = shard["gram"].to_numpy(), shard["count"].to_numpy()
@@ -241,10 +313,10 @@ def _learn(shard: pa.Table, table: np.ndarray) -> pa.Table:
     weights, squares = _even_weights(), np.full((_GATES, len(ORDERS)), 1.0)
     use, outcomes = np.zeros((_GATES, 1)), np.zeros(8 * _KNOTS * 2)
     for step in np.split(order, range(_STEP_GRAMS, len(order), _STEP_GRAMS)):
-        slots, bits = _slots_and_bits(grams[step], len(table))
+        bits = _bits(grams[step])
         mass = (counts[step] / turns[step]).repeat(8)
         # A bit is predicted without its own count, as that of a new text would be.
-        others = table.take(slots, axis=0) - np.eye(2, dtype=np.float32)[bits]
+        others = _evidence(grams[step], predictors) - np.eye(2)[bits]
         inputs, gates = _inputs_and_gates(others)
         log_odds = _mix(inputs, weights[gates])
 

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.batches import Words, lists_per_text, map_texts, slices
-from tripyard.llm.context_mixing import TABLE_BITS, fit_mixing_model
+from tripyard.llm.context_mixing import BROADCAST_BITS, fit_mixing_model
 from tripyard.llm.documents import keyed
+from tripyard.llm.frequent import most_frequent
 from tripyard.operators.joins import lookup_join
 from tripyard.runtime import stage
 
@@ -30,7 +30,7 @@ _WORD_SUMS = (
 def score_documents(
     docs: DataFrame,
     training: DataFrame,
-    table_bits: int = TABLE_BITS,
+    broadcast_bits: int = BROADCAST_BITS,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Score each row of ``docs`` with models of all texts in ``training``. Beside ``doc_id``:
@@ -48,9 +48,10 @@ def score_documents(
     no token is known and ``base_score`` is zero.
 
     The counts of up to ``common_words`` short words are broadcast and all others are joined, so no
-    frequent word is shuffled. That number changes no result.
+    frequent word is shuffled. The same goes for the costs of ``2 ** broadcast_bits`` byte grams.
+    Neither number changes any result.
     """
-    model = fit_mixing_model(training, table_bits)
+    model = fit_mixing_model(training, broadcast_bits)
     partial_counts = training.select("text").mapInArrow(_count_words, "word binary, count bigint")
     vocabulary = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     types, words = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
@@ -64,7 +65,7 @@ def score_documents(
             F.monotonically_increasing_id().alias("row"),
             "doc.doc_id",
             (F.octet_length("text") + 1).alias("n_bytes"),
-            model.bits("text").alias("bits"),
+            model.sums("text").alias("grams"),
             map_texts("text", sum_words, _WORD_SUMS, _SLICE_BYTES).alias("sums"),
         )
     )
@@ -73,16 +74,20 @@ def score_documents(
         .groupBy("row")
         .agg(F.expr("sum(uses) as known"), F.expr("sum(uses * log10(count + 1)) as log_counts"))
     )
+    rare_grams = model.rare_bits(scored.select("row", F.inline("grams.rare")))
+    bits = F.expr("grams.bits + coalesce(bits, 0)")
     n_tokens = F.col("sums.n_words") + 1
     log_counts = F.expr("sums.log_counts + coalesce(log_counts, 0)") + math.log10(ends + 1)
-    return scored.join(rare, "row", "left").select(
+    totals = scored.withColumns({c: F.col(c).dropFields("rare") for c in ("grams", "sums")})
+    joined = totals.join(rare, "row", "left").join(rare_grams, "row", "left")
+    return joined.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.expr("sums.known + coalesce(known, 0)") + min(ends, 1)).alias("n_known"),
         F.lit(words + ends).cast("bigint").alias("train_tokens"),
         (log_counts - n_tokens * math.log10(denominator)).alias("base_score"),
-        (F.col("bits") * -math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits * -math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -93,13 +98,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words, cut off by a histogram of their counts instead of a sort."""
+    """At most ``limit`` frequent short words."""
     short = vocabulary.where(F.length("word") <= _COMMON_WORD_BYTES)
-    level = F.floor(F.log2("count") * 8)
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(words for _, words in histogram)
-    fitting = [row[0] for row, total in zip(histogram, totals) if total <= limit]
-    return short.where(level.isin(fitting)).toArrow().combine_chunks()
+    return most_frequent(short, limit).toArrow().combine_chunks()
 
 
 def _sum_words(texts: list[bytes], common: Broadcast) -> pa.Array:
