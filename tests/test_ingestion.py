@@ -31,6 +31,7 @@ from tripyard.jobs.launches import (
     REJECTED_LAUNCHES,
     merge_launches,
 )
+from tripyard.operators.json_schema import JsonSchema
 from tripyard.operators.nested import flatten
 from tripyard.operators.per_record import flat_map_records
 from tripyard.plans import ingestion, launches
@@ -127,7 +128,40 @@ def test_an_object_keyed_by_ids_is_stored_whole_in_one_column(spark, extractions
     ingest.append_loads(extractions, dataset)
     (row,) = dicts(dataset.read("launches"))
     assert (row["id"], json.loads(row["by_id"])) == ("a", by_id)
-    assert dataset.tables == ["launches", "launches__tags"]
+    assert dataset.tables == ["_folded_values", "launches", "launches__tags"]
+    folded = dataset.read("_folded_values").select("_row_id", "column_name", "value")
+    expected = {(row["_row_id"], f"by_id__k{n}__n", str(n)) for n in range(25_000)}
+    assert set(tuples(folded)) == expected
+
+
+def test_folded_lists_and_scalars_are_counted_like_all_others(spark, extractions, tmp_path):
+    wide = {f"k{n}": n for n in range(1_000)} | {"id": "a", "dryMass": 1, "dry_mass": 2}
+    wide |= {"tags": ["t"], "byId": {f"k{n}": [[1, None], {}] for n in range(1_000)}}
+    extractions.land(log_frame(spark, page(1, [wide]), page(2, [{"new": [1]}])))
+    appended, replaced = (Dataset(spark, str(tmp_path / name)) for name in ("all", "latest"))
+    ingest.append_loads(extractions, appended)
+    sizes = [(1, "launches", 1), (1, "launches__tags", 1)]
+    sizes += [(2, "launches", 1), (2, "launches__new", 1)]
+    sizes += [(1, f"launches__by_id__k{n}{end}", 2) for n in range(1_000) for end in ("", "__list")]
+    assert_same_rows(inventory.row_counts(appended), sizes)
+
+    names = ["id", "dry_mass", *(f"k{n}" for n in range(1_000))]
+    states = [(name, *state) for name in names for state in [(1, 1, "added"), (2, 0, "absent")]]
+    history = inventory.column_history(appended)
+    assert_same_rows(history.select("column_name", "load_id", "num_filled", "state"), states)
+    ids = inventory.root_texts(spark, {"all": appended}, ["id"]).select("load_id", "id")
+    assert_same_rows(ids, [(1, "a"), (2, None)])
+
+    ingest.replace_with_latest(extractions, replaced)
+    lists = inventory.collection_sizes(replaced).select("list_field", "num_rows")
+    assert_same_rows(lists, [(None, 1), ("new", 1), ("tags", 0)])
+
+
+def test_keys_that_all_records_have_keep_their_columns(spark, extractions):
+    shared = {f"k{n}": n for n in range(1_000)} | {"id": "a", "name": "b"}
+    extractions.land(log_frame(spark, page(1, [shared, shared])))
+    schema = JsonSchema().extended(extractions.records())
+    assert schema.columns["launches"].keys() == {(key,) for key in shared}
 
 
 def test_a_frozen_schema_holds_for_later_loads_and_replays(spark, extractions, dataset):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.jobs.extract import DerivedTable, Extractions, derive
+from tripyard.operators.json_folded import EMPTIED_LISTS, FOLDED_VALUES, LIST_COLUMNS, VALUE_COLUMNS
 from tripyard.operators.json_schema import JsonSchema
 from tripyard.operators.nested import LOAD_ID, normalize
 from tripyard.runtime import map_concurrently
@@ -77,6 +78,13 @@ def replace_with_latest(
     if due:
         schema = stored_schema(dataset).extended(extractions.records(due))
         tables = _json_tables(schema, extractions.records(due[-1:]), derived)
+        if schema.folded_resources:
+            replaced = dataset.read(FOLDED_VALUES, VALUE_COLUMNS)
+            if due[:-1]:
+                replaced = replaced.unionByName(schema.folded(extractions.records(due[:-1])))
+            lists = replaced.where("kind is null").select("resource", "keys")
+            lists = lists.union(dataset.read(EMPTIED_LISTS, LIST_COLUMNS)).distinct()
+            _add_tables(tables, {EMPTIED_LISTS: lists})
         _replace_source(dataset, tables, {_FIELDS: schema.fields, _LOADS: due[-1:]})
 
 

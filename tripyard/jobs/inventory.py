@@ -1,18 +1,22 @@
-"""What ingestion has stored, counted from the stored tables themselves."""
+"""What ingestion has stored, counted from the stored tables themselves.
+
+Folded scalars and list elements count under the columns and child tables that they stand for.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.temporal import format_iso_instant
 from tripyard.functions.text import quoted, sql_string
 from tripyard.jobs.ingest import stored_loads, stored_schema
 from tripyard.operators import nested
+from tripyard.operators.json_folded import EMPTIED_LISTS, FOLDED_VALUES, LIST_COLUMNS, VALUE_COLUMNS
 from tripyard.operators.merging import union_all
-from tripyard.operators.nested import LOAD_ID
-from tripyard.runtime import empty_frame
+from tripyard.operators.nested import LOAD_ID, ROW_ID
+from tripyard.runtime import checkpoint, empty_frame
 from tripyard.sinks.dataset import Dataset
 
 
@@ -25,7 +29,7 @@ def row_counts(dataset: Dataset) -> DataFrame:
     homes = {folder.split("/")[-2]: name for folder, name in owners.items()}
     names = ", ".join(f"'{home}', {sql_string(name)}" for home, name in homes.items())
     home = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) as home"
-    return (
+    stored = (
         dataset.spark.read.load(list(owners), "parquet", f"{LOAD_ID} bigint")
         .selectExpr(f"{LOAD_ID} as load_id", home)
         .where("load_id is not null")
@@ -33,6 +37,15 @@ def row_counts(dataset: Dataset) -> DataFrame:
         .count()
         .selectExpr("load_id", f"map({names})[home] as table_name", "count as num_rows")
     )
+    if FOLDED_VALUES not in dataset.tables:
+        return stored
+    elements = _folded(dataset).where("kind is null").selectExpr(LOAD_ID, "table_name", "1L")
+    return (
+        stored.where(F.col("table_name") != FOLDED_VALUES)
+        .union(elements)
+        .groupBy("load_id", "table_name")
+        .agg(F.sum("num_rows").alias("num_rows"))
+    )
 
 
 def child_rows(dataset: Dataset) -> DataFrame:
@@ -98,34 +111,54 @@ def collection_sizes(dataset: Dataset) -> DataFrame:
 
     sizes = [*map(size, schema.resources), *(size(*found) for found in schema.top_level_lists)]
     columns = "resource string, list_field string, load_id bigint, num_rows bigint"
-    return _together(dataset.spark, columns, sizes)
+    stored = _together(dataset.spark, columns, sizes)
+    if not schema.folded_resources:
+        return stored
+    elements = _folded(dataset).where("kind is null").selectExpr("resource", "keys", "1L as rows")
+    folded = (
+        elements.union(dataset.read(EMPTIED_LISTS, LIST_COLUMNS).selectExpr("*", "0L"))
+        .where("size(keys) = 2")
+        .select("resource", F.col("keys")[0], F.lit(max(stored_loads(dataset))), "rows")
+    )
+    lists = stored.union(folded).groupBy("resource", "list_field", "load_id")
+    return lists.agg(F.sum("num_rows").alias("num_rows"))
 
 
 def column_history(dataset: Dataset) -> DataFrame:
     """For each load, which root columns it ``added``, ``kept`` filling or left ``absent``."""
     schema = stored_schema(dataset)
 
-    def count_filled(siblings: Iterable[str]) -> str:
-        return f"count_if({' or '.join(f'{quoted(name)} is not null' for name in siblings)})"
+    def if_filled(name: str, siblings: Iterable[str]) -> str:
+        is_filled = " or ".join(f"{quoted(sibling)} is not null" for sibling in siblings)
+        return f"if({is_filled}, {sql_string(name)}, null)"
 
     def filled(resource: str) -> DataFrame:
         stored = defaultdict(list)
         for keys, kinds in schema.columns[resource].items():
-            stored[nested.column_name(keys)] += kinds.values()
-        counts = ", ".join(f"{sql_string(name)}, {count_filled(stored[name])}" for name in stored)
-        return (
-            dataset.read(resource)
-            .groupBy(F.lit(resource).alias("resource"), F.col(LOAD_ID).alias("load_id"))
-            .agg(F.expr(f"map({counts}) as counts"))
-            .selectExpr("resource", "load_id", "explode(counts) as (column_name, num_filled)")
+            stored[nested.column_name(keys)] += (kinds[kind] for kind in kinds if kind != "json")
+        names = ", ".join(if_filled(name, stored[name]) for name in stored if stored[name])
+        return dataset.read(resource).selectExpr(
+            f"{sql_string(resource)} as resource",
+            f"{LOAD_ID} as load_id",
+            ROW_ID,
+            f"array({names}) as names",
         )
 
-    columns = "resource string, load_id bigint, column_name string, num_filled bigint"
-    tables = (filled(resource) for resource in schema.resources if schema.columns[resource])
-    first_load = F.min(F.expr("if(num_filled > 0, load_id, null)"))
+    columns = f"resource string, load_id bigint, {ROW_ID} string, names array<string>"
+    rows = _together(dataset.spark, columns, map(filled, schema.resources))
+    cells = rows.selectExpr("* except (names)", "explode(names) as column_name").dropna()
+    if schema.folded_resources:
+        folded = _folded(dataset).where("size(positions) = 0")
+        # Several keys of one record can give the same name.
+        cells = cells.union(folded.select("resource", LOAD_ID, ROW_ID, "column_name")).distinct()
+    column = ["resource", "column_name"]
+    counts = checkpoint(cells.groupBy(*column, "load_id").agg(F.count("*").alias("num_filled")))
     return (
-        _together(dataset.spark, columns, tables)
-        .withColumn("first_load_id", first_load.over(Window.partitionBy("resource", "column_name")))
+        counts.groupBy(*column)
+        .agg(F.min("load_id").alias("first_load_id"))
+        .join(F.broadcast(rows.select("resource", "load_id").distinct()), "resource")
+        .join(counts, [*column, "load_id"], "left")
+        .fillna(0, ["num_filled"])
         .where("load_id >= first_load_id")
         .selectExpr(
             "resource",
@@ -144,7 +177,8 @@ def root_texts(
 ) -> DataFrame:
     """The root rows of several datasets side by side, with the strings under top-level keys.
 
-    Each dataset has its own schema, so a string may lie in the column or in one of its siblings.
+    Each dataset has its own schema, so a string may lie in the column, in one of its siblings or
+    among the folded values.
     """
 
     def text(kinds: Mapping[str, str]) -> Column:
@@ -155,11 +189,16 @@ def root_texts(
     def roots(name: str, dataset: Dataset) -> Iterable[DataFrame]:
         schema = stored_schema(dataset)
         for resource in schema.resources:
-            yield dataset.read(resource).select(
+            rows = dataset.read(resource)
+            values = {key: text(schema.columns[resource].get((key,), {})) for key in keys}
+            if resource in schema.folded_resources:
+                rows = rows.join(_folded_texts(dataset, keys), ROW_ID, "left")
+                values = {key: F.coalesce(values[key], F.col("folded-texts")[key]) for key in keys}
+            yield rows.select(
                 F.lit(name).alias("dataset"),
                 F.col(LOAD_ID).alias("load_id"),
                 F.lit(resource).alias("resource"),
-                *(text(schema.columns[resource].get((key,), {})).alias(key) for key in keys),
+                *(values[key].alias(key) for key in keys),
             )
 
     texts = "".join(f", {quoted(key)} string" for key in keys)
@@ -167,6 +206,22 @@ def root_texts(
     return _together(spark, f"dataset string, load_id bigint, resource string{texts}", tables)
 
 
+def _folded(dataset: Dataset) -> DataFrame:
+    return dataset.read(FOLDED_VALUES, VALUE_COLUMNS)
+
+
+def _folded_texts(dataset: Dataset, keys: Sequence[str]) -> DataFrame:
+    """Per root row, a map of the folded strings under these top-level keys."""
+    key = F.get("keys", 0)
+    return (
+        _folded(dataset)
+        .where("size(keys) = 1 and kind in ('text', 'timestamp')")
+        .where(key.isin(*keys))
+        .groupBy(ROW_ID)
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, "value"))).alias("folded-texts"))
+    )
+
+
 def _together(spark: SparkSession, schema: str, tables: Iterable[DataFrame]) -> DataFrame:
     """The union of any number of tables, none included."""
     return union_all([empty_frame(spark, schema), *tables])

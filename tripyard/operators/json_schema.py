@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tripyard.functions import ColumnOrName
 from tripyard.functions import json_values as J
 from tripyard.functions.text import path_name
-from tripyard.operators.json_walk import field_sightings, fold_sparse_keys
+from tripyard.operators.json_folded import FOLDED_VALUES, folded_values
+from tripyard.operators.json_walk import field_sightings, fold_sparse_keys, universal_keys
 from tripyard.operators.nested import (
+    LOAD_ID,
+    ROW_ID,
     SYSTEM_COLUMNS,
     FieldPath,
     Layout,
@@ -21,7 +24,8 @@ from tripyard.operators.nested import (
 )
 from tripyard.runtime import checkpoint, map_concurrently, stage
 
-# An object with so many different keys is a map, and is stored as JSON text in one column.
+# An object with so many different keys is a map. It is stored as JSON text in one column, and its
+# scalars and list elements as rows of one long table.
 MAP_KEYS = 1_000
 
 _READERS = {
@@ -106,13 +110,18 @@ class JsonSchema:
         """The resource and key of each list directly in a record that has had an element."""
         return sorted({(f.resource, f.keys[0]) for f in self.fields if f.keys[1:2] == (None,)})
 
+    @property
+    def folded_resources(self) -> list[str]:
+        """The resources that have had an object with too many keys for columns."""
+        return sorted({field.resource for field in self.fields if field.kind == "json"})
+
     def extended(self, records: DataFrame) -> "JsonSchema":
         """This schema plus the fields that are new in ``records``."""
         sightings = checkpoint(field_sightings(records))
         found = sightings.limit(MAP_KEYS).collect()
         # With fewer fields than that, no object can be a map.
         if len(found) == MAP_KEYS:
-            found = fold_sparse_keys(sightings, MAP_KEYS).collect()
+            found = fold_sparse_keys(sightings, MAP_KEYS, universal_keys(records)).collect()
 
         def arrival(row: Row) -> tuple:
             """Within a load, a key that needs no respelling has the first claim to its name."""
@@ -133,18 +142,30 @@ class JsonSchema:
             fields = [(f.steps(), f.kind) for f in self.fields if f.resource == resource]
             item, layout = self._typed(F.col("record"), resource, (), fields)
             items = records.where(F.col("resource") == resource).select(
-                F.concat_ws(".", "load_id", "response_id", "record_index").alias("key"),
+                _record_key().alias("key"),
                 "load_id",
                 item.alias("item"),
             )
             return split_tables(stage(items), layout)
 
         parts = map_concurrently(records.sparkSession, split, self.resources)
+        if self.folded_resources:
+            parts.append({FOLDED_VALUES: self.folded(records)})
         tables = {name: rows for part in parts for name, rows in part.items()}
         if len(tables) < sum(map(len, parts)):
             raise ValueError("A resource has the same name as a child table of another one.")
         return tables
 
+    def folded(self, records: DataFrame) -> DataFrame:
+        """The scalars and list elements of ``records`` that have no column or child table."""
+        roots = records.where(F.col("resource").isin(self.folded_resources)).select(
+            "resource",
+            F.concat_ws("/", "resource", _record_key()).alias(ROW_ID),
+            F.col("load_id").cast("bigint").alias(LOAD_ID),
+            "record",
+        )
+        return folded_values(roots, self.fields)
+
     def _typed(
         self,
         value: Column,
@@ -180,6 +201,10 @@ class JsonSchema:
         return F.struct(*members or [F.lit(True).alias("is-present")]), layout
 
 
+def _record_key() -> Column:
+    return F.concat_ws(".", "load_id", "response_id", "record_index")
+
+
 def _add_kind(kinds: dict[str, str], name: str, kind: str, taken: set[str]) -> None:
     if kind in kinds or (kind == "timestamp" and "text" in kinds):
         return

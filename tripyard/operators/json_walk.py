@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.json_values import scalar_kind
+from tripyard.functions.json_values import as_map, scalar_kind
 from tripyard.operators.joins import lookup_join
 from tripyard.operators.ordering import top_per_group
 from tripyard.runtime import checkpoint
@@ -108,11 +108,25 @@ def field_sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def fold_sparse_keys(sightings: DataFrame, width: int) -> DataFrame:
+def universal_keys(records: DataFrame) -> DataFrame:
+    """Each top-level ``key`` that all records of a ``resource`` have, if a load has several."""
+    sizes = (
+        records.where("record is not null")
+        .groupBy("resource", "load_id")
+        .count()
+        .groupBy("resource")
+        .agg(F.expr("if(max(count) > 1, sum(count), null) as count"))
+    )
+    keys = records.select("resource", F.explode(F.map_keys(as_map("record"))).alias("key"))
+    holders = keys.groupBy("resource", "key").count()
+    return lookup_join(holders, checkpoint(sizes), ["resource", "count"]).drop("count")
+
+
+def fold_sparse_keys(sightings: DataFrame, width: int, kept: DataFrame) -> DataFrame:
     """Let objects that are keyed by data, such as ids, count as single values of the kind ``json``.
 
     That is any object with at least ``width`` different keys. Its keys that are more frequent than
-    the one at that rank stay fields of their own as well.
+    the one at that rank stay fields of their own as well, and so do the top-level keys ``kept``.
     """
     steps = sightings.selectExpr("*", "posexplode(keys) as (depth, key)").where("key is not null")
     steps = steps.withColumn("parent", F.slice("keys", 1, F.col("depth")))
@@ -121,6 +135,8 @@ def fold_sparse_keys(sightings: DataFrame, width: int) -> DataFrame:
     ranked = top_per_group(members, owner, [F.desc("uses")], width, "rank")
     bars = checkpoint(ranked.where(F.col("rank") == width).selectExpr(*owner, "uses as bar"))
     sparse = lookup_join(members, bars, owner).where("uses <= bar").select(*owner, "key")
+    kept = kept.withColumn("parent", F.expr(KEYS.start))
+    sparse = sparse.join(kept, [*owner, "key"], "left_anti")
     # Null kinds and the nulls among the keys are equal only inside a struct.
     field = F.struct("resource", "keys", "kind")
     cuts = (
