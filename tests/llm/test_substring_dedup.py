@@ -2,10 +2,11 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, words_of
@@ -19,26 +20,48 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
+def paragraphs_of(text: str) -> list[tuple[int, int, bool]]:
+    """The range of words of each paragraph, and whether it has several lines."""
+    words, lines = words_of(text), [0]
+    for line in text.split("\n"):
+        lines.append(lines[-1] + len(words_of(line)))
+    fixed = {0, len(words)}.union(*(ends for ends in pairwise(lines) if ends[1] - ends[0] >= 50))
+    free = {at for at in lines if all(abs(at - edge) >= 50 for edge in fixed)}
+
+    def rank(at: int) -> tuple:
+        before, after = (xxh3_64_intdigest(word.encode()) for word in words[at - 1 : at + 1])
+        return lines.count(at) == 1, (before ^ after) >> 1, at
+
+    cuts = {at for at in free if at == min((n for n in free if abs(n - at) < 50), key=rank)}
+    ranges = ((a, b) for a, b in pairwise(sorted(fixed | cuts)) if b - a >= 50)
+    return [(a, b, any(a < at < b for at in lines)) for a, b in ranges]
+
+
 def remaining_words(texts: dict[int, str]) -> dict[int, list[str]]:
     """What is left of each text once every earlier window and paragraph has been looked at."""
     classes, paragraphs = defaultdict(list), defaultdict(list)
     for doc_id, text in texts.items():
-        words, start = words_of(text), 0
+        words = words_of(text)
         for at in range(len(words) - 49):
             classes[tuple(words[at : at + 50])].append((doc_id, at, at + 50))
-        for line in map(words_of, text.split("\n")):
-            if len(line) >= 50:
-                shingles = frozenset(tuple(line[at : at + 5]) for at in range(len(line) - 4))
-                paragraphs[shingles].append((doc_id, start, start + len(line)))
-            start += len(line)
+        for start, end, joined in paragraphs_of(text):
+            shingles = [tuple(words[at : at + 5]) for at in range(start, end - 4)]
+            paragraphs[frozenset(shingles)].append((doc_id, start, joined, shingles))
     sets = list(paragraphs)
     overlapping = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b])
     similar = [(a, b) for a, b in overlapping if jaccard(sets[a], sets[b]) >= 0.8]
     groups = brute_force.components(similar)
+    components = defaultdict(list)
     for number, shingles in enumerate(sets):
-        classes[groups.get(number, number)] += paragraphs[shingles]
+        components[groups.get(number, number)] += paragraphs[shingles]
 
     removed = set()
+    for members in components.values():
+        for n, start, joined, shingles in members:
+            earlier = {shingle for other, *_, held in members if other < n for shingle in held}
+            going = [at for at, one in enumerate(shingles, start) if one in earlier or not joined]
+            if earlier and going:
+                removed |= {(n, at) for at in range(going[0], going[-1] + 5)}
     for spans in classes.values():
         keeper = min(spans)[0]
         removed |= {(n, at) for n, start, end in spans if n != keeper for at in range(start, end)}
@@ -81,6 +104,32 @@ def test_pasted_rewrapped_and_edited_passages_go_but_shorter_ones_stay(spark):
     )
 
 
+def wrapped(text: str, width: int) -> str:
+    words = text.split()
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+def test_an_edited_passage_in_short_lines_goes_and_its_neighbours_stay(spark):
+    passage, before, after = prose(1, 96), wrapped(prose(2, 120), 9), wrapped(prose(3, 120), 9)
+    # No edited copy has 50 words in a row in common with another text.
+    texts = {
+        1: wrapped(passage, 25),
+        2: wrapped(edited(passage, 30, 60), 25),
+        3: f"{before}\n\n{wrapped(edited(passage, 47), 7)}\n\n{after}",
+        4: f"head\n{wrapped(edited(passage, 48), 12)}\ntail",
+    }
+    result = remove_repeated_passages(documents(spark, texts.items()))
+    assert_same_rows(
+        result.drop("removed"),
+        [
+            (1, texts[1], True, 0, []),
+            (2, "", True, 96, [1]),
+            (3, f"{before}\n\n{after}", True, 96, [1]),
+            (4, "head\ntail", True, 96, [1]),
+        ],
+    )
+
+
 def test_a_crowd_of_near_copies_and_a_common_passage(spark, without_broadcasts):
     rng, original, passage = random.Random(0), prose(1, 90), prose(2, 55)
     texts = [edited(original, *rng.sample(range(90), n % 4), mark=f"x{n % 3}") for n in range(150)]

@@ -1,7 +1,9 @@
 """Removing passages that repeat across documents, by paragraph MinHash banding.
 
 Paragraphs are signed, those that collide in a band are verified by exact Jaccard similarity, and
-each connected component stays in its first document only.
+each connected component stays in its first document only. A paragraph is a line of ``min_words``
+words or more, or several shorter lines *joined* to that length at breaks that their content picks.
+Joining may catch unrelated neighbours, so such a paragraph keeps the ends that are its own.
 
 A passage that is pasted into a longer paragraph, or wrapped differently, makes no paragraph similar
 to another. So every window of ``min_words`` words is a paragraph too, with its minimum hash as its
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.batches import (
@@ -37,7 +39,7 @@ from tripyard.runtime import checkpoint, stage
 
 _SPAN = "start int, end int, content bigint"
 _SKETCH = (
-    f"paragraphs array<struct<{_SPAN}, bands array<bigint>>>, "
+    f"paragraphs array<struct<{_SPAN}, joined boolean, bands array<bigint>>>, "
     f"stretches array<struct<{_SPAN}, band bigint>>"
 )
 _CUT = "text string, removed array<struct<start int, end int>>, n_removed_words bigint"
@@ -45,8 +47,8 @@ _CUT = "text string, removed array<struct<start int, end int>>, n_removed_words
 
 @dataclass(frozen=True)
 class Repetition:
-    """What counts as a repeat: ``min_words`` equal words in a row, or a line of at least so many
-    words whose shingles have a Jaccard similarity of ``threshold`` with those of another line."""
+    """What counts as a repeat: ``min_words`` equal words in a row, or a paragraph of at least so
+    many words whose shingles have a Jaccard similarity of ``threshold`` with those of another."""
 
     min_words: int = 50
     shingle_words: int = 5
@@ -123,7 +125,32 @@ def _similar_paragraphs(texts: DataFrame, paragraphs: DataFrame, rule: Repetitio
     components = connected_components(links).toDF("content", "component")
     labelled = lookup_join(paragraphs.drop("bands"), components, "content", "left", small=False)
     content = F.coalesce("component", "content").alias("content")
-    return _across_documents(stage(labelled.select("doc", "start", "end", content)))
+    ragged = F.expr("joined and component is not null as ragged")
+    spans = stage(labelled.select("doc", "start", "end", content, ragged))
+    return _without_own_ends(texts, stage(_across_documents(spans, "content", "ragged")), rule)
+
+
+def _without_own_ends(texts: DataFrame, found: DataFrame, rule: Repetition) -> DataFrame:
+    """Narrow each ``ragged`` paragraph that goes to its first and last repeated shingle, which is
+    one that an earlier document has in the same component."""
+    narrows = F.expr("ragged and doc != keeper")
+    members, _ = split_by_keys(found, found.where(narrows).select("content"))
+    shingles = _piece_windows(rule.shingle_words).alias("shingles")
+    placed = (
+        stage(_with_pieces(texts, members).select(*found.columns, shingles))
+        .select(*found.columns, F.explode("shingles").alias("shingle"))
+        .withColumn("content", F.xxhash64("content", "shingle.content"))
+    )
+    firsts = placed.groupBy("content").agg(first_document().alias("first"))
+    narrowed = (
+        lookup_join(placed.where(narrows), firsts, "content", small=False)
+        .where("doc != first")
+        .groupBy("doc", "start", "keeper")
+        .agg(F.min("shingle.start").alias("low"), F.max("shingle.end").alias("high"))
+        .selectExpr("doc", "start + low as start", "start + high as end", "keeper")
+    )
+    keeper = F.when(narrows, F.col("doc")).otherwise(F.col("keeper")).alias("keeper")
+    return found.select("doc", "start", "end", keeper).unionByName(narrowed)
 
 
 def _equal_windows(texts: DataFrame, stretches: DataFrame, rule: Repetition) -> DataFrame:
@@ -134,7 +161,7 @@ def _equal_windows(texts: DataFrame, stretches: DataFrame, rule: Repetition) ->
     mixed = suspects.groupBy("band").agg(F.expr("min(content) != max(content) as mixed"))
     unsettled, _ = split_by_keys(suspects, checkpoint(mixed.where("mixed").select("band")))
     unsettled = unsettled.join(whole.where("doc != keeper"), ["doc", "start"], "left_anti")
-    windows = map_texts("piece", lambda part: _windows(part, rule), f"array<struct<{_SPAN}>>")
+    windows = _piece_windows(rule.min_words)
     pieces = _with_pieces(texts, unsettled).select("doc", "start", windows.alias("windows"))
     placed = (
         stage(pieces)
@@ -150,7 +177,7 @@ def _sharing(spans: DataFrame, column: str) -> DataFrame:
     return split_by_keys(spans, checkpoint(shared))[0]
 
 
-def _across_documents(spans: DataFrame) -> DataFrame:
+def _across_documents(spans: DataFrame, *columns: str) -> DataFrame:
     """The spans whose ``content`` is in several documents, with the first of those."""
     holders = spans.groupBy("content").agg(F.expr("min(xxhash64(doc)) != max(xxhash64(doc)) many"))
     shared = stage(split_by_keys(spans, checkpoint(holders.where("many").select("content")))[0])
@@ -159,7 +186,7 @@ def _across_documents(spans: DataFrame) -> DataFrame:
     )
     keepers = checkpoint(keepers.where("many").drop("many"))
     found = lookup_join(shared, keepers, "content", small=False)
-    return found.select("doc", "start", "end", "keeper")
+    return found.select("doc", "start", "end", "keeper", *columns)
 
 
 def _with_pieces(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -175,25 +202,58 @@ def _with_pieces(texts: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def _piece_windows(size: int) -> Column:
+    return map_texts("piece", lambda part: _windows(part, size), f"array<struct<{_SPAN}>>")
+
+
 def _sketch(texts: list[bytes], rule: Repetition, banding: Banding) -> pa.Array:
     words = Words(texts)
     hashes = words.hashes()
-    line_ends = np.flatnonzero(np.frombuffer(b"\n".join([*texts, b""]), np.uint8) == ord("\n"))
-    lines = np.append(0, np.searchsorted(words.places, line_ends))
-    long = np.flatnonzero(np.diff(lines) >= rule.min_words)
-    first, last = lines[long], lines[long + 1] - 1
+    first, last, joined = _paragraphs(texts, words, hashes, rule.min_words)
 
     shingles, sizes = run_hashes(hashes, rule.shingle_words), last - first + 2 - rule.shingle_words
     paragraphs = words.spans(
         first,
         last,
         content=range_sums(shingles, first, first + sizes).view(np.int64),
+        joined=joined,
         bands=lists_of_rows(banding.sign(shingles[ranges(first, sizes)], sizes)),
     )
     stretches = _stretches(words, hashes, rule.min_words)
     return pa.StructArray.from_arrays([paragraphs, stretches], ["paragraphs", "stretches"])
 
 
+def _paragraphs(
+    texts: list[bytes], words: Words, hashes: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and the last word of each paragraph, and whether it has several lines."""
+    line_ends = np.flatnonzero(np.frombuffer(b"\n".join([*texts, b""]), np.uint8) == ord("\n"))
+    next_words = np.append(0, np.searchsorted(words.places, line_ends))
+    lines, newlines = np.unique(next_words, return_counts=True)
+    long = np.flatnonzero(np.diff(lines) >= size)
+    runs = np.union1d(words.bounds, lines[[long, long + 1]])
+
+    run = np.searchsorted(runs, lines[:-1], side="right")
+    inner = np.flatnonzero(np.minimum(lines[:-1] - runs[run - 1], runs[run] - lines[:-1]) >= size)
+    breaks = lines[inner]
+    # Blank lines rank first, and after that the two words around a break decide.
+    ranks = (hashes[breaks - 1] ^ hashes[breaks]) >> 1
+    ranks |= (newlines[inner] == 1).astype(np.uint64) << 63
+    edges = np.union1d(runs, _local_firsts(breaks, ranks, size))
+    full = np.diff(edges) >= size
+    return edges[:-1][full], edges[1:][full] - 1, np.diff(np.searchsorted(lines, edges))[full] > 1
+
+
+def _local_firsts(places: np.ndarray, ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The sorted places that rank before all others closer than ``reach``; the earlier in a tie."""
+    beaten = np.zeros(len(places), bool)
+    for step in range(1, reach):
+        near, later_wins = places[step:] - places[:-step] < reach, ranks[step:] < ranks[:-step]
+        beaten[:-step] |= near & later_wins
+        beaten[step:] |= near & ~later_wins
+    return places[~beaten]
+
+
 def _stretches(words: Words, hashes: np.ndarray, size: int) -> pa.Array:
     # Shingles of two fifths of a window are too long for stock phrases to make windows collide.
     shingle = max(1, size * 2 // 5)
@@ -206,8 +266,8 @@ def _stretches(words: Words, hashes: np.ndarray, size: int) -> pa.Array:
     return words.spans(first, last + size - 1, content=content, band=bands[opens].view(np.int64))
 
 
-def _windows(texts: list[bytes], rule: Repetition) -> pa.Array:
-    words, size = Words(texts), rule.min_words
+def _windows(texts: list[bytes], size: int) -> pa.Array:
+    words = Words(texts)
     starts = _run_starts(words, size)
     content = run_hashes(words.hashes(), size)[starts].view(np.int64)
     return words.spans(starts, starts + size - 1, content=content)
