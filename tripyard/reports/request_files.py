@@ -15,7 +15,7 @@ from tripyard.functions.temporal import epoch_seconds, parse_iso_date
 from tripyard.functions.text import file_stem
 from tripyard.operators.ordering import first_per_group
 from tripyard.schemas import BOROUGHS
-from tripyard.sources.json_text import as_variant, sole_object
+from tripyard.sources.json_text import as_variant, sole_object, with_json
 
 REQUEST_KEY = ["filename", "mtime"]
 REQUEST_KEY_SCHEMA = "filename string, mtime timestamp_ntz"
@@ -95,7 +95,7 @@ def validate(documents: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> DataFr
         name.alias("request_filename"), text("borough"), text("start_date"), text("end_date")
     )
     parsed = (
-        documents.withColumn("object", evaluated_once(sole_object("body")))
+        with_json(documents, "object", sole_object, "body")
         .withColumn("document", evaluated_once(as_variant(F.col("object"))))
         .withColumn("written", evaluated_once(written))
         .select("*", "written.*")

@@ -8,15 +8,18 @@ such limits and settles all of that, so that Spark parses one small, well-formed
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tripyard.functions import ColumnOrName
+from tripyard.functions import ColumnOrName, as_column
+from tripyard.operators.pieces import in_pieces
 
+_RESULTS_PER_BATCH = 256
 _OBJECT = (
     "struct<position int, id string, num_fields int, source string, without_repeats string, "
     "key_order array<array<string>>>"
@@ -28,20 +31,34 @@ _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[^][{}"]++|.', re.DOTALL)
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def list_objects(text: ColumnOrName) -> Column:
+def list_objects(text: ColumnOrName, is_last: Column | bool = True) -> Column:
     """The objects in a text that is exactly one JSON list, else null. Each is a struct of:
 
     - ``position`` in the list, ``num_fields``, and the top-level ``id`` if that is a string;
     - ``source``: its text as written;
     - ``key_order``: the key chains of its leaves as written. Spark sorts keys, so it is given if
       keys with dots or brackets could make two chains spell the same path.
+
+    Where ``is_last`` is false, the text goes on in the next row, as :func:`with_json` sends it.
     """
-    return _map_texts(text, _split_list, f"array<{_OBJECT}>")
+    return _map_texts(text, is_last, _split_list, f"array<{_OBJECT}>")
 
 
-def sole_object(text: ColumnOrName) -> Column:
+def sole_object(text: ColumnOrName, is_last: Column | bool = True) -> Column:
     """The struct of :func:`list_objects` for a text that is exactly one JSON object, else null."""
-    return _map_texts(text, _sole_object, _OBJECT)
+    return _map_texts(text, is_last, _sole_object, _OBJECT)
+
+
+def with_json(
+    rows: DataFrame, name: str, read: Callable[[str, Column], Column], text: ColumnOrName
+) -> DataFrame:
+    """Add as ``name`` what ``read``, :func:`list_objects` or :func:`sole_object`, finds in a text.
+
+    Texts travel in pieces, so a task holds a small batch and one whole text, however many it reads.
+    """
+    is_last = F.isnotnull("row")
+    found = in_pieces(rows.drop(name), text).select("row", read("piece", is_last).alias(name))
+    return found.where(is_last).select("row.*", name)
 
 
 def as_variant(found: Column) -> Column:
@@ -49,19 +66,37 @@ def as_variant(found: Column) -> Column:
     return F.try_parse_json(F.coalesce(found["without_repeats"], found["source"]))
 
 
-def _map_texts(text: ColumnOrName, read: Callable[[str], object], data_type: str) -> Column:
+def _map_texts(
+    text: ColumnOrName, is_last: Column | bool, read: Callable[[str], object], data_type: str
+) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
-    def read_or_null(value: pa.Scalar) -> object:
+    def read_or_null(content: bytes | None) -> object:
         try:
-            return read(value.as_py() or "")
+            return read(content.decode()) if content else None
         except ValueError:
             return None
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(map(read_or_null, texts), arrow_type)
-
-    return F.arrow_udf(apply, data_type)(text)
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        results = map(read_or_null, _whole_texts(batches))
+        while chunk := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.array(chunk, arrow_type)
+
+    # A result depends on the rows before it, so Spark must not move filters ahead of this step.
+    in_order = F.arrow_udf(apply, data_type).asNondeterministic()
+    return in_order(as_column(text).cast("binary"), F.lit(is_last))
+
+
+def _whole_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[bytes | None]:
+    """For each piece the text that it ends, or None. A text may span several batches."""
+    pending = []
+    for pieces, ends in batches:
+        for piece, is_last in zip(pieces, ends.to_pylist()):
+            pending.append(piece.as_py() or b"")
+            whole = None
+            if is_last:
+                whole, pending = b"".join(pending), []
+            yield whole
 
 
 def _split_list(text: str) -> list[dict]:

@@ -7,9 +7,8 @@ as its body. The objects in that array are its *records*.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions import evaluated_once
 from tripyard.operators.ordering import first_per_group
-from tripyard.sources.json_text import as_variant, list_objects
+from tripyard.sources.json_text import as_variant, list_objects, with_json
 
 PAGE_KEY = ["load_id", "url"]
 PAGE_COLUMNS = ["load_id", "url", "resource", "response_id"]
@@ -22,13 +21,13 @@ PARSED_PAGES = (
 
 def split_bodies(responses: DataFrame) -> DataFrame:
     """Add the ``objects`` in each body, or the ``fault`` that keeps it from being a page."""
-    objects = list_objects(F.when(F.col("status") == 200, F.col("body")))
+    body = F.when(F.col("status") == 200, F.col("body"))
     fault = (
         F.when(F.isnull("status"), "no_response")
         .when(F.col("status") != 200, "http_error")
         .when(F.isnull("objects"), "malformed_body")
     )
-    return responses.withColumn("objects", evaluated_once(objects)).withColumn("fault", fault)
+    return with_json(responses, "objects", list_objects, body).withColumn("fault", fault)
 
 
 def accepted_pages(split: DataFrame) -> DataFrame:
