@@ -22,6 +22,7 @@ SMALL_BATCH_BYTES = 400_000
 # The plans that read pages, and how many rows they make of ``long_pages``.
 PAGE_PLANS = {
     "extract_rest_collections": 400,
+    "stream_payload_ingest": 400,
 }
 
 
