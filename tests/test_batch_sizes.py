@@ -23,6 +23,7 @@ SMALL_BATCH_BYTES = 400_000
 PAGE_PLANS = {
     "extract_rest_collections": 400,
     "stream_payload_ingest": 400,
+    "endpoint_reliability": 2,
 }
 
 
