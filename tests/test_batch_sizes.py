@@ -24,6 +24,7 @@ PAGE_PLANS = {
     "extract_rest_collections": 400,
     "stream_payload_ingest": 400,
     "endpoint_reliability": 2,
+    "normalize_json_records": 1_200,
 }
 
 
