@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tests.odd_exports import response_log
 from tests.support import assert_same_rows, frame, tuples, write_export
 from tripyard import plans
+from tripyard.jobs.requests import list_reports
 from tripyard.operators.pieces import PIECE_BYTES
+from tripyard.sinks.files import write_files
 from tripyard.sources.json_text import sole_object, with_json
 
 SMALL_BATCH_BYTES = 400_000
@@ -99,3 +101,20 @@ def test_texts_are_whole_again_across_pieces_batches_and_later_filters(spark, la
     assert_same_rows(found.join(spark.range(11).toDF("n"), "n", "left_semi"), expected[:11])
     assert_same_rows(found.limit(11), expected[:11])
     assert 0 < largest_batch.value < 2 * SMALL_BATCH_BYTES
+
+
+def test_files_are_written_in_small_batches(spark, largest_batch, tmp_path):
+    contents = {f"{n}.json": bytes([n, 255]) * 20_000 for n in range(100)} | {"empty.json": b""}
+    files = frame(spark, contents.items(), "target string, content binary")
+    write_files(files.coalesce(1), str(tmp_path))
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == contents
+    assert 0 < largest_batch.value < SMALL_BATCH_BYTES
+
+
+def test_reports_are_read_back_in_small_batches(spark, largest_batch, tmp_path):
+    numbers = range(30 * spark.sparkContext.defaultParallelism)
+    for n in numbers:
+        (tmp_path / f"{n}.json").write_text(json.dumps({"rows": [{"num_trips": n}] * 2_000}))
+    totals = list_reports(spark, str(tmp_path)).select("report_file", "num_trips")
+    assert_same_rows(totals, [(f"{n}.json", 2_000 * n) for n in numbers])
+    assert 0 < largest_batch.value < SMALL_BATCH_BYTES

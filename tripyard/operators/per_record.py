@@ -1,13 +1,14 @@
 """Table functions written as plain Python, for logic that column expressions cannot state."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 256 << 10
+
 
 def flat_map_records(
     rows: DataFrame,
@@ -17,14 +18,42 @@ def flat_map_records(
 ) -> DataFrame:
     """Call ``function`` with each row as a dict; each dict that it yields is a row of ``schema``.
 
-    Rows travel as Arrow batches, and a task holds only one batch in each direction.
+    Rows travel as Arrow batches, and a task holds only one batch in each direction. Results leave
+    as soon as they fill ``rows_per_batch`` rows or :data:`BATCH_BYTES`.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        results = (result for record in records for result in function(record))
-        while chunk := list(islice(results, rows_per_batch)):
+        results = (result for record in batch_records(batches) for result in function(record))
+        for chunk in _chunks(results, rows_per_batch):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return rows.mapInArrow(apply, schema)
+
+
+def batch_records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row as a dict. A batch is converted in slices, so that it is never held twice."""
+    for batch in batches:
+        step = batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1) + 1
+        for start in range(0, batch.num_rows, step):
+            yield from batch.slice(start, step).to_pylist()
+
+
+def _chunks(records: Iterable[dict], max_rows: int) -> Iterator[list[dict]]:
+    chunk, size = [], 0
+    for record in records:
+        chunk.append(record)
+        size += _rough_bytes(record)
+        if size >= BATCH_BYTES or len(chunk) >= max_rows:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
+def _rough_bytes(value: object) -> int:
+    if isinstance(value, dict):
+        return sum(map(_rough_bytes, value.values()))
+    if isinstance(value, list | tuple):
+        return sum(map(_rough_bytes, value))
+    return len(value) if isinstance(value, str | bytes) else 8

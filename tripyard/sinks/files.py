@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from tripyard.filesystem import Folder
 from tripyard.functions import ColumnOrName
+from tripyard.operators.per_record import batch_records
+from tripyard.operators.pieces import in_pieces
 
 CHUNK_BYTES = 1 << 20
 
@@ -67,12 +69,15 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to the file ``target`` in ``folder``, from the executors."""
     uri = Folder(files.sparkSession, folder).uri
 
-    def write_partition(rows: Iterator[dict]) -> None:
-        destination = TaskFolder(uri)
-        for row in rows:
-            destination.write(row["target"], [row["content"]])
+    def write_partition(parts: Iterator[dict]) -> None:
+        destination, pending = TaskFolder(uri), []
+        for part in parts:
+            pending.append(part["piece"])
+            if part["row"]:
+                destination.write(part["row"]["target"], [b"".join(pending)])
+                pending = []
 
-    _for_each_partition(files.select("target", files["content"].cast("binary")), write_partition)
+    _for_each_partition(in_pieces(files, "content", ["target"]), write_partition)
 
 
 def write_single_file(
@@ -108,7 +113,7 @@ def _for_each_partition(rows: DataFrame, action: Callable[[Iterator[dict]], None
     """Like ``foreachPartition``, but the rows travel as Arrow batches."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        action(row for batch in batches for row in batch.to_pylist())
+        action(batch_records(batches))
         return iter(())
 
     rows.mapInArrow(apply, rows.schema).write.format("noop").mode("append").save()
