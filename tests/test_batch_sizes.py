@@ -27,6 +27,7 @@ PAGE_PLANS = {
     "stream_payload_ingest": 400,
     "endpoint_reliability": 2,
     "normalize_json_records": 1_200,
+    "merge_launch_updates": 200,
 }
 
 
