@@ -28,6 +28,7 @@ PAGE_PLANS = {
     "endpoint_reliability": 2,
     "normalize_json_records": 1_200,
     "merge_launch_updates": 200,
+    "split_variant_columns": 400,
 }
 
 
