@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tests.odd_exports import response_log
 from tests.support import assert_same_rows, frame, tuples, write_export
 from tripyard import plans
+from tripyard.jobs.gate import replace_if_audited
+from tripyard.jobs.launches import DERIVED_FROM_RECORDS
 from tripyard.jobs.requests import list_reports
 from tripyard.operators.pieces import PIECE_BYTES
 from tripyard.sinks.files import write_files
@@ -105,6 +107,13 @@ def test_texts_are_whole_again_across_pieces_batches_and_later_filters(spark, la
     assert 0 < largest_batch.value < 2 * SMALL_BATCH_BYTES
 
 
+def test_the_gate_audits_long_pages_in_small_batches(spark, long_pages, largest_batch, dataset):
+    extractions = plans.landed_responses(spark, long_pages)
+    replace_if_audited(extractions, dataset, 1, ["launches"], DERIVED_FROM_RECORDS)
+    assert dataset.read("launches").count() == dataset.read("payloads").count() == 200
+    assert 0 < largest_batch.value < SMALL_BATCH_BYTES
+
+
 def test_files_are_written_in_small_batches(spark, largest_batch, tmp_path):
     contents = {f"{n}.json": bytes([n, 255]) * 20_000 for n in range(100)} | {"empty.json": b""}
     files = frame(spark, contents.items(), "target string, content binary")
