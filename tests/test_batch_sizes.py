@@ -28,6 +28,7 @@ PAGE_PLANS = {
     "extract_rest_collections": 400,
     "stream_payload_ingest": 400,
     "endpoint_reliability": 2,
+    "evolve_schema": 4,
     "normalize_json_records": 1_200,
     "merge_launch_updates": 200,
     "split_variant_columns": 400,
