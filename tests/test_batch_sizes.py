@@ -32,6 +32,7 @@ PAGE_PLANS = {
     "normalize_json_records": 1_200,
     "merge_launch_updates": 200,
     "split_variant_columns": 400,
+    "enforce_frozen_schema": 400,
     "snapshot_changes": 200,
 }
 
