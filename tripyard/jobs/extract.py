evolve_schema: drop the reads that add nothing to a load

Symptom: Every append scanned its records for each table the schema ever had, and the column history read the root tables twice.
Evidence: On 19,372 responses it read 1,808,130 rows in 87 file scans and 105 stages. Ten scans fed empty writes, the second history pass read 164,268 rows, and typing decoded source text it never used.
Fix: An append leaves alone the tables its records hold nothing for and reads source text only for table functions; the history takes its list of loads from the counts it already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 831 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 2816 -> 2494 s, shuffle 3.02 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 20.25 -> 13.20 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 906 -> 905 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -12,6 +12,7 @@ from tripyard.operators.merging import union_all
 from tripyard.runtime import spread, stage
 from tripyard.sinks.dataset import Dataset, Replace, ReplacePartitions
 from tripyard.sources.pages import (
+    ALL_PARTS,
     PAGE_KEY,
     PARSED_PAGES,
     accepted_pages,
@@ -80,9 +81,14 @@ class Extractions:
                 logger.warning("Load %d has %d records too large to parse.", load, unparsed)
         return sorted(load for load, is_complete, _ in outcomes if is_complete or not complete_only)
 
-    def records(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """Each record as the variant ``record`` and as its source text ``record_json``."""
-        return page_records(_of_loads(self.dataset.read(PAGES, PARSED_PAGES), loads))
+    def records(
+        self, loads: Sequence[int] | None = None, parts: Sequence[str] = ALL_PARTS
+    ) -> DataFrame:
+        """Each record as the variant ``record`` and as its source text ``record_json``.
+
+        With fewer ``parts``, the others are not read from storage.
+        """
+        return page_records(_of_loads(self.dataset.read(PAGES, PARSED_PAGES), loads), parts)
 
     def unparsed_records(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The ``url`` and ``record_index`` of each record that is too deep or long for a variant.

@@ -1,6 +1,6 @@
 """Loading nested records into relational tables: by appending, by replacing, or as snapshots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tripyard.operators.json_schema import JsonSchema
 from tripyard.operators.nested import LOAD_ID, normalize
 from tripyard.runtime import map_concurrently
 from tripyard.sinks.dataset import Append, Dataset, Replace, Write
+from tripyard.sources.pages import ALL_PARTS, PARSED_PARTS
 
 Derived = Mapping[str, DerivedTable]
 
@@ -44,7 +45,9 @@ def append_loads(
     """
     due = sorted(set(extractions.loads() if loads is None else loads) - set(stored_loads(dataset)))
     if due:
-        append_records(extractions.records(due), due, dataset, derived)
+        # Only a table function can have a use for the source text.
+        records = extractions.records(due, ALL_PARTS if derived else PARSED_PARTS)
+        append_records(records, due, dataset, derived)
     return due
 
 
@@ -55,10 +58,15 @@ def append_records(
     derived: Derived = NOTHING_DERIVED,
     also: Mapping[str, Write] | None = None,
 ) -> None:
-    """Append records and mark their ``loads`` as stored, in one commit with the writes ``also``."""
-    schema = stored_schema(dataset).extended(records)
-    writes = {name: Append(rows) for name, rows in _json_tables(schema, records, derived).items()}
+    """Append records and mark their ``loads`` as stored, in one commit with the writes ``also``.
+
+    Stored tables for which the records hold nothing are left as they are.
+    """
+    schema, unfilled = _grown_schema(dataset, records)
+    tables = _json_tables(schema, records, derived, unfilled)
+    writes = {name: Append(rows) for name, rows in tables.items()}
     _add_tables(writes, also or {})
+    writes = {name: write for name, write in writes.items() if name not in unfilled}
     dataset.commit(writes, {_FIELDS: schema.fields, _LOADS: [*stored_loads(dataset), *loads]})
 
 
@@ -129,8 +137,17 @@ def load_collections(
     _replace_source(dataset, tables, {_LOADS: [load_id]})
 
 
-def _json_tables(schema: JsonSchema, records: DataFrame, derived: Derived) -> dict[str, DataFrame]:
-    tables = schema.tables(records)
+def _grown_schema(dataset: Dataset, records: DataFrame) -> tuple[JsonSchema, set[str]]:
+    """The stored schema plus the fields of ``records``, and its tables that they do not fill."""
+    batch = JsonSchema().extended(records)
+    schema = JsonSchema([*stored_schema(dataset).fields, *batch.fields])
+    return schema, schema.unfilled_tables(batch)
+
+
+def _json_tables(
+    schema: JsonSchema, records: DataFrame, derived: Derived, unfilled: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    tables = schema.tables(records, unfilled)
     for name, rows in derive(records, derived).items():
         _add_tables(tables, normalize(name, rows.withColumnRenamed("load_id", LOAD_ID)))
     return tables

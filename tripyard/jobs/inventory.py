@@ -146,17 +146,20 @@ def column_history(dataset: Dataset) -> DataFrame:
 
     columns = f"resource string, load_id bigint, {ROW_ID} string, names array<string>"
     rows = _together(dataset.spark, columns, map(filled, schema.resources))
-    cells = rows.selectExpr("* except (names)", "explode(names) as column_name").dropna()
+    # Cells without a name stay, so that the counts also show a load that fills no column.
+    cells = rows.selectExpr("* except (names)", "explode_outer(names) as column_name")
     if schema.folded_resources:
         folded = _folded(dataset).where("size(positions) = 0")
-        # Several keys of one record can give the same name.
+        # Several keys of one record can give the same name. A load needs just one nameless cell.
+        cells = cells.withColumn(ROW_ID, F.when(F.isnotnull("column_name"), F.col(ROW_ID)))
         cells = cells.union(folded.select("resource", LOAD_ID, ROW_ID, "column_name")).distinct()
     column = ["resource", "column_name"]
     counts = checkpoint(cells.groupBy(*column, "load_id").agg(F.count("*").alias("num_filled")))
     return (
-        counts.groupBy(*column)
+        counts.where("column_name is not null")
+        .groupBy(*column)
         .agg(F.min("load_id").alias("first_load_id"))
-        .join(F.broadcast(rows.select("resource", "load_id").distinct()), "resource")
+        .join(F.broadcast(counts.select("resource", "load_id").distinct()), "resource")
         .join(counts, [*column, "load_id"], "left")
         .fillna(0, ["num_filled"])
         .where("load_id >= first_load_id")

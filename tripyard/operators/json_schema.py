@@ -1,7 +1,7 @@
 """A relational schema that is inferred from JSON records and only ever grows."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -132,10 +132,18 @@ class JsonSchema:
         new = ((row.resource, row["keys"], row.kind) for row in sorted(found, key=arrival))
         return JsonSchema([*self.fields, *new])
 
-    def tables(self, records: DataFrame) -> dict[str, DataFrame]:
+    def unfilled_tables(self, batch: "JsonSchema") -> set[str]:
+        """The tables that get no row from records that, on their own, have the schema ``batch``."""
+        # A folded object can hide lists that have tables from earlier loads.
+        folded = batch.folded_resources
+        possible = JsonSchema([*batch.fields, *(f for f in self.fields if f.resource in folded)])
+        return self.columns.keys() - possible.columns.keys()
+
+    def tables(self, records: DataFrame, unfilled: Collection[str] = ()) -> dict[str, DataFrame]:
         """Every table of the schema, filled from ``records``.
 
         Each resource is typed once into nested Parquet, from which a table reads only its columns.
+        Nothing is read for the ``unfilled`` tables, as :meth:`unfilled_tables` names them.
         """
 
         def split(resource: str) -> dict[str, DataFrame]:
@@ -146,7 +154,8 @@ class JsonSchema:
                 "load_id",
                 item.alias("item"),
             )
-            return split_tables(stage(items), layout)
+            cut = split_tables(items if resource in unfilled else stage(items), layout)
+            return {name: rows.limit(0) if name in unfilled else rows for name, rows in cut.items()}
 
         parts = map_concurrently(records.sparkSession, split, self.resources)
         if self.folded_resources:

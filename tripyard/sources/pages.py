@@ -4,6 +4,8 @@ A *page* is the first response of a load and url that has status 200 and a well-
 as its body. The objects in that array are its *records*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ PARSED_PAGES = (
     "record_index int, record variant, record_json string, key_order array<array<string>>>>, "
     "unparsed array<int>"
 )
+# What a page holds of each record, and the same without the source text.
+ALL_PARTS = ("record", "record_json", "key_order")
+PARSED_PARTS = ("record", "key_order")
 
 
 def split_bodies(responses: DataFrame) -> DataFrame:
@@ -56,9 +61,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_COLUMNS, records).withColumn("unparsed", unparsed)
 
 
-def page_records(parsed_pages: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_index`` in the page."""
-    return parsed_pages.select("load_id", "resource", "response_id", F.inline("records"))
+def page_records(parsed_pages: DataFrame, parts: Sequence[str] = ALL_PARTS) -> DataFrame:
+    """One row per record, with its ``record_index`` in the page and the given ``parts``.
+
+    Spark reads every field of a list that it explodes, so selecting columns later saves nothing.
+    """
+    records = F.col("records")
+    if parts != ALL_PARTS:
+        records = F.arrays_zip(*(records[name].alias(name) for name in ("record_index", *parts)))
+    return parsed_pages.select("load_id", "resource", "response_id", F.inline(records))
 
 
 def response_records(responses: DataFrame) -> DataFrame:
