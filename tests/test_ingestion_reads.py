@@ -8,10 +8,12 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stopped_before_commit
 from tests.test_ingestion import log_frame, page
 from tripyard.jobs import ingest, inventory
 from tripyard.jobs.extract import Extractions
+from tripyard.jobs.gate import RefusedLoad, audit_against_stored, replace_if_audited, require_audit
+from tripyard.jobs.launches import DERIVED_FROM_RECORDS
 from tripyard.sinks.dataset import Dataset
 
 
@@ -83,3 +85,49 @@ def test_the_history_scans_once_and_shows_loads_that_fill_nothing(spark, extract
     expected = [("launches", 2, "id", 2, 2, "added"), ("launches", 3, "id", 2, 0, "absent")]
     assert_same_rows(history, [*expected, ("rockets", 1, "n", 1, 1, "added")])
     assert len(scans) == len(dataset.tables) == 3
+
+
+def test_the_gate_reads_values_once_and_finds_its_reasons_once(spark, extractions):
+    extractions.land(log_frame(spark, page(1, [{"payloads": []}]), page(1, None, "v", None)))
+    with file_scans(spark) as scans, pytest.raises(RefusedLoad) as refusal:
+        require_audit(extractions, 1, ["launches", "crew"], DERIVED_FROM_RECORDS)
+    assert (refusal.value.empty_tables, refusal.value.failed_urls) == (["crew", "payloads"], 1)
+    assert (reading("record", scans), reading("succeeded", scans)) == (1, 2)
+
+
+def test_the_audit_counts_nulls_and_repeats_but_no_half_landed_load(spark, extractions):
+    twice = [{"id": "a", "payloads": [None]}] * 2
+    pages = [page(1, [*twice, {}, None]), page(2, []), (3, "ships", "s", 200, [{}])]
+    extractions.land(log_frame(spark, *pages))
+    with stopped_before_commit(after=1):
+        extractions.land(log_frame(spark, *pages, page(4, twice)))
+    audit = extractions.audit(["launches"], DERIVED_FROM_RECORDS)
+    expected = [(1, "launches", 3, 1, 0, True, True), (1, "payloads", 2, 1, 0, True, True)]
+    for name in ("launches", "payloads"):
+        expected += [(2, name, 0, 1, 0, False, False), (3, name, 0, 0, 0, False, False)]
+    assert_same_rows(audit, expected)
+
+
+def test_stored_figures_come_from_the_named_tables_only(spark, extractions, dataset):
+    record = {"payloads": ["p", None], "tags": ["t"], "byId": {f"k{n}": [n] for n in range(1_000)}}
+    extractions.land(log_frame(spark, page(1, [record])))
+    replace_if_audited(extractions, dataset, 1, ["launches"], DERIVED_FROM_RECORDS)
+    report = audit_against_stored(extractions, dataset, 1, ["launches", "payloads"])
+    assert not any("/launches__" in file for file in report.inputFiles())
+    expected = [(1, "launches", 1, True, 1, 1), (1, "payloads", 2, True, 2, 1)]
+    assert_same_rows(report, expected)
+    assert_same_rows(audit_against_stored(extractions, dataset, 1), expected)
+    folded = inventory.row_counts(dataset, ["launches__by_id__k7", "missing"])
+    assert_same_rows(folded, [(1, "launches__by_id__k7", 1)])
+
+
+def test_a_refresh_empties_absent_tables_without_reading_for_them(spark, extractions, dataset):
+    first = page(1, [{"tags": ["t"]}]), (1, "crew", "c", 200, [{"trips": [1]}])
+    extractions.land(log_frame(spark, *first, page(2, [{"tags": None}])))
+    ingest.replace_with_latest(extractions, dataset, loads=[1])
+    before = {name: dataset.read(name).schema for name in dataset.tables}
+    with file_scans(spark) as scans:
+        ingest.replace_with_latest(extractions, dataset, loads=[2])
+    assert {name: dataset.read(name).schema for name in dataset.tables} == before
+    assert_same_rows(inventory.row_counts(dataset), [(2, "launches", 1)])
+    assert (len(scans), reading("record_json", scans)) == (3, 0)

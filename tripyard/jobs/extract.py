gate_audited_loads: read only what the gate reports or stores

Symptom: The gate counted every stored child table to report on four tables, and worked out each load's reasons for refusal twice.
Evidence: On 19,372 responses it read 1,802,431 rows in 114 stages; 678,200 of those rows were read for the final counts, and each audit took nine stages.
Fix: Stored figures come from the named tables only, the audit is one aggregation without a join, reasons are read back only for a refused load, and a refresh reads neither unused source text nor records for tables it empties.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 961 -> 912 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 2781 -> 2572 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 29.73 -> 19.16 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 876 -> 850 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -104,31 +104,27 @@ class Extractions:
         loads: Sequence[int] | None = None,
     ) -> DataFrame:
         """Check for every load that each expected table has rows and lost no page."""
-        records = self.records(loads)
-        rows = [records.where(F.col("resource").isin(list(resources)))]
-        for name, table in derive(records, derived).items():
+        rows = [self.records(loads, parts=()).where(F.col("resource").isin(list(resources)))]
+        for name, table in derive(self.records(loads), derived).items():
             rows.append(table.withColumn("resource", F.lit(name)))
         key = ["load_id", "table_name"]
-        counts = (
-            union_all(table.select("load_id", "resource").toDF(*key) for table in rows)
-            .groupBy(*key)
-            .agg(F.count("*").alias("num_rows"))
-        )
+        extracted = union_all(table.select("load_id", "resource").toDF(*key) for table in rows)
 
         parents = [*resources, *(table.parent for table in derived.values())]
         expected = F.map_from_arrays(F.lit([*resources, *derived]), F.lit(parents))
-        tried = (
-            self.urls(loads)
-            .select("*", F.explode(expected).alias("table_name", "parent"))
+        tried = self.urls(loads).select("*", F.explode(expected).alias("table_name", "parent"))
+        return (
+            union_all([tried, extracted.withColumn("is_row", F.lit(True))])
             .groupBy(*key)
             .agg(
+                F.expr("count_if(is_row) as num_rows"),
                 F.expr("count_if(resource = parent) as num_urls"),
                 F.expr("count_if(resource = parent and not succeeded) as num_failed_urls"),
+                # A landing that stopped halfway leaves a load with pages but no urls.
+                F.expr("count(parent) > 0 as is_landed"),
             )
-        )
-        return (
-            tried.join(counts, key, "left")
-            .selectExpr(*key, "coalesce(num_rows, 0) as num_rows", "num_urls", "num_failed_urls")
+            .where("is_landed")
+            .drop("is_landed")
             .withColumn("table_ok", F.expr("num_rows > 0 and num_failed_urls = 0"))
             .withColumn("load_ok", F.bool_and("table_ok").over(Window.partitionBy("load_id")))
         )

@@ -1,6 +1,6 @@
 """Letting the audit decide which extractions replace the stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +31,21 @@ def require_audit(
 ) -> None:
     """Raise :class:`RefusedLoad` unless every url of the load gave a page and every expected table
     has rows. The figures and any reasons are stored with the extractions either way."""
+    raw = extractions.dataset
     audit = checkpoint(extractions.audit(resources, derived, [load_id]))
     empty = audit.where("num_rows = 0").selectExpr("load_id", "table_name as empty_table")
     failed = extractions.urls([load_id]).where("not succeeded")
     reasons = union_all([empty, failed.selectExpr("load_id", "url as failed_url")])
-    extractions.dataset.commit(
+    raw.commit(
         {
             name: ReplacePartitions(rows, "load_id", partitions=[load_id])
             for name, rows in ((AUDITS, audit), (REFUSALS, reasons))
         }
     )
-    tables, urls = reasons.agg(F.collect_set("empty_table"), F.count("failed_url")).first()
+    if str(load_id) not in raw.partitions(REFUSALS):
+        return
+    stored = raw.read(REFUSALS).where(F.col("load_id") == load_id)
+    tables, urls = stored.agg(F.collect_set("empty_table"), F.count("failed_url")).first()
     if tables or urls:
         raise RefusedLoad(load_id, sorted(tables), urls)
 
@@ -66,10 +70,18 @@ def replace_if_audited(
     replace_with_latest(extractions, dataset, derived, [load_id])
 
 
-def audit_against_stored(extractions: Extractions, dataset: Dataset, load_id: int) -> DataFrame:
-    """For each expected table, what an audited load extracted and what the dataset holds now."""
+def audit_against_stored(
+    extractions: Extractions, dataset: Dataset, load_id: int, tables: Collection[str] | None = None
+) -> DataFrame:
+    """For each expected table, what an audited load extracted and what the dataset holds now.
+
+    Name the ``tables`` to report on, and the dataset's other tables are not read.
+    """
     audit = extractions.dataset.read(AUDITS).where(F.col("load_id") == load_id)
-    stored = row_counts(dataset).groupBy("table_name").agg(F.sum("num_rows").alias("stored_rows"))
+    if tables is not None:
+        audit = audit.where(F.col("table_name").isin(list(tables)))
+    counts = row_counts(dataset, tables)
+    stored = counts.groupBy("table_name").agg(F.sum("num_rows").alias("stored_rows"))
     return audit.join(stored, "table_name", "left").select(
         "load_id",
         "table_name",

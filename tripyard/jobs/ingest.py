@@ -63,7 +63,7 @@ def append_records(
     Stored tables for which the records hold nothing are left as they are.
     """
     schema, unfilled = _grown_schema(dataset, records)
-    tables = _json_tables(schema, records, derived, unfilled)
+    tables = _json_tables(schema, records, unfilled, derive(records, derived))
     writes = {name: Append(rows) for name, rows in tables.items()}
     _add_tables(writes, also or {})
     writes = {name: write for name, write in writes.items() if name not in unfilled}
@@ -84,8 +84,10 @@ def replace_with_latest(
     stored, offered = stored_loads(dataset), extractions.loads() if loads is None else sorted(loads)
     due = [load for load in offered if not stored or load > max(stored)]
     if due:
-        schema = stored_schema(dataset).extended(extractions.records(due))
-        tables = _json_tables(schema, extractions.records(due[-1:]), derived)
+        schema, unfilled = _grown_schema(dataset, extractions.records(due, PARSED_PARTS))
+        latest = extractions.records(due[-1:], PARSED_PARTS)
+        derived_rows = derive(extractions.records(due[-1:]), derived)
+        tables = _json_tables(schema, latest, unfilled, derived_rows)
         if schema.folded_resources:
             replaced = dataset.read(FOLDED_VALUES, VALUE_COLUMNS)
             if due[:-1]:
@@ -145,10 +147,13 @@ def _grown_schema(dataset: Dataset, records: DataFrame) -> tuple[JsonSchema, set
 
 
 def _json_tables(
-    schema: JsonSchema, records: DataFrame, derived: Derived, unfilled: Collection[str] = ()
+    schema: JsonSchema,
+    records: DataFrame,
+    unfilled: Collection[str],
+    derived_rows: Mapping[str, DataFrame],
 ) -> dict[str, DataFrame]:
     tables = schema.tables(records, unfilled)
-    for name, rows in derive(records, derived).items():
+    for name, rows in derived_rows.items():
         _add_tables(tables, normalize(name, rows.withColumnRenamed("load_id", LOAD_ID)))
     return tables
 

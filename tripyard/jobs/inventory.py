@@ -4,7 +4,7 @@ Folded scalars and list elements count under the columns and child tables that t
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,33 @@ from tripyard.runtime import checkpoint, empty_frame
 from tripyard.sinks.dataset import Dataset
 
 
-def row_counts(dataset: Dataset) -> DataFrame:
-    """The rows that each load has put into each table. All tables share one scan."""
-    owners = {folder: name for name in dataset.tables for folder in dataset.folders(name)}
+def row_counts(dataset: Dataset, tables: Collection[str] | None = None) -> DataFrame:
+    """The rows that each load has put into each table, or only into the named ``tables``."""
+    wanted = [name for name in dataset.tables if tables is None or name in tables]
+    stored = _stored_counts(dataset, wanted)
+    if FOLDED_VALUES not in dataset.tables:
+        return stored
+    elements = _folded(dataset).where("kind is null").selectExpr(LOAD_ID, "table_name", "1L")
+    if tables is not None:
+        elements = elements.where(F.col("table_name").isin(list(tables)))
+    return (
+        stored.where(F.col("table_name") != FOLDED_VALUES)
+        .union(elements)
+        .groupBy("load_id", "table_name")
+        .agg(F.sum("num_rows").alias("num_rows"))
+    )
+
+
+def _stored_counts(dataset: Dataset, tables: Iterable[str]) -> DataFrame:
+    """The rows of each load in the files of these tables. All tables share one scan."""
+    owners = {folder: name for name in tables for folder in dataset.folders(name)}
     if not owners:
         return empty_frame(dataset.spark, "load_id bigint, table_name string, num_rows bigint")
     # A file's path ends with its table's folder, its version and its own name.
     homes = {folder.split("/")[-2]: name for folder, name in owners.items()}
     names = ", ".join(f"'{home}', {sql_string(name)}" for home, name in homes.items())
     home = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) as home"
-    stored = (
+    return (
         dataset.spark.read.load(list(owners), "parquet", f"{LOAD_ID} bigint")
         .selectExpr(f"{LOAD_ID} as load_id", home)
         .where("load_id is not null")
@@ -37,15 +54,6 @@ def row_counts(dataset: Dataset) -> DataFrame:
         .count()
         .selectExpr("load_id", f"map({names})[home] as table_name", "count as num_rows")
     )
-    if FOLDED_VALUES not in dataset.tables:
-        return stored
-    elements = _folded(dataset).where("kind is null").selectExpr(LOAD_ID, "table_name", "1L")
-    return (
-        stored.where(F.col("table_name") != FOLDED_VALUES)
-        .union(elements)
-        .groupBy("load_id", "table_name")
-        .agg(F.sum("num_rows").alias("num_rows"))
-    )
 
 
 def child_rows(dataset: Dataset) -> DataFrame:
