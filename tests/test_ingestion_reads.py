@@ -7,11 +7,13 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, stopped_before_commit
 from tests.test_ingestion import log_frame, page
 from tripyard.jobs import ingest, inventory
 from tripyard.jobs.extract import Extractions
+from tripyard.jobs.frozen import QUARANTINED_RECORDS, load_frozen
 from tripyard.jobs.gate import RefusedLoad, audit_against_stored, replace_if_audited, require_audit
 from tripyard.jobs.launches import DERIVED_FROM_RECORDS
 from tripyard.sinks.dataset import Dataset
@@ -131,3 +133,30 @@ def test_a_refresh_empties_absent_tables_without_reading_for_them(spark, extract
     assert {name: dataset.read(name).schema for name in dataset.tables} == before
     assert_same_rows(inventory.row_counts(dataset), [(2, "launches", 1)])
     assert (len(scans), reading("record_json", scans)) == (3, 0)
+
+
+def test_a_frozen_load_scans_its_pages_four_times_for_all_resources(spark, extractions, dataset):
+    pages = [(1, name, name, 200, [{"n": 1}, {"n": "x"}]) for name in ("crew", "rockets", "ships")]
+    extractions.land(log_frame(spark, *pages))
+    with file_scans(spark) as scans:
+        checks = load_frozen(extractions, dataset)
+    assert_same_rows(checks.select("accepted"), [(True,), (False,)] * 3)
+    assert [reading(part, scans) for part in ("records", "record", "record_json")] == [4, 3, 1]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_odd_records_get_their_verdicts(request, spark, extractions, dataset, shuffled):
+    if shuffled:
+        request.getfixturevalue("without_broadcasts")
+    too_deep = '{"deep": ' + "[" * 1_000 + "]" * 1_000 + "}"
+    pages = [page(1, []), page(2, [{"n": 1}, {"n": 1}, None, {}, {"other": None}])]
+    pages += [page(3, f"[{too_deep}]"), page(4, [{"n": "x"}]), page(4, [{"n": 2}], "v")]
+    # The last two responses share an id, and therefore a verdict.
+    log = log_frame(spark, *pages).withColumn("response_id", F.least("response_id", F.lit(3)))
+    checks = load_frozen(extractions.land(log), dataset).drop("resource", "response_id")
+    expected = [(2, index, 0, 0, True, None) for index in (0, 1, 3, 4)]
+    expected += [(3, 0, 0, 0, False, None), *[(4, 0, 0, 1, False, "n")] * 2]
+    assert_same_rows(checks, expected)
+    assert_same_rows(dataset.read("launches").select("n"), [(1,), (1,), (None,), (None,)])
+    texts = dataset.read(QUARANTINED_RECORDS).select("record_json")
+    assert_same_rows(texts, [(too_deep,), ('{"n": "x"}',), ('{"n": 2}',)])

@@ -15,6 +15,7 @@ from tripyard.operators.json_walk import PATH, leaves
 from tripyard.reports.fields import field_types
 from tripyard.runtime import checkpoint
 from tripyard.sinks.dataset import Append, Dataset, Replace
+from tripyard.sources.pages import PARSED_PARTS
 
 FROZEN_SCHEMA = "_frozen_schema"
 SCHEMA_CHECKS = "_schema_checks"
@@ -37,13 +38,12 @@ def load_frozen(extractions: Extractions, dataset: Dataset) -> DataFrame:
     """
     due = sorted(set(extractions.loads(complete_only=False)) - set(stored_loads(dataset)))
     if due:
-        records = extractions.records(due)
-        schema = checkpoint(_freeze(dataset.read(FROZEN_SCHEMA, _SCHEMA), records))
-        checked = (
-            lookup_join(records, checkpoint(_violations(records, schema)), _PLACE, "left")
-            .withColumn("accepted", F.expr("new is null and record is not null"))
-            .withColumns({name: F.coalesce(name, F.array()) for name in ("new", "mistyped")})
-        )
+        origins = extractions.records(due, parts=())
+        records = extractions.records(due, PARSED_PARTS)
+        schema = checkpoint(_freeze(dataset.read(FROZEN_SCHEMA, _SCHEMA), origins, records))
+        violations = checkpoint(_violations(records, schema))
+        # Every table starts from this join, which shuffles all records once violations are many.
+        checked = checkpoint(_with_verdicts(extractions.records(due), violations))
         outcomes = checked.selectExpr(
             *_ORIGIN,
             "size(new) as new_paths",
@@ -63,15 +63,16 @@ def load_frozen(extractions: Extractions, dataset: Dataset) -> DataFrame:
     return dataset.read(SCHEMA_CHECKS, _CHECKS)
 
 
-def _freeze(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored schemas and those of the resources that have their first records now."""
-    firsts = checkpoint(
-        records.groupBy("resource")
-        .agg(F.min("load_id").alias("load_id"))
-        .join(stored.select("resource").distinct(), "resource", "left_anti")
-    )
-    found = field_types(lookup_join(records, firsts, ["resource", "load_id"], "left_semi"))
-    frozen = found.selectExpr(
+def _freeze(stored: DataFrame, origins: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored schemas and those of the resources that have their first records now.
+
+    ``origins`` are the ``records`` without their content.
+    """
+    firsts = checkpoint(origins.groupBy("resource").agg(F.min("load_id").alias("load_id")))
+    firsts = firsts.join(stored.select("resource").distinct(), "resource", "left_anti")
+    # With one row per resource, the lookup is small and repeats no record.
+    earliest = lookup_join(records, firsts, ["resource", "load_id"], small=True)
+    frozen = field_types(earliest).selectExpr(
         "resource",
         "path",
         "case when column_type in ('bigint', 'double') then 'number'"
@@ -94,3 +95,14 @@ def _violations(records: DataFrame, schema: DataFrame) -> DataFrame:
             F.expr("collect_set(path) filter (where frozen_type is not null) as mistyped"),
         )
     )
+
+
+def _with_verdicts(records: DataFrame, violations: DataFrame) -> DataFrame:
+    """Records with their violations. An ``accepted`` one keeps its value, any other its text."""
+    return (
+        lookup_join(records, violations, _PLACE, "left")
+        .withColumn("accepted", F.expr("new is null and record is not null"))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("new", "mistyped")})
+        .withColumn("record", F.expr("if(accepted, record, null)"))
+        .withColumn("record_json", F.expr("if(accepted, null, record_json)"))
+    )
